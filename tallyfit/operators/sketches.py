@@ -56,10 +56,12 @@ def frequent_words(
     Words are dealt among ``shards`` sketches of ``tracked`` words each, so memory doesn't grow with the
     vocabulary. If long documents overfill them for the tolerance, the pass is repeated with more shards.
     """
+    # More shards cannot split a word that every document holds, so each sketch must have room for a few.
+    tracked = max(tracked, k + 1, math.ceil(4 * MISCOUNT_FACTOR / tolerance))
     held = docs.select(F.explode(held_words(tokens)).alias("word"))
     while True:
         sketches = held.groupBy(F.pmod(F.xxhash64("word"), F.lit(shards))).agg(
-            F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked)).alias("leaders"),
+            F.call_function("approx_top_k", F.col("word"), F.lit(k + 1), F.lit(tracked)).alias("leaders"),
             F.count("word").alias("fed"),
             F.count_if(F.col("word").isNull()).alias("documents"),
         )
@@ -68,9 +70,8 @@ def frequent_words(
         miscount = MISCOUNT_FACTOR * fullest / tracked if fullest > tracked else 0
         if miscount <= allowed:
             break
-        # More shards cannot split one very common word, so the sketches grow as well.
-        shards, tracked = shards * math.ceil(miscount / allowed), tracked * 2
-    leaders = sketches.select(F.inline("leaders")).toDF("word", "estimated_docs")
+        shards *= math.ceil(miscount / allowed)
+    leaders = sketches.select(F.inline("leaders")).toDF("word", "estimated_docs").dropna()
     return top_ranked(leaders, [F.desc("estimated_docs"), "word"], k, "word_rank")
 
 

@@ -15,6 +15,7 @@ from tallyfit.functions.numeric import at_decimals
 from tallyfit.functions.text import counted, strip_first_words, words
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import number_rows, top_per_group, top_ranked
+from tallyfit.sources.storage import checkpoint
 
 
 class Profile(NamedTuple):
@@ -165,17 +166,21 @@ def scoped_tfidf(docs: DataFrame, key: str, text: str, scope: str) -> DataFrame:
     return joined.select(key, scope, "word", idf_weight("tf", F.col("n_docs")).alias("tf_idf"))
 
 
+def pooled_counts(parts: DataFrame, key: str, tokens: Column) -> DataFrame:
+    """``(key, word, occurrences)`` for documents that span many rows. Parts without words count as a null word."""
+    tokenized = parts.select(key, F.explode_outer(tokens).alias("word"))
+    return tokenized.groupBy(key, "word").agg(F.count("*").alias("occurrences"))
+
+
 def doc_lengths(counts: DataFrame, key: str) -> DataFrame:
-    """``total_words`` and ``distinct_words`` of each document in a table of ``(key, word, occurrences)``."""
+    """``total_words`` and ``distinct_words`` of each document in a table of ``pooled_counts``."""
     occurrences = F.when(F.col("word").isNotNull(), F.col("occurrences")).otherwise(0)
     return counts.groupBy(key).agg(F.sum(occurrences).alias("total_words"), F.count("word").alias("distinct_words"))
 
 
 def tfidf_of_counts(counts: DataFrame, key: str) -> DataFrame:
-    """Add ``tf_idf`` to stored ``(key, word, occurrences)`` rows, for documents too large to fit in a row.
-
-    A row with a null word stands for a document without words, which counts in the corpus size.
-    """
+    """Add ``tf_idf`` to a table of ``pooled_counts``, without ever gathering a document in one task."""
+    counts = checkpoint(counts)
     lengths = Lookup(doc_lengths(counts, key), [key], "distinct_words")
     held = with_group_figures(counts.where(F.col("word").isNotNull()), ["word"], num_docs=F.count("*"))
     frequencies = term_frequency(lengths.attach(held, "total_words"))

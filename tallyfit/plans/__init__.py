@@ -2,5 +2,38 @@
 
 A job takes a session and the folder of the input tables, and returns its result as a DataFrame.
 Jobs that also write files take an ``output`` folder, which defaults to a new one in the shared folder.
-Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
+Beside a module, ``<module>_sql`` states its results in DuckDB's SQL for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+MODULES = (
+    "raw_files",
+    "artist_loads",
+    "artist_reports",
+    "tag_reports",
+    "review_terms",
+    "review_weights",
+    "review_insights",
+    "review_models",
+    "charges_data",
+    "charges",
+    "charges_checks",
+    "vector_models",
+    "streams",
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the modules above."""
+    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.functions.text import words
 from tallyfit.operators.relational import drop_empty_rows, spread
+from tallyfit.operators.tfidf import pooled_counts
 from tallyfit.regression.tabular import Design, TabularModel
 from tallyfit.sources.tables import read_table
 
 VOCABULARY_SIZE = 100
+WATCH_LIST = ("dirty", "noisy", "refund", "wifi", "café")
 
 # A starting table is stored as a batch whose number no 32-bit batch_no can take.
 STARTING_BATCH = -(2**32)
@@ -28,3 +31,8 @@ def read_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that count as documents: those with a text or a rating."""
     return drop_empty_rows(read_all_reviews(spark, data_dir), ["review", "rating"])
+
+
+def hotel_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts with all reviews of a known hotel taken as one document."""
+    return pooled_counts(read_all_reviews(spark, data_dir).dropna(subset="hotel_id"), "hotel_id", words("review"))

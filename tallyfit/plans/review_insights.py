@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.text import words
 from tallyfit.operators import neighbours, retrieval, tfidf, themes
-from tallyfit.operators.matrix import Vocabulary
+from tallyfit.operators.matrix import Vocabulary, pivot_terms
 from tallyfit.operators.relational import spread, with_column_once
-from tallyfit.plans.inputs import VOCABULARY_SIZE, read_all_reviews, read_corpus
-from tallyfit.sources.storage import checkpoint, new_folder
+from tallyfit.plans.inputs import VOCABULARY_SIZE, WATCH_LIST, hotel_word_counts, read_corpus
+from tallyfit.sources.storage import new_folder
 from tallyfit.sources.tables import read_table, small_table
 
 SEARCHES = ("quiet room sea view", "rude staff refund", "airport shuttle", "café breakfast")
@@ -24,11 +24,14 @@ def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that set each hotel apart, with all its reviews taken as one document."""
-    reviews = read_all_reviews(spark, data_dir).where(F.col("hotel_id").isNotNull())
-    tokens = reviews.select("hotel_id", F.explode_outer(words("review")).alias("word"))
-    counts = checkpoint(tokens.groupBy("hotel_id", "word").agg(F.count("*").alias("occurrences")))
-    leading = tfidf.keywords(tfidf.tfidf_of_counts(counts, "hotel_id"), "hotel_id", 10)
-    return leading.select("hotel_id", "word", "place", "occurrences", "tf_idf")
+    weights = tfidf.tfidf_of_counts(hotel_word_counts(spark, data_dir), "hotel_id")
+    return tfidf.keywords(weights, "hotel_id", 10).select("hotel_id", "word", "place", "occurrences", "tf_idf")
+
+
+def hotel_watch_matrix(spark: SparkSession, data_dir: str, watch_list: Sequence[str] = WATCH_LIST) -> DataFrame:
+    """One row per hotel with any words, and a column ``w_<word>`` with its TF-IDF for each watched word."""
+    weights = tfidf.tfidf_of_counts(hotel_word_counts(spark, data_dir), "hotel_id")
+    return pivot_terms(weights, "hotel_id", watch_list)
 
 
 def language_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def rating_from_full_vocabulary(spark: SparkSession, data_dir: str, output: str
     unit_vectors = vectors.select("review_id", "rating", "indices", unit_length("weights").alias("values"))
     rows = holdout_split(checkpoint(unit_vectors), "review_id")
 
-    fitted = fit_ridge(rows.where(F.col("split") == TRAIN), "review_id", "rating", dictionary.size)
+    fitted = fit_ridge(rows.where(F.col("split") == TRAIN), "review_id", "rating")
     entries = dictionary.lookup.table.select("word", F.col("word_index").alias("index"), "num_docs")
     model = write_table(entries.join(fitted, "index", "left").fillna(0.0, ["weight"]), f"{output}/weights")
 

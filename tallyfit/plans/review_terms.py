@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from tallyfit.functions.text import NOT_LOWERCASE_ASCII, has_words, strip_special, words
 from tallyfit.operators import sketches, tfidf
 from tallyfit.operators.ranking import assign_row_id
+from tallyfit.operators.relational import head_rows, tail_rows
 from tallyfit.operators.retrieval import find_words
-from tallyfit.plans.inputs import VOCABULARY_SIZE, read_all_reviews, read_corpus
+from tallyfit.plans.inputs import VOCABULARY_SIZE, WATCH_LIST, hotel_word_counts, read_all_reviews, read_corpus
 from tallyfit.sources.storage import measured_checkpoint
 from tallyfit.sources.tables import has_content, read_table
 
-WATCH_LIST = ("dirty", "noisy", "refund", "wifi", "café")
+
+def first_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """A preview of the table: the reviews with the least ids."""
+    return head_rows(read_table(spark, data_dir, "reviews"), n, ["review_id"])
+
+
+def last_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """A preview of the table: the reviews with the greatest ids."""
+    return tail_rows(read_table(spark, data_dir, "reviews"), n, ["review_id"])
 
 
 def review_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +42,16 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every review with its position."""
+    return tfidf.explode_tokens(read_all_reviews(spark, data_dir), ["review_id"], words("review"))
+
+
+def hotel_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of words, and of different words, in all reviews of each hotel."""
+    return tfidf.doc_lengths(hotel_word_counts(spark, data_dir), "hotel_id")
+
+
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count in each review, and its frequency among all words and among distinct words."""
     counts = tfidf.term_counts(read_all_reviews(spark, data_dir), ["review_id"], words("review"))

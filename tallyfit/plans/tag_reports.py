@@ -12,7 +12,7 @@ from tallyfit.plans.inputs import STARTING_BATCH
 from tallyfit.regression import reports
 from tallyfit.regression.least_squares import fit_holdout
 from tallyfit.sources.batches import BatchFolder
-from tallyfit.sources.storage import checkpoint, new_folder
+from tallyfit.sources.storage import new_folder
 from tallyfit.sources.tables import read_table
 
 
@@ -26,10 +26,21 @@ def _country_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.toDF("country_mb", "tag", "artist_count", "top_mbid", "top_scrobbles")
 
 
+def artist_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listener tag beside its artist's row, repeats included."""
+    rows = tags.explode_tags(read_table(spark, data_dir, "artists"), "tags_lastfm")
+    return rows.select("mbid", "artist_mb", "scrobbles_lastfm", "tag")
+
+
+def untrimmed_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occurrences of every tag exactly as written, where a leading space makes a different tag."""
+    return tags.tag_counts(read_table(spark, data_dir, "artists"), "tags_lastfm", trim=False)
+
+
 def top_tag_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most common tag exactly as written, where a leading space makes a different tag."""
-    counts = tags.tag_counts(read_table(spark, data_dir, "artists"), "tags_lastfm", trim=False)
-    return tags.top_tags(counts).select(F.col("tag").alias("tag_lastfm"), F.col("occurrences").alias("cnt"))
+    """The most common tag exactly as written."""
+    commonest = tags.top_tags(untrimmed_tag_counts(spark, data_dir))
+    return commonest.select(F.col("tag").alias("tag_lastfm"), F.col("occurrences").alias("cnt"))
 
 
 def top_artists_of_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +75,7 @@ def top_tags_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinctive_country_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tags that set each country apart, by TF-IDF with countries as documents and tags as words."""
     counts = _country_tags(spark, data_dir).select("country_mb", "tag", "artist_count")
-    weights = tfidf.tfidf_of_counts(checkpoint(counts.toDF("country_mb", "word", "occurrences")), "country_mb")
+    weights = tfidf.tfidf_of_counts(counts.toDF("country_mb", "word", "occurrences"), "country_mb")
     return tfidf.keywords(weights, "country_mb", 10).select(
         "country_mb", F.col("word").alias("tag"), "place", F.col("occurrences").alias("artist_count"), "tf_idf"
     )

@@ -4,11 +4,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.vectors import is_trainable
+from tallyfit.functions.vectors import is_trainable, row_gradient
 from tallyfit.operators.features import audit_vectors, synthetic_regression
-from tallyfit.operators.splits import holdout_split
+from tallyfit.operators.splits import TRAIN, VALIDATION, holdout_split
 from tallyfit.plans.inputs import NARROW_WIDTH, WIDE_WIDTH
 from tallyfit.regression import GradientDescentModel, GradientDescentRegressor, descent
+from tallyfit.regression.evaluation import evaluate
 from tallyfit.regression.least_squares import labelled, r_squared, split_moments
 from tallyfit.regression.minibatch import minibatch_fit
 from tallyfit.regression.resumable import ResumableDescent
@@ -49,6 +50,13 @@ def synthetic_regression_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic_regression(read_table(spark, data_dir, "labelled_points"), "point_id", HIDDEN_WEIGHTS, seed=42)
 
 
+def point_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trainable point's own gradient under the preset model, which shows the points that pull hardest."""
+    points = read_table(spark, data_dir, "labelled_points").where(is_trainable("features", "targets", NARROW_WIDTH))
+    *weights, bias = PRESET_COEFFICIENTS
+    return points.select("point_id", row_gradient("features", "targets", weights, bias).alias("gradient"))
+
+
 def gradient_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preset model's mean gradient over all points, and its coefficients after one step at rate 0.01."""
     points = read_table(spark, data_dir, "labelled_points")
@@ -69,6 +77,12 @@ def hidden_model_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "position int, start_value double, coefficient double")
 
 
+def scanning_descent(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """Descend with one aggregation of the rows per step, as the stage does for very wide vectors."""
+    model = _regressor(solver="scan", stepSize=0.1, maxIter=steps).fit(read_table(spark, data_dir, "labelled_points"))
+    return small_table(spark, enumerate(model.coefficients), "position int, coefficient double")
+
+
 def descent_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descend until no coefficient moves by 1e-6, or for 10,000 steps at most."""
     model = _regressor(stepSize=0.1, maxIter=10_000, tol=1e-6).fit(read_table(spark, data_dir, "labelled_points"))
@@ -103,6 +117,13 @@ def estimator_reload_and_override(spark: SparkSession, data_dir: str, output: st
     return small_table(spark, rows, "setting string, position int, coefficient double")
 
 
+def stage_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the stage with its defaults on all but the first fifth of the points, and measure it on that fifth."""
+    points = holdout_split(read_table(spark, data_dir, "labelled_points"), "point_id")
+    model = _regressor().fit(points.where(F.col("split") == TRAIN))
+    return evaluate(model, points.where(F.col("split") == VALIDATION))
+
+
 def wide_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take 1,000 steps on the wide points, holding out the first fifth, and give the validation R²."""
     points = read_table(spark, data_dir, "wide_points").where(is_trainable("features", "targets", WIDE_WIDTH))

@@ -1,21 +1,22 @@
 """Ridge regression on sparse vectors of any dimension.
 
 It minimises the summed squared errors plus ``penalty`` times the summed squared weights; the bias is
-free. The model is a table of ``(index, weight)``, with the bias at ``BIAS_INDEX``.
+free. The solver is conjugate gradients on the centred normal equations, preconditioned by their
+diagonal, which takes about ten passes on TF-IDF vectors. The model is a table of ``(index, weight)``,
+with the bias at ``BIAS_INDEX``.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyfit.operators.lookup import Lookup
-from tallyfit.sources.storage import checkpoint, measured_checkpoint
+from tallyfit.sources.storage import measured_checkpoint
 
 BIAS_INDEX = -1
 # Up to this dimension the weights fit in a broadcast of 16 MB. Beyond it they stay in a table.
@@ -23,84 +24,126 @@ MAX_BROADCAST_DIMENSION = 2_000_000
 MAX_PASSES = 1000
 
 
-def _cells() -> Column:
-    """A vector's ``(index, value)`` entries, and the constant 1 that the bias multiplies."""
-    indices = F.array_append(F.col("indices").cast("array<bigint>"), F.lit(BIAS_INDEX).cast("long"))
-    return F.inline(F.arrays_zip(indices.alias("index"), F.array_append("values", 1.0).alias("value")))
+def _cells(indices: Column, values: Column) -> Column:
+    return F.inline(F.arrays_zip(indices.alias("index"), values.alias("value")))
 
 
 def fit_ridge(
     vectors: DataFrame,
     key: str,
     label: str,
-    dimension: int,
     penalty: float = 1.0,
+    tolerance: float = 0.004,
     max_broadcast_dimension: int = MAX_BROADCAST_DIMENSION,
 ) -> DataFrame:
-    """Fit rows with ascending ``indices`` and their ``values``. Indices absent from the result weigh 0."""
-    rows = vectors.select(key, "indices", "values", F.col(label).cast("double").alias("label"))
-    if dimension <= max_broadcast_dimension:
-        return _fit_by_broadcast(rows, dimension, penalty)
-    return _fit_by_joins(rows, key, penalty)
+    """Fit rows of ``indices`` and ``values``, until a pass moves the predictions by less than ``tolerance``.
 
+    ``vectors`` is read once per pass, so it should be stored. Indices absent from the result weigh 0.
+    """
+    n, mean_label = vectors.agg(F.count("*"), F.coalesce(F.avg(label), F.lit(0.0))).first()
+    cells = vectors.select(key, label, _cells(F.col("indices"), F.col("values")))
+    value, mean = F.col("value"), F.sum("value") / max(n, 1)
+    equations, extent = measured_checkpoint(
+        cells.groupBy("index").agg(
+            F.count("*").alias("uses"),
+            mean.alias("mean"),
+            (F.sum(value * value) - n * mean * mean + penalty).alias("diagonal"),
+            F.sum(value * (F.col(label) - mean_label)).alias("residual"),
+        ),
+        dimension=F.coalesce(F.max("index") + 1, F.lit(0)),
+    )
+    negligible = n * tolerance**2
+    if extent["dimension"] <= max_broadcast_dimension:
+        weights = _solve_by_broadcast(vectors, equations, extent["dimension"], penalty, negligible)
+    else:
+        weights = _solve_by_joins(cells, key, equations, penalty, negligible)
+    bias = mean_label - F.coalesce(F.sum(F.col("mean") * F.col("weight")), F.lit(0.0))
+    return weights.select("index", "weight").union(weights.agg(F.lit(BIAS_INDEX), bias))
 
-def predict_sparse(vectors: DataFrame, keep: list[str], model: DataFrame, uses: str) -> DataFrame:
+
+def predict_sparse(vectors: DataFrame, keep: Sequence[str], model: DataFrame, uses: str) -> DataFrame:
     """``keep``, which must identify a vector, and its ``prediction``.
 
     ``uses`` names the model's column that says about how many vectors hold each index.
     """
-    weighted = Lookup(model, ["index"], uses).attach(vectors.select(*keep, _cells()), "weight")
+    with_bias = _cells(F.array_append("indices", F.lit(BIAS_INDEX).cast("long")), F.array_append("values", 1.0))
+    weighted = Lookup(model, ["index"], uses).attach(vectors.select(*keep, with_bias), "weight")
     return weighted.groupBy(*keep).agg(F.sum(F.col("value") * F.col("weight")).alias("prediction"))
 
 
-def _fit_by_broadcast(rows: DataFrame, dimension: int, penalty: float) -> DataFrame:
-    """L-BFGS from Spark ML, which broadcasts the weights and sums the gradients as a tree."""
-    n, mean, deviation = rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    coefficients = np.array([mean or 0.0])
-    if deviation and dimension:
-        # JSON is the one route from arrays to a sparse ML vector that stays in the JVM.
-        sparse = F.struct(F.lit(0).alias("type"), F.lit(dimension).alias("size"), "indices", "values")
-        parsed = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))
-        # Spark ML averages the errors and measures its penalty in units of the label's deviation.
-        regression = LinearRegression(
-            regParam=penalty * deviation / n, standardization=False, solver="l-bfgs", maxIter=MAX_PASSES
-        )
-        fitted = regression.fit(checkpoint(rows.select(parsed["vector"].alias("features"), "label")))
-        coefficients = np.append(fitted.intercept, fitted.coefficients.toArray())
-    table = pa.table({"index": np.arange(len(coefficients)) + BIAS_INDEX, "weight": coefficients})
-    return rows.sparkSession.createDataFrame(table)
-
-
-def _fit_by_joins(rows: DataFrame, key: str, penalty: float, tolerance: float = 0.005) -> DataFrame:
-    """Preconditioned conjugate gradients on the normal equations, with every vector kept as a table.
-
-    It stops when the residual shows the training predictions to be within about ``tolerance`` of the optimum's.
-    """
-    cells = rows.select(key, "label", _cells())
+def _solve_by_broadcast(
+    vectors: DataFrame, equations: DataFrame, dimension: int, penalty: float, negligible: float
+) -> DataFrame:
+    """Each pass broadcasts the search direction and shuffles one number per task and index."""
+    table = equations.toArrow()
+    indices = table["index"].to_numpy()
+    mean, residual, diagonal = np.zeros(dimension), np.zeros(dimension), np.ones(dimension)
+    mean[indices], residual[indices], diagonal[indices] = table["mean"], table["residual"], table["diagonal"]
+
+    weights, direction, previous_energy = np.zeros(dimension), np.zeros(dimension), math.inf
+    for _ in _passes():
+        energy = residual @ (residual / diagonal)
+        if not energy:
+            break
+        direction = residual / diagonal + energy / previous_energy * direction
+        pull = _pull(vectors, direction, mean @ direction) + penalty * direction
+        step, previous_energy = energy / (direction @ pull), energy
+        weights, residual = weights + step * direction, residual - step * pull
+        if step * energy < negligible:
+            break
+    solved = table.select(["index", "mean"]).append_column("weight", pa.array(weights[indices]))
+    return vectors.sparkSession.createDataFrame(solved)
+
+
+def _pull(vectors: DataFrame, direction: np.ndarray, offset: float) -> np.ndarray:
+    """The sum of the vectors, each weighted by its dot product with ``direction`` less ``offset``."""
+    shared = vectors.sparkSession.sparkContext.broadcast(direction)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(shared.value)
+        for batch in batches:
+            indices, values = (column.flatten().to_numpy() for column in batch.columns)
+            rows = pc.list_parent_indices(batch["indices"]).to_numpy()
+            responses = np.bincount(rows, values * shared.value[indices]) - offset
+            np.add.at(total, indices, values * responses[rows])
+        yield pa.record_batch({"index": np.flatnonzero(total), "pull": total[total != 0]})
+
+    partial = vectors.select("indices", "values").mapInArrow(per_task, "index bigint, pull double")
+    sums = partial.groupBy("index").agg(F.sum("pull").alias("pull")).toArrow()
+    shared.unpersist()
+    pull = np.zeros_like(direction)
+    pull[sums["index"].to_numpy()] = sums["pull"]
+    return pull
+
+
+def _solve_by_joins(cells: DataFrame, key: str, equations: DataFrame, penalty: float, negligible: float) -> DataFrame:
+    """The same iteration with every vector kept as a column of one table, which each pass joins to the cells."""
     value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")
-    shrinkage = F.when(F.col("index") == BIAS_INDEX, 0.0).otherwise(penalty)
     preconditioned = residual / F.col("diagonal")
-    progress = {"energy": F.sum(residual * preconditioned), "misfit": F.sum(residual * residual), "n": F.max("uses")}
 
-    start = cells.groupBy("index").agg(
-        F.count("*").alias("uses"),
-        (F.sum(value * value) + shrinkage).alias("diagonal"),
-        F.sum(value * F.col("label")).alias("residual"),
-    )
-    state, totals = measured_checkpoint(start.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)}), **progress)
+    state = equations.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)})
     previous_energy = math.inf
-    for _ in range(MAX_PASSES):
-        if not totals["n"] or totals["misfit"] <= tolerance**2 * penalty * totals["n"]:
-            return state.select("index", "weight")
-        turned = state.withColumn("direction", preconditioned + totals["energy"] / previous_energy * direction)
-        directions = Lookup(turned, ["index"], "uses")
-        response = F.sum(value * direction).over(Window.partitionBy(key))
+    for _ in _passes():
+        (energy,) = state.agg(F.sum(residual * preconditioned)).first()
+        if not energy:
+            break
+        turned = state.withColumn("direction", preconditioned + energy / previous_energy * direction)
+        directions = Lookup(turned, ["index"], "uses", offset=F.sum(F.col("mean") * direction))
+        response = F.sum(value * direction).over(Window.partitionBy(key)) - directions.measures["offset"]
         pulled = directions.attach(cells, "direction").withColumn("pull", value * response)
         pulls = pulled.groupBy("index").agg(F.sum("pull").alias("pull"))
-        pushed = directions.table.join(pulls, "index").withColumn("pull", F.col("pull") + shrinkage * direction)
-        pushed, along = measured_checkpoint(pushed, curvature=F.sum(direction * F.col("pull")))
-
-        step, previous_energy = totals["energy"] / along["curvature"], totals["energy"]
+        pushed, along = measured_checkpoint(
+            directions.table.join(pulls, "index").withColumn("pull", F.col("pull") + penalty * direction),
+            curvature=F.sum(direction * F.col("pull")),
+        )
+        step, previous_energy = energy / along["curvature"], energy
         moved = {"weight": F.col("weight") + step * direction, "residual": residual - step * F.col("pull")}
-        state, totals = measured_checkpoint(pushed.withColumns(moved).drop("pull"), **progress)
+        state = pushed.withColumns(moved).drop("pull")
+        if step * energy < negligible:
+            break
+    return state
+
+
+def _passes() -> Iterator[int]:
+    yield from range(MAX_PASSES)
     raise RuntimeError(f"The ridge fit did not converge in {MAX_PASSES} passes.")
