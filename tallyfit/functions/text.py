@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName, as_column, bind
 
-# What standard cleaning deletes, what strip-first cleaning deletes, and what separates words.
+# What standard cleaning deletes, what strip-first cleaning deletes, and what parts words like a space.
 NOT_LETTER_OR_NUMBER = r"[^\p{L} \p{N}\t\r\n]"
 NOT_LOWERCASE_ASCII = "[^a-z0-9 ]"
-WORD_SEPARATOR = r"[ \t\r\n]+"
+OTHER_SPACES = "\t\r\n"
 
 
 def lowercase(text: ColumnOrName) -> Column:
@@ -30,7 +30,11 @@ def tokenize(text: ColumnOrName, pattern: str = " ") -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The lower-cased words of a text in order: letters and numbers of any script, nothing else."""
-    return F.array_remove(tokenize(strip_special(lowercase(text)), WORD_SEPARATOR), "")
+    cleaned = strip_special(lowercase(text))
+    # Splitting at one plain character is faster than splitting at a character class.
+    for space in OTHER_SPACES:
+        cleaned = F.replace(cleaned, F.lit(space), F.lit(" "))
+    return F.array_remove(tokenize(cleaned), "")
 
 
 def has_words(text: ColumnOrName) -> Column:
@@ -53,20 +57,21 @@ def phrases(tokens: ColumnOrName) -> Column:
     return bind(tokens, neighbours)
 
 
-def counted(tokens: ColumnOrName) -> Column:
-    """The different tokens as ``array<struct<word, occurrences>>``: sort them, then measure each run."""
+def token_runs(tokens: ColumnOrName) -> Column:
+    """One string per different token, in which it stands on as many lines as it occurs.
 
-    def runs(items: Column) -> Column:
-        places = F.sequence(F.lit(1), F.array_size(items))
-        run_ends = F.filter(places, lambda i: ~F.get(items, i - 1).eqNullSafe(F.get(items, i)))
+    Sorting and matching repeats groups a row's tokens in compiled code, with no shuffle and no lambda.
+    Tokens must not hold line feeds.
+    """
+    sorted_lines = F.array_join(F.array_append(F.sort_array(tokens), ""), "\n")
+    return F.regexp_extract_all(sorted_lines, F.lit(r"([^\n]*+\n)\1*+"), 0)
 
-        def run(ends: Column, end: Column, i: Column) -> Column:
-            length = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.struct(F.get(items, end - 1).alias("word"), length.cast("long").alias("occurrences"))
 
-        return bind(run_ends, lambda ends: F.transform(ends, lambda end, i: run(ends, end, i)))
-
-    return bind(F.sort_array(tokens), runs)
+def word_and_count(run: ColumnOrName) -> list[Column]:
+    """The ``word`` and ``occurrences`` of one of ``token_runs``."""
+    word = F.substring_index(run, "\n", 1)
+    occurrences = F.octet_length(run) / (F.octet_length(word) + 1)
+    return [word.alias("word"), occurrences.cast("long").alias("occurrences")]
 
 
 def hash_bucket(word: ColumnOrName, buckets: int) -> Column:

@@ -1,9 +1,7 @@
 """Linear algebra on ``array<double>`` columns."""
 
 import math
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,14 +32,9 @@ def has_bad_element(vector: ColumnOrName) -> Column:
     return vector.isNotNull() & (null_or_nan | infinite)
 
 
-def is_usable(vector: ColumnOrName, width: int) -> Column:
-    """Whether the vector holds exactly ``width`` finite values."""
-    return F.array_size(vector).eqNullSafe(width) & ~has_bad_element(vector)
-
-
 def is_trainable(features: ColumnOrName, label: ColumnOrName, width: int) -> Column:
-    """Whether a row has ``width`` finite features and a finite label."""
-    return is_usable(features, width) & is_finite(label)
+    """Whether a row has exactly ``width`` finite features and a finite label."""
+    return F.array_size(features).eqNullSafe(width) & ~has_bad_element(features) & is_finite(label)
 
 
 def vector_sum(vector: Column) -> Column:
@@ -56,10 +49,15 @@ def unit_length(vector: ColumnOrName) -> Column:
     return bind(length, lambda norm: F.when(norm > 0, F.transform(vector, lambda x: x / norm)).otherwise(vector))
 
 
+def weighted_sum(values: Iterable[Column], weights: Sequence[float]) -> Column:
+    """The sum of the values times constant weights, from left to right."""
+    return sum((value * float(weight) for value, weight in zip(values, weights, strict=True)), F.lit(0.0))
+
+
 def dot(vector: ColumnOrName, weights: Sequence[float]) -> Column:
     """The dot product with constant weights."""
-    if 0 < len(weights) <= UNROLLED_WIDTH:
-        return reduce(operator.add, (F.get(vector, i) * float(w) for i, w in enumerate(weights)))
+    if len(weights) <= UNROLLED_WIDTH:
+        return weighted_sum((F.get(vector, i) for i in range(len(weights))), weights)
     return vector_sum(F.zip_with(vector, vector_literal(weights), lambda value, weight: value * weight))
 
 
@@ -69,11 +67,13 @@ def euclidean_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def linear_predict(features: ColumnOrName, weights: Sequence[float], bias: float) -> Column:
-    """``features · weights + bias``; null if the features are unusable or the result is not finite."""
-    return F.when(is_usable(features, len(weights)), finite_or_null(dot(features, weights) + float(bias)))
+    """``features · weights + bias``; null if the width is wrong or a feature or the result is not finite."""
+    return F.when(F.array_size(features) == len(weights), finite_or_null(dot(features, weights) + float(bias)))
 
 
 def row_gradient(features: ColumnOrName, label: ColumnOrName, weights: Sequence[float], bias: float) -> Column:
     """The gradient of one row's squared error with respect to the weights and, last, the bias."""
-    residual = as_column(label) - (dot(features, weights) + float(bias))
-    return bind(-2.0 * residual, lambda factor: F.transform(F.array_append(features, 1.0), lambda x: factor * x))
+    slope = -2.0 * (as_column(label) - (dot(features, weights) + float(bias)))
+    if len(weights) <= UNROLLED_WIDTH:
+        return F.array(*(slope * F.get(features, i) for i in range(len(weights))), slope)
+    return bind(slope, lambda factor: F.transform(F.array_append(features, 1.0), lambda x: factor * x))

@@ -31,7 +31,7 @@ class Cooccurrence:
         self.items = Lookup(lengths, [item], "length", longest=F.max("length"))
 
     def pairs(self) -> DataFrame:
-        """``tag_a`` < ``tag_b``, the items holding them (``together``, ``holders_a``, ``holders_b``), overlap and lift."""
+        """Each ``tag_a`` < ``tag_b`` with ``together``, ``holders_a``, ``holders_b``, ``jaccard`` and ``lift``."""
         pairs = self._count_pairs().where(F.col("together") >= self.min_items)
         for side in "ab":
             pairs = self.tags.attach(pairs, F.col("holders").alias(f"holders_{side}"), on=[f"tag_{side}"])

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import ColumnOrName, as_column
-from tallyfit.functions.text import counted, words
+from tallyfit.functions.text import token_runs, word_and_count, words
 from tallyfit.operators.tfidf import Dictionary, held_words, term_frequency
-from tallyfit.operators.versions import RunningTotals, VersionedTable, merge_with_totals
+from tallyfit.operators.versions import ChangeLog, RunningTotals
 
 DOCUMENT = (
     "doc_id bigint, version bigint, live boolean, total_words int, "
@@ -15,33 +14,43 @@ DOCUMENT = (
 
 
 class CorpusIndex:
-    """A stored index of a changing corpus. Each text is read once, when its batch is merged."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.documents = VersionedTable(spark, f"{folder}/term_counts", DOCUMENT, "doc_id", ["version"])
-        self.holders = RunningTotals(
-            spark, f"{folder}/document_frequencies", "word string, num_docs bigint", ["word"]
-        )
-
-    def merge(self, number: int, rows: DataFrame, key: str, version: ColumnOrName, text: str, live: Column) -> None:
-        """Merge a batch once. A key's greatest ``version`` counts; one that is not ``live`` withdraws it."""
-        tokenized = rows.select(
-            F.col(key).alias("doc_id"),
-            as_column(version).cast("long").alias("version"),
-            live.alias("live"),
-            words(text).alias("tokens"),
-        )
-        versions = tokenized.withColumns({"total_words": F.array_size("tokens"), "terms": counted("tokens")})
-        merge_with_totals(self.documents, self.holders, number, versions, _holder_changes)
+    """A stored index of a changing corpus. Each version of a text is tokenized once, when it is merged.
+
+    Rows carry a document's ``key`` and ``text``. A version for which ``live`` is false withdraws it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, text: str, live: Column):
+        self.documents = ChangeLog(spark, f"{folder}/term_counts", DOCUMENT, "doc_id", ["version"])
+        self.holders = RunningTotals(spark, f"{folder}/dictionary", "word string, num_docs bigint", ["word"])
+        self.key = key
+        self.inputs = [F.col(key).alias("doc_id"), live.alias("live"), F.col(text).alias("text")]
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Index the starting corpus, unless that has been done. Any later version replaces its rows."""
+        unversioned = rows.select(*self.inputs, F.lit(None).cast("long").alias("version"))
+        self.documents.start_with(unversioned, _count_terms)
+        self.holders.follow(self.documents, _holder_changes)
+
+    def merge(self, rows: DataFrame, version: str) -> None:
+        """Merge the rows whose ``version`` is greater than their document's."""
+        self.documents.record(rows.select(*self.inputs, F.col(version).alias("version")), _count_terms)
+        self.holders.follow(self.documents, _holder_changes)
 
     def dictionary(self) -> Dictionary:
         """The current document frequencies."""
         return Dictionary(self.holders.read())
 
     def weights(self) -> DataFrame:
-        """``(doc_id, word, tf_idf)`` of the current documents, from the stored counts alone."""
-        counts = self.documents.read().where("live").select("doc_id", "total_words", F.inline("terms"))
-        return self.dictionary().weigh(term_frequency(counts)).select("doc_id", "word", "tf_idf")
+        """``(key, word, tf_idf)`` of the current documents, from the stored counts alone."""
+        live = self.documents.read().where("live")
+        counts = live.select(F.col("doc_id").alias(self.key), "total_words", F.inline("terms"))
+        return self.dictionary().weigh(term_frequency(counts)).select(self.key, "word", "tf_idf")
+
+
+def _count_terms(versions: DataFrame) -> DataFrame:
+    terms = F.transform(token_runs("tokens"), lambda run: F.struct(*word_and_count(run)))
+    tokenized = versions.withColumn("tokens", words("text"))
+    return tokenized.withColumns({"total_words": F.array_size("tokens"), "terms": terms})
 
 
 def _holder_changes(changes: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
 from tallyfit.functions.numeric import finite_or_null, is_finite, seeded_uniform, unit_scale
 from tallyfit.functions.vectors import dot, has_bad_element
 from tallyfit.operators.lookup import with_group_figures
+from tallyfit.sources.storage import measured_checkpoint
 
 # Column name to (minimum, maximum). Both are None for a column without finite values.
 Ranges = Mapping[str, tuple[float | None, float | None]]
@@ -123,9 +124,8 @@ def audit_vectors(df: DataFrame, key: str, features: str, label: str) -> DataFra
         F.count_if(~is_finite(label)).alias("bad_targets"),
         F.min(F.when(vector.isNotNull(), F.col(key))).alias("first_key"),
     )
-    # One row per distinct size: a million of them would take half a trillion vector elements.
-    is_first = F.col("first_key") == F.min("first_key").over(Window.partitionBy())
-    return sizes.withColumn("is_first_size", F.coalesce(is_first, F.lit(False))).drop("first_key")
+    sizes, found = measured_checkpoint(sizes, first_size=F.min_by("vector_size", "first_key"))
+    return sizes.withColumn("is_first_size", F.col("vector_size").eqNullSafe(found["first_size"])).drop("first_key")
 
 
 def synthetic_regression(keys: DataFrame, key: str, weights: Sequence[float], seed: int = 42) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyfit.functions import delimited
 from tallyfit.functions.vectors import has_bad_element
 from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import top_per_group
-from tallyfit.operators.relational import with_column_once
+from tallyfit.operators.relational import spread, with_column_once
 from tallyfit.sources.storage import checkpoint
 from tallyfit.sources.tables import write_table
 
@@ -28,7 +28,7 @@ def file_headers(lines: DataFrame) -> Lookup:
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header``, and the file's ``line_count``."""
-    marked = file_headers(lines).attach(lines, "header_id", "line_count")
+    marked = file_headers(lines).attach(spread(lines, "line_id"), "header_id", "line_count")
     return marked.withColumn("is_header", F.col("line_id") == F.col("header_id")).drop("header_id")
 
 

@@ -36,6 +36,10 @@ class Lookup:
         """The number of keys."""
         return self.measures["rows"]
 
+    def is_hot(self, limit: int) -> Column:
+        """Whether a key earns its place in a broadcast of ``limit`` bytes."""
+        return row_bytes(self.table) <= F.coalesce(self.uses, F.lit(0)) * (limit / (self.measures["uses"] or 1))
+
     def attach(
         self, rows: DataFrame, *values: ColumnOrName, on: Sequence[str] | None = None, how: str = "inner"
     ) -> DataFrame:
@@ -51,8 +55,7 @@ class Lookup:
         if (self.measures["bytes"] or 0) <= limit:
             return rows.join(F.broadcast(self.table.select(*columns)), same_key, how).drop(*aliases)
 
-        allowance = F.coalesce(self.uses, F.lit(0)) * (limit / (self.measures["uses"] or 1))
-        is_hot = row_bytes(self.table) <= allowance
+        is_hot = self.is_hot(limit)
         hot = F.broadcast(self.table.where(is_hot).select(*columns))
         cold = self.table.where(~is_hot).select(*columns).hint("merge")
         cold_rows = rows.join(hot, same_key, "left_anti").join(cold, same_key, how)

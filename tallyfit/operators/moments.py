@@ -4,8 +4,8 @@ Squared errors, their gradients, correlations and singular vectors all follow fr
 Their size depends on the vector's width and not on the number of rows.
 """
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -123,13 +123,13 @@ def reduce_moments(
     There should be a fixed, small number of groups. Groups without rows read as empty.
     """
 
-    def total(parts: Iterable[tuple[Hashable, Moments]]) -> dict:
+    def total(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
         totals = defaultdict(lambda: Moments.empty(width))
         for group, moments in parts:
             totals[group] += moments
         return totals
 
-    def emit(totals: dict) -> Iterator[pa.RecordBatch]:
+    def emit(totals: dict[int, Moments]) -> Iterator[pa.RecordBatch]:
         lane = TaskContext.get().partitionId() % MERGE_LANES
         if totals:
             packed = [moments.pack() for moments in totals.values()]

@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegralType
 from tallyfit.functions.columns import ColumnOrName, as_column
 from tallyfit.functions.numeric import seeded_hash
 from tallyfit.operators.ranking import number_rows
+from tallyfit.sources.storage import measured_checkpoint
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -72,16 +73,14 @@ def part_number(df: DataFrame, key: ColumnOrName, starts: Callable[[int], Sequen
 
     ``starts`` takes the number of rows and gives the positions at which the second and later parts begin.
     """
-    keys = df.select(as_column(key).alias("key")).persist()
-    try:
-        n, low, high = keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
-        positions = [position for position in starts(n) if position < n]
-        if isinstance(keys.schema["key"].dataType, IntegralType):
-            cuts = _integer_keys_at(keys, low, high, positions)
-        else:
-            cuts = _sorted_keys_at(keys, positions)
-    finally:
-        keys.unpersist()
+    keys, extent = measured_checkpoint(
+        df.select(as_column(key).alias("key")), n=F.count("*"), low=F.min("key"), high=F.max("key")
+    )
+    positions = [position for position in starts(extent["n"]) if position < extent["n"]]
+    if isinstance(keys.schema["key"].dataType, IntegralType):
+        cuts = _integer_keys_at(keys, extent["low"], extent["high"], positions)
+    else:
+        cuts = _sorted_keys_at(keys, positions)
     return sum(((as_column(key) >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
 
 

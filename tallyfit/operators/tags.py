@@ -110,4 +110,5 @@ def tag_features(df: DataFrame, item: str, column: str, k: int = 100) -> tuple[D
         F.log1p(F.count("tag")).alias("breadth"),
     )
     flags = F.transform(F.lit(leading).cast("array<string>"), lambda tag: F.array_contains("leading", tag))
-    return profiles.select(item, F.array_append(flags.cast("array<double>"), F.col("breadth")).alias("features")), leading
+    features = F.array_append(flags.cast("array<double>"), F.col("breadth"))
+    return profiles.select(item, features.alias("features")), leading

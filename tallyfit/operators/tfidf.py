@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName, as_column
 from tallyfit.functions.numeric import at_decimals
-from tallyfit.functions.text import counted, strip_first_words, words
+from tallyfit.functions.text import strip_first_words, token_runs, word_and_count, words
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import number_rows, top_per_group, top_ranked
 from tallyfit.sources.storage import checkpoint
@@ -48,14 +48,16 @@ def term_counts(docs: DataFrame, keep: Sequence[str], tokens: Column, wordless:
 
     With ``wordless``, a document without words keeps one row, whose word is null.
     """
-    terms = docs.select(*keep, tokens.alias("_tokens")).select(
-        *keep, F.array_size("_tokens").cast("long").alias("total_words"), counted("_tokens").alias("_terms")
+    grouped = docs.select(*keep, tokens.alias("_tokens")).select(
+        *keep, F.array_size("_tokens").cast("long").alias("total_words"), token_runs("_tokens").alias("_runs")
     )
-    # For an inner generator Spark would add a filter that tokenizes every text twice more.
-    counts = terms.select(
-        *keep, "total_words", F.array_size("_terms").cast("long").alias("distinct_words"), F.inline_outer("_terms")
+    # For an inner explode Spark would add a filter that tokenizes every text twice more.
+    runs = grouped.withColumn("distinct_words", F.array_size("_runs").cast("long")).withColumn(
+        "_run", F.explode_outer("_runs")
     )
-    return counts if wordless else counts.where(F.col("word").isNotNull())
+    if not wordless:
+        runs = runs.where(F.col("_run").isNotNull())
+    return runs.select(*keep, "total_words", "distinct_words", *word_and_count("_run"))
 
 
 def term_frequency(counts: DataFrame, norm: str = "tokens", name: str = "tf") -> DataFrame:

@@ -5,12 +5,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import SLICE, best_per_group, sorted_slices
 from tallyfit.sources.batches import FoldedTable
-from tallyfit.sources.storage import checkpoint
 
 MICROSECONDS_PER_DAY = 86_400e6
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
 
 def latest_versions(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version`` columns. Null versions are the oldest."""
@@ -30,23 +37,42 @@ class VersionedTable(FoldedTable):
         latest = best_per_group(rows, [batch, self.key], [F.desc(name) for name in self.version])
         return self.batches.write_all(latest, batch)
 
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """What adding ``rows`` would change: new versions with ``sign`` 1 and those they replace with -1."""
-        incoming = rows.select(*self.batches.columns)
-        if not self.batches.numbers():
-            return self.fold(incoming).withColumn("sign", F.lit(1))
 
-        def packed(versions: DataFrame, name: str) -> DataFrame:
-            return self.fold(versions).select(self.key, F.struct(*self.batches.columns).alias(name))
+class ChangeLog(VersionedTable):
+    """A versioned table whose batches list what they changed.
 
-        def version(name: str):
-            return F.struct(*(F.col(name)[part].alias(part) for part in self.version))
+    New versions have the ``sign`` 1, and the versions they replaced are repeated with -1.
+    """
 
-        stored = self.unfolded().join(incoming.select(self.key).distinct(), self.key, "left_semi")
-        compared = packed(incoming, "new").join(packed(stored, "old"), self.key, "left")
-        replaced = compared.where(F.col("old").isNull() | (version("new") > version("old")))
-        signed = replaced.select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "row"))
-        return signed.where(F.col("row").isNotNull()).select("row.*", "sign")
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, version: Sequence[str]):
+        super().__init__(spark, folder, f"{schema}, sign int", key, version)
+        self.columns = self.batches.columns[:-1]
+
+    def start_with(self, rows: DataFrame, prepare: Step = unchanged) -> None:
+        """Store rows with unique keys as the first batch, unless the log has begun."""
+        self.add_folded(0, prepare(rows).withColumn("sign", F.lit(1)))
+
+    def record(self, rows: DataFrame, prepare: Step = unchanged) -> None:
+        """Store the rows that are newer than the table's as the next batch; a replay finds none.
+
+        ``prepare`` adds costly columns, and sees those rows only.
+        """
+        numbers = self.batches.numbers()
+        if not numbers:
+            self.start_with(self.fold(rows), prepare)
+            return
+        touched = Lookup(rows.groupBy(self.key).count(), [self.key], "count")
+        current = self.fold(touched.attach(self.unfolded())).select(self.key, F.struct(*self.columns).alias("_old"))
+        old_version = F.struct(*(f"_old.{name}" for name in self.version))
+        is_newer = F.col("_old").isNull() | (F.struct(*self.version) > old_version)
+        newer = prepare(self.fold(rows).join(current, self.key, "left").where(is_newer))
+        by_sign = F.create_map(F.lit(1), F.struct(*self.columns), F.lit(-1), "_old")
+        signed = newer.select(F.explode(by_sign).alias("sign", "row")).where(F.col("row").isNotNull())
+        self.add_folded(numbers[-1] + 1, signed.select("row.*", "sign"))
+
+    def read(self) -> DataFrame:
+        """Each key's current version."""
+        return super().read().drop("sign")
 
 
 class RunningTotals(FoldedTable):
@@ -56,29 +82,17 @@ class RunningTotals(FoldedTable):
         super().__init__(spark, folder, schema, self._add_up)
         self.keys = list(keys)
 
+    def follow(self, log: ChangeLog, amounts: Step) -> None:
+        """Add the ``amounts`` of each of the log's batches that is missing here, also after a stop."""
+        for number in sorted(set(log.batches.numbers()) - set(self.batches.numbers())):
+            self.add(number, amounts(log.batches.read([number])))
+
     def _add_up(self, rows: DataFrame) -> DataFrame:
         amounts = [name for name in self.batches.columns if name not in self.keys]
         sums = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in amounts))
         return sums.where(F.array_contains(F.array(*(F.col(name) != 0 for name in amounts)), True))
 
 
-def merge_with_totals(
-    versions: VersionedTable,
-    totals: RunningTotals,
-    number: int,
-    rows: DataFrame,
-    amounts: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge one batch into ``versions``, and the ``amounts`` of its signed changes into ``totals``.
-
-    The versions are written last. A run that stops before then finds the same changes again.
-    """
-    if number not in versions.batches:
-        changes = checkpoint(versions.changes(rows))
-        totals.add(number, amounts(changes))
-        versions.add_folded(number, changes.where(F.col("sign") == 1))
-
-
 def counter_growth(df: DataFrame, key: str, time: str, serial: str, counter: str) -> DataFrame:
     """Per key: its ``readings`` of a counter, what it ``gained`` in all and ``per_day``, and its ``drops``.
 

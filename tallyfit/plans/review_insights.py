@@ -64,7 +64,8 @@ def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = tfidf.Dictionary.fit(corpus, words("review"))
     weights = dictionary.transform(corpus, ["review_id"], words("review"), "num_docs")
     matches = neighbours.similar_documents(weights, "review_id", k=3)
-    return neighbours.neighbour_lists(corpus.select("review_id"), matches).withColumnRenamed("neighbours", "neighbour_ids")
+    lists = neighbours.neighbour_lists(corpus.select("review_id"), matches)
+    return lists.withColumnRenamed("neighbours", "neighbour_ids")
 
 
 def review_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

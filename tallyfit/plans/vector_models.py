@@ -93,12 +93,12 @@ def descent_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a chain holding the stage, save it over its unfitted form, load it, and score all points with it."""
+    """Fit a chain holding the stage, save it over the unfitted stage, load it, and score all points with it."""
     points = read_table(spark, data_dir, "labelled_points")
     path = new_folder(spark, "fitted-chain")
-    chain = Pipeline(stages=[_regressor()])
-    chain.save(path)
-    chain.fit(points).write().overwrite().save(path)
+    stage = _regressor()
+    stage.save(path)
+    Pipeline(stages=[stage]).fit(points).write().overwrite().save(path)
     return PipelineModel.load(path).transform(points).select("point_id", "preds")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import islice, pairwise
 
 import numpy as np
-from pyspark.ml import Predictor, PredictionModel
+from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -29,6 +29,7 @@ from tallyfit.operators.features import feature_array, feature_dimension
 from tallyfit.operators.moments import collect_moments
 from tallyfit.regression.descent import DivergenceError, Gradient, iterates, moment_gradient, scan_gradient
 from tallyfit.regression.least_squares import labelled
+from tallyfit.sources.storage import measured_checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -117,11 +118,11 @@ class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable,
             moments = collect_moments(rows, labelled("features", "label"), width + 1)
             return self._descend(moment_gradient(moments), width, moments.count, moments.skipped)
 
+        trainable = is_trainable("features", "label", width)
+        rows, counts = measured_checkpoint(rows, used=F.count_if(trainable), skipped=F.count_if(~trainable))
         rows.persist()
         try:
-            trainable = is_trainable("features", "label", width)
-            used, skipped = rows.agg(F.count_if(trainable), F.count_if(~trainable)).first()
-            return self._descend(scan_gradient(rows, "features", "label"), width, used, skipped)
+            return self._descend(scan_gradient(rows, "features", "label"), width, **counts)
         finally:
             rows.unpersist()
 
@@ -147,8 +148,9 @@ class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable,
             start = np.random.default_rng(self.getSeed() % 2**64).random(width + 1)
 
         coefficients, strides, converged = start, [], False
+        steps = islice(pairwise(iterates(gradient, start, self.getStepSize())), self.getMaxIter())
         with np.errstate(all="ignore"):
-            for before, coefficients in islice(pairwise(iterates(gradient, start, self.getStepSize())), self.getMaxIter()):
+            for before, coefficients in steps:
                 strides.append(np.linalg.norm(coefficients - before))
                 converged = bool(np.all(np.abs(coefficients - before) < self.getTol()))
                 if converged or np.isnan(coefficients).all():

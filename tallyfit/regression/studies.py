@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.numeric import seeded_hash
 from tallyfit.operators.batchwise import mixed_uniform
-from tallyfit.operators.features import min_max_scale
+from tallyfit.operators.features import column_ranges, min_max_scale
 from tallyfit.operators.moments import Moments, collect_moments, group_moments, reduce_moments, usable_rows
+from tallyfit.operators.relational import spread
 from tallyfit.operators.splits import assign_folds, holdout_split
 from tallyfit.regression.descent import descend
 from tallyfit.regression.least_squares import (
@@ -115,11 +116,14 @@ def bootstrap(df: DataFrame, key: str, design: Design, resamples: int = 200, see
         rows, usable = usable_rows(batch["vector"], width)
         hashes = batch["hash"].to_numpy()[usable]
         yield original, Moments.of(rows)
+        columns, places = np.ascontiguousarray(rows.T), np.arange(len(rows))
         for resample in range(resamples):
             times = np.searchsorted(POISSON_CDF, mixed_uniform(hashes, resample))
-            yield resample, Moments.of(np.repeat(rows.T, times, axis=1).T)
+            yield resample, Moments.of(columns.take(places.repeat(times), axis=1).T)
 
-    keyed = _prepared(df, design).select(design.vector().alias("vector"), seeded_hash(seed, key).alias("hash"))
+    ranges = column_ranges(design.trainable(df), design.scaled)
+    scaled = min_max_scale(spread(df, key), design.scaled, ranges)
+    keyed = scaled.select(design.vector().alias("vector"), seeded_hash(seed, key).alias("hash"))
     samples = reduce_moments(keyed, width, summarise)
     refits = [optimum(samples[i]) for i in range(resamples) if has_unique_fit(samples[i])]
 

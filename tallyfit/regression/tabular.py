@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.numeric import all_finite
-from tallyfit.functions.vectors import linear_predict
+from tallyfit.functions.numeric import all_finite, finite_or_null
+from tallyfit.functions.vectors import weighted_sum
 from tallyfit.operators.features import Ranges, column_ranges, min_max_scale, scaled_column
 from tallyfit.operators.splits import TRAIN, holdout_split
 from tallyfit.regression.descent import iterates, moment_gradient
@@ -61,7 +61,7 @@ class TabularModel:
     def prediction(self) -> Column:
         """The prediction from unscaled columns; null if a feature or the result is not finite."""
         values = [scaled_column(name, self.ranges) if name in self.ranges else F.col(name) for name in self.features]
-        return linear_predict(F.array(*values).cast("array<double>"), self.weights, self.bias)
+        return finite_or_null(weighted_sum(values, self.weights) + self.bias)
 
 
 def export_model_csv(spark: SparkSession, model: TabularModel, folder: str) -> None:

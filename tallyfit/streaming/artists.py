@@ -8,15 +8,14 @@ from pyspark.sql.types import StructType
 from tallyfit.functions.delimited import plain_fields
 from tallyfit.functions.text import tag_list
 from tallyfit.operators.ranking import top_with_ties
-from tallyfit.operators.versions import RunningTotals, VersionedTable, merge_with_totals
+from tallyfit.operators.versions import ChangeLog, RunningTotals, VersionedTable
 from tallyfit.sources.batches import BatchFolder
 from tallyfit.sources.tables import ARTIST
 from tallyfit.streaming.base import StreamJob
 
-
-def _current_artists(spark: SparkSession, folder: str, columns: str) -> VersionedTable:
-    schema = f"mbid string, fetched_at timestamp_ntz, update_id bigint, {columns}"
-    return VersionedTable(spark, f"{folder}/artists", schema, "mbid", ["fetched_at", "update_id"])
+# An artist's current record is the one fetched last; among equals, the one with the greatest id.
+VERSION = ("fetched_at", "update_id")
+VERSIONED_KEY = "mbid string, fetched_at timestamp_ntz, update_id bigint"
 
 
 class ExportIngest(StreamJob):
@@ -44,16 +43,18 @@ class TagCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.artists = _current_artists(spark, folder, "tags_lastfm string, scrobbles_lastfm int")
-        schema = "tag string, artist_count bigint, with_scrobbles bigint, scrobbles bigint"
-        self.counts = RunningTotals(spark, f"{folder}/tag_counts", schema, ["tag"])
+        record = f"{VERSIONED_KEY}, tags_lastfm string, scrobbles_lastfm int"
+        self.artists = ChangeLog(spark, f"{folder}/artists", record, "mbid", VERSION)
+        totals = "tag string, artist_count bigint, with_scrobbles bigint, scrobbles bigint"
+        self.counts = RunningTotals(spark, f"{folder}/tag_counts", totals, ["tag"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.merge)
+        return stream.writeStream.foreachBatch(lambda updates, _: self.merge(updates))
 
-    def merge(self, updates: DataFrame, number: int) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Apply one batch of updates."""
-        merge_with_totals(self.artists, self.counts, number, updates, self._amounts)
+        self.artists.record(updates)
+        self.counts.follow(self.artists, self._amounts)
 
     @staticmethod
     def _amounts(changes: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ class ScrobbleChart(StreamJob):
         super().__init__(spark, folder)
         self.places = places
         columns = "artist_mb string, scrobbles_lastfm int"
-        self.artists = _current_artists(spark, folder, columns)
+        self.artists = VersionedTable(spark, f"{folder}/artists", f"{VERSIONED_KEY}, {columns}", "mbid", VERSION)
         self.charts = BatchFolder(spark, f"{folder}/charts", f"mbid string, {columns}, place int")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -20,14 +20,10 @@ class DocumentFrequencies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.index = CorpusIndex(spark, folder)
+        self.index = CorpusIndex(spark, folder, "review_id", "review", live=has_content())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.merge)
-
-    def merge(self, deliveries: DataFrame, number: int) -> None:
-        """Apply one batch of deliveries."""
-        self.index.merge(number, deliveries, "review_id", "delivery_id", "review", has_content())
+        return stream.writeStream.foreachBatch(lambda deliveries, _: self.index.merge(deliveries, "delivery_id"))
 
     def result(self) -> DataFrame:
         """Per word: ``num_docs`` and ``idf``."""

@@ -57,12 +57,14 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture
 def tables(request):
-    """Each data set in turn."""
+    """Each data set in turn. The odd one also takes the paths of large inputs."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
     return Tables(request.param) if os.sep in request.param else request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def settings(spark):
+def change_settings(spark):
     """A function that changes session settings until the test ends."""
     earlier = {}
 
@@ -73,13 +75,16 @@ def settings(spark):
 
     yield change
     for key, value in earlier.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
-def as_if_large(settings):
+def as_if_large(change_settings):
     """Make small inputs take the paths of large ones: many partitions and batches, and few broadcasts."""
-    settings(
+    change_settings(
         {
             BROADCAST_LIMIT_SETTING: "400",
             "spark.sql.autoBroadcastJoinThreshold": "-1",

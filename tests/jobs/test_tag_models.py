@@ -43,13 +43,9 @@ def test_similar_artists(spark, tables):
 
 
 def test_approx_tag_reach(spark, tables):
-    exact = tables.rows(
-        f"""
-        SELECT tag, count(DISTINCT mbid)
-        FROM (SELECT mbid, unnest({tags("tags_lastfm")}) AS tag FROM (FROM artists UNION ALL BY NAME FROM artist_updates))
-        GROUP BY tag
-        """
-    )
+    loads = "FROM artists UNION ALL BY NAME FROM artist_updates"
+    carried = f"SELECT mbid, unnest({tags('tags_lastfm')}) AS tag FROM ({loads})"
+    exact = tables.rows(f"SELECT tag, count(DISTINCT mbid) FROM ({carried}) GROUP BY tag")
     estimates = tag_reports.approx_tag_reach(spark, tables.folder).collect()
     assert len(estimates) == len(exact)
     assert dict(estimates) == pytest.approx(dict(exact), rel=0.05)
@@ -78,7 +74,7 @@ def test_scrobbles_from_tags(spark, tables):
     expected = [(mbid, "train" if t else "validation", math.log1p(s)) for (mbid, _, s), t in zip(used, trains)]
     assert_rows(result.drop("prediction"), expected)
     if used:
-        data = np.array([[*(tag in held for tag in leading), math.log1p(len(held)), math.log1p(s)] for _, held, s in used])
+        data = np.array([[*(tag in held for tag in leading), *np.log1p([len(held), s])] for _, held, s in used])
         predictions = np.array([row.prediction for row in sorted(result.collect())])
         as_label = np.column_stack([data[:, :-1], predictions])
         assert mse(as_label, least_squares(as_label)) < 1e-12

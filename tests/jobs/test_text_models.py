@@ -22,7 +22,8 @@ def dense(tables, top=10**9):
     ranked = query(tables, f"SELECT word FROM dictionary WHERE word_rank <= {top} ORDER BY word_rank")
     rows = {review_id: row for row, review_id in enumerate(ids)}
     matrix = np.zeros((len(ids), len(ranked)))
-    for review_id, rank, weight in query(tables, f"SELECT review_id, word_rank, tf_idf FROM weights WHERE word_rank <= {top}"):
+    cells = query(tables, f"SELECT review_id, word_rank, tf_idf FROM weights WHERE word_rank <= {top}")
+    for review_id, rank, weight in cells:
         matrix[rows[review_id], rank - 1] = weight
     return ids, [word for (word,) in ranked], matrix
 

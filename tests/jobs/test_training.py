@@ -149,7 +149,8 @@ def test_scanning_descent(spark, tables):
 
 def test_stage_holdout_errors(spark, tables):
     split = f"(SELECT * FROM ({held_out('labelled_points', 'point_id')}) WHERE validates = {{}})"
-    coefficients, validation = descend(points(tables, split.format(False)), 0.01, 100), points(tables, split.format(True))
+    train, validation = (points(tables, split.format(validates)) for validates in (False, True))
+    coefficients = descend(train, 0.01, 100)
     residuals = validation[:, -1] - inputs(validation) @ coefficients
     errors = np.sqrt(mse(validation, coefficients)), residuals.mean() if len(residuals) else None
     expected = [(len(validation), r2(validation, coefficients), *errors)]

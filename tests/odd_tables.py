@@ -45,7 +45,7 @@ TAG_FIELDS = [
     "rock;pop;indie; rock",
     "Rock; pop; indie; jazz;",
     "jazz; swing; bebop",
-    "swing; bebop;\tjazz; jazz ",
+    "swing; bebop;\tjazz; jazz\u00a0",
     "～; \U0001f3b8; it's; rock",
     "; ".join(f"tag {i}" for i in range(12)),
 ]
@@ -74,18 +74,19 @@ TEXTS = [
     "Quiet room, quiet SEA view!",
     "quiet room quiet sea view",
     "Rude staff; no refund. No Wi-Fi, refunds\tnever\r\ncame",
-    "Café breakfast, café breakfast, CAFÉ",
-    "airport shuttle airport shuttle 24/7 ½ ٣",
+    "Café breakfast, cafe\u0301 breakfast, CAFÉ",
+    "airport\u00a0shuttle airport shuttle 24/7 ½ ٣",
     "id word review_id w_id null",
     "朝食 тихо ａ \U0001d41a",
     "noisy",
-    "form\x0cfeed next\x85line   dirty",
+    "form\x0cfeed next\x85line \u2028 dirty",
     " ".join(f"w{i % 130}" for i in range(400)),
 ]
 
 
 def review():
-    return pick([None, 7, 7, 7, 8, 9, -1]), pick(TEXTS), pick([None, None, 0, 1, 2, 3, 4, 5, 10]), pick([None, moment()])
+    hotels, ratings = [None, 7, 7, 7, 8, 9, -1], [None, None, 0, 1, 2, 3, 4, 5, 10]
+    return pick(hotels), pick(TEXTS), pick(ratings), pick([None, moment()])
 
 
 def person():
@@ -96,6 +97,10 @@ def person():
     return values
 
 
+def applicant(applicant_id):
+    return applicant_id, pick(["", "a", "a", str(applicant_id)]), pick([None, *[moment()] * 5]), *person()
+
+
 def points(width, weights, n):
     rows = []
     for _ in range(n):
@@ -123,7 +128,7 @@ ARTIST_LINES = [
     '"q,lost quote,,,,,,1,2,TRUE',
     ",no mbid,,,,,,1,2,TRUE",
     "\\N,no mbid,,,,,,1,2,TRUE",
-    "﻿q, padded ,back\\slash,,,,, 1,2147483647,TRUE,extra",
+    "\ufeffq, padded ,back\\slash,,,,, 1,2147483647,TRUE,extra",
     "q,cut",
     "",
     "",
@@ -149,7 +154,7 @@ REVIEW_LINES = [
     '"a"b,5',
     "a,b,5",
     "Review,Rating",
-    '"' + "朝食 ""\"\" long " * 3000 + '",2',
+    '"' + '朝食 "" long ' * 3000 + '",2',
     *["é" * 150 + ",1"] * 4,
 ]
 INSURANCE_LINES = [
@@ -179,7 +184,7 @@ ROWS = {
     "review_feed": with_copies([(i, pick(ids(70)[::4]), *review(), moment()) for i in ids(45)]),
     "documents": [(i, pick(TEXTS), pick([None, "", "en", "EN"])) for i in ids(30)],
     "insurance": [(i, *person()) for i in ids(63)],
-    "applicants": with_copies([(i, pick(["", "a", "a", f"{i}"]), pick([None, *[moment()] * 5]), *person()) for i in ids(40)]),
+    "applicants": with_copies([applicant(i) for i in ids(40)]),
     "labelled_points": points(3, (1.5, 0.3, -0.7), 40),
     "wide_points": points(48, [i / 10 - 2 for i in range(48)], 30),
     "artist_lines": files(",".join(column.split()[0] for column in SCHEMAS["artists"].split(", ")), ARTIST_LINES),
