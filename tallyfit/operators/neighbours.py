@@ -54,7 +54,7 @@ class NeighbourSearch:
     k: int
     min_similarity: float = 0.0
     recall: float = 0.95
-    probes: int = 256
+    probes: int = 512
     tile_rows: int = 512
     first_sorts: int = 6
     max_sorts: int = 384
@@ -200,11 +200,11 @@ def neighbour_lists(keys: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def similar_documents(weights: DataFrame, key: str, k: int = 3, recall: float = 0.92, **settings) -> DataFrame:
+def similar_documents(weights: DataFrame, key: str, k: int = 3, recall: float = 0.92) -> DataFrame:
     """``(id, other, similarity)`` by cosine, from rows of ``key``, ``word``, ``tf_idf`` and ``num_docs``."""
     weight = F.col("tf_idf")
     vectors = gather_vectors(weights, key, "word", "num_docs", weight, pull=F.pow(weight, 3))
-    return NeighbourSearch(cosine, k, recall=recall, **settings).matches(vectors)
+    return NeighbourSearch(cosine, k, recall=recall, first_sorts=4).matches(vectors)
 
 
 def similar_sets(
