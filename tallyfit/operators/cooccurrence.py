@@ -1,11 +1,12 @@
 """Tags that items hold together: frequent pairs, suggestions and families."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.components import connected_components
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import top_per_group
+from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import checkpoint
 
 # Tag lists longer than this are cut into blocks of about this length.
@@ -15,9 +16,9 @@ BLOCK_TAGS = 512
 class Cooccurrence:
     """Exact counts of the tag pairs that at least ``min_items`` items hold.
 
-    Pairs are never listed for a whole item. Tags too rare to reach ``min_items`` go first. Long lists
-    are cut into blocks that different tasks pair up. And each tag's longest lists propose no pairs at
-    all: they only confirm pairs that shorter lists have proposed.
+    Pairs are formed only between blocks of bounded length, and each task adds its own up before the shuffle.
+    Tags too rare to reach ``min_items`` go first, and equal blocks are paired once for all their items.
+    Each tag's longest lists propose no pairs at all: they only confirm pairs that shorter lists have proposed.
     """
 
     def __init__(self, holdings: DataFrame, item: str, min_items: int = 3, block_tags: int = BLOCK_TAGS):
@@ -51,6 +52,7 @@ class Cooccurrence:
             for held, implied in ("ab", "ba")
         ]
         rules = self.pairs().select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
+        # Neither side is grouped by tag here, so adaptive execution can split the holders of a hot one.
         reached = self.holdings.join(rules, "tag").select(self.item, F.col("implied").alias("tag"), "confidence")
         # Held tags join the candidates without a confidence, which strikes them out in the same shuffle.
         candidates = (
@@ -74,8 +76,8 @@ class Cooccurrence:
         item = self.item
         frequent = self.tags.attach(self.holdings, "holders").where(F.col("holders") >= self.min_items)
         if (self.items.measures["longest"] or 0) <= self.block_tags:
-            lists = frequent.groupBy(item).agg(F.collect_list("tag").alias("tags"))
-            return _count_tiles(lists.withColumn("others", F.col("tags")))
+            lists = frequent.groupBy(item).agg(_block().alias("tags"))
+            return _count_tiles(lists.groupBy("tags").count().withColumn("others", F.col("tags")))
 
         # Of min_items holders of a pair, the shortest is set aside for neither tag, so it proposes the pair.
         sized = checkpoint(self.items.attach(frequent, "length"))
@@ -94,23 +96,25 @@ class Cooccurrence:
         return counts.groupBy("tag_a", "tag_b").agg(F.sum("together").alias("together"))
 
     def _tiles(self, holdings: DataFrame) -> DataFrame:
-        """One row per item and ordered pair of its blocks, spread evenly over the tasks."""
+        """Every ordered pair of one item's blocks with the ``count`` of such items, spread evenly over the tasks."""
         n_blocks = F.ceil(F.col("length") / self.block_tags)
         blocks = holdings.groupBy(
             self.item, n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("tag"), n_blocks).alias("block")
-        ).agg(F.collect_list("tag").alias("tags"))
+        ).agg(_block().alias("tags"))
         copies = blocks.select(
             self.item, "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"), "tags"
         )
-        tile = [self.item, "block", "partner"]
-        # A tile is small in bytes and large in work, so Spark must not merge these partitions by size.
-        tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         partners = copies.toDF(self.item, "partner", "block", "others")
-        return copies.repartition(tasks, *tile).join(partners, tile)
+        tiles = copies.join(partners, [self.item, "block", "partner"]).groupBy("tags", "others").count()
+        return tiles.repartition(shuffle_width(tiles), "tags", "others")
+
+
+def _block() -> Column:
+    return F.sort_array(F.collect_list("tag"))
 
 
 def _count_tiles(tiles: DataFrame) -> DataFrame:
-    """Count the pairs between each row's two bounded lists; tasks add them up before the shuffle."""
-    firsts = tiles.select(F.explode("tags").alias("tag_a"), "others")
-    pairs = firsts.select("tag_a", F.explode("others").alias("tag_b")).where(F.col("tag_a") < F.col("tag_b"))
-    return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("together"))
+    """Count the pairs between the blocks ``tags`` and ``others``, each ``count`` times."""
+    firsts = tiles.select(F.explode("tags").alias("tag_a"), "others", "count")
+    pairs = firsts.withColumn("tag_b", F.explode("others")).where(F.col("tag_a") < F.col("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.sum("count").alias("together"))

@@ -24,6 +24,7 @@ from tallyfit.functions.numeric import seeded_hash
 from tallyfit.operators.batchwise import first_of_each, mixed_uniform, rebatch
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import top_per_group
+from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import checkpoint, measured_checkpoint
 
 # The terms that decide a vector's place in one sort.
@@ -107,9 +108,7 @@ class NeighbourSearch:
         keyed = checkpoint(vectors.withColumn("keys", sort_keys("terms", "pulls")).drop("pulls"))
         copies = keyed.select("id", "terms", "values", "mass", F.posexplode("keys").alias("sort", "key"))
         order = ["sort", "key", seeded_hash(sorts.start, "sort", "id")]
-        # Scoring is bound by CPU rather than bytes, so Spark must not merge these partitions by size.
-        tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = copies.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        ordered = copies.repartitionByRange(shuffle_width(copies), *order).sortWithinPartitions(*order)
         return ordered.mapInArrow(scan, _match_schema(vectors))
 
     def _score(self, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:

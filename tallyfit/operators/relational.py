@@ -28,6 +28,14 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if df.rdd.getNumPartitions() <= cores else df
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps Spark from merging partitions that are small in bytes but large in work.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def drop_empty_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows in which every column, or every column of ``subset``, is null."""
     return df.na.drop("all", subset=subset)

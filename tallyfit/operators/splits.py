@@ -114,3 +114,12 @@ def assign_folds(df: DataFrame, key: str, folds: int = 5) -> DataFrame:
         return [math.ceil(Fraction(fold * n, folds)) for fold in range(1, folds)]
 
     return df.withColumn("fold", part_number(df, key, starts))
+
+
+def key_ranges(df: DataFrame, key: str, parts: int) -> list[DataFrame]:
+    """All rows in up to ``parts`` consecutive ranges of an integer key, which may repeat. Sizes are not exact."""
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    width = (high - low) // parts + 1
+    return [df.where(F.col(key).between(start, min(start + width - 1, high))) for start in range(low, high + 1, width)]

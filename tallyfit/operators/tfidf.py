@@ -117,11 +117,11 @@ class Dictionary:
     @classmethod
     def fit(cls, docs: DataFrame, tokens: Column, indexed: bool = False) -> "Dictionary":
         """Count a corpus. With ``indexed``, number its words from 0, the most widespread first."""
-        dictionary = cls(count_holders(docs, tokens))
-        if not indexed:
-            return dictionary
-        # The null word sorts first and takes the index -1.
-        return cls(number_rows(dictionary.lookup.table, most_widespread(), "word_index", start=-1)[0])
+        holders = count_holders(docs, tokens)
+        if indexed:
+            # The null word sorts first and takes the index -1.
+            holders, _ = number_rows(holders, most_widespread(), "word_index", start=-1)
+        return cls(holders)
 
     @property
     def table(self) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import SLICE, best_per_group, sorted_slices
 from tallyfit.sources.batches import FoldedTable
 
-MICROSECONDS_PER_DAY = 86_400e6
+SECONDS_PER_DAY = 86_400
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +37,12 @@ class VersionedTable(FoldedTable):
         latest = best_per_group(rows, [batch, self.key], [F.desc(name) for name in self.version])
         return self.batches.write_all(latest, batch)
 
+    def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        """Fold only the keys that later batches touch. While those are few, Spark need not shuffle the base."""
+        keys = later.select(self.key)
+        touched = base.join(keys, self.key, "left_semi").unionByName(later)
+        return base.join(keys, self.key, "left_anti").unionByName(self.fold(touched)).select(*base.columns)
+
 
 class ChangeLog(VersionedTable):
     """A versioned table whose batches list what they changed.
@@ -62,7 +68,9 @@ class ChangeLog(VersionedTable):
             self.start_with(self.fold(rows), prepare)
             return
         touched = Lookup(rows.groupBy(self.key).count(), [self.key], "count")
-        current = self.fold(touched.attach(self.unfolded())).select(self.key, F.struct(*self.columns).alias("_old"))
+        base, later = self._parts()
+        stored = base if later is None else base.unionByName(later)
+        current = self.fold(touched.attach(stored)).select(self.key, F.struct(*self.columns).alias("_old"))
         old_version = F.struct(*(f"_old.{name}" for name in self.version))
         is_newer = F.col("_old").isNull() | (F.struct(*self.version) > old_version)
         newer = prepare(self.fold(rows).join(current, self.key, "left").where(is_newer))
@@ -115,7 +123,7 @@ def counter_growth(df: DataFrame, key: str, time: str, serial: str, counter: str
     fell_between = F.col("first.value") < F.lag("last.value").over(Window.partitionBy(key).orderBy(SLICE))
     first, last = F.min("first"), F.max("last")
     gained = last["value"] - first["value"]
-    days = F.timestamp_diff("MICROSECOND", first["time"], last["time"]) / MICROSECONDS_PER_DAY
+    days = (last["time"] - first["time"]).cast("decimal(20, 6)").cast("double") / SECONDS_PER_DAY
     return (
         stretches.withColumn("fell", fell_between)
         .groupBy(key)

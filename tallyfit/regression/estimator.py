@@ -141,7 +141,8 @@ class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable,
                 f"{used} rows have {width} finite features and a finite label, and {skipped} do not. "
                 "Set handleInvalid to 'skip' to train on the former."
             )
-        logger.info("Training on %d rows; %d skipped.", used, skipped)
+        if skipped:
+            logger.warning("Skipped %d unusable rows; training on %d.", skipped, used)
 
         start = np.zeros(width + 1)
         if self.getOrDefault(self.init) == "uniform":

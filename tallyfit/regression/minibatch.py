@@ -13,7 +13,7 @@ from tallyfit.regression.least_squares import inverse_scatter, labelled, mean_sq
 def minibatch_fit(
     df: DataFrame, key: str, features: str, label: str, width: int, batches: int = 10, epochs: int = 200, seed: int = 42
 ) -> tuple[np.ndarray, float]:
-    """The fitted coefficients and their mean squared error on all rows; NaN if there are no usable rows.
+    """The fitted coefficients and their mean squared error on all rows; NaN without usable rows or on overflow.
 
     Rows are dealt at random into ``batches``, whose moments one pass gathers. Each step follows the
     gradient of one batch, and each epoch visits all batches in a new order. Steps are taken on whitened
@@ -21,9 +21,9 @@ def minibatch_fit(
     """
     dealt = group_moments(df, labelled(features, label), width + 1, F.pmod(seeded_hash(seed, key), F.lit(batches)))
     parts = [moments for _, moments in sorted(dealt.items()) if moments.count]
-    if not parts:
-        return np.full(width + 1, np.nan), np.nan
     whole = sum(parts, Moments.empty(width + 1))
+    if not parts or not np.isfinite(whole.products).all():
+        return np.full(width + 1, np.nan), np.nan
 
     whitening = _whitening(whole)
     shares = [part.count * len(parts) / whole.count for part in parts]

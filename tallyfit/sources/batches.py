@@ -97,15 +97,10 @@ class FoldedTable:
         if len(self._layout()[1]) >= self.compact_every:
             self.compact()
 
-    def unfolded(self) -> DataFrame:
-        """The newest snapshot and the batches it lacks, for callers that narrow them before folding."""
-        snapshot, pending = self._layout()
-        return self.snapshots.read(snapshot).unionByName(self.batches.read(pending))
-
     def read(self) -> DataFrame:
         """The current table."""
-        snapshot, pending = self._layout()
-        return self.fold(self.unfolded()) if pending else self.snapshots.read(snapshot)
+        base, later = self._parts()
+        return base if later is None else self._combine(base, later)
 
     def compact(self) -> None:
         """Store the current table as a snapshot that lists the batches it covers."""
@@ -116,6 +111,18 @@ class FoldedTable:
             self.read().write.parquet(staging)
             storage.write_small_file(self.spark, f"{staging}/_batches.json", json.dumps(covered))
 
+    def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        return self.fold(base.unionByName(later))
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The newest snapshot, or else the first batch; and the rows of any batches beyond it."""
+        snapshot, pending = self._layout()
+        if snapshot:
+            base = self.snapshots.read(snapshot)
+        else:
+            base, pending = self.batches.read(pending[:1]), pending[1:]
+        return base, self.batches.read(pending) if pending else None
+
     def _layout(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches that it does not cover."""
         snapshot = self.snapshots.numbers()[-1:]
