@@ -42,10 +42,15 @@ def vector_sum(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
 
 
+def squared_length(vector: ColumnOrName) -> Column:
+    """The sum of the squared elements."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+
+
 def unit_length(vector: ColumnOrName) -> Column:
     """The vector scaled to length 1. A zero vector stays as it is."""
     vector = as_column(vector)
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(squared_length(vector))
     return bind(length, lambda norm: F.when(norm > 0, F.transform(vector, lambda x: x / norm)).otherwise(vector))
 
 
@@ -61,9 +66,9 @@ def dot(vector: ColumnOrName, weights: Sequence[float]) -> Column:
     return vector_sum(F.zip_with(vector, vector_literal(weights), lambda value, weight: value * weight))
 
 
-def euclidean_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The distance between two vectors of equal width."""
-    return F.sqrt(vector_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
+def sparse_cells(indices: ColumnOrName, values: ColumnOrName) -> Column:
+    """Generator: one row of ``index`` and ``value`` for each entry of a sparse vector."""
+    return F.inline(F.arrays_zip(as_column(indices).alias("index"), as_column(values).alias("value")))
 
 
 def linear_predict(features: ColumnOrName, weights: Sequence[float], bias: float) -> Column:

@@ -12,6 +12,40 @@ FIRST_MULTIPLIER = 0xBF58476D1CE4E5B9
 SECOND_MULTIPLIER = 0x94D049BB133111EB
 
 
+def owners(lists: pa.Array) -> np.ndarray:
+    """For each element of a column of lists, the row that holds it."""
+    return pc.list_parent_indices(lists).to_numpy()
+
+
+def to_lists(values: pa.Array | np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
+    """A column of ``n_rows`` lists, in which each value lies in its row. ``rows`` must ascend."""
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
+    """A column with one list for each row of a matrix."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def places_in(known: pa.Array, values: pa.Array) -> np.ndarray:
+    """Where each of ``values`` stands in ``known``, or -1."""
+    return pc.index_in(values, known).fill_null(-1).to_numpy()
+
+
+def term_shares(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count a column of token lists, given a term number for each token or -1 for an unknown one.
+
+    Returns each pair of row and term that occurs, in order, and the term's share of all tokens in that row.
+    """
+    token_rows, known = owners(texts), terms >= 0
+    width = int(terms.max(initial=0)) + 1
+    cells, occurrences = np.unique(token_rows[known] * width + terms[known], return_counts=True)
+    rows, cell_terms = np.divmod(cells, width)
+    return rows, cell_terms, occurrences / np.bincount(token_rows)[rows]
+
+
 def mixed_uniform(hashes: np.ndarray, draw: int) -> np.ndarray:
     """For each 64-bit hash, its ``draw``-th number in [0, 1). A retried task gets the same numbers."""
     state = hashes.view(np.uint64) + np.uint64((draw + 1) * INCREMENT % 2**64)

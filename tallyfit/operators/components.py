@@ -1,26 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numeric import seeded_hash
+from tallyfit.operators.batchwise import rebatch
 from tallyfit.operators.lookup import Lookup
 from tallyfit.sources.storage import checkpoint, measured_checkpoint
 
+# A task connects this many edges at a time, which bounds its memory.
+BLOCK_EDGES = 500_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``(node, component)`` for every node of a two-column edge table. A component is named after a member.
 
-    In each pass every node merges into the neighbour, or itself, that draws the least random number.
-    The graph shrinks by a constant factor on average, so even a long chain takes few passes.
+    In each pass, tasks find the connected pieces of their own blocks of edges, and every node merges into
+    the member of its pieces that draws the least random number. The graph shrinks by at least a constant
+    factor on average, so even a long chain takes few passes. The edges of a hub may lie in any number of tasks.
     """
-    edges, measures = measured_checkpoint(edges.toDF("a", "b"), rows=F.count("*"))
+    edges, measures = measured_checkpoint(edges.toDF("a", "b").hint("rebalance"), rows=F.count("*"))
     merges = []
     while measures["rows"]:
-        ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-        draw = F.least(*(F.struct(seeded_hash(len(merges), end), F.col(end).alias("node")) for end in "ab"))
-        winners = ends.groupBy("node").agg(F.min(draw)["node"].alias("component"), F.count("*").alias("degree"))
-        merge = Lookup(winners, ["node"], "degree")
+        merge = Lookup(_choose_leaders(edges, block_edges, seed=len(merges)), ["node"], "degree")
         merges.append(merge.table.select("node", "component"))
 
         for end in "ab":
@@ -32,5 +38,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
         followed = earlier.join(labels.toDF("component", "later"), "component", "left")
-        labels = followed.select("node", F.coalesce("later", "component").alias("component"))
-    return checkpoint(labels)
+        labels = checkpoint(followed.select("node", F.coalesce("later", "component").alias("component")))
+    return labels
+
+
+def _choose_leaders(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
+    """Per ``node``: the ``component`` that it merges into in this pass, and its ``degree``."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_leaders_of_block, rebatch(batches, block_edges))
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"draw_{end}": seeded_hash(seed, end) for end in "ab"})
+    offers = drawn.mapInArrow(per_task, f"node {node_type}, leader {node_type}, draw bigint, degree bigint")
+    return offers.groupBy("node").agg(
+        F.min(F.struct("draw", "leader"))["leader"].alias("component"), F.sum("degree").alias("degree")
+    )
+
+
+def _leaders_of_block(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Offer each node of a block the member of its connected piece that has the least draw."""
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    nodes, codes = ends.dictionary, ends.indices.to_numpy()
+    draws = np.empty(len(nodes), dtype=np.int64)
+    draws[codes] = np.concatenate([edges["draw_a"], edges["draw_b"]])
+
+    # Nodes are numbered in order of their draws. Each edge hooks the greater of its ends' leaders to the lesser.
+    by_draw = np.argsort(draws)
+    number = np.argsort(by_draw)
+    a, b = number[codes].reshape(2, -1)
+    leader = np.arange(len(nodes))
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+
+    chosen = by_draw[leader[number]]
+    return pa.record_batch(
+        {"node": nodes, "leader": nodes.take(chosen), "draw": draws[chosen], "degree": np.bincount(codes)}
+    )

@@ -73,30 +73,30 @@ class Cooccurrence:
         )
 
     def _count_pairs(self) -> DataFrame:
-        item = self.item
         frequent = self.tags.attach(self.holdings, "holders").where(F.col("holders") >= self.min_items)
         if (self.items.measures["longest"] or 0) <= self.block_tags:
-            lists = frequent.groupBy(item).agg(_block().alias("tags"))
-            return _count_tiles(lists.groupBy("tags").count().withColumn("others", F.col("tags")))
+            return _count_tiles(self._whole_tiles(frequent))
+
+        long_items = Lookup(self.items.table.where(F.col("length") > self.block_tags), [self.item], "length")
+        sized = long_items.attach(frequent, "length", how="left")
+        short_lists, long_lists = sized.where(F.isnull("length")), checkpoint(sized.dropna(subset="length"))
 
         # Of min_items holders of a pair, the shortest is set aside for neither tag, so it proposes the pair.
-        sized = checkpoint(self.items.attach(frequent, "length"))
-        is_long = F.col("length") > self.block_tags
-        longest = top_per_group(sized.where(is_long), ["tag"], [F.desc("length"), item], self.min_items - 1)
-        set_aside = checkpoint(longest.select(item, "tag"))
-        proposing = sized.where(~is_long).unionByName(sized.where(is_long).join(set_aside, [item, "tag"], "left_anti"))
-        proposed = checkpoint(_count_tiles(self._tiles(proposing)))
-
-        # A list set aside for one tag of a proposed pair counts if it also holds the other.
-        sides = proposed.select("tag_a", "tag_b", F.explode(F.array("tag_a", "tag_b")).alias("tag"))
-        other = F.when(F.col("tag") == F.col("tag_a"), F.col("tag_b")).otherwise(F.col("tag_a"))
-        asked = sides.join(set_aside, "tag").withColumn("tag", other)
-        confirmed = asked.join(sized.where(is_long), [item, "tag"], "left_semi").select("tag_a", "tag_b", item)
-        counts = proposed.unionByName(confirmed.distinct().select("tag_a", "tag_b", F.lit(1).alias("together")))
+        longest = top_per_group(long_lists, ["tag"], [F.desc("length"), self.item], self.min_items - 1)
+        set_aside = checkpoint(longest.select(self.item, "tag"))
+        proposing = long_lists.join(set_aside, [self.item, "tag"], "left_anti")
+        proposed = checkpoint(_count_tiles(self._whole_tiles(short_lists).unionByName(self._block_tiles(proposing))))
+
+        counts = proposed.unionByName(self._confirmations(proposed, set_aside, long_lists))
         return counts.groupBy("tag_a", "tag_b").agg(F.sum("together").alias("together"))
 
-    def _tiles(self, holdings: DataFrame) -> DataFrame:
-        """Every ordered pair of one item's blocks with the ``count`` of such items, spread evenly over the tasks."""
+    def _whole_tiles(self, holdings: DataFrame) -> DataFrame:
+        """Each different short list paired with itself, with the ``count`` of items that have it."""
+        lists = holdings.groupBy(self.item).agg(_block().alias("tags"))
+        return lists.groupBy("tags").count().withColumn("others", F.col("tags"))
+
+    def _block_tiles(self, holdings: DataFrame) -> DataFrame:
+        """Every ordered pair of one long list's blocks, with the ``count`` of items that have both."""
         n_blocks = F.ceil(F.col("length") / self.block_tags)
         blocks = holdings.groupBy(
             self.item, n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("tag"), n_blocks).alias("block")
@@ -105,8 +105,15 @@ class Cooccurrence:
             self.item, "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"), "tags"
         )
         partners = copies.toDF(self.item, "partner", "block", "others")
-        tiles = copies.join(partners, [self.item, "block", "partner"]).groupBy("tags", "others").count()
-        return tiles.repartition(shuffle_width(tiles), "tags", "others")
+        return copies.join(partners, [self.item, "block", "partner"]).groupBy("tags", "others").count()
+
+    def _confirmations(self, proposed: DataFrame, set_aside: DataFrame, long_lists: DataFrame) -> DataFrame:
+        """One count for each list that is set aside for one tag of a proposed pair and also holds the other."""
+        sides = proposed.select("tag_a", "tag_b", F.explode(F.array("tag_a", "tag_b")).alias("tag"))
+        other = F.when(F.col("tag") == F.col("tag_a"), F.col("tag_b")).otherwise(F.col("tag_a"))
+        asked = sides.join(set_aside, "tag").withColumn("tag", other)
+        confirmed = asked.join(long_lists, [self.item, "tag"], "left_semi").select("tag_a", "tag_b", self.item)
+        return confirmed.distinct().select("tag_a", "tag_b", F.lit(1).alias("together"))
 
 
 def _block() -> Column:
@@ -115,6 +122,8 @@ def _block() -> Column:
 
 def _count_tiles(tiles: DataFrame) -> DataFrame:
     """Count the pairs between the blocks ``tags`` and ``others``, each ``count`` times."""
-    firsts = tiles.select(F.explode("tags").alias("tag_a"), "others", "count")
+    # Tiles are few bytes but much work, so they are dealt out to all tasks.
+    dealt = tiles.repartition(shuffle_width(tiles), F.xxhash64("tags", "others"))
+    firsts = dealt.select(F.explode("tags").alias("tag_a"), "others", "count")
     pairs = firsts.withColumn("tag_b", F.explode("others")).where(F.col("tag_a") < F.col("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.sum("count").alias("together"))

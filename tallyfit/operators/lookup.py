@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallyfit.functions.columns import ColumnOrName
+from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.tallyfit.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# A key with at most this share of one shuffle partition's rows cannot unbalance a join.
+HARMLESS_SHARE = 0.01
 
 
 class Lookup:
@@ -18,9 +21,12 @@ class Lookup:
 
     ``uses`` names a column that says about how many rows will ask for the key.
 
-    A table within the broadcast limit is broadcast whole. Of a larger one, only the keys whose share
-    of all uses is at least their share of the limit are broadcast; those shares sum to at most 1, so
-    they fit. The other keys are joined by shuffle, where each holds about a millionth of the rows or less.
+    - A table within the broadcast limit is broadcast whole.
+    - A larger one whose keys are evenly used is joined by shuffle.
+    - Otherwise the keys whose share of all uses is at least their share of the limit are broadcast; those
+      shares sum to at most 1, so they fit. The other keys are joined by shuffle, where each holds about a
+      millionth of the rows or less. This reads ``rows`` twice, but never shuffles the rows of a hot key.
+
     Null is a key like any other.
     """
 
@@ -28,7 +34,12 @@ class Lookup:
         self.keys = list(keys)
         self.uses = uses
         self.table, self.measures = measured_checkpoint(
-            table, rows=F.count("*"), uses=F.sum(uses), bytes=F.sum(row_bytes(table)), **aggregates
+            table,
+            rows=F.count("*"),
+            uses=F.sum(uses),
+            most_uses=F.max(uses),
+            bytes=F.sum(row_bytes(table)),
+            **aggregates,
         )
 
     @property
@@ -36,6 +47,16 @@ class Lookup:
         """The number of keys."""
         return self.measures["rows"]
 
+    @property
+    def broadcast_limit(self) -> int:
+        """The most bytes that the session allows a lookup to broadcast."""
+        return int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the whole table, as measured, is within the broadcast limit."""
+        return (self.measures["bytes"] or 0) <= self.broadcast_limit
+
     def is_hot(self, limit: int) -> Column:
         """Whether a key earns its place in a broadcast of ``limit`` bytes."""
         return row_bytes(self.table) <= F.coalesce(self.uses, F.lit(0)) * (limit / (self.measures["uses"] or 1))
@@ -51,16 +72,21 @@ class Lookup:
         columns = [*(F.col(key).alias(alias) for key, alias in zip(self.keys, aliases)), *values]
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(on or self.keys, aliases)]
 
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if (self.measures["bytes"] or 0) <= limit:
-            return rows.join(F.broadcast(self.table.select(*columns)), same_key, how).drop(*aliases)
+        whole = self.table.select(*columns)
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(whole), same_key, how).drop(*aliases)
+        if (self.measures["most_uses"] or 0) <= self._harmless_uses():
+            return rows.join(whole.hint("merge"), same_key, how).drop(*aliases)
 
-        is_hot = self.is_hot(limit)
+        is_hot = self.is_hot(self.broadcast_limit)
         hot = F.broadcast(self.table.where(is_hot).select(*columns))
         cold = self.table.where(~is_hot).select(*columns).hint("merge")
         cold_rows = rows.join(hot, same_key, "left_anti").join(cold, same_key, how)
         return rows.join(hot, same_key).unionByName(cold_rows).drop(*aliases)
 
+    def _harmless_uses(self) -> float:
+        return (self.measures["uses"] or 0) / shuffle_width(self.table) * HARMLESS_SHARE
+
 
 def row_bytes(df: DataFrame) -> Column:
     """The approximate size of a row in a broadcast."""

@@ -164,3 +164,22 @@ def group_moments(df: DataFrame, vector: ColumnOrName, width: int, group: Column
 def collect_moments(df: DataFrame, vector: ColumnOrName, width: int) -> Moments:
     """The moments of an ``array<double>`` column."""
     return group_moments(df, vector, width, F.lit(0))[0]
+
+
+def sum_batches(df: DataFrame, size: int, add_to: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    """One vector of ``size`` numbers, to which ``add_to(total, batch)`` adds each batch of ``df``.
+
+    Tasks total their own batches and shuffle one number per position, so only the result is collected.
+    """
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            add_to(total, batch)
+        yield pa.record_batch({"position": np.flatnonzero(total), "amount": total[total != 0]})
+
+    partial = df.mapInArrow(per_task, "position bigint, amount double")
+    sums = partial.groupBy("position").agg(F.sum("amount").alias("amount")).toArrow()
+    total = np.zeros(size)
+    total[sums["position"].to_numpy()] = sums["amount"]
+    return total

@@ -16,19 +16,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numeric import seeded_hash
-from tallyfit.operators.batchwise import first_of_each, mixed_uniform, rebatch
-from tallyfit.operators.lookup import Lookup, with_group_figures
+from tallyfit.functions.vectors import squared_length
+from tallyfit.operators.batchwise import first_of_each, matrix_to_lists, mixed_uniform, owners, places_in, rebatch
+from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.relational import shuffle_width
+from tallyfit.operators.sparse import sparse_vectors
+from tallyfit.operators.tfidf import Dictionary, count_holders
 from tallyfit.sources.storage import checkpoint, measured_checkpoint
 
 # The terms that decide a vector's place in one sort.
 DRAWS = 3
+# A term is drawn in proportion to this power of its value, since the heaviest terms make most of a cosine.
+PULL_POWER = 3
+# Each pass doubles the sorts made so far, but shuffles at most this many copies of the vectors at once.
+SORTS_PER_PASS = 64
 # A tile's shared terms are multiplied this many at a time, which bounds a task's memory.
 SLAB_TERMS = 4096
 # Sets with more terms than this are matched by a join and never gathered in one row.
@@ -49,7 +55,11 @@ def jaccard(dots: np.ndarray, left_mass: np.ndarray, right_mass: np.ndarray) ->
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Finds up to ``k`` others per vector with a positive similarity of at least ``min_similarity``."""
+    """Finds up to ``k`` others per vector with a positive similarity of at least ``min_similarity``.
+
+    The search goes on until the ``probes`` have the share ``recall`` of their true best similarities.
+    A caller who would rather have a rougher result sooner can set ``max_sorts``, and is warned if it bites.
+    """
 
     metric: Metric
     k: int
@@ -58,11 +68,14 @@ class NeighbourSearch:
     probes: int = 512
     tile_rows: int = 512
     first_sorts: int = 6
-    max_sorts: int = 384
+    max_sorts: int | None = None
 
     def matches(self, vectors: DataFrame) -> DataFrame:
-        """``(id, other, similarity)`` for vectors from ``gather_vectors``."""
-        vectors = checkpoint(vectors)
+        """``(id, other, similarity)`` for rows of ``id``, ``terms``, positive ``values`` and ``mass``.
+
+        ``mass`` is the squared length. Terms that no other vector holds count in it, but need not be listed.
+        """
+        vectors = checkpoint(vectors).where(F.array_size("terms") > 0)
         probes = vectors.orderBy(seeded_hash(0, "id")).limit(self.probes).toArrow()
         attainable = self._probe_exactly(vectors, probes).agg(F.sum("similarity")).first()[0] or 0.0
         is_probe = F.col("id").isin(probes["id"].to_pylist())
@@ -77,10 +90,10 @@ class NeighbourSearch:
             attained = audit["attained"] or 0.0
             if attained >= self.recall * attainable or math.isclose(attained, attainable):
                 return found
-            if sorts.stop >= self.max_sorts:
+            if self.max_sorts is not None and sorts.stop >= self.max_sorts:
                 warnings.warn(f"Neighbour search stopped at a recall of {attained / attainable:.3f}.", stacklevel=2)
                 return found
-            sorts = range(sorts.stop, 2 * sorts.stop)
+            sorts = range(sorts.stop, sorts.stop + min(sorts.stop, SORTS_PER_PASS))
 
     def best(self, matches: DataFrame) -> DataFrame:
         """Each id's ``k`` most similar different others."""
@@ -96,16 +109,15 @@ class NeighbourSearch:
 
     def _match_tiles(self, vectors: DataFrame, sorts: range) -> DataFrame:
         @F.arrow_udf("array<bigint>")
-        def sort_keys(terms: pa.Array, pulls: pa.Array) -> pa.Array:
-            keys = np.column_stack([_sort_key(terms, pulls, sort) for sort in sorts])
-            return pa.ListArray.from_arrays(np.arange(len(terms) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
+        def sort_keys(terms: pa.Array, values: pa.Array) -> pa.Array:
+            return matrix_to_lists(_sort_keys(terms, values, sorts))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile in rebatch(batches, self.tile_rows):
                 members = first_of_each(tile, "id")
                 yield self._score(members, members)
 
-        keyed = checkpoint(vectors.withColumn("keys", sort_keys("terms", "pulls")).drop("pulls"))
+        keyed = checkpoint(vectors.withColumn("keys", sort_keys("terms", "values")))
         copies = keyed.select("id", "terms", "values", "mass", F.posexplode("keys").alias("sort", "key"))
         order = ["sort", "key", seeded_hash(sorts.start, "sort", "id")]
         ordered = copies.repartitionByRange(shuffle_width(copies), *order).sortWithinPartitions(*order)
@@ -114,7 +126,7 @@ class NeighbourSearch:
     def _score(self, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
         """The best ``k`` of ``right`` for each vector of ``left``."""
         similarity = self.metric(_dot_products(left, right), left["mass"].to_numpy()[:, None], right["mass"].to_numpy())
-        itself = pc.index_in(left["id"], right["id"]).fill_null(-1).to_numpy()
+        itself = places_in(right["id"], left["id"])
         similarity[itself >= 0, itself[itself >= 0]] = 0
 
         k = min(self.k, right.num_rows)
@@ -132,20 +144,23 @@ def _match_schema(vectors: DataFrame) -> str:
     return f"id {id_type}, other {id_type}, similarity double"
 
 
-def _sort_key(terms: pa.Array, pulls: pa.Array, sort: int) -> np.ndarray:
-    """Pack digests of ``DRAWS`` drawn terms into one number per vector, the first draw in the highest bits."""
-    hashes, weights = terms.flatten().to_numpy(), pulls.flatten().to_numpy()
-    owners = pc.list_parent_indices(terms).to_numpy()
-    starts = np.searchsorted(owners, np.arange(len(terms)))
-    keys = np.zeros(len(terms), dtype=np.int64)
+def _sort_keys(terms: pa.Array, values: pa.Array, sorts: range) -> np.ndarray:
+    """For each vector and sort, digests of ``DRAWS`` drawn terms in one number, the first in the highest bits."""
+    encoded = terms.flatten().dictionary_encode()
+    distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    pulls, rows = values.flatten().to_numpy() ** PULL_POWER, owners(terms)
+    starts = np.searchsorted(rows, np.arange(len(terms)))
     bits = 63 // DRAWS
-    for draw in range(sort * DRAWS, (sort + 1) * DRAWS):
-        # An exponential race: a term wins in proportion to its pull, with the same luck in every vector.
-        times = -np.log1p(-mixed_uniform(hashes, 2 * draw)) / weights
-        won = times == np.minimum.reduceat(times, starts)[owners]
-        digests = np.zeros_like(keys)
-        digests[owners[won]] = mixed_uniform(hashes[won], 2 * draw + 1) * 2**bits
-        keys = keys << bits | digests
+
+    keys = np.zeros((len(terms), len(sorts)), dtype=np.int64)
+    for column, sort in enumerate(sorts):
+        for draw in range(sort * DRAWS, (sort + 1) * DRAWS):
+            # An exponential race: a term wins in proportion to its pull, with the same luck in every vector.
+            times = -np.log1p(-mixed_uniform(distinct, 2 * draw))[codes] / pulls
+            won = times == np.minimum.reduceat(times, starts)[rows]
+            digests = np.zeros(len(terms), dtype=np.int64)
+            digests[rows[won]] = mixed_uniform(distinct[codes[won]], 2 * draw + 1) * 2**bits
+            keys[:, column] = keys[:, column] << bits | digests
     return keys
 
 
@@ -165,27 +180,13 @@ def _dot_products(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
 
 
 def _dense(vectors: pa.RecordBatch, terms: pa.Array) -> np.ndarray:
-    rows = pc.list_parent_indices(vectors["terms"]).to_numpy()
-    columns = pc.index_in(vectors["terms"].flatten(), terms).fill_null(-1).to_numpy()
+    rows, columns = owners(vectors["terms"]), places_in(terms, vectors["terms"].flatten())
     present = columns >= 0
     block = np.zeros((vectors.num_rows, len(terms)))
     block[rows[present], columns[present]] = vectors["values"].flatten().to_numpy()[present]
     return block
 
 
-def gather_vectors(cells: DataFrame, key: str, term: str, holders: str, value: Column, pull: Column) -> DataFrame:
-    """One row per vector that shares a term with another, from one row per key and term.
-
-    ``pull`` sets how often a term is drawn for sorting. A term with one holder only adds to the length.
-    """
-    cell = F.struct(F.xxhash64(term).alias("terms"), value.alias("values"), pull.alias("pulls"))
-    gathered = cells.groupBy(F.col(key).alias("id")).agg(
-        F.collect_list(F.when((F.col(holders) > 1) & (value > 0), cell)).alias("cells"),
-        F.sum(value * value).alias("mass"),
-    )
-    return gathered.where(F.array_size("cells") > 0).select("id", "cells.terms", "cells.values", "cells.pulls", "mass")
-
-
 def neighbour_lists(keys: DataFrame, matches: DataFrame) -> DataFrame:
     """For each row of the one-column ``keys``: its ``neighbours`` and their ``similarities``, best first."""
     (key,) = keys.columns
@@ -199,11 +200,20 @@ def neighbour_lists(keys: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def similar_documents(weights: DataFrame, key: str, k: int = 3, recall: float = 0.92) -> DataFrame:
-    """``(id, other, similarity)`` by cosine, from rows of ``key``, ``word``, ``tf_idf`` and ``num_docs``."""
-    weight = F.col("tf_idf")
-    vectors = gather_vectors(weights, key, "word", "num_docs", weight, pull=F.pow(weight, 3))
-    return NeighbourSearch(cosine, k, recall=recall, first_sorts=4).matches(vectors)
+def similar_documents(docs: DataFrame, key: str, tokens: Column, k: int = 3, recall: float = 0.92) -> DataFrame:
+    """``neighbour_lists`` of all documents, by the cosine of their TF-IDF vectors."""
+    # Words that only one document holds cannot make a match. They get the index -1, and only add to the length.
+    index = F.when(F.col("num_docs") > 1, F.shiftrightunsigned(F.xxhash64("word"), 1)).otherwise(-1)
+    dictionary = Dictionary(count_holders(docs, tokens).withColumn("word_index", index))
+    cells = F.arrays_zip(F.col("indices").alias("terms"), F.col("weights").alias("values"))
+    vectors = sparse_vectors(docs, [key], tokens, dictionary).select(
+        F.col(key).alias("id"),
+        F.filter(cells, lambda cell: (cell["terms"] >= 0) & (cell["values"] > 0)).alias("shared"),
+        squared_length("weights").alias("mass"),
+    )
+    search = NeighbourSearch(cosine, k, recall=recall, first_sorts=4)
+    matches = search.matches(vectors.select("id", "shared.terms", "shared.values", "mass"))
+    return neighbour_lists(docs.select(key), matches)
 
 
 def similar_sets(
@@ -222,8 +232,9 @@ def similar_sets(
     members = sizes.attach(holdings, "size").where(F.col("size") >= min_size)
 
     search = NeighbourSearch(jaccard, k, min_similarity, recall, **settings)
-    cells = with_group_figures(members.where(F.col("size") <= large_set), ["tag"], holders=F.count("*"))
-    matches = search.matches(gather_vectors(cells, item, "tag", "holders", F.lit(1.0), pull=F.lit(1.0)))
+    sets = members.where(F.col("size") <= large_set).groupBy(F.col(item).alias("id"))
+    vectors = sets.agg(F.collect_list(F.xxhash64("tag")).alias("terms"), F.count("*").cast("double").alias("mass"))
+    matches = search.matches(vectors.withColumn("values", F.array_repeat(F.lit(1.0), F.array_size("terms"))))
     if (sizes.measures["largest"] or 0) > large_set:
         exact = _match_large_sets(members.where(F.col("size") > large_set * min_similarity), item, large_set)
         matches = search.best(matches.unionByName(exact.where(F.col("similarity") >= min_similarity)))

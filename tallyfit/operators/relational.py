@@ -23,9 +23,13 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share a small scan among all cores before costly per-row work. Larger scans are left alone."""
+    """Share a scan of a few small files among all cores before costly per-row work.
+
+    Spark cannot split a Parquet row group, so such a scan may leave most cores idle. Other scans are left alone.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() <= cores else df
+    is_small = df.rdd.getNumPartitions() <= cores and len(df.inputFiles()) < cores
+    return df.repartition(cores, key) if is_small else df
 
 
 def shuffle_width(df: DataFrame) -> int:

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numeric import at_decimals
 from tallyfit.functions.text import words
+from tallyfit.functions.vectors import sparse_cells, squared_length, unit_length
 from tallyfit.operators import tfidf
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import best_per_group, top_per_group
 from tallyfit.operators.relational import filter_in, with_column_once
+from tallyfit.operators.sparse import sparse_vectors
 from tallyfit.sources.storage import checkpoint
 from tallyfit.sources.tables import small_table
 
@@ -26,31 +28,37 @@ def find_words(docs: DataFrame, keep: Sequence[str], text: str, wanted: Sequence
     )
 
 
+def _numbered_dictionary(docs: DataFrame, text: str) -> tfidf.Dictionary:
+    """A dictionary for comparing vectors. Any unique index will do for that, so its words are not sorted."""
+    holders = tfidf.count_holders(docs, words(text))
+    return tfidf.Dictionary(holders.withColumn("word_index", F.monotonically_increasing_id()))
+
+
 def search(docs: DataFrame, key: str, text: str, searches: Sequence[str], k: int = 20) -> DataFrame:
-    """The ``k`` best documents for each search by TF-IDF cosine: ``(search_text, key, place, score)``."""
+    """The ``k`` best documents for each search by TF-IDF cosine: ``(search_text, key, place, score)``.
+
+    Only documents that hold a searched word are weighted, and only their matching words are shuffled.
+    """
     spark = docs.sparkSession
-    dictionary = tfidf.Dictionary.fit(docs, words(text))
+    dictionary = _numbered_dictionary(docs, text)
     asked = small_table(spark, [(search_text,) for search_text in set(searches)], "search_text string")
-    weighted = tfidf.unit_weights(dictionary.transform(asked, ["search_text"], words("search_text")), "search_text")
-    terms = weighted.select("search_text", "word", "weight").collect()
-    wanted = sorted({term.word for term in terms})
-
-    tokenized = with_column_once(docs, "_words", words(text))
-    matching = tokenized.where(F.arrays_overlap("_words", F.lit(wanted).cast("array<string>")))
-    hits = (
-        dictionary.transform(matching, [key], F.col("_words"))
-        .groupBy(key)
-        .agg(
-            F.sqrt(F.sum(F.col("tf_idf") * F.col("tf_idf"))).alias("length"),
-            F.collect_list(F.when(F.col("word").isin(wanted), F.struct("word", "tf_idf"))).alias("hits"),
-        )
-        .select(key, "length", F.inline("hits"))
+    weighted = dictionary.transform(asked, ["search_text"], words("search_text"), "word_index")
+    length = F.sqrt(F.sum(F.col("tf_idf") * F.col("tf_idf")).over(Window.partitionBy("search_text")))
+    terms = (
+        weighted.where(F.col("tf_idf") > 0)
+        .select("search_text", "word", F.col("word_index").alias("index"), (F.col("tf_idf") / length).alias("weight"))
+        .toArrow()
     )
+
+    wanted = F.lit(terms["word"].unique().to_pylist()).cast("array<string>")
+    matching = with_column_once(docs, "_words", words(text)).where(F.arrays_overlap("_words", wanted))
+    vectors = sparse_vectors(matching, [key], F.col("_words"), dictionary)
     scores = (
-        hits.join(F.broadcast(small_table(spark, terms, "search_text string, word string, weight double")), "word")
+        vectors.withColumn("length", F.sqrt(squared_length("weights")))
+        .select(key, "length", sparse_cells("indices", "weights"))
+        .join(F.broadcast(spark.createDataFrame(terms)), "index")
         .groupBy("search_text", key)
-        .agg(F.sum(F.try_divide(F.col("weight") * F.col("tf_idf"), "length")).alias("score"))
-        .where(F.col("score") > 0)
+        .agg(F.sum(F.col("weight") * F.col("value") / F.col("length")).alias("score"))
     )
     best = top_per_group(scores, ["search_text"], [at_decimals("score", COSINE_DECIMALS).desc(), key], k)
     return best.select("search_text", key, "place", "score")
@@ -61,13 +69,14 @@ def representatives(docs: DataFrame, key: str, text: str, group: str) -> DataFra
 
     The centre stays a table of ``(group, word)`` sums, so no task ever holds a whole group.
     """
-    dictionary = tfidf.Dictionary.fit(docs, words(text))
-    weights = dictionary.transform(docs.where(F.col(group).isNotNull()), [key, group], words(text))
-    cells = checkpoint(tfidf.unit_weights(weights, key).select(key, group, "word", "weight"))
+    grouped = docs.where(F.col(group).isNotNull())
+    vectors = sparse_vectors(grouped, [key, group], words(text), _numbered_dictionary(docs, text))
+    unit_vectors = checkpoint(vectors.select(key, group, "indices", unit_length("weights").alias("weights")))
+    cells = unit_vectors.select(key, group, sparse_cells("indices", "weights")).where(F.col("value") > 0)
     dots = checkpoint(
-        with_group_figures(cells, [group, "word"], centre=F.sum("weight"))
+        with_group_figures(cells, [group, "index"], centre=F.sum("value"))
         .groupBy(group, key)
-        .agg(F.sum(F.col("weight") * F.col("centre")).alias("dot"))
+        .agg(F.sum(F.col("value") * F.col("centre")).alias("dot"))
     )
     # The centre is the sum of the vectors, so their dot products with it add up to its squared length.
     measured = with_group_figures(dots, [group], documents_used=F.count("*"), length=F.sqrt(F.sum("dot")))

@@ -7,7 +7,7 @@ per-word document counts are, after each task has combined its own.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName, as_column
@@ -129,9 +129,13 @@ class Dictionary:
         known = self.lookup.table.where(F.col("word").isNotNull())
         return known.withColumn("idf", inverse_document_frequency(self.n_docs))
 
-    def weigh(self, frequencies: DataFrame, *extra: str) -> DataFrame:
-        """Add ``tf_idf``, and ``extra`` dictionary columns, to rows with a ``tf`` and a known ``word``."""
-        joined = self.lookup.attach(frequencies, inverse_document_frequency(self.n_docs).alias("_idf"), *extra)
+    def weigh(self, frequencies: DataFrame, *extra: str, how: str = "inner") -> DataFrame:
+        """Add ``tf_idf``, and ``extra`` dictionary columns, to rows with a ``tf`` and a ``word``.
+
+        Rows with an unknown word are dropped, or get nulls if ``how`` is ``left``.
+        """
+        idf = inverse_document_frequency(self.n_docs).alias("_idf")
+        joined = self.lookup.attach(frequencies, idf, *extra, how=how)
         return joined.withColumn("tf_idf", F.col("tf") * F.col("_idf")).drop("_idf")
 
     def transform(self, docs: DataFrame, keep: Sequence[str], tokens: Column, *extra: str) -> DataFrame:
@@ -192,9 +196,3 @@ def tfidf_of_counts(counts: DataFrame, key: str) -> DataFrame:
 def keywords(weights: DataFrame, key: str, k: int) -> DataFrame:
     """Each document's ``k`` heaviest words with their ``place``, ties in code point order."""
     return top_per_group(weights, [key], [at_decimals("tf_idf", WEIGHT_DECIMALS).desc(), "word"], k)
-
-
-def unit_weights(weights: DataFrame, key: str) -> DataFrame:
-    """Add ``weight``: ``tf_idf`` scaled so that each document has length 1. Zero weights are dropped."""
-    length = F.sqrt(F.sum(F.col("tf_idf") * F.col("tf_idf")).over(Window.partitionBy(key)))
-    return weights.where(F.col("tf_idf") > 0).withColumn("weight", F.col("tf_idf") / length)

@@ -1,12 +1,12 @@
 """Themes in a table of dense vectors: clusters and latent directions."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.vectors import euclidean_distance
 from tallyfit.operators.moments import collect_moments, group_moments
 from tallyfit.sources.storage import measured_checkpoint
 from tallyfit.sources.tables import small_table
@@ -48,10 +48,13 @@ def cluster(df: DataFrame, key: str, vector: str, width: int, k: int, seed: int
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(features)
 
     groups = group_moments(assigned, vector, width, F.col("cluster_id"))
-    centres = small_table(
-        df.sparkSession,
-        [(cluster_id, moments.count, moments.mean) for cluster_id, moments in sorted(groups.items())],
-        "cluster_id int, members bigint, centre array<double>",
-    )
-    distance = euclidean_distance(vector, "centre").alias("distance")
-    return assigned.join(F.broadcast(centres), "cluster_id").select(key, "cluster_id", distance), centres
+    rows = [(cluster_id, moments.count, moments.mean) for cluster_id, moments in sorted(groups.items())]
+    centres = small_table(df.sparkSession, rows, "cluster_id int, members bigint, centre array<double>")
+    means = np.array([groups[cluster_id].mean for cluster_id in range(k)])
+
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array, cluster_ids: pa.Array) -> pa.Array:
+        block = vectors.flatten().to_numpy().reshape(len(vectors), width)
+        return pa.array(np.linalg.norm(block - means[cluster_ids.to_numpy()], axis=1))
+
+    return assigned.select(key, "cluster_id", distance(vector, "cluster_id").alias("distance")), centres

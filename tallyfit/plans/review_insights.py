@@ -60,11 +60,7 @@ def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three similar reviews for each review, with their exact cosines, for "more like this" links."""
-    corpus = read_corpus(spark, data_dir)
-    dictionary = tfidf.Dictionary.fit(corpus, words("review"))
-    weights = dictionary.transform(corpus, ["review_id"], words("review"), "num_docs")
-    matches = neighbours.similar_documents(weights, "review_id", k=3)
-    lists = neighbours.neighbour_lists(corpus.select("review_id"), matches)
+    lists = neighbours.similar_documents(read_corpus(spark, data_dir), "review_id", words("review"), k=3)
     return lists.withColumnRenamed("neighbours", "neighbour_ids")
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.text import words
 from tallyfit.functions.vectors import unit_length
-from tallyfit.operators.matrix import Vocabulary, sparse_vectors
+from tallyfit.operators.matrix import Vocabulary
+from tallyfit.operators.sparse import sparse_vectors
 from tallyfit.operators.splits import TRAIN, VALIDATION, holdout_split
 from tallyfit.operators.tfidf import Dictionary
 from tallyfit.plans.inputs import VOCABULARY_SIZE, read_corpus

@@ -9,12 +9,14 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName
 from tallyfit.functions.vectors import is_trainable, row_gradient
-from tallyfit.operators.moments import Moments
+from tallyfit.operators.moments import Moments, sum_batches, usable_rows
+from tallyfit.regression.least_squares import labelled
 from tallyfit.sources.tables import small_table
 
 Gradient = Callable[[np.ndarray], np.ndarray]
@@ -50,13 +52,20 @@ def mean_gradient(
 
 
 def scan_gradient(df: DataFrame, features: ColumnOrName, label: ColumnOrName) -> Gradient:
-    """The mean gradient as a function of the coefficients, from one aggregation of ``df`` per call."""
+    """The mean gradient over the trainable rows as a function of the coefficients, from one scan per call.
+
+    Each task multiplies its own batches by the coefficients, so the cost is linear in the vectors' width.
+    """
+    vectors = df.select(labelled(features, label).alias("vector"))
 
     def gradient(coefficients: np.ndarray) -> np.ndarray:
-        result = np.full_like(coefficients, np.nan)
-        for row in mean_gradient(df, features, label, coefficients).collect():
-            result[row.position] = row.gradient
-        return result
+        def add_to(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            rows, _ = usable_rows(batch["vector"], len(coefficients))
+            residuals = rows[:, -1] - (rows[:, :-1] @ coefficients[:-1] + coefficients[-1])
+            total += np.append(residuals @ rows[:, :-1], [residuals.sum(), len(rows)])
+
+        *sums, count = sum_batches(vectors, len(coefficients) + 1, add_to)
+        return -2 * np.array(sums) / (count or np.nan)
 
     return gradient
 

@@ -11,11 +11,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.functions.vectors import sparse_cells
+from tallyfit.operators.batchwise import owners
 from tallyfit.operators.lookup import Lookup
+from tallyfit.operators.moments import sum_batches
 from tallyfit.sources.storage import measured_checkpoint
 
 BIAS_INDEX = -1
@@ -24,10 +26,6 @@ MAX_BROADCAST_DIMENSION = 2_000_000
 MAX_PASSES = 1000
 
 
-def _cells(indices: Column, values: Column) -> Column:
-    return F.inline(F.arrays_zip(indices.alias("index"), values.alias("value")))
-
-
 def fit_ridge(
     vectors: DataFrame,
     key: str,
@@ -41,7 +39,7 @@ def fit_ridge(
     ``vectors`` is read once per pass, so it should be stored. Indices absent from the result weigh 0.
     """
     n, mean_label = vectors.agg(F.count("*"), F.coalesce(F.avg(label), F.lit(0.0))).first()
-    cells = vectors.select(key, label, _cells(F.col("indices"), F.col("values")))
+    cells = vectors.select(key, label, sparse_cells("indices", "values"))
     value, mean = F.col("value"), F.sum("value") / max(n, 1)
     equations, extent = measured_checkpoint(
         cells.groupBy("index").agg(
@@ -66,7 +64,8 @@ def predict_sparse(vectors: DataFrame, keep: Sequence[str], model: DataFrame, us
 
     ``uses`` names the model's column that says about how many vectors hold each index.
     """
-    with_bias = _cells(F.array_append("indices", F.lit(BIAS_INDEX).cast("long")), F.array_append("values", 1.0))
+    bias_index = F.lit(BIAS_INDEX).cast("long")
+    with_bias = sparse_cells(F.array_append("indices", bias_index), F.array_append("values", 1.0))
     weighted = Lookup(model, ["index"], uses).attach(vectors.select(*keep, with_bias), "weight")
     return weighted.groupBy(*keep).agg(F.sum(F.col("value") * F.col("weight")).alias("prediction"))
 
@@ -99,20 +98,14 @@ def _pull(vectors: DataFrame, direction: np.ndarray, offset: float) -> np.ndarra
     """The sum of the vectors, each weighted by its dot product with ``direction`` less ``offset``."""
     shared = vectors.sparkSession.sparkContext.broadcast(direction)
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(shared.value)
-        for batch in batches:
-            indices, values = (column.flatten().to_numpy() for column in batch.columns)
-            rows = pc.list_parent_indices(batch["indices"]).to_numpy()
-            responses = np.bincount(rows, values * shared.value[indices]) - offset
-            np.add.at(total, indices, values * responses[rows])
-        yield pa.record_batch({"index": np.flatnonzero(total), "pull": total[total != 0]})
-
-    partial = vectors.select("indices", "values").mapInArrow(per_task, "index bigint, pull double")
-    sums = partial.groupBy("index").agg(F.sum("pull").alias("pull")).toArrow()
+    def add_to(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        indices, values = (column.flatten().to_numpy() for column in batch.columns)
+        rows = owners(batch["indices"])
+        responses = np.bincount(rows, values * shared.value[indices]) - offset
+        np.add.at(total, indices, values * responses[rows])
+
+    pull = sum_batches(vectors.select("indices", "values"), len(direction), add_to)
     shared.unpersist()
-    pull = np.zeros_like(direction)
-    pull[sums["index"].to_numpy()] = sums["pull"]
     return pull
 
 

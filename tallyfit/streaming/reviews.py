@@ -42,10 +42,13 @@ class WeeklyTopWords(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.where(F.col("posted_at").isNotNull())
         deliveries = dated.select("delivery_id", week_start("posted_at").alias("week_start"), "review")
-        held = once_each(deliveries, "delivery_id").select(
-            "week_start", F.explode(F.array_distinct(words("review"))).alias("word"), F.lit(1).alias("num_docs")
-        )
-        return held.writeStream.foreachBatch(lambda rows, number: self.counts.add(number, consumed(rows)))
+        return once_each(deliveries, "delivery_id").writeStream.foreachBatch(self.count)
+
+    def count(self, deliveries: DataFrame, number: int) -> None:
+        """Add one batch of first deliveries to the stored counts of their weeks."""
+        held = F.explode(F.array_distinct(words("review")))
+        amounts = consumed(deliveries).select("week_start", held.alias("word"), F.lit(1).alias("num_docs"))
+        self.counts.add(number, amounts)
 
     def result(self) -> DataFrame:
         """Each week's ``k`` most widespread words with their ``place``."""

@@ -28,9 +28,10 @@ def test_giant_lists_count_without_listing_their_billions_of_pairs(spark):
     assert_rows(Cooccurrence(holdings, "item").pairs().groupBy("together").count(), [(3, 50_000)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_clique(spark):
+@pytest.mark.parametrize("block_edges", [1, 40, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_clique(spark, block_edges):
     chain, star, clique = range(0, 400), range(1000, 1300), range(2000, 2012)
     edges = [*pairwise(chain), *((leaf, star[-1]) for leaf in star), *combinations(clique, 2), (3000, 3000)]
-    labels = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), block_edges)
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(members, [(list(group),) for group in (chain, star, clique, [3000])])

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import words
-from tallyfit.operators import matrix, retrieval, tfidf
+from tallyfit.operators import matrix, retrieval, sparse, tfidf
+from tallyfit.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.support import assert_rows, physical_plan
 
 LN2, LN4 = log(2), log(4)
@@ -67,11 +68,21 @@ def test_a_dense_matrix_has_a_bounded_width(docs):
 
 
 def test_colliding_words_share_one_weight(docs):
-    weights = matrix.hashed_weights(docs, "id", words("text"), buckets=1)
-    listed = weights.dropna(subset="word").select("id", "word", "bucket", "tf_idf")
-    assert_rows(listed, [(i, word, 0, log(4 / 3)) for i, word, _ in WEIGHTS])
+    hashed = sparse.hashed_vectors(docs, "id", words("text"), buckets=1)
+    assert_rows(hashed.select("id", F.inline("terms")), [(i, word, 0, log(4 / 3)) for i, word, _ in WEIGHTS])
     vectors = [(i, 1, [0], [log(4 / 3)]) for i in range(3)]
-    assert_rows(matrix.hashed_vectors(weights, "id", 1), [*vectors, (3, 1, [], [])])
+    assert_rows(hashed.drop("terms"), [*vectors, (3, 1, [], [])])
+    assert "Exchange" not in physical_plan(hashed)
+
+
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["by join", "in place"])
+def test_sparse_vectors_keep_documents_without_known_words(spark, docs, change_settings, limit):
+    change_settings({BROADCAST_LIMIT_SETTING: str(limit)})
+    dictionary = tfidf.Dictionary.fit(docs, words("text"), indexed=True)
+    arrivals = spark.createDataFrame(list(enumerate(["view sauna good view", "sauna", "", None])), docs.schema)
+    vectors = sparse.sparse_vectors(arrivals, ["id"], words("text"), dictionary)
+    assert ("Exchange" in physical_plan(vectors)) == (limit == 0)
+    assert_rows(vectors, [(0, 5, [0, 4], [LN2 / 4, LN4 / 2]), *((i, 5, [], []) for i in (1, 2, 3))])
 
 
 def test_a_very_long_document_is_counted_whole(spark):
