@@ -1,62 +1,201 @@
-"""The command line: list and run jobs, and train or apply the charges model."""
+"""The command line: find and run jobs, work on raw files, and train or apply a model."""
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import groupby
 
+from pyspark.sql import DataFrame
+
+from tallyfit.functions.text import words
+from tallyfit.operators.matrix import tfidf_matrix
+from tallyfit.operators.ranking import assign_row_id
+from tallyfit.operators.relational import drop_empty_rows
+from tallyfit.operators.tfidf import PROFILES, tfidf
 from tallyfit.plans import all_jobs
-from tallyfit.plans.inputs import CHARGES
+from tallyfit.plans.inputs import CHARGES, VOCABULARY_SIZE
+from tallyfit.regression.tabular import Design
 from tallyfit.regression.workflow import LINE_KEY, run_command
 from tallyfit.session import get_session
+from tallyfit.sources import files
+from tallyfit.sources.tables import LINE, SCHEMAS, table_path
+from tallyfit.streaming.artists import ExportIngest
+from tallyfit.streaming.base import read_line_stream
+
+SOURCE_HELP = "CSV files with a header, or Parquet if the path ends in .parquet"
+
+
+class UsageError(Exception):
+    """The arguments parse, but don't fit together."""
+
+
+def list_jobs(args: argparse.Namespace) -> None:
+    """Name the jobs by group, and say in a line what each does."""
+    for module, jobs in groupby(all_jobs().values(), inspect.getmodule):
+        print(f"\n{_summary(module)}")
+        for job in jobs:
+            print(f"  {job.__name__:<33}{_summary(job)}")
+
+
+def describe_job(args: argparse.Namespace) -> None:
+    """Say what a job is for, what it reads, returns and writes, and which options it has."""
+    job = all_jobs()[args.job]
+    print(inspect.getdoc(job).replace("``", ""))
+    for name, default in _options(job).items():
+        print(f"Option: {name}={json.dumps(default, ensure_ascii=False)}")
+
+
+def run_job(args: argparse.Namespace) -> None:
+    """Run a job on a folder of input tables."""
+    job, options = all_jobs()[args.job], dict(args.set)
+    if unknown := options.keys() - _options(job).keys():
+        raise UsageError(f"{args.job} has no option {', '.join(sorted(unknown))}; see 'describe {args.job}'")
+    if args.output:
+        if "output" not in inspect.signature(job).parameters:
+            raise UsageError(f"{args.job} writes no files of its own; use --result")
+        options["output"] = args.output
+
+    result = job(get_session(), args.data_dir, **options)
+    if args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show()
+
+
+def land_files(args: argparse.Namespace) -> None:
+    """Store raw text files in a data folder, as the table of lines that the load jobs read."""
+    files.read_numbered_lines(get_session(), args.source).write.parquet(table_path(args.data_dir, args.table))
+
+
+def ingest_exports(args: argparse.Namespace) -> None:
+    """Add the artist export files that arrive in a folder to a table, each exactly once."""
+    spark = get_session()
+    job, arrivals = ExportIngest(spark, args.output), read_line_stream(spark, args.folder)
+    if args.every:
+        job.start(arrivals, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(arrivals)
+        job.result().show(truncate=False)
+
+
+def weigh_texts(args: argparse.Namespace) -> None:
+    """Compute the TF-IDF of a text column of any table, in long form or as a matrix."""
+    if args.pivot and args.profile != "standard":
+        raise UsageError("--pivot works with the standard profile only")
+    rows = files.read_dataset(get_session(), args.source)
+    docs, key = drop_empty_rows(rows, [name for name in rows.columns if name != args.key]), args.key or "doc_id"
+    if not args.key:
+        docs = assign_row_id(docs, name=key)
+        docs.write.parquet(f"{args.output}/documents")
+
+    if args.pivot:
+        weights = tfidf_matrix(docs, key, words(args.text), args.top or VOCABULARY_SIZE)
+    else:
+        weights = tfidf(docs, key, args.text, args.top, args.profile)
+    weights.write.parquet(f"{args.output}/weights")
+
+
+def train_model(args: argparse.Namespace) -> None:
+    """Train a linear model on a table of numbers, by default the insurance charges, and save it."""
+    _run_model_command(args, rate=args.rate, steps=args.steps)
+
+
+def apply_model(args: argparse.Namespace) -> None:
+    """Predict with a saved model."""
+    _run_model_command(args)
+
+
+def _run_model_command(args: argparse.Namespace, **training) -> None:
+    *features, label = args.columns
+    if unknown := set(args.scale) - set(features):
+        raise UsageError(f"--scale names {', '.join(sorted(unknown))}, which --columns does not list as features")
+    design = Design(features, label, args.scale, **training)
+    options = {"key": args.key, "scale_by": args.scale_by}
+    run_command(get_session(), args.command, design, args.source, args.model, args.output, **options).show()
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0].replace("``", "")
+
+
+def _options(job: Callable[..., DataFrame]) -> dict[str, object]:
+    return job.__kwdefaults__ or {}
+
+
+def _parse_option(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=<JSON value>") from None
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their arguments."""
     parser = argparse.ArgumentParser(prog="tallyfit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name the jobs and say what each does")
 
-    run = commands.add_parser("run", help="run a job on a folder of input tables")
+    def command(name: str, handler: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=_summary(handler), description=_summary(handler))
+        subparser.set_defaults(handler=handler)
+        return subparser
+
+    command("list", list_jobs)
+    command("describe", describe_job).add_argument("job", choices=all_jobs(), metavar="job")
+
+    run = command("run", run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="a folder for the files that the job itself writes")
     run.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
+    run.add_argument("--set", type=_parse_option, action="append", default=[], metavar="NAME=JSON", help="an option")
+
+    land = command("land", land_files)
+    land.add_argument("source", help="a text file, or a folder of them")
+    land.add_argument("data_dir")
+    land.add_argument("table", choices=[name for name, schema in SCHEMAS.items() if schema == LINE])
+
+    ingest = command("ingest", ingest_exports)
+    ingest.add_argument("folder", help="the landing folder; files must be moved into it whole")
+    ingest.add_argument("--output", required=True, help="the folder of the table and the saved progress")
+    ingest.add_argument("--every", help="keep watching at an interval, such as '1 minute', instead of stopping")
 
-    for command, purpose, scalings in (
-        ("train", "train the charges model and save it", ("train", "all")),
-        ("apply", "predict charges with a saved model", ("model", "file")),
-    ):
-        model_command = commands.add_parser(command, help=purpose)
-        model_command.add_argument("source", help="CSV files, or Parquet if the path ends in .parquet")
-        model_command.add_argument("--model", required=True, help="the model's folder")
-        model_command.add_argument("--output", required=True, help="a new folder for reports and quarantined lines")
-        model_command.add_argument("--key", default=LINE_KEY, help="the key column of a typed Parquet source")
-        model_command.add_argument(
-            "--scale-by", choices=scalings, default=scalings[0], help="whose ranges scale age and bmi"
-        )
+    weigh = command("tfidf", weigh_texts)
+    weigh.add_argument("source", help=SOURCE_HELP)
+    weigh.add_argument("--text", required=True, help="the column of texts")
+    weigh.add_argument("--output", required=True, help="a new folder for the weights")
+    weigh.add_argument("--key", help="a column of unique ids; without one, the rows are given ids and written too")
+    weigh.add_argument("--top", type=int, help="keep only this many of the most widespread words")
+    weigh.add_argument("--profile", choices=PROFILES, default="standard", help="the rules for cleaning and counting")
+    weigh.add_argument("--pivot", action="store_true", help=f"one column per word, by default {VOCABULARY_SIZE}")
+
+    train = command("train", train_model)
+    _add_model_arguments(train, scalings=("train", "all"))
+    train.add_argument("--rate", type=float, default=CHARGES.rate, help="the learning rate")
+    train.add_argument("--steps", type=int, default=CHARGES.steps, help="the number of gradient steps")
+    _add_model_arguments(command("apply", apply_model), scalings=("model", "file"))
     return parser
 
 
+def _add_model_arguments(parser: argparse.ArgumentParser, scalings: Sequence[str]) -> None:
+    parser.add_argument("source", help=SOURCE_HELP)
+    parser.add_argument("--model", required=True, help="the model's folder")
+    parser.add_argument("--output", required=True, help="a new folder for reports and quarantined lines")
+    parser.add_argument("--key", default=LINE_KEY, help="the key column of a typed Parquet source")
+    parser.add_argument("--columns", nargs="+", default=CHARGES.columns, help="the features in order, then the label")
+    parser.add_argument("--scale", nargs="*", default=CHARGES.scaled, help="the features to scale to the unit range")
+    parser.add_argument("--scale-by", choices=scalings, default=scalings[0], help="whose ranges scale them")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)
-
-    if args.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:<32}{inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "run":
-        job = all_jobs()[args.job]
-        if args.output and "output" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} writes no files of its own; use --result")
-        result = job(get_session(), args.data_dir, **({"output": args.output} if args.output else {}))
-        if args.result:
-            result.write.parquet(args.result)
-        else:
-            result.show()
-    else:
-        options = {"key": args.key, "scale_by": args.scale_by}
-        run_command(get_session(), args.command, CHARGES, args.source, args.model, args.output, **options).show()
+    try:
+        args.handler(args)
+    except UsageError as error:
+        parser.error(str(error))

@@ -3,6 +3,7 @@
 ``line_id`` orders the lines of a file, and a file's first line is its header.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,11 @@ from tallyfit.functions.vectors import has_bad_element
 from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.relational import spread, with_column_once
-from tallyfit.sources.storage import checkpoint
+from tallyfit.sources.storage import measured_checkpoint
 from tallyfit.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 OK = "ok"
 
 
@@ -85,7 +88,10 @@ def quarantine(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     Returns the accepted records without their raw text, and the quarantined lines.
     """
     is_ok = F.col("status") == OK
-    sorted_out = checkpoint(parsed.withColumn("line", F.when(~is_ok, F.col("line"))))
+    sorted_out, counts = measured_checkpoint(
+        parsed.withColumn("line", F.when(~is_ok, F.col("line"))), lines=F.count("*"), rejected=F.count_if(~is_ok)
+    )
+    logger.info("Quarantining %d of %d lines in %s.", counts["rejected"], counts["lines"], path)
     rejected = write_table(sorted_out.where(~is_ok).select("line_id", "file_name", "line", "status"), path)
     return sorted_out.where(is_ok).drop("line", "status"), rejected
 

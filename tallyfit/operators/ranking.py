@@ -3,15 +3,17 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName
 from tallyfit.operators.lookup import Lookup
+from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import checkpoint
 
 SLICE = "_slice"
-SALTS = 256
+# A group's first rows from every task may meet in one task as long as each sends at most this many.
+SHORT_LIST = 100
 
 
 def top_ranked(df: DataFrame, order: Sequence[ColumnOrName], k: int, place: str = "place") -> DataFrame:
@@ -24,16 +26,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Up to a threshold on ``k``, Spark prunes each task's rows before the shuffle, which makes hot groups
-    harmless. Above it, groups are pruned in salted parts first.
+    Spark prunes each task's rows before the shuffle, which makes hot groups harmless for a small ``k``.
+    For a large one, a group is first pruned in salted parts, one for each shuffle partition.
     """
 
     def first_rows(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(place, number).where(F.col(place) <= k)
 
-    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = first_rows(df, *group, F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)))
+    pruned_up_to = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if k > min(SHORT_LIST, pruned_up_to):
+        salt = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(shuffle_width(df)))
+        df = first_rows(df.withColumn("_salt", salt), *group, "_salt").drop("_salt")
     return first_rows(df, *group)
 
 
@@ -127,13 +131,22 @@ def with_ranks(df: DataFrame, measure: str, scopes: Mapping[str, Sequence[str]])
     ``name`` is 1 plus the number of rows with more, and ``<name>_cumulative`` sums the measure over rows
     with at least as much. Only distinct values are sorted, so any number of rows may tie.
     """
+    columns = list(dict.fromkeys(name for group in scopes.values() for name in group))
+    keys = ["_scope", *(f"_in_{name}" for name in columns)]
+
+    def scope_key(scope: str) -> list[Column]:
+        """The scope's name and the row's group in it. All scopes share these columns, and so share one sort."""
+        values = [F.lit(scope), *(F.when(F.lit(name in scopes[scope]), F.col(name)) for name in columns)]
+        return [value.alias(key) for value, key in zip(values, keys)]
+
+    entries = df.select(F.inline(F.array(*(F.struct(*scope_key(scope)) for scope in scopes))), measure)
+    levels = entries.groupBy(*keys, measure).agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum"))
+    levels = running_totals(levels, keys, [F.desc(measure)], _rows_so_far="_rows", _sum_so_far="_sum")
+    standings = Lookup(levels.drop("_sum"), [*keys, measure], "_rows")
+
     ranked = df
-    for name, group in scopes.items():
-        levels = df.groupBy(*group, measure).agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum"))
-        levels = running_totals(levels, group, [F.desc(measure)], _rows_so_far="_rows", _sum_so_far="_sum")
-        ranked = Lookup(levels, [*group, measure], "_rows").attach(
-            ranked,
-            (F.col("_rows_so_far") - F.col("_rows") + 1).alias(name),
-            F.col("_sum_so_far").alias(f"{name}_cumulative"),
-        )
+    for scope in scopes:
+        rank = (F.col("_rows_so_far") - F.col("_rows") + 1).alias(scope)
+        cumulative = F.col("_sum_so_far").alias(f"{scope}_cumulative")
+        ranked = standings.attach(ranked.select("*", *scope_key(scope)), rank, cumulative).drop(*keys)
     return ranked

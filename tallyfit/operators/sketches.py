@@ -17,6 +17,9 @@ REGISTER_BITS = 14
 # A frequent-items sketch that tracks m of the w items it is fed miscounts by at most about 3.5 * w / m.
 MISCOUNT_FACTOR = 3.5
 
+# The tasks' sketches of one shard are merged in this many lanes first, so that no task has to merge them all.
+MERGE_LANES = 512
+
 
 def distinct_sketch(value: ColumnOrName) -> Column:
     """Aggregate: a HyperLogLog sketch of the values. They are hashed because it would skip empty strings."""
@@ -60,11 +63,7 @@ def frequent_words(
     tracked = max(tracked, k + 1, math.ceil(4 * MISCOUNT_FACTOR / tolerance))
     held = docs.select(F.explode(held_words(tokens)).alias("word"))
     while True:
-        sketches = held.groupBy(F.pmod(F.xxhash64("word"), F.lit(shards))).agg(
-            F.call_function("approx_top_k", F.col("word"), F.lit(k + 1), F.lit(tracked)).alias("leaders"),
-            F.count("word").alias("fed"),
-            F.count_if(F.col("word").isNull()).alias("documents"),
-        )
+        sketches = _sketch_shards(held, shards, tracked, k + 1)
         sketches, totals = measured_checkpoint(sketches, fullest=F.max("fed"), documents=F.sum("documents"))
         fullest, allowed = totals["fullest"] or 0, tolerance * (totals["documents"] or 0)
         miscount = MISCOUNT_FACTOR * fullest / tracked if fullest > tracked else 0
@@ -75,6 +74,24 @@ def frequent_words(
     return top_ranked(leaders, [F.desc("estimated_docs"), "word"], k, "word_rank")
 
 
+def _sketch_shards(held: DataFrame, shards: int, tracked: int, k: int) -> DataFrame:
+    """Per shard of the words: its ``k`` ``leaders``, the words it was ``fed``, and its nulls as ``documents``."""
+    dealt = held.withColumns(
+        {"shard": F.pmod(F.xxhash64("word"), F.lit(shards)), "lane": F.spark_partition_id() % MERGE_LANES}
+    )
+    lanes = dealt.groupBy("shard", "lane").agg(
+        F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked)).alias("sketch"),
+        F.count("word").alias("fed"),
+        F.count_if(F.col("word").isNull()).alias("documents"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    return lanes.groupBy("shard").agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(k)).alias("leaders"),
+        F.sum("fed").alias("fed"),
+        F.sum("documents").alias("documents"),
+    )
+
+
 def group_quantiles(
     df: DataFrame, group: Sequence[str], measure: str, quantiles: Mapping[str, float], rank_error: float = 0.001
 ) -> DataFrame:

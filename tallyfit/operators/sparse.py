@@ -100,9 +100,9 @@ def _weigh_buckets(texts: pa.Array, token_buckets: pa.Array, idf: np.ndarray) ->
     word_codes = pc.dictionary_encode(tokens).indices.to_numpy()
     _, first = np.unique(token_rows * len(tokens) + word_codes, return_index=True)
     cell = np.searchsorted(rows * len(idf) + indices, token_rows[first] * len(idf) + buckets[first])
-    terms = pa.StructArray.from_arrays([tokens.take(first), buckets[first], weights[cell]], ["word", "bucket", "tf_idf"])
+    terms = pa.record_batch({"word": tokens.take(first), "bucket": buckets[first], "tf_idf": weights[cell]})
     return {
         "indices": to_lists(indices.astype(np.int32), rows, len(texts)),
         "weights": to_lists(weights, rows, len(texts)),
-        "terms": to_lists(terms, token_rows[first], len(texts)),
+        "terms": to_lists(terms.to_struct_array(), token_rows[first], len(texts)),
     }

@@ -15,7 +15,7 @@ from tallyfit.functions.numeric import at_decimals
 from tallyfit.functions.text import strip_first_words, token_runs, word_and_count, words
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import number_rows, top_per_group, top_ranked
-from tallyfit.sources.storage import checkpoint
+from tallyfit.sources.storage import checkpoint, measured_checkpoint
 
 
 class Profile(NamedTuple):
@@ -196,3 +196,28 @@ def tfidf_of_counts(counts: DataFrame, key: str) -> DataFrame:
 def keywords(weights: DataFrame, key: str, k: int) -> DataFrame:
     """Each document's ``k`` heaviest words with their ``place``, ties in code point order."""
     return top_per_group(weights, [key], [at_decimals("tf_idf", WEIGHT_DECIMALS).desc(), "word"], k)
+
+
+def vocabulary_drift(old: DataFrame, new: DataFrame, text: str, k: int = 100) -> DataFrame:
+    """Compare two corpora by the words that are among the ``k`` most widespread in either.
+
+    Per word: ``old_docs`` and ``new_docs`` that hold it, ``old_rank`` and ``new_rank`` (null beyond ``k``),
+    and ``idf_shift``, its new inverse document frequency less the old (null if a corpus lacks the word).
+    """
+    both = old.select(F.lit(False).alias("is_new"), text).union(new.select(F.lit(True), text))
+    held = both.select("is_new", F.explode(held_words(words(text))).alias("word"))
+    holders = held.groupBy("word").agg(
+        F.count_if(~F.col("is_new")).alias("old_docs"), F.count_if("is_new").alias("new_docs")
+    )
+    # The greatest counts are those of the null word, which are the sizes of the corpora.
+    holders, sizes = measured_checkpoint(holders, old=F.max("old_docs"), new=F.max("new_docs"))
+
+    def leaders(side: str) -> DataFrame:
+        present = holders.where(F.col("word").isNotNull() & (F.col(f"{side}_docs") > 0))
+        return top_ranked(present, [F.desc(f"{side}_docs"), "word"], k, f"{side}_rank")
+
+    def idf(side: str) -> Column:
+        return F.ln(F.try_divide(F.lit(sizes[side] or 0), f"{side}_docs"))
+
+    compared = leaders("old").join(leaders("new"), holders.columns, "full")
+    return compared.withColumn("idf_shift", idf("new") - idf("old"))

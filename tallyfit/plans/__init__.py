@@ -2,6 +2,7 @@
 
 A job takes a session and the folder of the input tables, and returns its result as a DataFrame.
 Jobs that also write files take an ``output`` folder, which defaults to a new one in the shared folder.
+Any further arguments are options with defaults, such as the length of a top list.
 Beside a module, ``<module>_sql`` states its results in DuckDB's SQL for the tests.
 """
 

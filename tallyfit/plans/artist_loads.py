@@ -33,14 +33,26 @@ def _load_unquoted_export(spark: SparkSession, data_dir: str, output: str) -> Da
 def artists_table_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the export as text and load every line into a catalog table, splitting at every comma.
 
-    As with any delimited-text table, headers become rows and a quoted comma shifts the later fields.
-    ``artists_csv_load`` is the careful alternative.
+    As with any delimited-text table, no line is rejected: headers become rows, a quoted comma shifts the later
+    fields, and a count that is no 32-bit integer becomes null. ``artists_csv_load`` is the careful alternative.
+
+    Reads: ``artist_lines``.
+    Returns: the ten artist columns, one row per line.
+    Writes: the landed text to ``export``, and the table ``artists`` in a database under ``warehouse``.
     """
     return _load_unquoted_export(spark, data_dir, output or new_folder(spark, "artists"))
 
 
 def artists_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the export, then write and return the most-scrobbled artists and the most common tag."""
+    """Go from the raw export to two standing answers: the most-scrobbled artist and the commonest tag.
+
+    The export is loaded as in ``artists_table_load``, and both questions are put to the loaded table. All artists
+    that tie are named. Tags are counted exactly as written.
+
+    Reads: ``artist_lines``.
+    Returns: ``finding`` (``max_scrobbles`` or ``top_tag``), the artist's or tag's ``name``, and its ``amount``.
+    Writes: ``export`` and ``warehouse`` as that load does, and the answers to ``findings``.
+    """
     output = output or new_folder(spark, "artists-report")
     artists = _load_unquoted_export(spark, data_dir, output)
     most_scrobbled = project(
@@ -55,7 +67,15 @@ def artists_report_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def artists_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the export with CSV quoting and 64-bit counts, and quarantine damaged lines with the reason."""
+    """Load the export with CSV quoting and 64-bit counts, and quarantine damaged lines with the reason.
+
+    Names with commas stay in their field and headers are skipped. A line is set aside if it is not ten correctly
+    quoted fields, has no ``mbid``, or has a count that is not a whole number.
+
+    Reads: ``artist_lines``.
+    Returns: ``line_id`` and the ten artist columns of each accepted line.
+    Writes: the table ``artists`` in a database under ``warehouse``, and the other lines to ``quarantine``.
+    """
     output = output or new_folder(spark, "artists-csv")
     schema = StructType.fromDDL(ARTIST_WITH_WIDE_COUNTS)
     fields = {name: delimited.unless_null_marker(F.get("fields", i)) for i, name in enumerate(schema.names)}
@@ -75,9 +95,15 @@ def artists_csv_load(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def artists_append_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill a catalog table with the artists and append each batch of updates to it exactly once.
+    """Fill a catalog table with the artists, and append each batch of updates to it exactly once.
+
+    This keeps the full history: nothing is merged or removed. Each ``batch_no`` becomes a partition, and running
+    again with the same ``output`` appends only those that are missing, so a batch must be complete when it is first
+    offered.
 
-    Running again with the same ``output`` appends only the batches that are missing.
+    Reads: ``artists`` and ``artist_updates``.
+    Returns: the ten artist columns of all rows in the table.
+    Writes: the table's partitions to ``loads``; it is declared in a database under ``warehouse``.
     """
     output = output or new_folder(spark, "artists-append")
     database = catalog.create_database(spark, f"{output}/warehouse")
@@ -88,9 +114,15 @@ def artists_append_load(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def artists_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a stored table with one current row per artist: its latest update, or else its best export row.
+    """Keep a stored table with one current row per artist, merging in each batch of updates.
+
+    The update fetched last wins whole, nulls included, however late it was delivered. An artist without updates
+    keeps its export row with the most scrobbles. Running again with the same ``output`` merges only the batches
+    that are missing.
 
-    Running again with the same ``output`` merges only the batches that are missing.
+    Reads: ``artists`` and ``artist_updates``.
+    Returns: per ``mbid``, the ten artist columns and the winning ``update_id``, which is null for an export row.
+    Writes: the merged ``batches`` and compacted ``snapshots`` of the table.
     """
     schema = f"{ARTIST}, update_id bigint, fetched_at timestamp_ntz"
     table = VersionedTable(
@@ -109,7 +141,15 @@ def artists_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def artist_tag_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store both tag fields as one row per artist, source and tag, for joins and lookups."""
+    """Store both tag fields as one row per artist, source and tag.
+
+    Later joins and lookups can then use plain columns instead of splitting the fields again.
+
+    Reads: ``artists``.
+    Returns: ``mbid``, ``source`` (``mb`` or ``lastfm``), ``tag``, its ``first_position`` in the field from 1, and
+        its ``occurrences`` in all the artist's rows.
+    Writes: the same rows to ``artist_tags``.
+    """
     sources = {"mb": "tags_mb", "lastfm": "tags_lastfm"}
     unfolded = tags.tag_table(read_table(spark, data_dir, "artists"), "mbid", sources)
     return write_table(unfolded, f"{output or new_folder(spark, 'artist-tags')}/artist_tags")

@@ -12,13 +12,27 @@ from tallyfit.sources.tables import read_table
 
 
 def top_scrobbled_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist with the most scrobbles, with all ties."""
+    """Find the artist with the most scrobbles.
+
+    Every row that holds the greatest count is kept, so ties and repeated rows show.
+
+    Reads: ``artists``.
+    Returns: ``artist_mb`` and ``scrobbles_lastfm``.
+    """
     artists = read_table(spark, data_dir, "artists")
     return rows_with_max(artists, "scrobbles_lastfm").select("artist_mb", "scrobbles_lastfm")
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists, listeners and scrobbles per country. A repeated artist counts once, at its greatest figures."""
+    """Sum up artists, listeners and scrobbles per country.
+
+    The export repeats some artists, so each counts once in its country, at its greatest figures. Countries are
+    taken as written; an unknown and an empty one each get a row.
+
+    Reads: ``artists``.
+    Returns: per ``country_mb``: ``row_count``, ``artist_count``, ``listeners``, ``scrobbles`` and
+        ``scrobbles_per_listener``.
+    """
     artists = read_table(spark, data_dir, "artists")
     summary = group_summary(artists, "country_mb", "mbid", ["listeners_lastfm", "scrobbles_lastfm"])
     named = summary.toDF("country_mb", "row_count", "artist_count", "listeners", "scrobbles")
@@ -26,7 +40,15 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namesake_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listening-site names that several artists share, and the scrobbles that totals then count again."""
+    """Find names that several artists share on the listening site, and the scrobbles counted twice.
+
+    Namesakes share one page there, and each reports the page's figures, which inflates any total. Names are
+    compared without case and outer spaces.
+
+    Reads: ``artists``.
+    Returns: per shared ``name``: ``artist_count``, how many are ``flagged`` as ambiguous, their greatest count as
+        ``page_scrobbles``, and the rest of their sum as ``double_counted``.
+    """
     named = read_table(spark, data_dir, "artists").withColumn("name", F.trim(F.lower("artist_lastfm")))
     bearers = filter_nonempty(named, "name").groupBy("name", "mbid").agg(
         F.bool_or(F.lower("ambiguous_artist") == "true").alias("flagged"),
@@ -42,7 +64,15 @@ def namesake_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_popularity_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's rank by scrobbles in the world and at home, and the share of all plays down to that rank."""
+    """Rank every artist by scrobbles in the world and at home, and show how concentrated listening is.
+
+    An artist is ranked by its row with the most scrobbles; unknown and negative counts are left out. Artists that
+    tie share a rank.
+
+    Reads: ``artists``.
+    Returns: per ``mbid``: ``country_mb``, ``scrobbles_lastfm``, ``world_rank``, ``country_rank``, and
+        ``cumulative_share``, the share of all scrobbles held by artists with at least as many.
+    """
     counted = read_table(spark, data_dir, "artists").where(F.col("scrobbles_lastfm") >= 0)
     order = [F.desc("scrobbles_lastfm"), F.asc_nulls_last("country_mb")]
     artists, totals = measured_checkpoint(
@@ -55,14 +85,30 @@ def artist_popularity_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrobble_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each refreshed artist's scrobbles grow, and how often its counter ran backwards."""
+    """Measure how fast each artist's scrobbles grow between refreshes, and spot counters that fall.
+
+    A play count should never fall, so a drop points to a correction or a bad fetch. Refreshes are put in the order
+    they were fetched, not delivered. Copies, and unknown or negative counts, are left out.
+
+    Reads: ``artist_updates``.
+    Returns: per ``mbid`` with two refreshes or more: ``update_count``, what it ``gained`` from first to last, that
+        gain ``per_day``, and its ``drops``.
+    """
     updates = read_table(spark, data_dir, "artist_updates").where(F.col("scrobbles_lastfm") >= 0)
     growth = counter_growth(updates, "mbid", "fetched_at", "update_id", "scrobbles_lastfm")
     return growth.where(F.col("readings") > 1).withColumnRenamed("readings", "update_count")
 
 
 def per_country_scrobble_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each country, the least-squares line of log scrobbles on log listeners."""
+    """Fit a line of log scrobbles on log listeners for each country.
+
+    A slope above 1 means that the country's larger artists also get more plays per listener. Each artist counts
+    once, at its greatest figures, if both are positive. A country needs three artists for a line.
+
+    Reads: ``artists``.
+    Returns: per ``country_mb``: ``artist_count``, ``slope``, ``intercept`` and ``r2``, which are null where
+        undefined.
+    """
     artists = (
         filter_nonempty(read_table(spark, data_dir, "artists"), "country_mb")
         .groupBy("country_mb", "mbid")

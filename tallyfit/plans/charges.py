@@ -1,23 +1,48 @@
-"""Training the insurance charges model, and applying it."""
+"""Training the insurance charges model, and applying it.
+
+The model is linear in age, sex, bmi, children and smoking, with age and bmi scaled to the unit range. Training
+holds out the first fifth of the usable rows and takes 1,000 gradient steps from zero at rate 0.1 on the rest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfit.operators.splits import VALIDATION, holdout_split
 from tallyfit.plans.inputs import CHARGES, DEPLOYED_MODEL
-from tallyfit.regression.tabular import export_model_csv
+from tallyfit.regression.diagnostics import error_margin
+from tallyfit.regression.tabular import export_model_csv, fit_split
 from tallyfit.regression.workflow import run_command
 from tallyfit.sources.storage import new_folder
-from tallyfit.sources.tables import table_path
+from tallyfit.sources.tables import read_table, table_path
 
 
 def insurance_train_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the charges model from CSV files, scaled by the ranges of all their rows, and return its history."""
+    """Train the charges model from numeric CSV files, validating every 100 steps, and save it.
+
+    Lines are ordered by their ids, and scaled by the ranges of all good lines. The history shows whether the
+    descent has settled.
+
+    Reads: ``insurance_lines``.
+    Returns: per validated ``epoch``: a weight ``w_<feature>`` for each feature, the ``bias``, the held-out ``r2``,
+        and that figure as a ``message``.
+    Writes: bad lines to ``quarantine``, one text record per epoch to ``history``, and CSV files to ``model``.
+    """
     output = output or new_folder(spark, "charges-training")
     source = table_path(data_dir, "insurance_lines")
     return run_command(spark, "train", CHARGES, source, f"{output}/model", output, scale_by="all")
 
 
 def insurance_score_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score CSV files with the deployed model, read back from its CSV form, scaling each file by its own ranges."""
+    """Score numeric CSV files with the deployed model, scaling each file by its own ranges.
+
+    This is the only way to use a model that was saved without its ranges. A prediction then depends on the rest of
+    its file, by as much as ``scaling_drift_by_file`` shows; ``train_then_apply_job`` avoids that.
+
+    Reads: ``insurance_lines``.
+    Returns: per good ``line_id``: its ``file_name`` and ``prediction``.
+    Writes: the CSV files that scoring then loads to ``model``, bad lines to ``quarantine``, and CSV to
+        ``predictions``.
+    """
     output = output or new_folder(spark, "charges-scoring")
     export_model_csv(spark, DEPLOYED_MODEL, f"{output}/model")
     source = table_path(data_dir, "insurance_lines")
@@ -25,8 +50,36 @@ def insurance_score_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def train_then_apply_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save the model with its training ranges, then score the applicants from the saved files alone."""
+    """Train and save the model with its ranges, then score the applicants from the saved files alone.
+
+    The ranges come from the training rows, so nothing leaks from the held-out ones and no applicant's prediction
+    depends on another's.
+
+    Reads: ``insurance`` and ``applicants``.
+    Returns: per ``applicant_id``, its ``prediction``, which is null if a feature is missing or not finite.
+    Writes: the validation records to ``history``, CSV files to ``model``, and CSV to ``predictions``.
+    """
     output = output or new_folder(spark, "charges")
     model = f"{output}/model"
     run_command(spark, "train", CHARGES, table_path(data_dir, "insurance"), model, output, key="row_id")
     return run_command(spark, "apply", CHARGES, table_path(data_dir, "applicants"), model, output, key="applicant_id")
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str, *, coverage: float = 0.9) -> DataFrame:
+    """Give each applicant a range that holds the actual charges with the chance ``coverage``.
+
+    The model is that of ``train_then_apply_job``, and the range comes from its errors on the held-out rows. It
+    holds on average over applicants who resemble those rows, not for each kind of applicant.
+
+    Reads: ``insurance`` and ``applicants``.
+    Returns: per ``applicant_id``: its ``prediction``, ``low`` and ``high``. The ends are null if too few rows were
+        held out.
+    """
+    rows = holdout_split(CHARGES.trainable(read_table(spark, data_dir, "insurance")), "row_id")
+    model, _ = fit_split(rows, CHARGES)
+    held_out = rows.where(F.col("split") == VALIDATION).withColumn("prediction", model.prediction())
+    margin = F.lit(error_margin(held_out, "row_id", CHARGES.label, "prediction", coverage)).cast("double")
+
+    applicants = read_table(spark, data_dir, "applicants")
+    scored = applicants.select("applicant_id", model.prediction().alias("prediction")).distinct()
+    return scored.withColumns({"low": F.col("prediction") - margin, "high": F.col("prediction") + margin})

@@ -1,12 +1,16 @@
-"""Judging the charges model: where it errs, and how much its settings and features matter."""
+"""Checking the charges model: where it errs, and how much its settings, features and rows matter.
 
+All jobs use the rows of ``insurance`` whose six measures are finite, and train as ``plans.charges`` describes.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.operators.features import column_ranges
 from tallyfit.plans.inputs import CHARGES, DEPLOYED_MODEL
-from tallyfit.regression import evaluation, studies
+from tallyfit.regression import diagnostics, evaluation, studies
 from tallyfit.sources.tables import read_table
 
 LEARNING_RATES = (0.001, 0.01, 0.1, 0.2, 0.5)
@@ -19,37 +23,96 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_evaluation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed model's R² and errors overall, and by sex, smoking and number of children."""
+    """Measure the deployed model overall, and for each sex, smoking status and number of children.
+
+    A good overall fit can hide a group that is always over- or undercharged. A positive mean residual means that
+    the model predicts too little.
+
+    Reads: ``insurance``.
+    Returns: per ``dimension`` and ``level`` (``all`` has the level 0): ``row_count``, ``r2``, ``rmse`` and
+        ``mean_residual``.
+    """
     dimensions = ["sex", "smoker", "children"]
     return evaluation.metrics_by_segment(_scored(spark, data_dir), "charges", "prediction", dimensions)
 
 
 def prediction_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against actual charges in ten equal bands of the deployed model's predictions."""
+    """Compare predicted with actual charges in ten equal bands, to see where the model is off.
+
+    Rows are ordered by the deployed model's prediction and then by id, so equal predictions may span two bands.
+
+    Reads: ``insurance``.
+    Returns: per ``decile`` from 1: ``row_count``, ``mean_prediction``, ``mean_charges`` and ``mean_abs_error``.
+    """
     bands = evaluation.prediction_bands(_scored(spark, data_dir), "row_id", "charges", "prediction", bands=10)
     return bands.withColumnsRenamed({"band": "decile", "mean_label": "mean_charges"})
 
 
-def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train at several rates, flag those that diverge, and mark the best by validation R²."""
-    return studies.rate_sweep(read_table(spark, data_dir, "insurance"), "row_id", CHARGES, LEARNING_RATES)
+def learning_rate_sweep(spark: SparkSession, data_dir: str, *, rates: Sequence[float] = LEARNING_RATES) -> DataFrame:
+    """Train at several rates, flag those that diverge, and mark the best.
+
+    Too low a rate stops short of the optimum, and too high a one ends with a greater error than it began with. All
+    rates share one pass over the rows.
+
+    Reads: ``insurance``.
+    Returns: per ``rate``: whether it ``diverged``, ``train_mse``, the held-out ``r2``, and whether that is the
+        ``best``.
+    """
+    return studies.rate_sweep(read_table(spark, data_dir, "insurance"), "row_id", CHARGES, rates)
+
+
+def cross_validated_r2(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
+    """Measure the model by cross-validation, which is steadier than a single holdout.
 
+    Folds are consecutive runs of rows by id. No fold's rows reach its model, not even through the scaling.
 
-def cross_validated_r2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validation, in which no fold's rows reach its model, not even through the scaling."""
-    return studies.cross_validate(read_table(spark, data_dir, "insurance"), "row_id", CHARGES, folds=5)
+    Reads: ``insurance``.
+    Returns: per ``fold`` from 0: ``train_rows``, ``validation_rows``, and the ``rmse`` and ``r2`` on the latter.
+    """
+    return studies.cross_validate(read_table(spark, data_dir, "insurance"), "row_id", CHARGES, folds)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train without each feature in turn, to see which ones the model needs."""
+    """Train without each feature in turn, to see which ones the model needs.
+
+    Reads: ``insurance``.
+    Returns: per ``dropped`` feature, and for ``none``: ``train_mse`` and the held-out ``r2``.
+    """
     return studies.ablation(read_table(spark, data_dir, "insurance"), "row_id", CHARGES)
 
 
 def least_squares_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The descent's coefficients beside the exact least-squares fit and its standard errors."""
+    """Set the descent's coefficients beside the exact least-squares fit and its standard errors.
+
+    Both are fitted to all rows. The descent has run long enough if the gaps are small beside the standard errors.
+
+    Reads: ``insurance``.
+    Returns: per ``term``: ``descent``, ``optimum`` and ``std_error``. The last two are null if the rows don't
+        determine them.
+    """
     return studies.compare_with_optimum(read_table(spark, data_dir, "insurance"), CHARGES)
 
 
-def bootstrap_coefficient_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard errors and 95% intervals of the coefficients, from 200 resamples of the rows."""
-    return studies.bootstrap(read_table(spark, data_dir, "insurance"), "row_id", CHARGES, resamples=200, seed=42)
+def bootstrap_coefficient_intervals(
+    spark: SparkSession, data_dir: str, *, resamples: int = 200, seed: int = 42
+) -> DataFrame:
+    """Put uncertainty intervals on the least-squares coefficients by resampling the rows.
+
+    Unlike classical standard errors, these don't assume that all rows are equally noisy, which charges are not.
+
+    Reads: ``insurance``.
+    Returns: per ``term``: its ``coefficient``, ``std_error``, and the 95% interval from ``low`` to ``high``.
+    """
+    return studies.bootstrap(read_table(spark, data_dir, "insurance"), "row_id", CHARGES, resamples, seed)
+
+
+def row_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each row sways the least-squares fit, to find records worth checking.
+
+    A row with unusual features and a large error can move the whole model, and is often a typing mistake.
+
+    Reads: ``insurance``.
+    Returns: per usable ``row_id``: its ``residual``, its ``leverage``, and ``cooks_distance``, which combines the
+        two.
+    """
+    return diagnostics.influence(read_table(spark, data_dir, "insurance"), "row_id", CHARGES)

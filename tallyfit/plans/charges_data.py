@@ -12,21 +12,43 @@ from tallyfit.sources.storage import new_folder
 from tallyfit.sources.tables import read_table, small_table, write_table
 
 
-def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the first fifth of the rows as ``split=validation`` and the rest as ``split=train``, with positions."""
+def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None, *, val_size: float = 0.2) -> DataFrame:
+    """Split the table by position into a validation set and a training set of exact sizes.
+
+    The first rows by ``row_id``, the share ``val_size`` rounded down, validate. Their values play no part.
+
+    Reads: ``insurance``.
+    Returns: per ``row_id``: its ``position`` from 0, and its ``split``.
+    Writes: all columns to ``insurance/split=train`` and ``insurance/split=validation``.
+    """
     numbered, n = number_rows(read_table(spark, data_dir, "insurance"), ["row_id"], "position")
-    labelled = numbered.withColumn("split", splits.split_name(F.col("position") < splits.validation_rows(n, 0.2)))
+    validates = F.col("position") < splits.validation_rows(n, val_size)
+    labelled = numbered.withColumn("split", splits.split_name(validates))
     stored = write_table(labelled, f"{output or new_folder(spark, 'holdout')}/insurance", partition_by=["split"])
     return stored.select("row_id", "position", "split")
 
 
-def shuffled_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose exactly a fifth of the rows for validation, at random but the same on every run."""
-    return splits.shuffled_split(read_table(spark, data_dir, "insurance").select("row_id"), "row_id", 0.2, seed=42)
+def shuffled_split(spark: SparkSession, data_dir: str, *, val_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Split the table at random, but repeatably, into sets of exact sizes.
+
+    Use it where the order of the rows carries a trend. The choice depends on the seed and the ids alone.
+
+    Reads: ``insurance``.
+    Returns: per ``row_id``, its ``split``: ``validation`` or ``train``.
+    """
+    return splits.shuffled_split(read_table(spark, data_dir, "insurance").select("row_id"), "row_id", val_size, seed)
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Labelled vectors with age and bmi scaled to [0, 1]. It writes the ranges and quarantines unusable rows."""
+    """Assemble labelled vectors for training, with age and bmi scaled to the unit range.
+
+    Gradient descent needs features of similar size. Rows with a missing or non-finite measure are set aside first,
+    so that they cannot stretch the ranges.
+
+    Reads: ``insurance``.
+    Returns: per usable ``row_id``: ``features`` (age, sex, bmi, children, smoker) and the charges as ``targets``.
+    Writes: each scaled column's minimum and maximum to ``ranges``, and the other rows to ``quarantine``.
+    """
     output = output or new_folder(spark, "feature-vectors")
     insurance = read_table(spark, data_dir, "insurance")
     insurance.where(~all_finite(CHARGES.columns)).write.parquet(f"{output}/quarantine")
@@ -40,7 +62,15 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def scaling_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each applicant file's ranges stray from the training ranges, and what per-file scaling would shift."""
+    """Show how far each applicant file's ranges stray from the training ranges.
+
+    Values outside them make the model extrapolate. Scaling a file by its own ranges hides that, and shifts every
+    applicant's features instead.
+
+    Reads: ``insurance`` and ``applicants``.
+    Returns: per ``file_name`` and ``feature``: ``file_min``, ``file_max``, ``train_min``, ``train_max``, the
+        applicants ``outside`` the training range, and ``max_shift``, the most that the two scalings differ.
+    """
     ranges = features.column_ranges(read_table(spark, data_dir, "insurance"), CHARGES.scaled)
     applicants = read_table(spark, data_dir, "applicants").select("applicant_id", "file_name", *CHARGES.scaled)
     drift = features.scaling_drift(applicants.distinct(), "file_name", ranges)
@@ -50,5 +80,12 @@ def scaling_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two of the features and the label."""
+    """Correlate all features and the label, to see what predicts and what is redundant.
+
+    Only rows whose six measures are all finite count, so every pair rests on the same rows.
+
+    Reads: ``insurance``.
+    Returns: per ``column_a`` and later ``column_b``: Pearson's ``correlation``, null for a constant column, and
+        ``rows_used``.
+    """
     return studies.correlations(read_table(spark, data_dir, "insurance"), CHARGES.columns)

@@ -18,9 +18,15 @@ logger = logging.getLogger(__name__)
 
 
 def dataset_land_and_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the insurance files as text, copy them, and return the copy's lines numbered within each file.
+    """Land raw files in shared storage, copy them, and read the copy back line by line.
 
-    Running again with the same ``output`` finishes whichever step is missing and doubles nothing.
+    This is the first step for any delivery: keep an untouched original and work from a copy. No line is parsed,
+    trimmed or dropped. Running again with the same ``output`` finishes whichever step is missing and doubles
+    nothing.
+
+    Reads: ``insurance_lines``.
+    Returns: every line of the copy as ``file_name``, ``line_no`` (from 1 in each file) and ``line``.
+    Writes: ``landed`` and ``copy``, both as text.
     """
     output = output or new_folder(spark, "landing")
     files.land_lines(read_table(spark, data_dir, "insurance_lines"), f"{output}/landed")
@@ -29,31 +35,53 @@ def dataset_land_and_copy(spark: SparkSession, data_dir: str, output: str | None
     return number_rows_per_group(copied, ["file_name"], ["line_id"], "line_no").select("file_name", "line_no", "line")
 
 
-def file_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview each review file by its first five lines and the lines of its last kilobyte."""
+def file_head_and_tail(spark: SparkSession, data_dir: str, *, head_lines: int = 5, tail_bytes: int = 1024) -> DataFrame:
+    """Preview each file by its first lines and the lines of its last kilobyte.
+
+    The head shows whether a file has the expected header, and the tail whether it was cut off in transit. A line
+    that reaches into the last ``tail_bytes`` is shown whole, so a short file can show a line on both sides.
+
+    Reads: ``review_lines``.
+    Returns: ``file_name``, ``side`` (``head`` or ``tail``), ``line_no`` and ``line``.
+    """
     raw = read_table(spark, data_dir, "review_lines")
-    heads = lines.file_heads(raw, 5).withColumn("side", F.lit("head"))
-    tails = lines.file_tails(raw, 1024).withColumn("side", F.lit("tail"))
+    heads = lines.file_heads(raw, head_lines).withColumn("side", F.lit("head"))
+    tails = lines.file_tails(raw, tail_bytes).withColumn("side", F.lit("tail"))
     return heads.unionByName(tails).select("file_name", "side", "line_no", "line")
 
 
 def pokes_overwrite_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Declare the key-value table, load it, replace its contents by loading the file again, and scan it."""
+    """Replace the contents of the key-value catalog table with a load file, and scan it.
+
+    The table is declared if it is missing. Whatever an earlier run with the same ``output`` loaded is replaced in
+    one step, so a load can safely be repeated. The catalog listing and ten rows of the table are logged.
+
+    Reads: ``pokes``.
+    Returns: the table's ``foo`` and ``bar``, with repeats, nulls and empty strings as in the file.
+    Writes: the table ``pokes`` in a database under ``warehouse``.
+    """
     database = catalog.create_database(spark, f"{output or new_folder(spark, 'pokes')}/warehouse")
     table = f"{database}.pokes"
-    catalog.create_table(spark, table, SCHEMAS["pokes"])
+    catalog.create_table(spark, table, SCHEMAS["pokes"], exist_ok=True)
     logger.info("Tables in %s: %s", database, catalog.list_tables(spark, database))
 
-    load_file = read_table(spark, data_dir, "pokes")
-    catalog.load_append(load_file, table)
-    catalog.load_overwrite(load_file, table)
+    catalog.load_overwrite(read_table(spark, data_dir, "pokes"), table)
     loaded = catalog.scan_table(spark, table)
     logger.info("Some rows of %s: %s", table, head_rows(loaded, 10).collect())
     return loaded
 
 
 def review_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load quoted review CSV into a typed table, quarantine the other lines, and give every line's status."""
+    """Load quoted review CSV into a typed table, and account for every line.
+
+    Each line after a file's header gets a status, so that nothing is lost unnoticed: ``malformed`` unless it is two
+    correctly quoted fields, ``empty`` if both are empty, ``bad_rating`` if the rating is neither empty nor a whole
+    number of up to nine digits, and otherwise ``ok``.
+
+    Reads: ``review_lines``.
+    Returns: ``line_id``, ``status``, and for accepted lines ``review`` and ``rating``.
+    Writes: the accepted rows to ``reviews``, and the other lines with their status to ``quarantine``.
+    """
     output = output or new_folder(spark, "review-load")
     review, rating = F.get("fields", 0), F.get("fields", 1)
     status = (
@@ -70,10 +98,26 @@ def review_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def numeric_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which insurance files would fail a strict numeric read, why, and at which line."""
+    """Say which numeric files would fail a strict read, why, and at which line.
+
+    Run it before training or scoring, to send a damaged file back instead of losing a long job to it. A file is
+    accepted if it has the expected header, at least one record, and nothing but six finite numbers on every line.
+
+    Reads: ``insurance_lines``.
+    Returns: per ``file_name``: ``header_ok``, the counts ``blank_lines``, ``wrong_width``, ``not_numeric`` and
+        ``good_lines``, ``first_bad_line_id``, and ``accepted``.
+    """
     return lines.validate_numeric_files(read_table(spark, data_dir, "insurance_lines"), CHARGES.columns)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each insurance file's column names and types from all its lines, to expose schema drift."""
+    """Infer each file's column names and types from all its lines, to expose schema drift.
+
+    A column is ``integer`` or ``double`` if all its filled values are, and otherwise ``string``, so one stray word
+    shows. Lines with another number of fields than their header are passed over.
+
+    Reads: ``insurance_lines``.
+    Returns: per ``file_name`` and ``position``: ``column_name``, ``inferred_type``, ``filled_values`` and
+        ``empty_values``.
+    """
     return lines.infer_column_types(read_table(spark, data_dir, "insurance_lines"))

@@ -16,61 +16,120 @@ from tallyfit.sources.tables import read_table, small_table
 SEARCHES = ("quiet room sea view", "rude staff refund", "airport shuttle", "café breakfast")
 
 
-def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's five most telling words."""
+def review_keywords(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """Extract each review's most telling words, as a summary at a glance.
+
+    Reads: ``reviews``.
+    Returns: up to ``k`` rows per ``review_id``: ``word``, ``place`` and ``tf_idf``.
+    """
     weights = tfidf.tfidf(read_corpus(spark, data_dir), "review_id", "review")
-    return tfidf.keywords(weights, "review_id", 5).select("review_id", "word", "place", "tf_idf")
+    return tfidf.keywords(weights, "review_id", k).select("review_id", "word", "place", "tf_idf")
+
+
+def hotel_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Find the words that set each hotel apart.
 
+    All reviews of a hotel count as one document, so a word weighs most if that hotel's guests use it often and few
+    other hotels' guests do.
 
-def hotel_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that set each hotel apart, with all its reviews taken as one document."""
+    Reads: ``reviews``.
+    Returns: up to ``k`` rows per known ``hotel_id``: ``word``, ``place``, ``occurrences`` and ``tf_idf``.
+    """
     weights = tfidf.tfidf_of_counts(hotel_word_counts(spark, data_dir), "hotel_id")
-    return tfidf.keywords(weights, "hotel_id", 10).select("hotel_id", "word", "place", "occurrences", "tf_idf")
+    return tfidf.keywords(weights, "hotel_id", k).select("hotel_id", "word", "place", "occurrences", "tf_idf")
+
+
+def hotel_watch_matrix(spark: SparkSession, data_dir: str, *, watch_list: Sequence[str] = WATCH_LIST) -> DataFrame:
+    """Tabulate how strongly each hotel's reviews feature the words of a watch list.
 
+    The weights are those of ``hotel_keywords``, pivoted so that hotels can be sorted by any one complaint.
 
-def hotel_watch_matrix(spark: SparkSession, data_dir: str, watch_list: Sequence[str] = WATCH_LIST) -> DataFrame:
-    """One row per hotel with any words, and a column ``w_<word>`` with its TF-IDF for each watched word."""
+    Reads: ``reviews``.
+    Returns: per ``hotel_id`` with any words, a zero-filled column ``w_<word>`` for each watched word.
+    """
     weights = tfidf.tfidf_of_counts(hotel_word_counts(spark, data_dir), "hotel_id")
     return pivot_terms(weights, "hotel_id", watch_list)
 
 
-def language_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ten keywords, weighted against the documents of its own language only."""
+def language_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Extract keywords from a mixed-language collection, weighting each language on its own.
+
+    In one pooled corpus, the commonest words of a small language would look rare and so pass for keywords.
+    Documents without a language form a corpus too.
+
+    Reads: ``documents``.
+    Returns: up to ``k`` rows per ``doc_id``: ``word``, ``lang``, ``place`` and ``tf_idf``.
+    """
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
     weights = tfidf.scoped_tfidf(documents, "doc_id", "text", scope="lang")
-    return tfidf.keywords(weights, "doc_id", 10).select("doc_id", "word", "lang", "place", "tf_idf")
+    return tfidf.keywords(weights, "doc_id", k).select("doc_id", "word", "lang", "place", "tf_idf")
+
 
+def rating_term_profile(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
+    """Find the words that most distinguish the reviews of each star rating.
 
-def rating_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty words that most distinguish the reviews of each star rating."""
-    profiles = retrieval.class_profiles(read_corpus(spark, data_dir), "review", "rating", range(1, 6), k=20)
+    Words are ranked by how far their mean weight in a rating's reviews exceeds their mean weight in all reviews.
+
+    Reads: ``reviews``.
+    Returns: up to ``k`` rows per ``rating`` from 1 to 5: ``word``, ``place``, ``mean_tf_idf`` and ``overall_mean``.
+    """
+    profiles = retrieval.class_profiles(read_corpus(spark, data_dir), "review", "rating", range(1, 6), k)
     return profiles.select("rating", "word", "place", "mean_tf_idf", "overall_mean")
 
 
-def review_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
-    """The twenty reviews that best match each free-text search."""
-    return retrieval.search(read_corpus(spark, data_dir), "review_id", "review", searches, k=20)
+def review_search(spark: SparkSession, data_dir: str, *, searches: Sequence[str] = SEARCHES, k: int = 20) -> DataFrame:
+    """Rank the reviews against free-text searches.
+
+    A search is weighted like a review, without joining the corpus, and compared by the cosine of the two vectors.
+    All searches share one pass.
+
+    Reads: ``reviews``.
+    Returns: up to ``k`` rows per ``search_text``: ``review_id``, ``place`` and a positive ``score``.
+    """
+    return retrieval.search(read_corpus(spark, data_dir), "review_id", "review", searches, k)
 
 
 def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hotel, the review that best sums up all its reviews."""
+    """Pick for each hotel the review that best sums up all its reviews.
+
+    That is the review whose TF-IDF vector points closest to the hotel's mean. Vectors are scaled to length 1 first,
+    so that each review has an equal say; those without any weight have none.
+
+    Reads: ``reviews``.
+    Returns: per known ``hotel_id``: ``reviews_used``, the chosen ``review_id``, and its cosine as ``similarity``.
+    """
     chosen = retrieval.representatives(read_corpus(spark, data_dir), "review_id", "review", "hotel_id")
     return chosen.withColumnRenamed("documents_used", "reviews_used")
 
 
-def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three similar reviews for each review, with their exact cosines, for "more like this" links."""
-    lists = neighbours.similar_documents(read_corpus(spark, data_dir), "review_id", words("review"), k=3)
+def similar_reviews(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """Offer each review's nearest neighbours by TF-IDF cosine, for "more like this" links.
+
+    The cosines are exact, but the search is approximate: it goes on until a sample of reviews has 92% of the
+    similarity that their true nearest neighbours would give.
+
+    Reads: ``reviews``.
+    Returns: per ``review_id``: up to ``k`` ``neighbour_ids`` and their ``similarities``, best first.
+    """
+    lists = neighbours.similar_documents(read_corpus(spark, data_dir), "review_id", words("review"), k)
     return lists.withColumnRenamed("neighbours", "neighbour_ids")
 
 
-def review_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group the reviews into eight themes, and write each theme's centre and ten heaviest words."""
+def review_clusters(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 8) -> DataFrame:
+    """Group the reviews into ``k`` themes, by k-means on their weights for the 100 most widespread words.
+
+    Vectors are scaled to length 1, so themes follow what a review is about and not how long it is. Reviews without
+    any weight there are left out.
+
+    Reads: ``reviews``.
+    Returns: per ``review_id``: its ``cluster_id`` from 0, and its ``distance`` from that cluster's mean.
+    Writes: each cluster's size, centre and ten heaviest words to ``clusters``.
+    """
     corpus = read_corpus(spark, data_dir)
     vocabulary = Vocabulary.fit(corpus, words("review"), VOCABULARY_SIZE)
     vectors = with_column_once(corpus, "vector", vocabulary.vector(words("review"), unit=True)["weights"])
     non_zero = vectors.where(F.array_max("vector") > 0)
-    members, centres = themes.cluster(non_zero, "review_id", "vector", len(vocabulary.words), k=8)
+    members, centres = themes.cluster(non_zero, "review_id", "vector", len(vocabulary.words), k)
 
     named = F.arrays_zip("centre", F.lit(list(vocabulary.words)).cast("array<string>").alias("word"))
     described = centres.withColumn("heaviest_words", F.slice(F.sort_array(named, asc=False)["word"], 1, 10))
@@ -78,12 +137,19 @@ def review_clusters(spark: SparkSession, data_dir: str, output: str | None = Non
     return members
 
 
-def latent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five strongest latent directions of the document-term matrix, as a loading for each word."""
+def latent_topics(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """Reduce the document-term matrix to its ``k`` strongest latent directions.
+
+    This is latent semantic analysis over the 100 most widespread words, with rows scaled to length 1. Words that
+    load heavily on one topic tend to occur together.
+
+    Reads: ``reviews``.
+    Returns: per ``topic`` from 1 and ``word``: the topic's ``singular_value`` and the word's ``loading``.
+    """
     corpus = read_corpus(spark, data_dir)
     vocabulary = Vocabulary.fit(corpus, words("review"), VOCABULARY_SIZE)
     vectors = corpus.select(vocabulary.vector(words("review"), unit=True)["weights"].alias("vector"))
-    directions = themes.latent_directions(vectors, "vector", len(vocabulary.words), k=5)
+    directions = themes.latent_directions(vectors, "vector", len(vocabulary.words), k)
     rows = [
         (topic, word, singular_value, loading)
         for topic, (singular_value, loadings) in enumerate(directions, 1)

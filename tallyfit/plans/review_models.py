@@ -22,11 +22,21 @@ def _rated(corpus: DataFrame) -> DataFrame:
     return corpus.where(F.col("rating").between(1, 5))
 
 
-def rating_from_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit ratings to the 100 most widespread words by least squares, holding out the first fifth of the reviews."""
+def rating_from_tfidf_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """Predict star ratings from the weights of the ``k`` most widespread words, by least squares.
+
+    The model is small enough to read word by word. It learns from reviews rated 1 to 5, of which the first fifth by
+    id is held out. Predictions are not clipped to the stars.
+
+    Reads: ``reviews``.
+    Returns: per rated ``review_id``: its ``split``, ``rating`` and ``prediction``.
+    Writes: the ``vocabulary``, the ``coefficients``, and the held-out R² to ``validation.json``.
+    """
     output = output or new_folder(spark, "rating-model")
     corpus = read_corpus(spark, data_dir)
-    vocabulary = Vocabulary.fit(corpus, words("review"), VOCABULARY_SIZE)
+    vocabulary = Vocabulary.fit(corpus, words("review"), k)
     rows = _rated(corpus).select("review_id", "rating", vocabulary.vector(words("review"))["weights"].alias("features"))
 
     fit = fit_holdout(rows, "review_id", "features", "rating", len(vocabulary.words))
@@ -36,10 +46,17 @@ def rating_from_tfidf_matrix(spark: SparkSession, data_dir: str, output: str | N
     return fit.scored.select("review_id", "split", "rating", "prediction")
 
 
-def rating_from_full_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit ratings to all words by ridge regression on unit TF-IDF vectors, holding out the first fifth.
+def rating_from_full_vocabulary(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, penalty: float = 1.0
+) -> DataFrame:
+    """Predict star ratings with a weight for every word, by ridge regression on sparse vectors.
+
+    Rare words are often the most telling, and the penalty keeps them from fitting noise. Vectors are scaled to
+    length 1. Of the reviews rated 1 to 5, the first fifth by id is held out.
 
-    It writes every word's weight, with the bias under the null word.
+    Reads: ``reviews``.
+    Returns: per rated ``review_id``: its ``split``, ``rating`` and ``prediction``.
+    Writes: all ``weights``, with the bias under the null word, and the held-out R² to ``validation.json``.
     """
     output = output or new_folder(spark, "ridge-rating-model")
     corpus = read_corpus(spark, data_dir)
@@ -48,7 +65,7 @@ def rating_from_full_vocabulary(spark: SparkSession, data_dir: str, output: str
     unit_vectors = vectors.select("review_id", "rating", "indices", unit_length("weights").alias("values"))
     rows = holdout_split(checkpoint(unit_vectors), "review_id")
 
-    fitted = fit_ridge(rows.where(F.col("split") == TRAIN), "review_id", "rating")
+    fitted = fit_ridge(rows.where(F.col("split") == TRAIN), "review_id", "rating", penalty)
     entries = dictionary.lookup.table.select("word", F.col("word_index").alias("index"), "num_docs")
     model = write_table(entries.join(fitted, "index", "left").fillna(0.0, ["weight"]), f"{output}/weights")
 

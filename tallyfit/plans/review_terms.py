@@ -1,4 +1,8 @@
-"""From review texts to words, counts and the corpus dictionary."""
+"""From review texts to words, counts and the corpus dictionary.
+
+A document is a review with a text or a rating. Its words are those of ``functions.text.words``: lower-cased,
+with everything but letters and numbers deleted, so that ``Wi-Fi`` is ``wifi``.
+"""
 
 from collections.abc import Sequence
 
@@ -15,24 +19,46 @@ from tallyfit.sources.storage import measured_checkpoint
 from tallyfit.sources.tables import has_content, read_table
 
 
-def first_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """A preview of the table: the reviews with the least ids."""
+def first_reviews(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+    """Preview the reviews with the least ids.
+
+    Reads: ``reviews``.
+    Returns: all columns of ``n`` reviews.
+    """
     return head_rows(read_table(spark, data_dir, "reviews"), n, ["review_id"])
 
 
-def last_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """A preview of the table: the reviews with the greatest ids."""
+def last_reviews(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+    """Preview the reviews with the greatest ids, which are the latest to be added.
+
+    Reads: ``reviews``.
+    Returns: all columns of ``n`` reviews.
+    """
     return tail_rows(read_table(spark, data_dir, "reviews"), n, ["review_id"])
 
 
 def review_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the documents from 0 without gaps, in order of posting, however the table is stored."""
+    """Give every document a dense, repeatable number, such as a matrix needs for its rows.
+
+    Numbers follow the time of posting, with undated reviews last, and don't depend on how the table is stored.
+
+    Reads: ``reviews``.
+    Returns: per ``review_id``, its ``doc_no`` from 0.
+    """
     documents = read_table(spark, data_dir, "reviews").where(has_content()).select("review_id", "posted_at")
     return assign_row_id(documents, [F.asc_nulls_last("posted_at"), "review_id"], "doc_no").drop("posted_at")
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's normalised text and word count, beside the text that strip-first cleaning leaves."""
+    """Normalise each document's text, beside the text that strip-first cleaning leaves.
+
+    Strip-first cleaning deletes everything outside ``a-z``, ``0-9`` and the space before folding case, so it turns
+    ``Good`` into ``ood``. Seeing both shows what figures made that way have lost.
+
+    Reads: ``reviews``.
+    Returns: per ``review_id``: ``clean_text``, the strip-first ``coded_text``, and the ``word_count`` of the
+        former.
+    """
     tokenized = read_corpus(spark, data_dir).withColumn("words", words("review"))
     return tokenized.select(
         "review_id",
@@ -43,41 +69,80 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of every review with its position."""
+    """List every word of every review with its position.
+
+    This is the starting point for questions about word order and context.
+
+    Reads: ``reviews``.
+    Returns: ``review_id``, ``position`` from 1, and ``word``.
+    """
     return tfidf.explode_tokens(read_all_reviews(spark, data_dir), ["review_id"], words("review"))
 
 
 def hotel_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of words, and of different words, in all reviews of each hotel."""
+    """Count exactly the words, and the different words, in all reviews of each hotel.
+
+    ``approx_vocabulary_per_hotel`` estimates the same with a much smaller shuffle.
+
+    Reads: ``reviews``.
+    Returns: per known ``hotel_id``: ``total_words`` and ``distinct_words``.
+    """
     return tfidf.doc_lengths(hotel_word_counts(spark, data_dir), "hotel_id")
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's count in each review, and its frequency among all words and among distinct words."""
+    """Count each word in each review, and turn the counts into frequencies.
+
+    A review's length can be taken as all its words, which makes its frequencies sum to 1, or as its different
+    words, which favours repetitive reviews. Both are given.
+
+    Reads: ``reviews``.
+    Returns: per ``review_id`` and ``word``: ``occurrences``, ``total_words``, ``distinct_words``, ``tf`` and
+        ``tf_distinct``.
+    """
     counts = tfidf.term_counts(read_all_reviews(spark, data_dir), ["review_id"], words("review"))
     frequencies = tfidf.term_frequency(tfidf.term_frequency(counts), norm="distinct", name="tf_distinct")
     return frequencies.select("review_id", "word", "occurrences", "total_words", "distinct_words", "tf", "tf_distinct")
 
 
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus dictionary: each word's documents, occurrences and inverse document frequency."""
+    """Build the corpus dictionary: how widespread each word is, and so how telling.
+
+    Reads: ``reviews``.
+    Returns: per ``word``: ``num_docs`` that hold it, all its ``occurrences``, and ``idf``, which is ``ln(documents
+        / num_docs)``.
+    """
     corpus = read_corpus(spark, data_dir)
     idf = tfidf.inverse_document_frequency(tfidf.corpus_size(corpus).scalar())
     return tfidf.doc_freq(tfidf.term_counts(corpus, [], words("review"))).withColumn("idf", idf)
 
 
-def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most widespread words, with the share of all occurrences that they cover down to each rank."""
+def top_vocabulary(spark: SparkSession, data_dir: str, *, k: int = VOCABULARY_SIZE) -> DataFrame:
+    """Choose the most widespread words, and show how much of the corpus they cover.
+
+    The coverage tells whether a vocabulary of ``k`` words is large enough for a dense matrix.
+
+    Reads: ``reviews``.
+    Returns: per ``word``: ``word_rank``, ``num_docs``, and ``coverage``, the share of all occurrences that belongs
+        to the words down to that rank.
+    """
     counts = tfidf.term_counts(read_corpus(spark, data_dir), [], words("review"))
     frequencies, totals = measured_checkpoint(tfidf.doc_freq(counts), occurrences=F.sum("occurrences"))
     covered = F.sum("occurrences").over(Window.orderBy("word_rank"))
-    return tfidf.top_vocabulary(frequencies, VOCABULARY_SIZE).select(
+    return tfidf.top_vocabulary(frequencies, k).select(
         "word", "word_rank", "num_docs", (covered / totals["occurrences"]).alias("coverage")
     )
 
 
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row that sizes up the corpus and its document-term matrix before anyone builds it."""
+    """Size up the corpus and its document-term matrix before anyone builds it.
+
+    A low density, or many words that only one document holds, speaks for sparse vectors or a cut vocabulary.
+
+    Reads: ``reviews``.
+    Returns: one row of ``document_count``, ``dropped_rows``, ``wordless_documents``, ``occurrences``,
+        ``distinct_words``, ``single_document_words``, the matrix's ``filled_cells``, and its ``density``.
+    """
     per_word = tfidf.doc_freq(tfidf.term_counts(read_corpus(spark, data_dir), [], words("review")))
     word_figures = per_word.agg(
         F.sum("occurrences").alias("occurrences"),
@@ -96,20 +161,42 @@ def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.withColumn("density", F.try_divide("filled_cells", cells))
 
 
-def word_postings_lookup(spark: SparkSession, data_dir: str, watch_list: Sequence[str] = WATCH_LIST) -> DataFrame:
-    """The reviews that mention a watched word, with its count, its first position and the rating."""
+def word_postings_lookup(spark: SparkSession, data_dir: str, *, watch_list: Sequence[str] = WATCH_LIST) -> DataFrame:
+    """List the reviews that mention a word on a watch list, such as signs of a complaint.
+
+    Only whole words match, after cleaning, so the list should be in lower case.
+
+    Reads: ``reviews``.
+    Returns: per ``review_id`` and watched ``word``: ``occurrences``, ``first_position`` from 1, and the review's
+        ``rating``.
+    """
     found = find_words(read_all_reviews(spark, data_dir), ["review_id", "rating"], "review", watch_list)
     return found.select("review_id", "word", "occurrences", "first_position", "rating")
 
 
-def approx_top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most widespread words from sketches of fixed size, with counts within 0.5% of the corpus size."""
-    leaders = sketches.frequent_words(read_corpus(spark, data_dir), words("review"), VOCABULARY_SIZE, 0.005)
+def approx_top_vocabulary(
+    spark: SparkSession, data_dir: str, *, k: int = VOCABULARY_SIZE, tolerance: float = 0.005
+) -> DataFrame:
+    """Find the most widespread words from sketches, without a count for every word.
+
+    Memory stays fixed however the vocabulary grows. Each count is off by at most ``tolerance`` times the number of
+    documents.
+
+    Reads: ``reviews``.
+    Returns: ``k`` rows of ``word_rank``, ``word`` and ``estimated_docs``.
+    """
+    leaders = sketches.frequent_words(read_corpus(spark, data_dir), words("review"), k, tolerance)
     return leaders.select("word_rank", "word", "estimated_docs")
 
 
 def approx_vocabulary_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different words at each hotel and in the whole corpus."""
+    """Estimate the number of different words at each hotel and in the whole corpus.
+
+    That is the width their document-term matrices would have. Estimates are within about 1%.
+
+    Reads: ``reviews``.
+    Returns: ``scope`` (``hotel`` or ``all``), ``hotel_id``, the exact ``occurrences``, and ``estimated_words``.
+    """
     sizes = sketches.vocabulary_sizes(read_all_reviews(spark, data_dir), "hotel_id", words("review"))
     scope = F.when(F.col("is_total"), "all").otherwise("hotel")
     return sizes.select(scope.alias("scope"), "hotel_id", "occurrences", "estimated_words")

@@ -50,6 +50,22 @@ LEFT JOIN vocabulary ON true LEFT JOIN delivered USING (delivery_id, word)
 GROUP BY delivery_id, length
 """
 
+VOCABULARY_DRIFT = f"""
+WITH {weighted()},
+latest AS (FROM review_feed QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY delivery_id DESC) = 1),
+arrivals AS (FROM latest WHERE review IS NOT NULL OR rating IS NOT NULL),
+arrived AS (
+    SELECT word, count(*) AS num_docs, ln((SELECT count(*) FROM arrivals) / count(*)) AS idf,
+           row_number() OVER (ORDER BY count(*) DESC, word) AS word_rank
+    FROM (SELECT DISTINCT review_id, unnest({words("review")}) AS word FROM arrivals) GROUP BY word
+)
+SELECT word, coalesce(d.num_docs, 0) AS old_docs, coalesce(a.num_docs, 0) AS new_docs,
+       CASE WHEN d.word_rank <= 100 THEN CAST(d.word_rank AS INTEGER) END AS old_rank,
+       CASE WHEN a.word_rank <= 100 THEN CAST(a.word_rank AS INTEGER) END AS new_rank,
+       a.idf - d.idf AS idf_shift
+FROM dictionary d FULL JOIN arrived a USING (word) WHERE d.word_rank <= 100 OR a.word_rank <= 100
+"""
+
 _CURRENT_REVIEWS = """
 SELECT * FROM (
     SELECT * FROM (FROM reviews UNION ALL BY NAME FROM review_feed)

@@ -1,7 +1,8 @@
 """Backfills of the stream jobs from the stored tables.
 
-Each one runs its job in instalments, restarting from saved progress, and returns the final result.
-To keep a job running afterwards, point it at the same ``output`` and let files land in ``<output>/inbox``.
+Each one lands its table in ``<output>/inbox`` in instalments, runs the stream after each from the progress saved in
+``<output>/progress``, and returns the result so far. That result doesn't depend on arrival order, batch cuts or
+restarts. To carry on, let Parquet files land in the inbox and run the job again with the same ``output``.
 """
 
 from dataclasses import replace
@@ -27,54 +28,117 @@ def _deploy_model(spark: SparkSession, data_dir: str, folder: str) -> TabularMod
 
 
 def stream_artist_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append each arriving export file to a table exactly once, and report its rows per file."""
+    """Append each arriving export file to a table exactly once, and report on the load.
+
+    Every line is split at its commas into ten text fields, and none is rejected. The report shows which files had
+    lines that were cut off or shifted.
+
+    Reads: ``artist_lines``.
+    Returns: per ``file_name``: ``rows_loaded``, and the ``short_rows`` and ``long_rows`` with fewer or more fields.
+    Writes: the table to ``artists``.
+    """
     job = artists.ExportIngest(spark, output or new_folder(spark, "export-ingest"))
     return job.backfill(read_table(spark, data_dir, "artist_lines"), by="file_name")
 
 
 def stream_tag_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep artists and scrobbles per tag current as records are refreshed, taking back lost tags."""
+    """Keep artists and scrobbles per tag current as artist records are refreshed.
+
+    Only an artist's last-fetched record counts, so a refresh takes back the tags and scrobbles of the record it
+    replaces, and a late one changes nothing.
+
+    Reads: ``artist_updates``.
+    Returns: per ``tag`` in any current record: ``artist_count`` and ``scrobbles``.
+    Writes: the changed records to ``artists``, and the running totals to ``tag_counts``.
+    """
     job = artists.TagCounts(spark, output or new_folder(spark, "tag-counts"))
     return job.backfill(read_table(spark, data_dir, "artist_updates"), by="batch_no")
 
 
-def stream_top_scrobbled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a chart of the ten most-scrobbled artists, with ties, as records are refreshed."""
-    job = artists.ScrobbleChart(spark, output or new_folder(spark, "scrobble-chart"), places=10)
+def stream_top_scrobbled(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, places: int = 10
+) -> DataFrame:
+    """Keep a live chart of the most-scrobbled artists as their records are refreshed.
+
+    Only an artist's last-fetched record counts, even if it corrects the count downwards. Artists that tie share a
+    place, and all are kept.
+
+    Reads: ``artist_updates``.
+    Returns: per ``mbid`` in the top ``places``: ``artist_mb``, ``scrobbles_lastfm`` and ``place``.
+    Writes: the current records to ``artists``, and a chart after each batch to ``charts``.
+    """
+    job = artists.ScrobbleChart(spark, output or new_folder(spark, "scrobble-chart"), places)
     return job.backfill(read_table(spark, data_dir, "artist_updates"), by="batch_no")
 
 
 def stream_document_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep document frequencies and IDF current over new, edited and withdrawn reviews."""
+    """Keep document frequencies and IDF current over new, edited and withdrawn reviews.
+
+    Only a review's latest delivery counts, so an edit takes back the words of the version it replaces.
+
+    Reads: ``review_feed``.
+    Returns: per ``word`` in any current review: ``num_docs`` and ``idf``.
+    Writes: each version's words to ``term_counts``, and the running totals to ``dictionary``.
+    """
     job = reviews.DocumentFrequencies(spark, output or new_folder(spark, "document-frequencies"))
     return job.backfill(read_table(spark, data_dir, "review_feed"), by="delivery_id")
 
 
-def stream_weekly_top_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track each week's twenty most widespread words, however late its reviews arrive."""
-    job = reviews.WeeklyTopWords(spark, output or new_folder(spark, "weekly-words"), k=20)
+def stream_weekly_top_words(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 20) -> DataFrame:
+    """Track the most widespread words of each week as reviews arrive.
+
+    Each delivery counts once, in the week it was posted, however late it comes. Undated ones are left out.
+
+    Reads: ``review_feed``.
+    Returns: up to ``k`` rows per ``week_start``, a Monday: ``word``, ``place`` and ``num_docs``.
+    Writes: the running totals to ``weekly_counts``.
+    """
+    job = reviews.WeeklyTopWords(spark, output or new_folder(spark, "weekly-words"), k)
     return job.backfill(read_table(spark, data_dir, "review_feed"), by="delivery_id")
 
 
-def stream_review_keywords(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give each arriving review three keywords, by document frequencies saved from the historical corpus."""
+def stream_review_keywords(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 3) -> DataFrame:
+    """Tag each arriving review with keywords, by document frequencies saved from the historical corpus.
+
+    The feed never changes the dictionary, so keywords once written stay valid. Words that the corpus lacks are
+    passed over.
+
+    Reads: ``reviews`` and ``review_feed``.
+    Returns: up to ``k`` rows per ``delivery_id``: ``word``, ``place`` and ``tf_idf``.
+    Writes: the corpus's ``dictionary`` once, and each batch's rows to ``keywords``.
+    """
     output = output or new_folder(spark, "review-keywords")
     holders = count_holders(read_corpus(spark, data_dir), words("review"))
     write_once(spark, holders.write.format("parquet"), f"{output}/dictionary")
     dictionary = Dictionary(spark.read.schema(holders.schema).parquet(f"{output}/dictionary"))
-    job = reviews.ReviewKeywords(spark, output, dictionary, k=3)
+    job = reviews.ReviewKeywords(spark, output, dictionary, k)
     return job.backfill(read_table(spark, data_dir, "review_feed"), by="delivery_id")
 
 
 def stream_score_applicants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score each arriving applicant exactly once with the saved model, and quarantine unusable ones."""
+    """Score each arriving applicant exactly once with the saved model.
+
+    An applicant with a missing or non-finite feature is rejected, and kept whole for someone to look at.
+
+    Reads: ``applicants``, and ``insurance`` for the model's ranges.
+    Returns: per ``applicant_id``: its ``status`` (``scored`` or ``rejected``) and ``prediction``.
+    Writes: the ``model`` once, and all applicants to ``predictions``, in a folder for each status.
+    """
     output = output or new_folder(spark, "applicant-scoring")
     job = models.Scoring(spark, output, _deploy_model(spark, data_dir, f"{output}/model"), key="applicant_id")
     return job.backfill(read_table(spark, data_dir, "applicants"), by="applicant_id")
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Follow the saved model's weekly R² and errors as applicants with known charges arrive."""
+    """Follow the saved model's weekly errors as applicants with known charges arrive.
+
+    A falling R² or a drifting mean residual says that it is time to train again. Each applicant counts once, in the
+    week of applying, however late the row comes.
+
+    Reads: ``applicants``, and ``insurance`` for the model's ranges.
+    Returns: per ``week_start``, a Monday: ``row_count``, ``mean_residual``, ``rmse`` and ``r2``.
+    Writes: the ``model`` once, and a report after each batch to ``weekly_errors``.
+    """
     output = output or new_folder(spark, "model-monitor")
     model = _deploy_model(spark, data_dir, f"{output}/model")
     job = models.ModelMonitor(spark, output, model, key="applicant_id", time="applied_at", label="charges")
@@ -82,6 +146,13 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_regression_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refit the wide model after every batch of points, without reading earlier batches again."""
+    """Refit the wide model after every batch of points, without reading earlier batches again.
+
+    Each model equals 1,000 steps from zero at rate 0.1 on all trainable points so far.
+
+    Reads: ``wide_points``.
+    Returns: per ``position``, with the bias last: the latest ``coefficient``, and ``rows_used``.
+    Writes: the model after each batch to ``models``.
+    """
     job = models.RegressionRefit(spark, output or new_folder(spark, "refit"), "features", "targets", WIDE_WIDTH)
     return job.backfill(read_table(spark, data_dir, "wide_points"), by="point_id")

@@ -1,4 +1,8 @@
-"""Reports on the tags that listeners give to artists."""
+"""Reports on the tags that listeners give to artists.
+
+Unless a job says otherwise, tags are the pieces of ``tags_lastfm`` between semicolons, trimmed of spaces and in
+their own case, and an artist holds the tags of all rows with its ``mbid``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,31 +31,64 @@ def _country_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listener tag beside its artist's row, repeats included."""
+    """List each tag beside its artist's row.
+
+    This is the starting point for ad hoc questions about tags. Repeated rows and repeated tags stay.
+
+    Reads: ``artists``.
+    Returns: ``mbid``, ``artist_mb``, ``scrobbles_lastfm`` and ``tag``.
+    """
     rows = tags.explode_tags(read_table(spark, data_dir, "artists"), "tags_lastfm")
     return rows.select("mbid", "artist_mb", "scrobbles_lastfm", "tag")
 
 
 def untrimmed_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The occurrences of every tag exactly as written, where a leading space makes a different tag."""
+    """Count every tag exactly as written.
+
+    A leading space or a capital makes a different tag, so the counts show how untidy the field is.
+
+    Reads: ``artists``.
+    Returns: per ``tag``, its ``occurrences``, repeats included.
+    """
     return tags.tag_counts(read_table(spark, data_dir, "artists"), "tags_lastfm", trim=False)
 
 
 def top_tag_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most common tag exactly as written."""
+    """Find the most common tag exactly as written.
+
+    Most tags follow a semicolon and a space, so the winner usually starts with a space. ``tag_popularity`` ranks
+    the trimmed tags.
+
+    Reads: ``artists``.
+    Returns: one row of ``tag_lastfm`` and its occurrences ``cnt``, or none if there are no tags.
+    """
     commonest = tags.top_tags(untrimmed_tag_counts(spark, data_dir))
     return commonest.select(F.col("tag").alias("tag_lastfm"), F.col("occurrences").alias("cnt"))
 
 
-def top_artists_of_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most-scrobbled artist of each of the ten most used tags."""
+def top_artists_of_top_tags(spark: SparkSession, data_dir: str, *, n_tags: int = 10) -> DataFrame:
+    """Name the most-scrobbled artist of each of the most used tags.
+
+    This puts a face to each leading genre. One artist may lead several tags; ties go to the least ``mbid``.
+
+    Reads: ``artists``.
+    Returns: per ``tag``: ``tag_rank``, ``occurrences``, and the artist's ``mbid``, ``artist_mb`` and
+        ``scrobbles_lastfm``.
+    """
     order = [F.desc_nulls_last("scrobbles_lastfm"), F.asc_nulls_last("mbid"), F.asc_nulls_last("artist_mb")]
-    leaders = tags.top_items_per_tag(read_table(spark, data_dir, "artists"), "tags_lastfm", order, n_tags=10)
+    leaders = tags.top_items_per_tag(read_table(spark, data_dir, "artists"), "tags_lastfm", order, n_tags)
     return leaders.select("tag", "tag_rank", "occurrences", "mbid", "artist_mb", "scrobbles_lastfm")
 
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tags ranked by use, with the artists, listeners and scrobbles behind each."""
+    """Rank all tags by use, and show the audience behind each.
+
+    A tag can be used widely and heard little, or the reverse. For the audience, each artist counts once at its
+    greatest figures.
+
+    Reads: ``artists``.
+    Returns: per ``tag``: ``tag_rank``, ``occurrences``, ``artist_count``, ``listeners`` and ``scrobbles``.
+    """
     totals = (
         _holdings(spark, data_dir, "listeners_lastfm", "scrobbles_lastfm")
         .groupBy("tag")
@@ -66,54 +103,115 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("tag", "tag_rank", "occurrences", "artist_count", "listeners", "scrobbles")
 
 
-def top_tags_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's five most common tags, each with its most-scrobbled artist."""
-    leading = top_per_group(_country_tags(spark, data_dir), ["country_mb"], [F.desc("artist_count"), "tag"], 5)
+def top_tags_per_country(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """List each country's most common tags, each with its most-scrobbled artist.
+
+    Tags are ranked by the different artists that carry them there. Artists without a country are left out.
+
+    Reads: ``artists``.
+    Returns: ``k`` rows per ``country_mb``: ``tag``, ``place``, ``artist_count``, ``top_mbid`` and
+        ``top_scrobbles``.
+    """
+    leading = top_per_group(_country_tags(spark, data_dir), ["country_mb"], [F.desc("artist_count"), "tag"], k)
     return leading.select("country_mb", "tag", "place", "artist_count", "top_mbid", "top_scrobbles")
 
 
-def distinctive_country_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten tags that set each country apart, by TF-IDF with countries as documents and tags as words."""
+def distinctive_country_tags(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Find the tags that set each country's music apart.
+
+    The commonest tags are much the same everywhere. TF-IDF, with countries as documents and tags as words, favours
+    those that are frequent in one country and found in few others.
+
+    Reads: ``artists``.
+    Returns: ``k`` rows per ``country_mb``: ``tag``, ``place``, ``artist_count`` and ``tf_idf``.
+    """
     counts = _country_tags(spark, data_dir).select("country_mb", "tag", "artist_count")
     weights = tfidf.tfidf_of_counts(counts.toDF("country_mb", "word", "occurrences"), "country_mb")
-    return tfidf.keywords(weights, "country_mb", 10).select(
+    return tfidf.keywords(weights, "country_mb", k).select(
         "country_mb", F.col("word").alias("tag"), "place", F.col("occurrences").alias("artist_count"), "tf_idf"
     )
 
 
 def tag_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tag, how often the catalogue and the listeners both give it to an artist."""
+    """Compare catalogue tags with listener tags: how often do both give an artist the same one?
+
+    Low agreement marks a tag that the sources use differently. Only artists tagged by both are compared, and case
+    is ignored.
+
+    Reads: ``artists``.
+    Returns: per lower-cased ``tag``, the artists that have it ``in_both``, ``only_mb`` and ``only_lastfm``, and the
+        first one's share as ``agreement``.
+    """
     agreement = tags.source_agreement(read_table(spark, data_dir, "artists"), "mbid", "tags_mb", "tags_lastfm")
     return agreement.withColumnsRenamed({"only_first": "only_mb", "only_second": "only_lastfm"})
 
 
-def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of tags that at least three artists hold together, with their overlap and lift."""
-    pairs = Cooccurrence(_holdings(spark, data_dir), "mbid", min_items=3).pairs()
+def tag_cooccurrence(spark: SparkSession, data_dir: str, *, min_artists: int = 3) -> DataFrame:
+    """Find the pairs of tags that at least ``min_artists`` artists hold together.
+
+    The counts are exact. A high overlap suggests synonyms, and a high lift a pair that meets more often than chance
+    would have it.
+
+    Reads: ``artists``.
+    Returns: per ``tag_a`` and later ``tag_b``: the artists holding them ``together``, their overlap ``jaccard``,
+        and their ``lift``.
+    """
+    pairs = Cooccurrence(_holdings(spark, data_dir), "mbid", min_artists).pairs()
     return pairs.select("tag_a", "tag_b", "together", "jaccard", "lift")
 
 
-def suggest_missing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three tags that an artist lacks, but that a quarter of the holders of one of its tags have."""
-    suggestions = Cooccurrence(_holdings(spark, data_dir), "mbid", min_items=3).suggestions(0.25, k=3)
+def suggest_missing_tags(
+    spark: SparkSession, data_dir: str, *, k: int = 3, min_confidence: float = 0.25, min_artists: int = 3
+) -> DataFrame:
+    """Suggest tags that an artist lacks, from those that usually accompany the ones it has.
+
+    One tag suggests another if at least ``min_artists`` of its holders, and at least the share ``min_confidence``
+    of them, hold that too.
+
+    Reads: ``artists``.
+    Returns: up to ``k`` rows per ``mbid``: the ``tag``, its ``place``, and the greatest such share as
+        ``confidence``.
+    """
+    suggestions = Cooccurrence(_holdings(spark, data_dir), "mbid", min_artists).suggestions(min_confidence, k)
     return suggestions.select("mbid", "tag", "place", "confidence")
 
 
-def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of tags, linked directly or through others wherever a quarter of their artists coincide."""
-    return Cooccurrence(_holdings(spark, data_dir), "mbid", min_items=3).families(min_jaccard=0.25)
+def tag_families(spark: SparkSession, data_dir: str, *, min_jaccard: float = 0.25, min_artists: int = 3) -> DataFrame:
+    """Group tags into families that shared artists link, directly or through other tags.
+
+    Families are a first draft of a genre tree. Two tags are linked if at least ``min_artists`` artists hold both,
+    and those are at least the share ``min_jaccard`` of the artists holding either.
+
+    Reads: ``artists``.
+    Returns: per ``tag``: its ``family``, named after the first member, and the ``family_size``.
+    """
+    return Cooccurrence(_holdings(spark, data_dir), "mbid", min_artists).families(min_jaccard)
+
+
+def similar_artists(
+    spark: SparkSession, data_dir: str, *, k: int = 5, min_similarity: float = 0.4, min_tags: int = 3
+) -> DataFrame:
+    """Recommend artists with similar tags, for every artist with at least ``min_tags`` tags.
 
+    Similarity is the share of two artists' tags that both hold. It is exact, but the search is approximate: it goes
+    on until a sample of artists has 97% of the similarity that their true best matches would give.
 
-def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each artist with three tags or more, up to five others whose tags overlap by at least 0.4."""
-    lists = similar_sets(_holdings(spark, data_dir), "mbid", k=5, min_similarity=0.4, min_size=3)
+    Reads: ``artists``.
+    Returns: per ``mbid``: up to ``k`` ``neighbour_mbids`` and their ``similarities``, best first.
+    """
+    lists = similar_sets(_holdings(spark, data_dir), "mbid", k, min_similarity, min_size=min_tags)
     return lists.withColumnRenamed("neighbours", "neighbour_mbids")
 
 
 def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """About how many artists have ever carried each tag, from one stored sketch per tag and load.
+    """Estimate how many different artists have ever carried each tag, from summaries that merge.
+
+    Each load is summarised once, in a HyperLogLog sketch per tag, and the answer comes from the sketches alone,
+    within about 1%. Running again with the same ``output`` sketches only the loads that are missing.
 
-    Running again with the same ``output`` sketches only the loads that are missing.
+    Reads: ``artists`` and ``artist_updates``.
+    Returns: per ``tag``, its ``estimated_artists``.
+    Writes: a folder ``batch-<n>`` of sketches for the export and for each batch of updates.
     """
     stored = BatchFolder(spark, output or new_folder(spark, "tag-reach"), "tag string, sketch binary")
     export = read_table(spark, data_dir, "artists").withColumn("batch_no", F.lit(STARTING_BATCH))
@@ -124,17 +222,34 @@ def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def approx_scrobble_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of the scrobbles of each tag's artists."""
+    """Estimate the median and upper quantiles of the scrobbles of each tag's artists.
+
+    Scrobbles are so heavy-tailed that a mean says little. Each estimate is some artist's actual count, within 0.1%
+    of the wanted rank. Unknown and negative counts are left out.
+
+    Reads: ``artists``.
+    Returns: per ``tag``: the exact ``artist_count``, ``p50``, ``p90`` and ``p99``.
+    """
     held = _holdings(spark, data_dir, "scrobbles_lastfm").where(F.col("scrobbles_lastfm") >= 0)
     quantiles = sketches.group_quantiles(held, ["tag"], "scrobbles_lastfm", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return quantiles.withColumnRenamed("row_count", "artist_count")
 
 
-def scrobbles_from_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict log scrobbles from the 100 most widespread tags, to see how much popularity they explain."""
+def scrobbles_from_tags(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, n_tags: int = 100
+) -> DataFrame:
+    """Learn how much of an artist's popularity its tags explain.
+
+    A least-squares model predicts ``ln(1 + scrobbles)`` from a flag for each of the ``n_tags`` most widespread tags
+    and from the artist's number of tags. The first fifth of the artists by ``mbid`` is held out.
+
+    Reads: ``artists``.
+    Returns: per ``mbid`` with a count of 0 or more: its ``split``, ``label`` and ``prediction``.
+    Writes: the tags with their ``coefficients``, and the held-out R² to ``validation.json``.
+    """
     output = output or new_folder(spark, "scrobble-model")
     artists = read_table(spark, data_dir, "artists")
-    features, leading = tags.tag_features(artists, "mbid", "tags_lastfm", k=100)
+    features, leading = tags.tag_features(artists, "mbid", "tags_lastfm", n_tags)
     counted = artists.where(F.col("scrobbles_lastfm") >= 0).groupBy("mbid")
     labels = counted.agg(F.log1p(F.max("scrobbles_lastfm")).alias("label"))
 

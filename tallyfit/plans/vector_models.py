@@ -1,4 +1,10 @@
-"""Auditing labelled vectors, and training, saving and applying the regression stage on them."""
+"""Auditing labelled vectors, and training, saving and applying the regression stage on them.
+
+Training skips points whose vector has the wrong width, or that hold a null, NaN or infinity. In a result,
+``position`` numbers the weights from 0 and then the bias, and a coefficient that could not be fitted is null.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +41,14 @@ def _regressor(**params) -> GradientDescentRegressor:
 
 
 def vector_dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector sizes in both point tables, with the rows that would break training."""
+    """Find the vector sizes in both point tables, and count the rows that would break training.
+
+    A tool that takes the width from the first row goes wrong if that row is an odd one, so its size is marked.
+
+    Reads: ``labelled_points`` and ``wide_points``.
+    Returns: per ``table_name`` and ``vector_size`` (-1 for null): ``row_count``, ``bad_features``, ``bad_targets``
+        and ``is_first_size``.
+    """
     narrow, wide = (
         audit_vectors(read_table(spark, data_dir, name), "point_id", "features", "targets").select(
             F.lit(name).alias("table_name"), "*"
@@ -45,47 +58,96 @@ def vector_dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return narrow.unionByName(wide)
 
 
-def synthetic_regression_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random features for every point id, labelled by a known model, to try a trainer at full size."""
-    return synthetic_regression(read_table(spark, data_dir, "labelled_points"), "point_id", HIDDEN_WEIGHTS, seed=42)
+def synthetic_regression_table(
+    spark: SparkSession, data_dir: str, *, weights: Sequence[float] = HIDDEN_WEIGHTS, seed: int = 42
+) -> DataFrame:
+    """Make random features labelled by a known model, to try a trainer at full size.
+
+    Features are uniform in [0, 1) and depend on the seed and the point's id alone. Labels have no bias and no
+    noise.
+
+    Reads: the ids of ``labelled_points``.
+    Returns: per ``point_id``: ``features``, and their dot product with ``weights`` as ``targets``.
+    """
+    return synthetic_regression(read_table(spark, data_dir, "labelled_points"), "point_id", weights, seed)
 
 
 def point_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trainable point's own gradient under the preset model, which shows the points that pull hardest."""
+    """Give each point's own gradient under the preset model, which shows the points that pull hardest.
+
+    Reads: ``labelled_points``.
+    Returns: per trainable ``point_id``, the ``gradient`` of its squared error, with the bias last.
+    """
     points = read_table(spark, data_dir, "labelled_points").where(is_trainable("features", "targets", NARROW_WIDTH))
     *weights, bias = PRESET_COEFFICIENTS
     return points.select("point_id", row_gradient("features", "targets", weights, bias).alias("gradient"))
 
 
-def gradient_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The preset model's mean gradient over all points, and its coefficients after one step at rate 0.01."""
+def gradient_step(spark: SparkSession, data_dir: str, *, rate: float = 0.01) -> DataFrame:
+    """Compute the preset model's mean gradient over all points, and apply one update.
+
+    This is a single step of the descent, laid open for checking.
+
+    Reads: ``labelled_points``.
+    Returns: per ``position``: the ``gradient``, the ``updated`` coefficient, and ``rows_used``.
+    """
     points = read_table(spark, data_dir, "labelled_points")
-    return descent.gradient_step(points, "features", "targets", PRESET_COEFFICIENTS, rate=0.01)
+    return descent.gradient_step(points, "features", "targets", PRESET_COEFFICIENTS, rate)
 
 
 def sql_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the preset model as a SQL function and score the points with a statement that calls it."""
+    """Register the preset model as a SQL function, and score the points with a statement that calls it.
+
+    Analysts can then use the model from plain SQL as ``<model id>_transform``.
+
+    Reads: ``labelled_points``.
+    Returns: per ``point_id``, its ``preds``, which is null for unusable features.
+    """
     scorer = GradientDescentModel(PRESET_COEFFICIENTS).register(spark)
     points = read_table(spark, data_dir, "labelled_points")
     return spark.sql(f"SELECT point_id, {scorer}(features) AS preds FROM {{points}}", points=points)
 
 
-def hidden_model_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uncover the model behind the points by 1,000 steps from a random start. Skipped rows are logged."""
-    model = _regressor(init="uniform", stepSize=0.1, maxIter=1000).fit(read_table(spark, data_dir, "labelled_points"))
+def hidden_model_recovery(
+    spark: SparkSession, data_dir: str, *, rate: float = 0.1, steps: int = 1000, seed: int = 42
+) -> DataFrame:
+    """Uncover the linear model behind the points by gradient descent from a random start.
+
+    Reaching the known weights from any start shows that the trainer works at this size. The rows used and skipped
+    are logged.
+
+    Reads: ``labelled_points``.
+    Returns: per ``position``: the ``start_value`` drawn from [0, 1), and the fitted ``coefficient``.
+    """
+    stage = _regressor(init="uniform", stepSize=rate, maxIter=steps, seed=seed)
+    model = stage.fit(read_table(spark, data_dir, "labelled_points"))
     rows = zip(range(NARROW_WIDTH + 1), model.summary.start, model.coefficients)
     return small_table(spark, rows, "position int, start_value double, coefficient double")
 
 
-def scanning_descent(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
-    """Descend with one aggregation of the rows per step, as the stage does for very wide vectors."""
-    model = _regressor(solver="scan", stepSize=0.1, maxIter=steps).fit(read_table(spark, data_dir, "labelled_points"))
+def scanning_descent(spark: SparkSession, data_dir: str, *, rate: float = 0.1, steps: int = 10) -> DataFrame:
+    """Descend with one pass over the rows per step, as the stage does for very wide vectors.
+
+    It gives the same coefficients as the usual solver, and so serves as a check on it.
+
+    Reads: ``labelled_points``.
+    Returns: per ``position``, the ``coefficient`` after ``steps`` steps from zero.
+    """
+    model = _regressor(solver="scan", stepSize=rate, maxIter=steps).fit(read_table(spark, data_dir, "labelled_points"))
     return small_table(spark, enumerate(model.coefficients), "position int, coefficient double")
 
 
-def descent_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descend until no coefficient moves by 1e-6, or for 10,000 steps at most."""
-    model = _regressor(stepSize=0.1, maxIter=10_000, tol=1e-6).fit(read_table(spark, data_dir, "labelled_points"))
+def descent_until_converged(
+    spark: SparkSession, data_dir: str, *, rate: float = 0.1, tolerance: float = 1e-6, max_steps: int = 10_000
+) -> DataFrame:
+    """Descend until no coefficient moves by ``tolerance``, instead of for a fixed number of steps.
+
+    Reads: ``labelled_points``.
+    Returns: per ``position``: the last ``coefficient``, whether the descent ``converged`` within ``max_steps``, and
+        if so its ``steps_taken``.
+    """
+    stage = _regressor(stepSize=rate, maxIter=max_steps, tol=tolerance)
+    model = stage.fit(read_table(spark, data_dir, "labelled_points"))
     converged = model.summary.converged
     steps = model.summary.steps if converged else None
     rows = [(position, value, steps, converged) for position, value in enumerate(model.coefficients)]
@@ -93,7 +155,14 @@ def descent_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a chain holding the stage, save it over the unfitted stage, load it, and score all points with it."""
+    """Fit a pipeline with the stage's defaults, save it, load it again, and score all points with it.
+
+    This is the path a model takes from training to serving. The fitted pipeline overwrites a save of the unfitted
+    stage, so the job always works in a new folder of its own.
+
+    Reads: ``labelled_points``.
+    Returns: per ``point_id``, its ``preds``, which is null for unusable features.
+    """
     points = read_table(spark, data_dir, "labelled_points")
     path = new_folder(spark, "fitted-chain")
     stage = _regressor()
@@ -103,7 +172,14 @@ def fitted_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimator_reload_and_override(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit a reloaded stage with settings for one fit, then as it was saved, and a fresh one with the defaults."""
+    """Save an unfitted stage, reload it, and fit it with overridden, stored and default settings.
+
+    Settings passed for one fit, as a tuning run does, must leave the stage as it was saved: 10 steps at rate 0.01.
+
+    Reads: ``labelled_points``.
+    Returns: per ``setting`` (``override``, ``saved`` or ``default``) and ``position``, the ``coefficient``.
+    Writes: the unfitted pipeline to ``chain``.
+    """
     points = read_table(spark, data_dir, "labelled_points")
     path = f"{output or new_folder(spark, 'unfitted-chain')}/chain"
     Pipeline(stages=[_regressor(maxIter=10)]).save(path)
@@ -118,36 +194,62 @@ def estimator_reload_and_override(spark: SparkSession, data_dir: str, output: st
 
 
 def stage_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the stage with its defaults on all but the first fifth of the points, and measure it on that fifth."""
+    """Fit the stage with its defaults on all but the first fifth of the points, and measure it on that fifth.
+
+    Reads: ``labelled_points``.
+    Returns: one row of ``row_count``, ``r2``, ``rmse`` and ``mean_residual``.
+    """
     points = holdout_split(read_table(spark, data_dir, "labelled_points"), "point_id")
     model = _regressor().fit(points.where(F.col("split") == TRAIN))
     return evaluate(model, points.where(F.col("split") == VALIDATION))
 
 
-def wide_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take 1,000 steps on the wide points, holding out the first fifth, and give the validation R²."""
+def wide_regression_fit(spark: SparkSession, data_dir: str, *, rate: float = 0.1, steps: int = 1000) -> DataFrame:
+    """Fit and validate the regression on vectors with dozens of features.
+
+    The first fifth of the trainable points by id is held out, and the features are not scaled.
+
+    Reads: ``wide_points``.
+    Returns: per ``position``: its ``coefficient``, and the model's held-out ``r2``.
+    """
     points = read_table(spark, data_dir, "wide_points").where(is_trainable("features", "targets", WIDE_WIDTH))
     vector = labelled("features", "targets")
     train, validation = split_moments(holdout_split(points, "point_id"), vector, WIDE_WIDTH + 1)
-    coefficients = descent.descend(train, rate=0.1, steps=1000)
+    coefficients = descent.descend(train, rate, steps)
     r2 = r_squared(validation, coefficients)
     rows = [(position, value, r2) for position, value in enumerate(coefficients)]
     return small_table(spark, rows, "position int, coefficient double, r2 double")
 
 
-def descent_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take 300 steps on the wide points in two runs, the first ending at step 150, and return the checkpoints."""
+def descent_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, stops: Sequence[int] = (150, 300)
+) -> DataFrame:
+    """Run a descent in several sittings, each going on from the last checkpoint of the one before.
+
+    A checkpoint is kept every 100 steps, and each sitting ends at one of the ``stops``. The outcome equals an
+    unbroken run's. Running again with the same ``output`` and a later stop extends the descent.
+
+    Reads: ``wide_points``.
+    Returns: per checkpointed ``epoch``: all ``coefficients``, with the bias last, and their ``train_mse``.
+    Writes: a folder ``batch-<epoch>`` for each checkpoint, with its settings.
+    """
     output = output or new_folder(spark, "descent")
     points = read_table(spark, data_dir, "wide_points")
-    for last_step in (150, 300):
+    for last_step in stops:
         run = ResumableDescent(spark, output, rate=0.01, every=100)
         run.run(points, "features", "targets", WIDE_WIDTH, until=last_step)
     return run.checkpoints.read().select("epoch", "coefficients", "train_mse")
 
 
-def minibatch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the wide points by steps that each use a random tenth of them."""
+def minibatch_descent(spark: SparkSession, data_dir: str, *, batches: int = 10, seed: int = 42) -> DataFrame:
+    """Fit the wide points by steps that each use one of several random batches of them.
+
+    The fit comes close to least squares without a rate that has to be tuned to the data.
+
+    Reads: ``wide_points``.
+    Returns: per ``position``: its ``coefficient``, and the model's ``train_mse`` on all trainable points.
+    """
     points = read_table(spark, data_dir, "wide_points")
-    coefficients, error = minibatch_fit(points, "point_id", "features", "targets", WIDE_WIDTH, batches=10, seed=42)
+    coefficients, error = minibatch_fit(points, "point_id", "features", "targets", WIDE_WIDTH, batches, seed=seed)
     rows = [(position, value, error) for position, value in enumerate(coefficients)]
     return small_table(spark, rows, "position int, coefficient double, train_mse double")

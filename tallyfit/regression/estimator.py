@@ -141,8 +141,8 @@ class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable,
                 f"{used} rows have {width} finite features and a finite label, and {skipped} do not. "
                 "Set handleInvalid to 'skip' to train on the former."
             )
-        if skipped:
-            logger.warning("Skipped %d unusable rows; training on %d.", skipped, used)
+        level = logging.WARNING if skipped else logging.INFO
+        logger.log(level, "Training on %d rows; skipped %d unusable ones.", used, skipped)
 
         start = np.zeros(width + 1)
         if self.getOrDefault(self.init) == "uniform":

@@ -94,12 +94,18 @@ def import_model_csv(spark: SparkSession, folder: str, features: Sequence[str])
 def fit_validated(
     df: DataFrame, key: str, design: Design, scale_by: str = "train", val_size: float = 0.2, every: int = 100
 ) -> tuple[TabularModel, DataFrame]:
-    """Hold out the first rows by ``key``, scale, and descend from zero. Returns the last model and its history.
+    """Hold out the first trainable rows by ``key``, and ``fit_split``."""
+    return fit_split(holdout_split(design.trainable(df), key, val_size), design, scale_by, every)
+
+
+def fit_split(
+    rows: DataFrame, design: Design, scale_by: str = "train", every: int = 100
+) -> tuple[TabularModel, DataFrame]:
+    """Scale trainable rows that have a ``split``, and descend from zero. Returns the last model and its history.
 
     The history has the coefficients and the validation R² after every ``every`` steps.
     ``scale_by`` says whether the ranges come from the ``train`` rows or from ``all``.
     """
-    rows = holdout_split(design.trainable(df), key, val_size)
     ranged = {"train": rows.where(F.col("split") == TRAIN), "all": rows}[scale_by]
     ranges = column_ranges(ranged, design.scaled)
     train, validation = split_moments(min_max_scale(rows, design.scaled, ranges), design.vector(), len(design.columns))
@@ -110,7 +116,7 @@ def fit_validated(
         if epoch and epoch % every == 0:
             records.append((epoch, *coefficients, r_squared(validation, coefficients)))
     weight_columns = "".join(f"`w_{name}` double, " for name in design.features)
-    history = small_table(df.sparkSession, records, f"epoch int, {weight_columns}bias double, r2 double")
+    history = small_table(rows.sparkSession, records, f"epoch int, {weight_columns}bias double, r2 double")
     *weights, bias = coefficients.tolist()
     return TabularModel(design.features, tuple(weights), bias, ranges), format_history(history)
 

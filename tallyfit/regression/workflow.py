@@ -12,7 +12,7 @@ from tallyfit.operators import lines
 from tallyfit.operators.features import min_max_scale_per_group
 from tallyfit.regression import reports
 from tallyfit.regression.tabular import Design, export_model_csv, fit_validated, import_model_csv
-from tallyfit.sources.files import read_numbered_lines
+from tallyfit.sources.files import is_parquet, read_numbered_lines
 from tallyfit.sources.storage import checkpoint
 
 LINE_KEY = "line_id"
@@ -20,8 +20,7 @@ LINE_KEY = "line_id"
 
 def read_records(spark: SparkSession, design: Design, source: str, output: str) -> DataFrame:
     """The source's typed rows. CSV lines that aren't just the design's numbers go to ``<output>/quarantine``."""
-    is_parquet = source.rstrip("/").endswith(".parquet")
-    rows = spark.read.parquet(source) if is_parquet else read_numbered_lines(spark, source)
+    rows = spark.read.parquet(source) if is_parquet(source) else read_numbered_lines(spark, source)
     if "line" not in rows.columns:
         return rows
     return lines.quarantine(lines.parse_numeric(rows, design.columns), f"{output}/quarantine")[0]

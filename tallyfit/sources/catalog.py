@@ -1,6 +1,7 @@
 """Declaring, loading and scanning catalog tables."""
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,9 @@ def create_database(spark: SparkSession, location: str, name: str | None = None)
     return name
 
 
-def create_table(spark: SparkSession, name: str, schema: str) -> None:
-    """Declare a new, empty Parquet table. ``name`` may be qualified by its database."""
-    spark.sql(f"CREATE TABLE {_identifier(name)} ({schema}) USING parquet")
+def create_table(spark: SparkSession, name: str, schema: str, exist_ok: bool = False) -> None:
+    """Declare an empty Parquet table. ``name`` may be qualified by its database."""
+    spark.sql(f"CREATE TABLE {'IF NOT EXISTS ' if exist_ok else ''}{_identifier(name)} ({schema}) USING parquet")
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:
@@ -47,8 +48,18 @@ def load_append(df: DataFrame, table: str) -> None:
 
 
 def load_overwrite(df: DataFrame, table: str) -> None:
-    """Replace all rows of a table, matching columns by name."""
-    df.select(*df.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
+    """Replace all rows of a table from ``create_table``, matching columns by name.
+
+    The rows go to a new folder of the database, and the table is then pointed at it. Unlike ``INSERT OVERWRITE``,
+    which empties the table first, a load that fails leaves the earlier rows, and running scans are not disturbed.
+    """
+    spark = df.sparkSession
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} is partitioned, so it cannot be replaced in one step.")
+    entry = spark.catalog.getTable(table)
+    folder = f"{spark.catalog.getDatabase(entry.database).locationUri}/{entry.name}-{uuid.uuid4().hex}"
+    df.to(spark.table(table).schema).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {_identifier(table)} SET LOCATION {_literal(folder)}")
 
 
 class AppendOnceTable:

@@ -16,6 +16,16 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", **options) -> DataF
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True, escape='"', **options)
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a path names a Parquet file or folder, which it does by ending in ``.parquet``."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet if the path says so, and otherwise CSV with a header."""
+    return spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path)
+
+
 def read_numeric_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read every field as a double, skipping each file's header. A line that doesn't parse fails the job."""
     schema = StructType([StructField(name, DoubleType()) for name in columns])

@@ -18,6 +18,12 @@ def read_stream(spark: SparkSession, folder: str, schema: str, **options) -> Dat
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
+def read_line_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The text files that arrive in ``folder``, at any depth, as ``(file_name, line)``."""
+    lines = spark.readStream.options(recursiveFileLookup=True, **options).text(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
 def once_each(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first delivery of each key. There is no watermark, so a copy is caught however late it comes."""
 

@@ -30,6 +30,13 @@ def test_only_hot_keys_are_broadcast_from_a_large_table(rows):
     assert_rows(counts.table.where(counts.is_hot(limit=300)), [("hot", 60), (None, 40)])
 
 
+def test_evenly_used_keys_are_joined_in_one_pass(spark, as_if_large):
+    numbers = spark.range(2000)
+    attached = Lookup(numbers.groupBy("id").count(), ["id"], "count").attach(numbers, "count")
+    assert "Union" not in physical_plan(attached) and "Broadcast" not in physical_plan(attached)
+    assert_rows(attached, [(i, 1) for i in range(2000)])
+
+
 def test_group_figures_equal_a_window(rows, as_if_large):
     expected = [(i, key, KEYS.index(key)) for i, key in enumerate(KEYS)]
     assert_rows(with_group_figures(rows, ["key"], first=F.min("id")), expected)

@@ -88,6 +88,17 @@ def test_catalog_loads_match_columns_by_name(spark, tmp_path):
     assert_rows(catalog.scan_table(spark, table, alias="p").select("p.foo", "p.bar"), [(None, ""), (2, None)])
 
 
+def test_a_failed_overwrite_leaves_the_earlier_rows(spark, tmp_path):
+    table = f"{catalog.create_database(spark, str(tmp_path))}.numbers"
+    catalog.create_table(spark, table, "id bigint")
+    catalog.load_overwrite(spark.range(2), table)
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "made-up failure").isNull())
+    with pytest.raises(Exception, match="made-up failure"):
+        catalog.load_overwrite(failing, table)
+    catalog.load_append(spark.range(1), table)
+    assert_rows(catalog.scan_table(spark, table), [(0,), (0,), (1,)])
+
+
 def test_an_append_that_stopped_before_attaching_a_batch_resumes(spark, tmp_path):
     name = f"{catalog.create_database(spark, str(tmp_path / 'warehouse'))}.numbers"
     rows = spark.range(9).withColumn("batch_no", F.col("id") % 3)
