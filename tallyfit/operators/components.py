@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("component", "later"), "component", "left")
+        followed = earlier.join(labels.toDF("component", "later").hint("merge"), "component", "left")
         labels = checkpoint(followed.select("node", F.coalesce("later", "component").alias("component")))
     return labels
 

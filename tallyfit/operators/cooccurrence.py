@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.components import connected_components
-from tallyfit.operators.lookup import Lookup, with_group_figures
+from tallyfit.operators.lookup import Lookup, measured_side, with_group_figures
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import checkpoint
@@ -52,8 +52,9 @@ class Cooccurrence:
             for held, implied in ("ab", "ba")
         ]
         rules = self.pairs().select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
-        # Neither side is grouped by tag here, so adaptive execution can split the holders of a hot one.
-        reached = self.holdings.join(rules, "tag").select(self.item, F.col("implied").alias("tag"), "confidence")
+        # If the rules are too many to broadcast, adaptive execution splits the holders of a hot tag.
+        applied = self.holdings.join(measured_side(rules), "tag")
+        reached = applied.select(self.item, F.col("implied").alias("tag"), "confidence")
         # Held tags join the candidates without a confidence, which strikes them out in the same shuffle.
         candidates = (
             reached.unionByName(self.holdings, allowMissingColumns=True)
@@ -68,7 +69,7 @@ class Cooccurrence:
         links = self.pairs().where(F.col("jaccard") >= min_jaccard).select("tag_a", "tag_b")
         members = connected_components(links).withColumnRenamed("node", "tag")
         named = with_group_figures(members, ["component"], family=F.min("tag"), family_size=F.count("*"))
-        return self.tags.table.join(named, "tag", "left").select(
+        return self.tags.table.join(named.hint("merge"), "tag", "left").select(
             "tag", F.coalesce("family", "tag").alias("family"), F.coalesce("family_size", F.lit(1)).alias("family_size")
         )
 
@@ -83,7 +84,7 @@ class Cooccurrence:
 
         # Of min_items holders of a pair, the shortest is set aside for neither tag, so it proposes the pair.
         longest = top_per_group(long_lists, ["tag"], [F.desc("length"), self.item], self.min_items - 1)
-        set_aside = checkpoint(longest.select(self.item, "tag"))
+        set_aside = measured_side(longest.select(self.item, "tag"))
         proposing = long_lists.join(set_aside, [self.item, "tag"], "left_anti")
         proposed = checkpoint(_count_tiles(self._whole_tiles(short_lists).unionByName(self._block_tiles(proposing))))
 
@@ -105,15 +106,16 @@ class Cooccurrence:
             self.item, "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"), "tags"
         )
         partners = copies.toDF(self.item, "partner", "block", "others")
-        return copies.join(partners, [self.item, "block", "partner"]).groupBy("tags", "others").count()
+        return copies.join(partners.hint("merge"), [self.item, "block", "partner"]).groupBy("tags", "others").count()
 
     def _confirmations(self, proposed: DataFrame, set_aside: DataFrame, long_lists: DataFrame) -> DataFrame:
         """One count for each list that is set aside for one tag of a proposed pair and also holds the other."""
         sides = proposed.select("tag_a", "tag_b", F.explode(F.array("tag_a", "tag_b")).alias("tag"))
         other = F.when(F.col("tag") == F.col("tag_a"), F.col("tag_b")).otherwise(F.col("tag_a"))
         asked = sides.join(set_aside, "tag").withColumn("tag", other)
-        confirmed = asked.join(long_lists, [self.item, "tag"], "left_semi").select("tag_a", "tag_b", self.item)
-        return confirmed.distinct().select("tag_a", "tag_b", F.lit(1).alias("together"))
+        holding = asked.join(long_lists.hint("merge"), [self.item, "tag"], "left_semi")
+        confirmed = holding.select("tag_a", "tag_b", self.item).distinct()
+        return confirmed.select("tag_a", "tag_b", F.lit(1).alias("together"))
 
 
 def _block() -> Column:

@@ -47,15 +47,10 @@ class Lookup:
         """The number of keys."""
         return self.measures["rows"]
 
-    @property
-    def broadcast_limit(self) -> int:
-        """The most bytes that the session allows a lookup to broadcast."""
-        return int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
     @property
     def fits_broadcast(self) -> bool:
         """Whether the whole table, as measured, is within the broadcast limit."""
-        return (self.measures["bytes"] or 0) <= self.broadcast_limit
+        return (self.measures["bytes"] or 0) <= broadcast_limit(self.table)
 
     def is_hot(self, limit: int) -> Column:
         """Whether a key earns its place in a broadcast of ``limit`` bytes."""
@@ -78,7 +73,7 @@ class Lookup:
         if (self.measures["most_uses"] or 0) <= self._harmless_uses():
             return rows.join(whole.hint("merge"), same_key, how).drop(*aliases)
 
-        is_hot = self.is_hot(self.broadcast_limit)
+        is_hot = self.is_hot(broadcast_limit(self.table))
         hot = F.broadcast(self.table.where(is_hot).select(*columns))
         cold = self.table.where(~is_hot).select(*columns).hint("merge")
         cold_rows = rows.join(hot, same_key, "left_anti").join(cold, same_key, how)
@@ -88,6 +83,11 @@ class Lookup:
         return (self.measures["uses"] or 0) / shuffle_width(self.table) * HARMLESS_SHARE
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """The most bytes that the session allows in a broadcast of a measured table."""
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def row_bytes(df: DataFrame) -> Column:
     """The approximate size of a row in a broadcast."""
     size = F.lit(16 + 16 * len(df.columns)).cast("long")
@@ -99,6 +99,15 @@ def row_bytes(df: DataFrame) -> Column:
     return size
 
 
+def measured_side(df: DataFrame) -> DataFrame:
+    """Compute one side of a join, and have it broadcast only if it then measures within the limit.
+
+    Spark's own estimates ignore how far an explode multiplies rows, so it may otherwise broadcast a large side.
+    """
+    stored, measures = measured_checkpoint(df, bytes=F.sum(row_bytes(df)))
+    return stored.hint("broadcast" if (measures["bytes"] or 0) <= broadcast_limit(df) else "merge")
+
+
 def with_group_figures(df: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, as a window would, without moving a group to one task."""
     figures = df.groupBy(*group).agg(

@@ -76,9 +76,10 @@ class NeighbourSearch:
         ``mass`` is the squared length. Terms that no other vector holds count in it, but need not be listed.
         """
         vectors = checkpoint(vectors).where(F.array_size("terms") > 0)
-        probes = vectors.orderBy(seeded_hash(0, "id")).limit(self.probes).toArrow()
+        lot = seeded_hash(0, "id")
+        probes = vectors.withColumn("lot", lot).orderBy("lot").limit(self.probes).toArrow()
+        is_probe = lot <= max(probes["lot"].to_pylist(), default=0)
         attainable = self._probe_exactly(vectors, probes).agg(F.sum("similarity")).first()[0] or 0.0
-        is_probe = F.col("id").isin(probes["id"].to_pylist())
 
         found, sorts = None, range(self.first_sorts)
         while True:
@@ -193,7 +194,7 @@ def neighbour_lists(keys: DataFrame, matches: DataFrame) -> DataFrame:
     lists = matches.groupBy(F.col("id").alias(key)).agg(
         F.sort_array(F.collect_list(F.struct("similarity", "other")), asc=False).alias("best")
     )
-    return keys.join(lists, key, "left").select(
+    return keys.join(lists.hint("merge"), key, "left").select(
         key,
         F.coalesce("best.other", F.array()).alias("neighbours"),
         F.coalesce("best.similarity", F.array()).alias("similarities"),
@@ -246,6 +247,6 @@ def _match_large_sets(members: DataFrame, item: str, large_set: int) -> DataFram
     large = members.where(F.col("size") > large_set).select(F.col(item).alias("id"), "tag", "size")
     partners = members.select(F.col(item).alias("other"), "tag", F.col("size").alias("other_size"))
     overlap = F.count("*") / (F.max("size") + F.max("other_size") - F.count("*"))
-    shared = large.join(partners, "tag").where(F.col("id") != F.col("other"))
+    shared = large.join(partners.hint("merge"), "tag").where(F.col("id") != F.col("other"))
     matches = shared.groupBy("id", "other").agg(overlap.alias("similarity"))
     return matches.union(matches.select("other", "id", "similarity"))

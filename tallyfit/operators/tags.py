@@ -97,18 +97,23 @@ def group_tag_counts(df: DataFrame, group: str, item: str, column: str, measure:
     )
 
 
-def tag_features(df: DataFrame, item: str, column: str, k: int = 100) -> tuple[DataFrame, list[str]]:
-    """``(item, features)`` for every item, and the ``k`` tags held by most items.
+def tag_features(
+    df: DataFrame, item: str, column: str, k: int = 100, measures: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """Every item with its ``features`` and its greatest value of each measure, and the ``k`` tags most widely held.
 
     The features are a 0/1 flag for each of those tags, followed by ``ln(1 + the item's number of tags)``.
     """
-    held = checkpoint(df.select(item, F.explode_outer(tag_list(column)).alias("tag")).distinct())
+    greatest = [F.max(name).alias(name) for name in measures]
+    tagged = df.select(item, *measures, F.explode_outer(tag_list(column)).alias("tag"))
+    held = checkpoint(tagged.groupBy(item, "tag").agg(*greatest) if measures else tagged.distinct())
     holders = held.dropna(subset="tag").groupBy("tag").count()
     leading = [row.tag for row in holders.orderBy(F.desc("count"), "tag").limit(k).collect()]
     profiles = held.groupBy(item).agg(
         F.collect_list(F.when(F.col("tag").isin(leading), F.col("tag"))).alias("leading"),
         F.log1p(F.count("tag")).alias("breadth"),
+        *greatest,
     )
     flags = F.transform(F.lit(leading).cast("array<string>"), lambda tag: F.array_contains("leading", tag))
     features = F.array_append(flags.cast("array<double>"), F.col("breadth"))
-    return profiles.select(item, features.alias("features")), leading
+    return profiles.select(item, features.alias("features"), *measures), leading

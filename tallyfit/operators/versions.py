@@ -67,14 +67,8 @@ class ChangeLog(VersionedTable):
         if not numbers:
             self.start_with(self.fold(rows), prepare)
             return
-        touched = Lookup(rows.groupBy(self.key).count(), [self.key], "count")
-        base, later = self._parts()
-        stored = base if later is None else base.unionByName(later)
-        current = self.fold(touched.attach(stored)).select(self.key, F.struct(*self.columns).alias("_old"))
-        old_version = F.struct(*(f"_old.{name}" for name in self.version))
-        is_newer = F.col("_old").isNull() | (F.struct(*self.version) > old_version)
-        newer = prepare(self.fold(rows).join(current, self.key, "left").where(is_newer))
-        by_sign = F.create_map(F.lit(1), F.struct(*self.columns), F.lit(-1), "_old")
+        newer = prepare(self._newer_than_stored(rows))
+        by_sign = F.create_map(F.lit(1), F.struct(*self.columns), F.lit(-1), "_replaced")
         signed = newer.select(F.explode(by_sign).alias("sign", "row")).where(F.col("row").isNotNull())
         self.add_folded(numbers[-1] + 1, signed.select("row.*", "sign"))
 
@@ -82,6 +76,29 @@ class ChangeLog(VersionedTable):
         """Each key's current version."""
         return super().read().drop("sign")
 
+    def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
+        """Each key's latest of ``rows`` if it is newer than the stored one, which it carries as ``_replaced``.
+
+        The stored rows are scanned, but while the touched keys fit in a broadcast, only their rows are shuffled.
+        """
+        touched = Lookup(rows.groupBy(self.key).count(), [self.key], "count")
+        base, later = self._parts()
+        stored = touched.attach(base if later is None else base.unionByName(later)).select(*self.columns)
+
+        def entries(df: DataFrame, name: str) -> DataFrame:
+            entry = F.struct(F.struct(*self.version).alias("version"), F.struct(*df.columns).alias("row"))
+            return df.select(self.key, entry.alias(name))
+
+        both = entries(rows, "offered").unionByName(entries(stored, "stored"), allowMissingColumns=True)
+        latest = both.groupBy(self.key).agg(F.max("offered").alias("offered"), F.max("stored").alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.col("offered.version") > F.col("stored.version"))
+        return latest.where(is_newer).select("offered.row.*", F.col("stored.row").alias("_replaced"))
+
+    def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        """Later batches hold a newer version of every key they touch, so the base is read only for the others."""
+        untouched = base.join(later.select(self.key), self.key, "left_anti")
+        return untouched.unionByName(self.fold(later)).select(*base.columns)
+
 
 class RunningTotals(FoldedTable):
     """Stored sums per key, to which each batch adds its own, possibly negative, amounts."""

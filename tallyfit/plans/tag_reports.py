@@ -249,11 +249,10 @@ def scrobbles_from_tags(
     """
     output = output or new_folder(spark, "scrobble-model")
     artists = read_table(spark, data_dir, "artists")
-    features, leading = tags.tag_features(artists, "mbid", "tags_lastfm", n_tags)
-    counted = artists.where(F.col("scrobbles_lastfm") >= 0).groupBy("mbid")
-    labels = counted.agg(F.log1p(F.max("scrobbles_lastfm")).alias("label"))
+    profiles, leading = tags.tag_features(artists, "mbid", "tags_lastfm", n_tags, ["scrobbles_lastfm"])
+    counted = profiles.where(F.col("scrobbles_lastfm") >= 0).withColumn("label", F.log1p("scrobbles_lastfm"))
 
-    fit = fit_holdout(features.join(labels, "mbid"), "mbid", "features", "label", len(leading) + 1)
+    fit = fit_holdout(counted, "mbid", "features", "label", len(leading) + 1)
     reports.write_coefficients(spark, [*leading, "ln(1 + tags)"], fit.coefficients, f"{output}/coefficients")
     reports.report_validation(spark, fit.validation_r2, output)
     return fit.scored.select("mbid", "split", "label", "prediction")

@@ -77,9 +77,9 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_files(spark: SparkSession, source: str, target: str, file_format: str = "parquet") -> None:
-    """Land CSV files in distributed storage as a typed dataset, once."""
-    write_once(spark, read_csv(spark, source).write.format(file_format).option("header", True), target)
+def ingest_files(spark: SparkSession, source: str, target: str, file_format: str = "parquet", **options) -> None:
+    """Land CSV files in distributed storage as a typed dataset, once. ``options`` go to ``read_csv``."""
+    write_once(spark, read_csv(spark, source, **options).write.format(file_format).option("header", True), target)
 
 
 def copy_dataset(spark: SparkSession, source: str, target: str, file_format: str = "parquet", **options) -> None:
