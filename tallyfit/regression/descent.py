@@ -21,6 +21,9 @@ from tallyfit.sources.tables import small_table
 
 Gradient = Callable[[np.ndarray], np.ndarray]
 
+# An error or a step that has grown by less than this factor is put down to rounding, not to divergence.
+ROUNDING_SLACK = 1 + 1e-9
+
 
 class DivergenceError(ArithmeticError):
     """The descent moved away from the optimum: its rate is too high for the scale of the features."""

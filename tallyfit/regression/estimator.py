@@ -27,7 +27,14 @@ from pyspark.sql.types import NumericType, StructType
 from tallyfit.functions.vectors import double_sql, is_trainable, linear_predict, vector_literal
 from tallyfit.operators.features import feature_array, feature_dimension
 from tallyfit.operators.moments import collect_moments
-from tallyfit.regression.descent import DivergenceError, Gradient, iterates, moment_gradient, scan_gradient
+from tallyfit.regression.descent import (
+    ROUNDING_SLACK,
+    DivergenceError,
+    Gradient,
+    iterates,
+    moment_gradient,
+    scan_gradient,
+)
 from tallyfit.regression.least_squares import labelled
 from tallyfit.sources.storage import measured_checkpoint
 
@@ -158,7 +165,7 @@ class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable,
                     break
 
         # At a rate that converges on a quadratic error, no step is longer than the one before.
-        diverged = used and strides and not strides[-1] <= strides[0] * (1 + 1e-9)
+        diverged = used and strides and not strides[-1] <= strides[0] * ROUNDING_SLACK
         if diverged and self.getOrDefault(self.handleDivergence) == "error":
             raise DivergenceError(f"The descent diverges at rate {self.getStepSize()}; lower it or scale the features.")
 

@@ -1,4 +1,4 @@
-"""Comparing many fits of one table: rates, folds, feature subsets, resamples and batches.
+"""Comparing many fits of one table: rates, folds, feature subsets and resamples.
 
 Each study gathers the moments of its row groups in one pass, and then needs no further look at the rows.
 """
@@ -17,7 +17,7 @@ from tallyfit.operators.features import column_ranges, min_max_scale
 from tallyfit.operators.moments import Moments, collect_moments, group_moments, reduce_moments, usable_rows
 from tallyfit.operators.relational import spread
 from tallyfit.operators.splits import assign_folds, holdout_split
-from tallyfit.regression.descent import descend
+from tallyfit.regression.descent import ROUNDING_SLACK, descend
 from tallyfit.regression.least_squares import (
     has_unique_fit,
     mean_squared_error,
@@ -57,7 +57,7 @@ def rate_sweep(df: DataFrame, key: str, design: Design, rates: Sequence[float])
     for rate in sorted(rates):
         coefficients = descend(train, rate, design.steps)
         error = mean_squared_error(train, coefficients)
-        if math.isfinite(error) and error <= starting_error:
+        if math.isfinite(error) and error <= starting_error * ROUNDING_SLACK:
             runs.append((rate, False, error, r_squared(validation, coefficients)))
         else:
             runs.append((rate, True, math.nan, math.nan))

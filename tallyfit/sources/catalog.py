@@ -1,7 +1,9 @@
 """Declaring, loading and scanning catalog tables."""
 
 import hashlib
+import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,11 +56,13 @@ def load_overwrite(df: DataFrame, table: str) -> None:
     which empties the table first, a load that fails leaves the earlier rows, and running scans are not disturbed.
     """
     spark = df.sparkSession
-    if any(column.isPartition for column in spark.catalog.listColumns(table)):
-        raise ValueError(f"{table} is partitioned, so it cannot be replaced in one step.")
-    entry = spark.catalog.getTable(table)
-    folder = f"{spark.catalog.getDatabase(entry.database).locationUri}/{entry.name}-{uuid.uuid4().hex}"
-    df.to(spark.table(table).schema).write.parquet(folder)
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(table)} AS JSON").first()[0])
+    if entry.get("provider", "").lower() != "parquet" or entry.get("partition_columns") or entry.get("bucket_columns"):
+        raise ValueError(f"{table} is not a plain Parquet table, so it cannot be replaced in one step.")
+    schema = spark.table(table).schema
+    database_folder = unquote(spark.catalog.getDatabase(entry["schema_name"]).locationUri)
+    folder = f"{database_folder}/{entry['table_name']}-{uuid.uuid4().hex}"
+    df.select(*schema.names).to(schema).write.parquet(folder)
     spark.sql(f"ALTER TABLE {_identifier(table)} SET LOCATION {_literal(folder)}")
 
 

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.operators.moments import Moments, group_moments
-from tallyfit.regression import least_squares
+from tallyfit.regression import least_squares, studies
 from tallyfit.regression.resumable import ResumableDescent
 from tallyfit.regression.ridge import fit_ridge, predict_sparse
+from tallyfit.regression.tabular import Design
 from tallyfit.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_rows
@@ -74,3 +75,10 @@ def test_a_descent_resumes_from_its_last_whole_checkpoint(spark, tmp_path):
     assert run(until=32, table=rows.withColumn("y", -F.col("y"))) == pytest.approx(expected)
     with pytest.raises(ValueError, match="another rate"):
         run(until=40, rate=0.2)
+
+
+def test_a_descent_that_swings_back_to_its_start_has_not_diverged(spark):
+    # With this constant feature, each step at rate 0.1 exactly negates the residual.
+    rows = small_table(spark, [(i, 3.0, 7854.26) for i in range(40)], "id int, x double, y double")
+    sweep = studies.rate_sweep(rows, "id", Design(["x"], "y"), rates=[0.1, 0.1001])
+    assert_rows(sweep.select("rate", "diverged"), [(0.1, False), (0.1001, True)])

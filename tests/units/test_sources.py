@@ -86,6 +86,7 @@ def test_catalog_loads_match_columns_by_name(spark, tmp_path):
     assert_rows(catalog.scan_table(spark, table), [(1, "earlier")] * 2)
     catalog.load_overwrite(small_table(spark, [("", None), (None, 2)], "bar string, foo int"), table)
     assert_rows(catalog.scan_table(spark, table, alias="p").select("p.foo", "p.bar"), [(None, ""), (2, None)])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["it's here"]
 
 
 def test_a_failed_overwrite_leaves_the_earlier_rows(spark, tmp_path):
@@ -99,6 +100,14 @@ def test_a_failed_overwrite_leaves_the_earlier_rows(spark, tmp_path):
     assert_rows(catalog.scan_table(spark, table), [(0,), (0,), (1,)])
 
 
+@pytest.mark.parametrize("layout", ["csv", "parquet PARTITIONED BY (day)", "parquet CLUSTERED BY (id) INTO 2 BUCKETS"])
+def test_only_plain_parquet_tables_are_overwritten(spark, tmp_path, layout):
+    table = f"{catalog.create_database(spark, str(tmp_path))}.numbers"
+    spark.sql(f"CREATE TABLE {table} (id bigint, day int) USING {layout}")
+    with pytest.raises(ValueError, match="not a plain Parquet table"):
+        catalog.load_overwrite(spark.table(table), table)
+
+
 def test_an_append_that_stopped_before_attaching_a_batch_resumes(spark, tmp_path):
     name = f"{catalog.create_database(spark, str(tmp_path / 'warehouse'))}.numbers"
     rows = spark.range(9).withColumn("batch_no", F.col("id") % 3)
