@@ -33,7 +33,7 @@ class Cooccurrence:
 
     def pairs(self) -> DataFrame:
         """Each ``tag_a`` < ``tag_b`` with ``together``, ``holders_a``, ``holders_b``, ``jaccard`` and ``lift``."""
-        pairs = self._count_pairs().where(F.col("together") >= self.min_items)
+        pairs = checkpoint(self._count_pairs().where(F.col("together") >= self.min_items))
         for side in "ab":
             pairs = self.tags.attach(pairs, F.col("holders").alias(f"holders_{side}"), on=[f"tag_{side}"])
         together, a, b = (F.col(name).cast("double") for name in ("together", "holders_a", "holders_b"))

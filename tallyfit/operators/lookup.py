@@ -1,6 +1,8 @@
 """Joining many rows to per-key figures, when there may be too many keys to broadcast and some are hot."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ class Lookup:
         self.table, self.measures = measured_checkpoint(
             table,
             rows=F.count("*"),
+            null_keys=F.count_if(reduce(operator.or_, map(F.isnull, keys))),
             uses=F.sum(uses),
             most_uses=F.max(uses),
             bytes=F.sum(row_bytes(table)),
@@ -65,7 +68,9 @@ class Lookup:
         """
         aliases = [f"_key_{i}" for i in range(len(self.keys))]
         columns = [*(F.col(key).alias(alias) for key, alias in zip(self.keys, aliases)), *values]
-        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(on or self.keys, aliases)]
+        # After a join on plain equality, a grouping by the same keys needs no second shuffle.
+        equal = F.equal_null if self.measures["null_keys"] else operator.eq
+        same_key = [equal(F.col(key), F.col(alias)) for key, alias in zip(on or self.keys, aliases)]
 
         whole = self.table.select(*columns)
         if self.fits_broadcast:

@@ -232,11 +232,17 @@ def similar_sets(
     sizes = Lookup(holdings.groupBy(item).agg(F.count("*").alias("size")), [item], "size", largest=F.max("size"))
     members = sizes.attach(holdings, "size").where(F.col("size") >= min_size)
 
+    has_large_sets = (sizes.measures["largest"] or 0) > large_set
+    vectors = (
+        (members.where(F.col("size") <= large_set) if has_large_sets else holdings)
+        .groupBy(F.col(item).alias("id"))
+        .agg(F.collect_list(F.xxhash64("tag")).alias("terms"), F.count("*").cast("double").alias("mass"))
+        .where(F.col("mass") >= min_size)
+        .withColumn("values", F.array_repeat(F.lit(1.0), F.array_size("terms")))
+    )
     search = NeighbourSearch(jaccard, k, min_similarity, recall, **settings)
-    sets = members.where(F.col("size") <= large_set).groupBy(F.col(item).alias("id"))
-    vectors = sets.agg(F.collect_list(F.xxhash64("tag")).alias("terms"), F.count("*").cast("double").alias("mass"))
-    matches = search.matches(vectors.withColumn("values", F.array_repeat(F.lit(1.0), F.array_size("terms"))))
-    if (sizes.measures["largest"] or 0) > large_set:
+    matches = search.matches(vectors)
+    if has_large_sets:
         exact = _match_large_sets(members.where(F.col("size") > large_set * min_similarity), item, large_set)
         matches = search.best(matches.unionByName(exact.where(F.col("similarity") >= min_similarity)))
     return neighbour_lists(sizes.table.where(F.col("size") >= min_size).select(item), matches)

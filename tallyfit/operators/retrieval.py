@@ -42,7 +42,8 @@ def search(docs: DataFrame, key: str, text: str, searches: Sequence[str], k: int
     spark = docs.sparkSession
     dictionary = _numbered_dictionary(docs, text)
     asked = small_table(spark, [(search_text,) for search_text in set(searches)], "search_text string")
-    weighted = dictionary.transform(asked, ["search_text"], words("search_text"), "word_index")
+    frequencies = tfidf.term_frequency(tfidf.term_counts(asked, ["search_text"], words("search_text")))
+    weighted = dictionary.table.join(F.broadcast(frequencies), "word").withColumn("tf_idf", F.col("tf") * F.col("idf"))
     length = F.sqrt(F.sum(F.col("tf_idf") * F.col("tf_idf")).over(Window.partitionBy("search_text")))
     terms = (
         weighted.where(F.col("tf_idf") > 0)

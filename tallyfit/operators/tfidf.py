@@ -138,9 +138,9 @@ class Dictionary:
         joined = self.lookup.attach(frequencies, idf, *extra, how=how)
         return joined.withColumn("tf_idf", F.col("tf") * F.col("_idf")).drop("_idf")
 
-    def transform(self, docs: DataFrame, keep: Sequence[str], tokens: Column, *extra: str) -> DataFrame:
+    def transform(self, docs: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
         """Count and weigh the words of any documents."""
-        return self.weigh(term_frequency(term_counts(docs, keep, tokens)), *extra)
+        return self.weigh(term_frequency(term_counts(docs, keep, tokens)))
 
 
 def tfidf(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfit.operators.lookup import Lookup
+from tallyfit.operators.lookup import measured_side
 from tallyfit.operators.ranking import SLICE, best_per_group, sorted_slices
 from tallyfit.sources.batches import FoldedTable
 
@@ -81,9 +81,10 @@ class ChangeLog(VersionedTable):
 
         The stored rows are scanned, but while the touched keys fit in a broadcast, only their rows are shuffled.
         """
-        touched = Lookup(rows.groupBy(self.key).count(), [self.key], "count")
+        touched = measured_side(rows.select(self.key).distinct())
         base, later = self._parts()
-        stored = touched.attach(base if later is None else base.unionByName(later)).select(*self.columns)
+        history = base if later is None else base.unionByName(later)
+        stored = history.join(touched, self.key, "left_semi").select(*self.columns)
 
         def entries(df: DataFrame, name: str) -> DataFrame:
             entry = F.struct(F.struct(*self.version).alias("version"), F.struct(*df.columns).alias("row"))
