@@ -88,7 +88,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str,
         .withColumn("node", F.col("first.serial"))
     )
 
-    buckets = sketched.select(F.col("serial").alias("node"), "buckets").join(nodes.hint("merge"), "node", "left_semi")
+    buckets = sketched.select(F.col("serial").alias("node"), "buckets").join(nodes.select("node").hint("merge"), "node")
     stars = checkpoint(_stars(buckets.select("node", F.explode("buckets").alias("bucket")), F.col("node")))
     suspects = nodes.join(stars.hint("merge"), "node", "left_semi").select("first.row", "node")
     sets = checkpoint(_sets(texts.join(measured_side(suspects), "row").dropDuplicates(["row"]), similarity))

@@ -54,13 +54,14 @@ def test_reruns_agree_under_any_partitioning(spark, sample, change_settings):
 
 def test_every_stretch_of_the_mix_has_the_target_shares(spark, as_if_large):
     rows = [(i, prose(i, 5 + i % 6), "aa", "hot" if i % 2 else ("small", "muted", "unlisted")[i % 3]) for i in range(600)]
-    mix = plan_mix(documents(spark, rows), weights_table(spark, hot=3, small=1, muted=0, absent=9), budget_share=0.5)
+    # No source runs out within this budget.
+    mix = plan_mix(documents(spark, rows), weights_table(spark, hot=3, small=1, muted=0, absent=9), budget_share=0.4)
     taken, order = Counter(), mix.documents().collect()
     for row in order:
         taken[row.source] += len(words_of(row.text))
         assert abs(taken["hot"] / 3 - taken["small"]) <= 10
     assert set(taken) == {"hot", "small"}
-    assert taken.total() == pytest.approx(0.5 * sum(len(words_of(row[1])) for row in rows), abs=10)
+    assert taken.total() == pytest.approx(0.4 * sum(len(words_of(row[1])) for row in rows), abs=10)
     hot = [row.doc_id for row in order if row.source == "hot"]
     assert hot != sorted(hot) and len(hot) == len(set(hot))
 
