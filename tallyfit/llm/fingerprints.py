@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName
-from tallyfit.llm.frames import WORD, named, whole_text
-from tallyfit.operators.tfidf import term_counts
+from tallyfit.functions.text import token_runs, word_and_count
+from tallyfit.llm.frames import named, split_words, whole_text
 
 SAMPLES = 64
 DIGITS_PER_SAMPLE = 4
-# The least rank in a text of n words is exponential with rate n, so it exceeds REACH / n once in e^REACH samples.
-REACH = 20
+# The least rank in a text of n words is exponential with rate n. Ranks above REACH / n are not tracked, which
+# leaves one sample in e^REACH, about 3,000, without a winner.
+REACH = 8
 
 
 def fingerprints(
@@ -33,24 +34,25 @@ def fingerprints(
     kept = [name for name in keep if name.lower() != "fingerprint"]
     keys = [f"key_{i}" for i in range(len(kept))]
     texts = docs.select(*(named(name).alias(key) for name, key in zip(kept, keys)), whole_text(text).alias("text"))
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
-    counts = term_counts(texts.withColumn("text_hash", F.xxhash64("text")), [*keys, "text_hash"], words, wordless=True)
-    terms = counts.select(
-        *keys,
-        "text_hash",
-        F.greatest("distinct_words", F.lit(1)).alias("terms"),
-        F.xxhash64(F.lit(seed), "word").alias("term"),
-        F.coalesce("occurrences", F.lit(1)).alias("weight"),
-        F.greatest("total_words", F.lit(1)).alias("total_weight"),
-    ).withColumns({"log_weight": F.log("weight"), "reach": REACH * F.col("weight") / F.col("total_weight")})
-
-    winners = [f"sample_{i}" for i in range(samples)]
-    sampled = terms.groupBy(*keys, "text_hash", "terms").agg(
-        F.count("*").alias("rows"), *(F.min(_log_rank(i)).alias(name) for i, name in enumerate(winners))
+    split = _computed_once(texts, text_hash=F.xxhash64("text"), words=split_words(F.lower("text")))
+    reach = REACH / F.greatest(F.array_size("words"), F.lit(1))
+    counted = split.select(*keys, "text_hash", reach.alias("reach"), F.posexplode_outer(token_runs("words")))
+    word, count = word_and_count("col")
+    terms = _computed_once(counted, term=F.xxhash64(F.lit(seed), word), weight=count.cast("double"))
+
+    # One draw of each input row always passes the filters, and so counts the rows with these keys and this text.
+    is_first = (F.col("pos").eqNullSafe(0) | F.isnull("pos")) & (F.col("sample") == 0)
+    lower_bound, rank = _rank(F.xxhash64(F.col("term").bitwiseXOR(F.col("sample"))), F.col("weight"))
+    draws = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    ranked = _computed_once(draws.where((lower_bound < F.col("reach")) | is_first), rank=rank)
+    winners = (F.min(F.when(F.col("sample") == sample, F.col("rank"))) for sample in range(samples))
+    sampled = (
+        ranked.where((F.col("rank") < F.col("reach")) | is_first)
+        .groupBy(*keys, "text_hash")
+        .agg(F.count_if(is_first).cast("int").alias("rows"), F.array(*winners).alias("winners"))
     )
-    copies = F.explode(F.array_repeat(F.lit(True), (F.col("rows") / F.col("terms")).cast("int")))
-    fingerprint = F.array_join(F.transform(F.array(*winners), _digits), "").alias("fingerprint")
-    return sampled.select(*keys, fingerprint, copies.alias("copy")).drop("copy").toDF(*kept, "fingerprint")
+    fingerprint = F.array_join(F.transform("winners", _digits), "")
+    return sampled.select(*keys, F.explode(F.array_repeat(fingerprint, "rows"))).toDF(*kept, "fingerprint")
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName, samples: int = SAMPLES) -> Column:
@@ -62,25 +64,27 @@ def likeness(first: ColumnOrName, second: ColumnOrName, samples: int = SAMPLES)
     return F.array_size(F.array_remove(F.zip_with(cut(first), cut(second), lambda a, b: a == b), False)) / samples
 
 
-def _log_rank(sample: int) -> Column:
-    """The logarithm of a word's rank in one sample, which also identifies the word and its point.
+def _computed_once(df: DataFrame, **values: Column) -> DataFrame:
+    """Add columns through a generator, so that Spark cannot put off computing them until it is inside a later loop."""
+    return df.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
 
-    The rank is at least ``exp(-r) * (1 - exp(-c)) / weight``. That bound needs no logarithm and rules out
-    most words, which get null.
-    """
 
-    def uniform(draw: int, part: int) -> str:
-        bits = f"shiftright(xxhash64({2 * sample + draw}L, term), {21 * part}) & {2**21 - 1}"
-        return f"((({bits}) + 0.5D) * {2.0**-21}D)"
+def _rank(bits: Column, weight: Column) -> tuple[Column, Column]:
+    """A lower bound that needs no logarithm, and a word's rank, which also identifies the word and its point.
 
-    # Minus the logarithm of a product of two uniform variates is Gamma(2, 1).
-    exp_minus_r, exp_minus_c = (f"({uniform(draw, 0)} * {uniform(draw, 1)})" for draw in (0, 1))
-    r, c, beta = f"(-ln({exp_minus_r}))", f"(-ln({exp_minus_c}))", uniform(0, 2)
-    step = f"if(weight = 1, 0, floor(log_weight / {r} + {beta}))"
-    log_rank = f"ln({c}) - {r} * ({step} - {beta} + 1)"
-    return F.expr(f"if({exp_minus_r} * (1 - {exp_minus_c}) < reach, float({log_rank}), null)")
+    Four uniform variates give ``r = -ln(u1 u2)`` and ``c = -ln(u3 u4)``, both Gamma(2, 1), and ``beta = -ln(u2) / r``,
+    which is uniform and independent of ``r``. The word's point is ``t = floor(ln(weight) / r + beta)``, and its rank
+    ``c / exp(r (t - beta + 1))`` is then ``c u1 (u1 u2)^t``.
+    """
+    u1, u2, u3, u4 = (
+        (F.shiftright(bits, shift).bitwiseAND(2**width - 1) + 0.5) * 2.0**-width
+        for shift, width in ((0, 28), (28, 14), (42, 11), (53, 11))
+    )
+    c, t, t_is_zero = -F.log(u3 * u4), F.floor(F.log(u2 / weight) / F.log(u1 * u2)), u1 * weight < 1
+    lower_bound = 2 * (1 - F.sqrt(u3 * u4)) * u1 * F.when(t_is_zero, 1).otherwise(u2 / weight)
+    return lower_bound, (c * u1 * F.when(t_is_zero, 1).otherwise(F.pow(u1 * u2, t))).cast("float")
 
 
-def _digits(log_rank: Column) -> Column:
-    code = F.pmod(F.xxhash64(log_rank), F.lit(16**DIGITS_PER_SAMPLE))
+def _digits(rank: Column) -> Column:
+    code = F.pmod(F.xxhash64(rank), F.lit(16**DIGITS_PER_SAMPLE))
     return F.lpad(F.lower(F.hex(code)), DIGITS_PER_SAMPLE, "0")

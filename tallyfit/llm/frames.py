@@ -12,7 +12,8 @@ from tallyfit.llm.arrays import BATCH_BYTES, bounded_slices, lengths_of
 from tallyfit.sources.storage import new_folder
 from tallyfit.sources.tables import write_table
 
-WORD = r"[^\x20\x09-\x0D]+"
+# The characters that part words, besides the space.
+OTHER_SPACES = "\t\n\x0b\x0c\r"
 
 
 def named(name: str) -> Column:
@@ -25,6 +26,13 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text. Splitting at one plain character is several times faster than matching a pattern."""
+    for space in OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def row_identity(key: str, text: str) -> Column:
     """A small join key that tells rows apart even where ``key`` is null or repeated."""
     return F.struct(named(key).alias("key"), F.xxhash64(named(text)).alias("text_hash"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.frames import WORD, named, row_identity
+from tallyfit.llm.frames import named, row_identity, split_words
 from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import number_rows, running_totals
 from tallyfit.sources.storage import checkpoint, measured_checkpoint
@@ -71,7 +71,7 @@ def plan_mix(
     if max_epochs < 1 or budget_share < 0:
         raise ValueError("A mix needs at least one epoch and a budget that is not negative.")
     identity = F.struct(row_identity(key, text).alias("row"), named(source).alias("source"))
-    size = F.coalesce(F.regexp_count(named(text), F.lit(WORD)), F.lit(0)).cast("long")
+    size = F.coalesce(F.array_size(split_words(named(text))), F.lit(0)).cast("long")
     sizes, measures = measured_checkpoint(
         docs.select(identity.alias("identity"), size.alias("size"), F.monotonically_increasing_id().alias("serial")),
         words=F.sum("size"),
