@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,15 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
     In each pass, tasks find the connected pieces of their own blocks of edges, and every node merges into
     the member of its pieces that draws the least random number. The graph shrinks by at least a constant
-    factor on average, so even a long chain takes few passes. The edges of a hub may lie in any number of tasks.
+    factor on average until one block holds it, so even a long chain takes few passes. The edges of a hub may lie
+    in any number of tasks.
     """
-    edges, measures = measured_checkpoint(edges.toDF("a", "b").hint("rebalance"), rows=F.count("*"))
+    edges, measures = measured_checkpoint(edges.toDF("a", "b"), rows=F.count("*"))
     merges = []
-    while measures["rows"]:
-        merge = Lookup(_choose_leaders(edges, block_edges, seed=len(merges)), ["node"], "degree")
+    while measures["rows"] > block_edges:
+        offers = _offer_leaders(edges.repartition(math.ceil(measures["rows"] / block_edges)), block_edges, len(merges))
+        leader = F.min(F.struct("draw", "leader"))["leader"].alias("component")
+        merge = Lookup(offers.groupBy("node").agg(leader, F.sum("degree").alias("degree")), ["node"], "degree")
         merges.append(merge.table.select("node", "component"))
 
         for end in "ab":
@@ -35,25 +39,26 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         contracted = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         edges, measures = measured_checkpoint(contracted, rows=F.count("*"))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    last_block = _offer_leaders(edges.coalesce(1), block_edges, len(merges))
+    labels = checkpoint(last_block.select("node", F.col("leader").alias("component")))
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("component", "later").hint("merge"), "component", "left")
+        # A giant component is a hot key, so its label is looked up by the number of its members.
+        members = earlier.groupBy(F.col("component").alias("node")).agg(F.count("*").alias("members"))
+        later = Lookup(labels.toDF("node", "later").join(members.hint("merge"), "node"), ["node"], "members")
+        followed = later.attach(earlier, "later", on=["component"], how="left")
         labels = checkpoint(followed.select("node", F.coalesce("later", "component").alias("component")))
     return labels
 
 
-def _choose_leaders(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
-    """Per ``node``: the ``component`` that it merges into in this pass, and its ``degree``."""
+def _offer_leaders(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
+    """Per block and ``node``: the ``leader`` of its piece, that leader's ``draw``, and the node's ``degree`` there."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_leaders_of_block, rebatch(batches, block_edges))
 
     node_type = edges.schema["a"].dataType.simpleString()
     drawn = edges.withColumns({f"draw_{end}": seeded_hash(seed, end) for end in "ab"})
-    offers = drawn.mapInArrow(per_task, f"node {node_type}, leader {node_type}, draw bigint, degree bigint")
-    return offers.groupBy("node").agg(
-        F.min(F.struct("draw", "leader"))["leader"].alias("component"), F.sum("degree").alias("degree")
-    )
+    return drawn.mapInArrow(per_task, f"node {node_type}, leader {node_type}, draw bigint, degree bigint")
 
 
 def _leaders_of_block(edges: pa.RecordBatch) -> pa.RecordBatch:

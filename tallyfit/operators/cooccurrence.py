@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.components import connected_components
-from tallyfit.operators.lookup import Lookup, measured_side, with_group_figures
+from tallyfit.operators.lookup import Lookup, measured_side, salted_join, with_group_figures
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import checkpoint
@@ -52,8 +52,7 @@ class Cooccurrence:
             for held, implied in ("ab", "ba")
         ]
         rules = self.pairs().select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
-        # If the rules are too many to broadcast, adaptive execution splits the holders of a hot tag.
-        applied = self.holdings.join(measured_side(rules), "tag")
+        applied = salted_join(self.holdings, rules, "tag")
         reached = applied.select(self.item, F.col("implied").alias("tag"), "confidence")
         # Held tags join the candidates without a confidence, which strikes them out in the same shuffle.
         candidates = (
@@ -112,7 +111,7 @@ class Cooccurrence:
         """One count for each list that is set aside for one tag of a proposed pair and also holds the other."""
         sides = proposed.select("tag_a", "tag_b", F.explode(F.array("tag_a", "tag_b")).alias("tag"))
         other = F.when(F.col("tag") == F.col("tag_a"), F.col("tag_b")).otherwise(F.col("tag_a"))
-        asked = sides.join(set_aside, "tag").withColumn("tag", other)
+        asked = salted_join(sides, set_aside, "tag").withColumn("tag", other)
         holding = asked.join(long_lists.hint("merge"), [self.item, "tag"], "left_semi")
         confirmed = holding.select("tag_a", "tag_b", self.item).distinct()
         return confirmed.select("tag_a", "tag_b", F.lit(1).alias("together"))

@@ -1,5 +1,6 @@
 """Joining many rows to per-key figures, when there may be too many keys to broadcast and some are hot."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -32,7 +33,11 @@ class Lookup:
     Null is a key like any other.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], uses: str, **aggregates: Column):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], uses: str, limit: float = math.inf, **aggregates: Column
+    ):
+        """``limit`` may lower the session's broadcast limit. ``aggregates`` are added to the ``measures``."""
+        self.limit = min(limit, broadcast_limit(table))
         self.keys = list(keys)
         self.uses = uses
         self.table, self.measures = measured_checkpoint(
@@ -53,7 +58,7 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the whole table, as measured, is within the broadcast limit."""
-        return (self.measures["bytes"] or 0) <= broadcast_limit(self.table)
+        return (self.measures["bytes"] or 0) <= self.limit
 
     def is_hot(self, limit: int) -> Column:
         """Whether a key earns its place in a broadcast of ``limit`` bytes."""
@@ -78,7 +83,7 @@ class Lookup:
         if (self.measures["most_uses"] or 0) <= self._harmless_uses():
             return rows.join(whole.hint("merge"), same_key, how).drop(*aliases)
 
-        is_hot = self.is_hot(broadcast_limit(self.table))
+        is_hot = self.is_hot(self.limit)
         hot = F.broadcast(self.table.where(is_hot).select(*columns))
         cold = self.table.where(~is_hot).select(*columns).hint("merge")
         cold_rows = rows.join(hot, same_key, "left_anti").join(cold, same_key, how)
@@ -113,6 +118,29 @@ def measured_side(df: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if (measures["bytes"] or 0) <= broadcast_limit(df) else "merge")
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Join stored tables in which a key may have many rows on both sides, without any task making most of the result.
+
+    ``other`` is broadcast if it measures within the limit. Otherwise a key that would make more than one shuffle
+    partition's share of the result has its ``rows`` dealt into that many parts, each with a copy of its ``other`` rows.
+    There are fewer such keys than partitions, so their list can be broadcast.
+    """
+    other, measures = measured_checkpoint(other, bytes=F.sum(row_bytes(other)))
+    if (measures["bytes"] or 0) <= broadcast_limit(other):
+        return rows.join(F.broadcast(other), key)
+
+    sides = rows.select(key, F.lit(True).alias("_left")).union(other.select(key, F.lit(False)))
+    made = F.count_if("_left").cast("double") * F.count_if(~F.col("_left"))
+    loads, measures = measured_checkpoint(sides.groupBy(key).agg(made.alias("_made")), made=F.sum("_made"))
+    parts = F.ceil(F.col("_made") * (shuffle_width(rows) / (measures["made"] or 1)))
+    hot = F.broadcast(loads.select(key, parts.alias("_parts")).where(F.col("_parts") > 1))
+
+    n_parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(hot, key, "left").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), n_parts).alias("_part"))
+    copied = other.join(hot, key, "left").select(*other.columns, F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_part"))
+    return dealt.join(copied.hint("merge"), [key, "_part"]).drop("_part")
+
+
 def with_group_figures(df: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, as a window would, without moving a group to one task."""
     figures = df.groupBy(*group).agg(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, with_group_figures
+from tallyfit.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, with_group_figures, salted_join
 from tests.support import assert_rows, physical_plan
 
 KEYS = ["hot"] * 60 + [None] * 40 + [f"rare {i}" for i in range(50)]
@@ -40,3 +40,12 @@ def test_evenly_used_keys_are_joined_in_one_pass(spark, as_if_large):
 def test_group_figures_equal_a_window(rows, as_if_large):
     expected = [(i, key, KEYS.index(key)) for i, key in enumerate(KEYS)]
     assert_rows(with_group_figures(rows, ["key"], first=F.min("id")), expected)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, as_if_large):
+    rows = spark.range(600).selectExpr("if(id < 400, -1, id) AS key", "id")
+    other = spark.range(370, 430).selectExpr("if(id < 400, -1, id) AS key", "id AS partner")
+    joined = salted_join(rows, other, "key")
+    assert_rows(joined, rows.join(other, "key").collect())
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.5
