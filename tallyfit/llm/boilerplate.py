@@ -9,8 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.frames import named, row_identity, stored
-from tallyfit.operators.lookup import Lookup
+from tallyfit.llm.frames import lookup, named, row_identity, stored
 
 BLANKS = " \t\x0b\x0c\r"
 # An estimate decides alone if it lies this many standard errors from the threshold.
@@ -45,7 +44,7 @@ def remove_boilerplate(
         .withColumn("line", F.xxhash64(line)),
         "lines",
     )
-    widespread = Lookup(widespread_lines(lines, min_sites, sketch_bits), ["line"], "occurrences")
+    widespread = lookup(widespread_lines(lines, min_sites, sketch_bits), "line", "occurrences")
     removals = widespread.attach(lines).groupBy("row").agg(F.collect_set("place").alias("places"))
 
     rows = docs.select(F.struct("*").alias("doc"), row_identity(key, text).alias("row"))
@@ -78,7 +77,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     candidates = stored(estimates.where(F.col("sites") >= min_sites * (1 - margin)), "line-spread")
     is_certain = F.col("sites") > min_sites * (1 + margin)
 
-    doubtful = Lookup(candidates.where(~is_certain), ["line"], "occurrences").attach(lines)
+    doubtful = lookup(candidates.where(~is_certain), "line", "occurrences").attach(lines)
     recounted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"), F.count("*").alias("occurrences"))
     return candidates.where(is_certain).unionByName(recounted.where(F.col("sites") >= min_sites)).drop("sites")
 

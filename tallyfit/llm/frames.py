@@ -9,11 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.llm.arrays import BATCH_BYTES, bounded_slices, lengths_of
+from tallyfit.operators.lookup import Lookup
 from tallyfit.sources.storage import new_folder
 from tallyfit.sources.tables import write_table
 
 # The characters that part words, besides the space.
 OTHER_SPACES = "\t\n\x0b\x0c\r"
+# Enough to broadcast every key that has a hundred-thousandth of the rows.
+HOT_KEY_BYTES = 8 * 2**20
 
 
 def named(name: str) -> Column:
@@ -43,6 +46,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, new_folder(df.sparkSession, label))
 
 
+def lookup(table: DataFrame, key: str, uses: str) -> Lookup:
+    """Per-key figures to join to a corpus. They grow with it, so little more than their hot keys is broadcast."""
+    return Lookup(table, [key], uses, limit=HOT_KEY_BYTES)
+
+
 def map_batches(
     df: DataFrame,
     value: Column,
