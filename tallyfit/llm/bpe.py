@@ -198,5 +198,7 @@ def _require_supported(definition: dict) -> None:
         problems.append("a decoder that is not byte-level")
     if any(token[flag] for token in definition["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")):
         problems.append("added tokens that depend on their neighbours")
+    if any(" " in token["content"] or "\n" in token["content"] for token in definition["added_tokens"]):
+        problems.append("added tokens that hold white space")
     if problems:
         raise ValueError(f"The tokenizer file uses what is not supported: {', '.join(problems)}.")
