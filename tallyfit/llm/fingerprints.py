@@ -85,6 +85,7 @@ def _rank(bits: Column, weight: Column) -> tuple[Column, Column]:
     return lower_bound, (c * u1 * F.when(t_is_zero, 1).otherwise(F.pow(u1 * u2, t))).cast("float")
 
 
-def _digits(rank: Column) -> Column:
-    code = F.pmod(F.xxhash64(rank), F.lit(16**DIGITS_PER_SAMPLE))
-    return F.lpad(F.lower(F.hex(code)), DIGITS_PER_SAMPLE, "0")
+def _digits(rank: Column, sample: Column) -> Column:
+    """The digits for one of ``winners``. A sample without one stands for them all, so that it agrees with no other."""
+    code = F.when(rank.isNull(), F.xxhash64("winners", sample)).otherwise(F.xxhash64(rank))
+    return F.lpad(F.lower(F.hex(F.pmod(code, F.lit(16**DIGITS_PER_SAMPLE)))), DIGITS_PER_SAMPLE, "0")
