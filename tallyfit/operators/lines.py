@@ -4,23 +4,27 @@
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tallyfit.functions import delimited
 from tallyfit.functions.vectors import has_bad_element
 from tallyfit.operators.lookup import Lookup
-from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.relational import spread, with_column_once
-from tallyfit.sources.storage import measured_checkpoint
+from tallyfit.sources.storage import new_folder
 from tallyfit.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
 OK = "ok"
+# A task that meets very many files passes their ends on once they take this much.
+HELD_BYTES = 2**20
 
 
 def file_headers(lines: DataFrame) -> Lookup:
@@ -87,10 +91,11 @@ def quarantine(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
     Returns the accepted records without their raw text, and the quarantined lines.
     """
-    is_ok = F.col("status") == OK
-    sorted_out, counts = measured_checkpoint(
-        parsed.withColumn("line", F.when(~is_ok, F.col("line"))), lines=F.count("*"), rejected=F.count_if(~is_ok)
-    )
+    is_ok, observation = F.col("status") == OK, Observation()
+    counted = parsed.observe(observation, F.count("*").alias("lines"), F.count_if(~is_ok).alias("rejected"))
+    folder = new_folder(parsed.sparkSession, "parsed-lines")
+    sorted_out = write_table(counted.withColumn("line", F.when(~is_ok, F.col("line"))), folder, ["status"])
+    counts = observation.get
     logger.info("Quarantining %d of %d lines in %s.", counts["rejected"], counts["lines"], path)
     rejected = write_table(sorted_out.where(~is_ok).select("line_id", "file_name", "line", "status"), path)
     return sorted_out.where(is_ok).drop("line", "status"), rejected
@@ -147,25 +152,40 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_heads(lines: DataFrame, n: int = 5) -> DataFrame:
-    """Each file's first ``n`` lines as ``(file_name, line_no, line)``."""
-    first = top_per_group(lines, ["file_name"], ["line_id"], n)
-    return first.select("file_name", F.col("place").cast("long").alias("line_no"), "line")
-
+def file_ends(lines: DataFrame, head_lines: int = 5, tail_bytes: int = 1024) -> DataFrame:
+    """``(file_name, side, line_no, line)`` for each file's ``head`` and ``tail``, from one scan and one small shuffle.
 
-def file_tails(lines: DataFrame, n_bytes: int = 1024) -> DataFrame:
-    """The whole lines that reach into each file's last ``n_bytes``, counting UTF-8 and one LF per line."""
-    backwards = [F.desc("line_id")]
-    # A blank line takes one byte and any other at least two, which bounds how many of each can qualify.
-    filled = top_per_group(lines.where(F.col("line") != ""), ["file_name"], backwards, (n_bytes + 1) // 2)
-    blank = top_per_group(lines.where(F.col("line") == ""), ["file_name"], backwards, n_bytes)
+    The tail is the whole lines that reach into the last ``tail_bytes``, counting UTF-8 and one LF per line.
+    Each task passes on only the ends of its own part of a file, with a count of all lines in that part.
+    """
 
-    later = Window.partitionBy("file_name").orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
-    measured = filled.unionByName(blank).withColumns(
-        {
-            "lines_after": F.count("*").over(later),
-            "bytes_after": F.coalesce(F.sum(F.octet_length("line") + 1).over(later), F.lit(0)),
-        }
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held = [_possible_ends(pa.concat_batches([*held, batch]), head_lines, tail_bytes)]
+            if held[0].nbytes > HELD_BYTES:
+                yield held.pop()
+        yield from held
+
+    counted = lines.select("file_name", "line_id", "line", F.lit(1).cast("long").alias("stands_for"))
+    forwards = Window.partitionBy("file_name").orderBy("line_id")
+    whole_file = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, place = F.octet_length("line") + 1, F.row_number().over(forwards).cast("long")
+    bytes_after = F.sum(size).over(whole_file) - F.sum(size).over(forwards)
+    skipped = F.sum(F.col("stands_for") - 1).over(whole_file)
+    ends = counted.mapInArrow(per_task, counted.schema).withColumns(
+        {"head": F.when(place <= head_lines, place), "tail": F.when(bytes_after < tail_bytes, place + skipped)}
     )
-    tails = file_headers(lines).attach(measured.where(F.col("bytes_after") < n_bytes), "line_count")
-    return tails.select("file_name", (F.col("line_count") - F.col("lines_after")).alias("line_no"), "line")
+    sides = ends.unpivot(["file_name", "line"], ["head", "tail"], "side", "line_no").dropna(subset="line_no")
+    return sides.select("file_name", "side", "line_no", "line")
+
+
+def _possible_ends(lines: pa.RecordBatch, head_lines: int, tail_bytes: int) -> pa.RecordBatch:
+    """Each file's head and tail among these lines. Its last line, which always stays, stands for all of them."""
+    lines = lines.sort_by([("file_name", "ascending"), ("line_id", "ascending")])
+    files = lines["file_name"].dictionary_encode().indices.to_numpy()
+    rows, first, last = np.arange(len(files)), files.searchsorted(files), files.searchsorted(files, "right") - 1
+    bytes_so_far = np.cumsum(pc.binary_length(lines["line"]).to_numpy() + 1, dtype=np.int64)
+    totals = np.bincount(files, lines["stands_for"].to_numpy()).astype(np.int64)
+    lines = pa.record_batch([*lines.columns[:-1], np.where(rows == last, totals[files], 0)], lines.schema)
+    return lines.filter((rows - first < head_lines) | (bytes_so_far[last] - bytes_so_far < max(tail_bytes, 1)))

@@ -28,15 +28,21 @@ class VersionedTable(FoldedTable):
     """A stored table of each key's latest version. Late, repeated and replayed rows change nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, version: Sequence[str]):
-        super().__init__(spark, folder, schema, lambda rows: latest_versions(rows, key, version))
+        super().__init__(spark, folder, schema, [key], lambda rows: latest_versions(rows, key, version))
         self.key = key
         self.version = list(version)
 
     def add_batches(self, rows: DataFrame, batch: str) -> list[int]:
         """Merge the new batches of ``rows`` one by one, reading them only once. Returns their numbers."""
+        self.batches.require_unchanged(rows, batch)
         latest = best_per_group(rows, [batch, self.key], [F.desc(name) for name in self.version])
         return self.batches.write_all(latest, batch)
 
+    def versions_of(self, rows: DataFrame) -> DataFrame:
+        """Stored versions of the keys of ``rows``, the latest among them. The cost follows the keys, not the table."""
+        keys = measured_side(rows.select(self.key).distinct())
+        return self.rows_near(keys).join(keys, self.key, "left_semi")
+
     def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
         """Fold only the keys that later batches touch. While those are few, Spark need not shuffle the base."""
         keys = later.select(self.key)
@@ -77,14 +83,8 @@ class ChangeLog(VersionedTable):
         return super().read().drop("sign")
 
     def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
-        """Each key's latest of ``rows`` if it is newer than the stored one, which it carries as ``_replaced``.
-
-        The stored rows are scanned, but while the touched keys fit in a broadcast, only their rows are shuffled.
-        """
-        touched = measured_side(rows.select(self.key).distinct())
-        base, later = self._parts()
-        history = base if later is None else base.unionByName(later)
-        stored = history.join(touched, self.key, "left_semi").select(*self.columns)
+        """Each key's latest of ``rows`` if it is newer than the stored one, which it carries as ``_replaced``."""
+        stored = self.versions_of(rows).select(*self.columns)
 
         def entries(df: DataFrame, name: str) -> DataFrame:
             entry = F.struct(F.struct(*self.version).alias("version"), F.struct(*df.columns).alias("row"))
@@ -105,8 +105,7 @@ class RunningTotals(FoldedTable):
     """Stored sums per key, to which each batch adds its own, possibly negative, amounts."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, folder, schema, self._add_up)
-        self.keys = list(keys)
+        super().__init__(spark, folder, schema, keys, self._add_up)
 
     def follow(self, log: ChangeLog, amounts: Step) -> None:
         """Add the ``amounts`` of each of the log's batches that is missing here, also after a stop."""

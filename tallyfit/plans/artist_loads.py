@@ -11,10 +11,11 @@ from tallyfit.operators import lines, tags
 from tallyfit.operators.ranking import best_per_group
 from tallyfit.operators.relational import project, rows_with_max
 from tallyfit.operators.versions import VersionedTable
-from tallyfit.plans.inputs import STARTING_BATCH
+from tallyfit.plans.inputs import STARTING_BATCH, split_files_in_two
 from tallyfit.sources import catalog, files
+from tallyfit.sources.batches import BatchFolder
 from tallyfit.sources.storage import new_folder
-from tallyfit.sources.tables import ARTIST, read_table, write_table
+from tallyfit.sources.tables import ARTIST, read_table, small_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -22,12 +23,15 @@ COUNT_COLUMNS = ("listeners_lastfm", "scrobbles_lastfm")
 ARTIST_WITH_WIDE_COUNTS = ARTIST.replace(" int,", " bigint,")
 
 
-def _load_unquoted_export(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    files.land_lines(read_table(spark, data_dir, "artist_lines"), f"{output}/export")
-    table = f"{catalog.create_database(spark, f'{output}/warehouse')}.artists"
-    catalog.create_table(spark, table, ARTIST)
-    catalog.load_append(lines.parse_delimited(files.read_landed_lines(spark, f"{output}/export"), ARTIST), table)
-    return catalog.scan_table(spark, table)
+def _load_unquoted_export(export: DataFrame, output: str) -> catalog.AppendOnceTable:
+    """Land the export's new files beside the earlier ones, and append every landed delivery that the table lacks."""
+    spark = export.sparkSession
+    landing = files.land_lines(export, f"{output}/export")
+    database = catalog.create_database(spark, f"{output}/warehouse")
+    table = catalog.AppendOnceTable(spark, f"{database}.artists", ARTIST, f"{output}/loads")
+    for delivery in landing.manifests.numbers():
+        table.append(delivery, lines.parse_delimited(files.read_landed_lines(spark, landing.files_of(delivery)), ARTIST))
+    return table
 
 
 def artists_table_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,12 +39,15 @@ def artists_table_load(spark: SparkSession, data_dir: str, output: str | None =
 
     As with any delimited-text table, no line is rejected: headers become rows, a quoted comma shifts the later
     fields, and a count that is no 32-bit integer becomes null. ``artists_csv_load`` is the careful alternative.
+    Running again with the same ``output`` appends the files that are new, and fails on one that has changed.
 
     Reads: ``artist_lines``.
     Returns: the ten artist columns, one row per line.
-    Writes: the landed text to ``export``, and the table ``artists`` in a database under ``warehouse``.
+    Writes: the landed text to ``export``, and the table's partitions to ``loads``; it is declared as ``artists`` in a
+        database under ``warehouse``.
     """
-    return _load_unquoted_export(spark, data_dir, output or new_folder(spark, "artists"))
+    export = read_table(spark, data_dir, "artist_lines")
+    return _load_unquoted_export(export, output or new_folder(spark, "artists")).scan()
 
 
 def artists_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,10 +58,11 @@ def artists_report_job(spark: SparkSession, data_dir: str, output: str | None =
 
     Reads: ``artist_lines``.
     Returns: ``finding`` (``max_scrobbles`` or ``top_tag``), the artist's or tag's ``name``, and its ``amount``.
-    Writes: ``export`` and ``warehouse`` as that load does, and the answers to ``findings``.
+    Writes: what that load does, and the answers after each new export to ``findings``.
     """
     output = output or new_folder(spark, "artists-report")
-    artists = _load_unquoted_export(spark, data_dir, output)
+    table = _load_unquoted_export(read_table(spark, data_dir, "artist_lines"), output)
+    artists = table.scan()
     most_scrobbled = project(
         rows_with_max(artists, "scrobbles_lastfm"),
         {"finding": F.lit("max_scrobbles"), "name": "artist_mb", "amount": "scrobbles_lastfm"},
@@ -63,7 +71,34 @@ def artists_report_job(spark: SparkSession, data_dir: str, output: str | None =
         tags.top_tags(tags.tag_counts(artists, "tags_lastfm", trim=False)),
         {"finding": F.lit("top_tag"), "name": "tag", "amount": "occurrences"},
     )
-    return write_table(most_scrobbled.unionByName(top_tag), f"{output}/findings")
+    findings = BatchFolder(spark, f"{output}/findings", "finding string, name string, amount bigint")
+    findings.write(len(table.batches.numbers()), most_scrobbled.unionByName(top_tag))
+    return findings.latest()
+
+
+def artists_next_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load two exports into one table in separate runs, and refresh the standing answers after each.
+
+    The first export is the first half of the files by name. Each is loaded as in ``artists_table_load``, on top of
+    what the table holds.
+
+    Reads: ``artist_lines``.
+    Returns: per ``export_no``: its ``rows_added``, and then the whole table's ``table_rows``, ``max_scrobbles``,
+        ``top_tag`` as written and ``top_tag_count``.
+    Writes: what that load does, and each export's row to ``reports``.
+    """
+    output = output or new_folder(spark, "artists-exports")
+    schema = "export_no int, rows_added bigint, table_rows bigint, max_scrobbles int, top_tag string, top_tag_count bigint"
+    reports = BatchFolder(spark, f"{output}/reports", schema)
+    for export_no, export in enumerate(split_files_in_two(read_table(spark, data_dir, "artist_lines")), 1):
+        reports.require_unchanged(export.withColumn("export_no", F.lit(export_no)), "export_no")
+        artists = _load_unquoted_export(export, output).scan()
+        n_rows, most = artists.agg(F.count("*"), F.max("scrobbles_lastfm")).first()
+        earlier_rows = sum(report.rows_added for report in reports.read(range(1, export_no)).collect())
+        top_tag = tags.top_tags(tags.tag_counts(artists, "tags_lastfm", trim=False)).select("tag", "occurrences").first()
+        report = (export_no, n_rows - earlier_rows, n_rows, most, *(top_tag or (None, None)))
+        reports.write(export_no, small_table(spark, [report], schema))
+    return reports.read()
 
 
 def artists_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,8 +133,7 @@ def artists_append_load(spark: SparkSession, data_dir: str, output: str | None =
     """Fill a catalog table with the artists, and append each batch of updates to it exactly once.
 
     This keeps the full history: nothing is merged or removed. Each ``batch_no`` becomes a partition, and running
-    again with the same ``output`` appends only those that are missing, so a batch must be complete when it is first
-    offered.
+    again with the same ``output`` appends only those that are missing. It fails if a stored batch has changed size.
 
     Reads: ``artists`` and ``artist_updates``.
     Returns: the ten artist columns of all rows in the table.
@@ -108,8 +142,9 @@ def artists_append_load(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "artists-append")
     database = catalog.create_database(spark, f"{output}/warehouse")
     table = catalog.AppendOnceTable(spark, f"{database}.artists", ARTIST, f"{output}/loads")
-    table.fill(read_table(spark, data_dir, "artists"))
-    table.append_batches(read_table(spark, data_dir, "artist_updates"), "batch_no")
+    export = read_table(spark, data_dir, "artists").withColumn("batch_no", F.lit(STARTING_BATCH))
+    updates = read_table(spark, data_dir, "artist_updates").select(*export.columns)
+    table.append_batches(export.unionByName(updates), "batch_no")
     return table.scan()
 
 
@@ -118,7 +153,7 @@ def artists_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
     The update fetched last wins whole, nulls included, however late it was delivered. An artist without updates
     keeps its export row with the most scrobbles. Running again with the same ``output`` merges only the batches
-    that are missing.
+    that are missing, and fails if a merged one has changed size.
 
     Reads: ``artists`` and ``artist_updates``.
     Returns: per ``mbid``, the ten artist columns and the winning ``update_id``, which is null for an export row.
@@ -132,6 +167,7 @@ def artists_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     tie_breaks = [F.asc_nulls_last(name) for name in artists.columns if name not in ("mbid", "scrobbles_lastfm")]
     starting = best_per_group(artists, ["mbid"], [F.desc_nulls_last("scrobbles_lastfm"), *tie_breaks])
     no_version = {"update_id": F.lit(None).cast("long"), "fetched_at": F.lit(None).cast("timestamp_ntz")}
+    table.batches.require_unchanged(artists.withColumn("batch_no", F.lit(STARTING_BATCH)), "batch_no")
     table.add_folded(STARTING_BATCH, starting.withColumns(no_version))
 
     merged = table.add_batches(read_table(spark, data_dir, "artist_updates"), "batch_no")

@@ -1,6 +1,6 @@
 """What the jobs in ``artist_loads`` return, in DuckDB's SQL."""
 
-from tallyfit.plans.shared_sql import ARTIST_COLUMNS, csv_records, tags
+from tallyfit.plans.shared_sql import ARTIST_COLUMNS, csv_records, file_halves, tags
 
 _TEXT_FIELDS = (
     "f[1] AS mbid, f[2] AS artist_mb, f[3] AS artist_lastfm, f[4] AS country_mb, f[5] AS country_lastfm, "
@@ -25,6 +25,27 @@ UNION ALL
  WHERE piece <> '' GROUP BY piece ORDER BY count(*) DESC, piece LIMIT 1)
 """
 
+ARTISTS_NEXT_EXPORT_JOB = rf"""
+WITH exports AS (SELECT unnest([1, 2]) AS export_no),
+held AS (
+    SELECT export_no, half, f[7] AS tags, CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+(\.[0-9]+)?')
+                                               THEN TRY_CAST(split_part(f[9], '.', 1) AS INTEGER) END AS scrobbles
+    FROM (SELECT file_name, [nullif(x, '\N') FOR x IN string_split(line, ',')] AS f FROM artist_lines)
+    JOIN ({file_halves("artist_lines")}) USING (file_name) JOIN exports ON half <= export_no
+),
+totals AS (
+    SELECT export_no, count(half) FILTER (half = export_no) AS rows_added, count(half) AS table_rows,
+           max(scrobbles) AS max_scrobbles
+    FROM exports LEFT JOIN held USING (export_no) GROUP BY export_no
+),
+leaders AS (
+    SELECT export_no, piece AS top_tag, count(*) AS top_tag_count
+    FROM (SELECT export_no, unnest(string_split(tags, ';')) AS piece FROM held) WHERE piece <> ''
+    GROUP BY export_no, piece QUALIFY row_number() OVER (PARTITION BY export_no ORDER BY count(*) DESC, piece) = 1
+)
+SELECT * FROM totals LEFT JOIN leaders USING (export_no)
+"""
+
 ARTISTS_CSV_LOAD = rf"""
 SELECT line_id, {_TEXT_FIELDS}, CAST(f[8] AS BIGINT) AS listeners_lastfm,
        CAST(f[9] AS BIGINT) AS scrobbles_lastfm, f[10] AS ambiguous_artist

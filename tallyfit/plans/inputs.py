@@ -1,8 +1,12 @@
 """Views of the input tables, and settings, that several groups of jobs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.functions.text import words
+from tallyfit.operators.ranking import number_rows
 from tallyfit.operators.relational import drop_empty_rows, spread
 from tallyfit.operators.tfidf import pooled_counts
 from tallyfit.regression.tabular import Design, TabularModel
@@ -14,9 +18,10 @@ WATCH_LIST = ("dirty", "noisy", "refund", "wifi", "café")
 # A starting table is stored as a batch whose number no 32-bit batch_no can take.
 STARTING_BATCH = -(2**32)
 
-# The number of features in labelled_points and in wide_points.
+# The number of features in labelled_points, wide_points and sparse_points.
 NARROW_WIDTH = 3
 WIDE_WIDTH = 48
+SPARSE_WIDTH = 50_000
 
 CHARGES = Design(features=("age", "sex", "bmi", "children", "smoker"), label="charges", scaled=("age", "bmi"))
 # The charges model in use, for scaled age and bmi.
@@ -33,6 +38,14 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_empty_rows(read_all_reviews(spark, data_dir), ["review", "rating"])
 
 
-def hotel_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts with all reviews of a known hotel taken as one document."""
-    return pooled_counts(read_all_reviews(spark, data_dir).dropna(subset="hotel_id"), "hotel_id", words("review"))
+def hotel_word_counts(spark: SparkSession, data_dir: str, only: Sequence[str] | None = None) -> DataFrame:
+    """``pooled_counts`` with all reviews of a known hotel taken as one document."""
+    return pooled_counts(read_all_reviews(spark, data_dir).dropna(subset="hotel_id"), "hotel_id", words("review"), only)
+
+
+def split_files_in_two(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of the first half of the files by name, rounded down, and those of the other files."""
+    numbered, n_files = number_rows(lines.select("file_name").distinct(), ["file_name"], "number")
+    middle = numbered.where(F.col("number") == n_files // 2).first()
+    is_early = F.col("file_name") < (middle.file_name if middle else "")
+    return lines.where(is_early), lines.where(~is_early)

@@ -9,9 +9,10 @@ from tallyfit.functions.delimited import matches
 from tallyfit.operators import lines
 from tallyfit.operators.ranking import number_rows_per_group
 from tallyfit.operators.relational import head_rows
-from tallyfit.plans.inputs import CHARGES
+from tallyfit.plans.inputs import CHARGES, split_files_in_two
 from tallyfit.sources import catalog, files
-from tallyfit.sources.storage import new_folder
+from tallyfit.sources.batches import BatchFolder
+from tallyfit.sources.storage import make_folder, new_folder
 from tallyfit.sources.tables import SCHEMAS, read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -21,8 +22,8 @@ def dataset_land_and_copy(spark: SparkSession, data_dir: str, output: str | None
     """Land raw files in shared storage, copy them, and read the copy back line by line.
 
     This is the first step for any delivery: keep an untouched original and work from a copy. No line is parsed,
-    trimmed or dropped. Running again with the same ``output`` finishes whichever step is missing and doubles
-    nothing.
+    trimmed or dropped. Running again with the same ``output`` adds the files that are new, finishes whichever
+    step is missing and doubles nothing. A file that has changed since it was landed fails the run.
 
     Reads: ``insurance_lines``.
     Returns: every line of the copy as ``file_name``, ``line_no`` (from 1 in each file) and ``line``.
@@ -35,6 +36,36 @@ def dataset_land_and_copy(spark: SparkSession, data_dir: str, output: str | None
     return number_rows_per_group(copied, ["file_name"], ["line_id"], "line_no").select("file_name", "line_no", "line")
 
 
+def landing_folder_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Put files into an existing folder in two runs, keep a copy of it complete, and list the copy after each.
+
+    The first run offers the first half of the files by name, and the second all of them. A file that is offered again
+    is neither doubled nor changed; other contents under its name would fail the run and leave it as it is.
+
+    Reads: ``review_lines``.
+    Returns: per ``run_no`` and ``file_name`` in the copy: the run it ``landed_in``, ``line_count`` and ``byte_count``.
+    Writes: ``landed`` and ``copy`` as text, and each run's rows to ``listings``.
+    """
+    output = output or new_folder(spark, "landing-folder")
+    landed, copy = f"{output}/landed", f"{output}/copy"
+    for folder in (landed, copy):
+        make_folder(spark, folder)
+    raw = read_table(spark, data_dir, "review_lines")
+    schema = "run_no int, file_name string, landed_in int, line_count bigint, byte_count bigint"
+    listings = BatchFolder(spark, f"{output}/listings", schema)
+
+    for run_no, offered in enumerate((split_files_in_two(raw)[0], raw), 1):
+        files.land_lines(offered, landed)
+        files.copy_dataset(spark, landed, copy, "text")
+        listings.require_unchanged(offered.withColumn("run_no", F.lit(run_no)), "run_no")
+        held = files.read_landed_lines(spark, copy).groupBy("file_name")
+        sizes = held.agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line") + 1).alias("byte_count"))
+        earlier = listings.read(range(1, run_no)).select("file_name", "landed_in")
+        runs = {"run_no": F.lit(run_no), "landed_in": F.coalesce("landed_in", F.lit(run_no))}
+        listings.write(run_no, sizes.join(earlier, "file_name", "left").withColumns(runs))
+    return listings.read()
+
+
 def file_head_and_tail(spark: SparkSession, data_dir: str, *, head_lines: int = 5, tail_bytes: int = 1024) -> DataFrame:
     """Preview each file by its first lines and the lines of its last kilobyte.
 
@@ -44,10 +75,7 @@ def file_head_and_tail(spark: SparkSession, data_dir: str, *, head_lines: int =
     Reads: ``review_lines``.
     Returns: ``file_name``, ``side`` (``head`` or ``tail``), ``line_no`` and ``line``.
     """
-    raw = read_table(spark, data_dir, "review_lines")
-    heads = lines.file_heads(raw, head_lines).withColumn("side", F.lit("head"))
-    tails = lines.file_tails(raw, tail_bytes).withColumn("side", F.lit("tail"))
-    return heads.unionByName(tails).select("file_name", "side", "line_no", "line")
+    return lines.file_ends(read_table(spark, data_dir, "review_lines"), head_lines, tail_bytes)
 
 
 def pokes_overwrite_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,12 +1,20 @@
 """What the jobs in ``raw_files`` return, in DuckDB's SQL."""
 
-from tallyfit.plans.shared_sql import csv_records, is_decimal
+from tallyfit.plans.shared_sql import csv_records, file_halves, is_decimal
 
 DATASET_LAND_AND_COPY = """
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no, line
 FROM insurance_lines
 """
 
+LANDING_FOLDER_JOB = f"""
+SELECT CAST(unnest(range(half, 3)) AS INTEGER) AS run_no, file_name, half AS landed_in, line_count, byte_count
+FROM (
+    SELECT file_name, count(*) AS line_count, CAST(sum(strlen(line) + 1) AS BIGINT) AS byte_count
+    FROM review_lines GROUP BY file_name
+) JOIN ({file_halves("review_lines")}) USING (file_name)
+"""
+
 FILE_HEAD_AND_TAIL = """
 WITH measured AS (
     SELECT file_name, line, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no,

@@ -102,3 +102,11 @@ def held_out(rows: str, key: str) -> str:
 def r2(label: str, prediction: str) -> str:
     """Aggregate: R² about the rows' own mean."""
     return f"CASE WHEN max({label}) > min({label}) THEN 1 - avg(({label} - ({prediction})) ** 2) / var_pop({label}) END"
+
+
+def file_halves(table: str) -> str:
+    """Each ``file_name`` of a table of lines with its ``half``: 1 for the first by name, rounded down, or else 2."""
+    return f"""
+        SELECT file_name, CASE WHEN 2 * row_number() OVER (ORDER BY file_name) <= count(*) OVER () THEN 1 ELSE 2 END AS half
+        FROM (SELECT DISTINCT file_name FROM {table})
+    """

@@ -207,7 +207,8 @@ def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = No
     """Estimate how many different artists have ever carried each tag, from summaries that merge.
 
     Each load is summarised once, in a HyperLogLog sketch per tag, and the answer comes from the sketches alone,
-    within about 1%. Running again with the same ``output`` sketches only the loads that are missing.
+    within about 1%. Running again with the same ``output`` sketches only the loads that are missing, and fails if
+    a sketched one has changed size.
 
     Reads: ``artists`` and ``artist_updates``.
     Returns: per ``tag``, its ``estimated_artists``.
@@ -216,6 +217,7 @@ def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = No
     stored = BatchFolder(spark, output or new_folder(spark, "tag-reach"), "tag string, sketch binary")
     export = read_table(spark, data_dir, "artists").withColumn("batch_no", F.lit(STARTING_BATCH))
     loads = export.unionByName(read_table(spark, data_dir, "artist_updates").select(*export.columns))
+    stored.require_unchanged(loads, "batch_no")
     per_load = tags.explode_tags(loads, "tags_lastfm").groupBy("batch_no", "tag")
     stored.write_all(per_load.agg(sketches.distinct_sketch("mbid").alias("sketch")), "batch_no")
     return stored.read().groupBy("tag").agg(sketches.merged_estimate("sketch").alias("estimated_artists"))

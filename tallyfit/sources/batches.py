@@ -1,9 +1,10 @@
 """Tables that grow batch by batch, where each batch counts exactly once however often it is offered."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,11 @@ from tallyfit.functions.columns import ColumnOrName, as_column
 from tallyfit.sources import storage
 from tallyfit.sources.tables import small_table
 
+BUCKET_BYTES_SETTING = "spark.tallyfit.bucketBytes"
+DEFAULT_BUCKET_BYTES = 32 * 2**20
+# A snapshot is rewritten only together with newer data of at least this share of its own size.
+REWRITE_SHARE = 0.25
+
 
 class BatchFolder:
     """Numbered Parquet folders of one schema. A batch is visible only when whole, and never rewritten."""
@@ -49,9 +55,25 @@ class BatchFolder:
         """Store the missing batches of ``rows`` and return their numbers."""
         return list(self.write_each(rows, batch))
 
+    def require_unchanged(self, rows: DataFrame, batch: ColumnOrName) -> None:
+        """Note how many rows each batch is offered with, and fail if a stored one was made from another number.
+
+        Its late rows would otherwise be passed over as repeats.
+        """
+        stored, noted = set(self.numbers()), set(storage.list_names(self.spark, f"{self.folder}/_offered"))
+        for number, count in rows.groupBy(batch).count().collect():
+            if (note := f"batch-{number}-rows-{count}") in noted:
+                continue
+            if number in stored and any(other.startswith(f"batch-{number}-") for other in noted):
+                raise ValueError(f"Batch {number} now has {count} rows, unlike when it was stored in {self.folder}.")
+            storage.write_small_file(self.spark, f"{self.folder}/_offered/{note}", "")
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        paths = [self.path(number) for number in (self.numbers() if numbers is None else numbers)]
+        return self.read_paths([self.path(number) for number in (self.numbers() if numbers is None else numbers)])
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of any folders with this schema."""
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -65,11 +87,18 @@ class BatchFolder:
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+class _Snapshot(NamedTuple):
+    number: int
+    buckets: int
+    size: int
+
+
 class FoldedTable:
-    """The fold of all batches so far, such as the latest row or the running total of each key.
+    """The fold of all batches so far, such as the latest row or the running total of each value of ``keys``.
 
-    Adding a batch writes only that batch. Every ``compact_every`` batches the fold is stored as a
-    snapshot, so a read never combines more than one snapshot and that many batches.
+    Adding a batch writes only that batch. Once ``compact_every`` batches or a bucket's worth of bytes have gathered,
+    they are folded into a snapshot, whose rows are hashed by key into buckets of a fixed size. Earlier snapshots are
+    folded in only if they are not much larger, so there are logarithmically many and a row is rarely rewritten.
     ``fold`` must keep the schema and give the same result however its input is grouped or ordered.
     """
 
@@ -78,14 +107,17 @@ class FoldedTable:
         spark: SparkSession,
         folder: str,
         schema: str,
+        keys: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
     ):
         self.spark = spark
         self.batches = BatchFolder(spark, f"{folder}/batches", schema)
         self.snapshots = BatchFolder(spark, f"{folder}/snapshots", schema)
+        self.keys = list(keys)
         self.fold = fold
         self.compact_every = compact_every
+        self.bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Fold a batch in, unless its number has been added before."""
@@ -94,40 +126,63 @@ class FoldedTable:
     def add_folded(self, number: int, rows: DataFrame) -> None:
         """Like ``add``, for rows that folding would leave as they are."""
         self.batches.write(number, rows)
-        if len(self._layout()[1]) >= self.compact_every:
+        _, pending = self._layout()
+        if len(pending) >= self.compact_every or self._size(pending) > self.bucket_bytes:
             self.compact()
 
     def read(self) -> DataFrame:
         """The current table."""
-        base, later = self._parts()
-        return base if later is None else self._combine(base, later)
+        snapshots, pending = self._layout()
+        parts = [*map(self._buckets, snapshots), *([path] for path in pending)]
+        base, later = self.batches.read_paths(sum(parts[:1], [])), sum(parts[1:], [])
+        return self._combine(base, self.batches.read_paths(later)) if later else base
+
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """Unfolded rows that include all those of these keys. Of a snapshot, only the keys' own buckets are read."""
+        snapshots, paths = self._layout()
+        if snapshots:
+            # Bucket counts are powers of two, so the finest bucket of a key gives all its others.
+            finest = self._bucket(max(snapshot.buckets for snapshot in snapshots))
+            wanted = [bucket for (bucket,) in keys.select(finest).distinct().collect()]
+            folders = {f"{self.snapshots.path(s.number)}/bucket={b % s.buckets}" for s in snapshots for b in wanted}
+            paths += [folder for folder in sorted(folders) if storage.exists(self.spark, folder)]
+        return self.batches.read_paths(paths)
 
     def compact(self) -> None:
-        """Store the current table as a snapshot that lists the batches it covers."""
-        if not self._layout()[1]:
+        """Fold the batches that no snapshot covers into a new one, which lists them and all snapshots still in use."""
+        snapshots, paths = self._layout()
+        if not paths:
             return
-        covered = self.batches.numbers()
+        size, covered = self._size(paths), self.batches.numbers()
+        while snapshots and size >= REWRITE_SHARE * snapshots[-1].size:
+            size += snapshots[-1].size
+            paths += self._buckets(snapshots.pop())
+        buckets = 2 ** (size // self.bucket_bytes).bit_length()
         with storage.staged(self.spark, self.snapshots.path(len(covered))) as staging:
-            self.read().write.parquet(staging)
-            storage.write_small_file(self.spark, f"{staging}/_batches.json", json.dumps(covered))
+            folded = self.fold(self.batches.read_paths(paths)).withColumn("bucket", self._bucket(buckets))
+            folded.repartition("bucket").write.partitionBy("bucket").parquet(staging)
+            snapshots.append(_Snapshot(len(covered), buckets, self._size([staging])))
+            layout = json.dumps({"batches": covered, "snapshots": snapshots})
+            storage.write_small_file(self.spark, f"{staging}/_layout.json", layout)
 
     def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
         return self.fold(base.unionByName(later))
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
-        """The newest snapshot, or else the first batch; and the rows of any batches beyond it."""
-        snapshot, pending = self._layout()
-        if snapshot:
-            base = self.snapshots.read(snapshot)
-        else:
-            base, pending = self.batches.read(pending[:1]), pending[1:]
-        return base, self.batches.read(pending) if pending else None
-
-    def _layout(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches that it does not cover."""
-        snapshot = self.snapshots.numbers()[-1:]
-        covered = set()
-        if snapshot:
-            listing = f"{self.snapshots.path(snapshot[0])}/_batches.json"
-            covered = set(json.loads(storage.read_small_file(self.spark, listing)))
-        return snapshot, [number for number in self.batches.numbers() if number not in covered]
+    def _bucket(self, buckets: int) -> Column:
+        fields = StructType.fromDDL(self.batches.schema)
+        return F.pmod(F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in self.keys)), F.lit(buckets))
+
+    def _buckets(self, snapshot: _Snapshot) -> list[str]:
+        folder = self.snapshots.path(snapshot.number)
+        return [f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if name.startswith("bucket=")]
+
+    def _size(self, paths: Sequence[str]) -> int:
+        return sum(storage.stored_bytes(self.spark, path) for path in paths)
+
+    def _layout(self) -> tuple[list[_Snapshot], list[str]]:
+        """The snapshots in use, oldest first, and the paths of the batches that they do not cover."""
+        layout = {"batches": [], "snapshots": []}
+        for newest in self.snapshots.numbers()[-1:]:
+            layout = json.loads(storage.read_small_file(self.spark, f"{self.snapshots.path(newest)}/_layout.json"))
+        pending = sorted(set(self.batches.numbers()) - set(layout["batches"]))
+        return list(map(_Snapshot._make, layout["snapshots"])), list(map(self.batches.path, pending))

@@ -8,7 +8,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.sources.batches import BatchFolder
-from tallyfit.sources.storage import write_once
 
 
 def _literal(text: str) -> str:
@@ -82,14 +81,14 @@ class AppendOnceTable:
             "USING parquet PARTITIONED BY (load_name)"
         )
 
-    def fill(self, rows: DataFrame) -> None:
-        """Load the rows that the table starts with."""
-        path = f"{self.batches.folder}/initial"
-        write_once(self.spark, rows.select(*self.batches.columns).write.format("parquet"), path)
-        self._attach(path)
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Append one numbered load, unless the table has it."""
+        self.batches.write(number, rows)
+        self._attach(self.batches.path(number))
 
     def append_batches(self, rows: DataFrame, batch: str) -> None:
-        """Append, one by one, the batches of ``rows`` that the table lacks."""
+        """Append, one by one, the batches of ``rows`` that the table lacks. Fails if a stored one has changed size."""
+        self.batches.require_unchanged(rows, batch)
         for number in self.batches.numbers():
             self._attach(self.batches.path(number))
         for number in self.batches.write_each(rows, batch):

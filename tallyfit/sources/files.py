@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyfit.operators.lines import parse_delimited
+from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import number_rows
-from tallyfit.sources.storage import write_once
+from tallyfit.sources import storage
+from tallyfit.sources.landing import Landing
 
+# A CSV line that ends inside a quoted field.
+OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+$'
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", **options) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", **options) -> DataFrame:
     """Read CSV files with a header and doubled quotes, inferring the column types."""
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True, escape='"', **options)
 
@@ -21,9 +26,17 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet if the path says so, and otherwise CSV with a header."""
-    return spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path)
+def read_dataset(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read Parquet if the path says so, and otherwise CSV with a header.
+
+    With ``multi_line``, quoted fields may hold line breaks, but each file is then read by one task. Without it,
+    such a field is an error, because its record would fall apart into several.
+    """
+    if is_parquet(path):
+        return spark.read.parquet(path)
+    if not multi_line and (broken := read_lines(spark, path).where(F.col("line").rlike(OPEN_QUOTE)).first()):
+        raise ValueError(f"A quoted field runs past the end of the line {broken.line[:80]!r}; read {path} as multi-line.")
+    return read_csv(spark, path, multiLine=multi_line)
 
 
 def read_numeric_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -57,20 +70,32 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "file_name", "line")
 
 
-def land_lines(lines: DataFrame, folder: str) -> None:
-    """Store a table of lines as text files, once.
+def land_lines(lines: DataFrame, folder: str) -> Landing:
+    """Add to ``folder``, as text, the files of a table of lines that it lacks. A changed file is a conflict.
 
     Each record is ``line_id <tab> file name <tab> line``. Because it carries its origin, a huge file
     is written and read by many tasks without losing its order.
     """
-    record = F.concat_ws("\t", "line_id", F.url_encode("file_name"), "line")
-    write_once(lines.sparkSession, lines.select(record).write.format("text"), folder)
+    # The second sum weighs each line by its distance from the first, so it sees their order but not a shift of all ids.
+    place, short_hash = F.col("line_id").cast("decimal(19)"), F.hash("line").cast("decimal(10)")
+    sums = F.sum(F.xxhash64("line").cast("decimal(19)")), F.sum(short_hash * place) - F.sum(short_hash) * F.min(place)
+    offered = lines.groupBy(F.col("file_name").alias("name")).agg(
+        F.count("*").alias("lines"), F.concat_ws(":", F.count("*"), *sums).alias("stamp")
+    )
+
+    def write(new: DataFrame, path: str) -> None:
+        new_lines = Lookup(new, ["name"], "lines").attach(lines, on=["file_name"])
+        new_lines.select(F.concat_ws("\t", "line_id", F.url_encode("file_name"), "line")).write.text(path)
 
+    landing = Landing(lines.sparkSession, folder)
+    landing.add(offered, write)
+    return landing
 
-def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The table of lines that ``land_lines`` stored."""
     parts = F.split("line", "\t", 3)
-    return read_lines(spark, folder).select(
+    return read_lines(spark, path).select(
         parts[0].cast("long").alias("line_id"),
         F.url_decode(parts[1]).alias("file_name"),
         parts[2].alias("line"),
@@ -78,11 +103,46 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_files(spark: SparkSession, source: str, target: str, file_format: str = "parquet", **options) -> None:
-    """Land CSV files in distributed storage as a typed dataset, once. ``options`` go to ``read_csv``."""
-    write_once(spark, read_csv(spark, source, **options).write.format(file_format).option("header", True), target)
+    """Add to a typed dataset the CSV files that it lacks. ``options`` go to ``read_csv``.
+
+    The first files decide the column types, and later ones fail unless they fit. A file is known by its name below
+    ``source``; another size or time under a landed name is a conflict.
+    """
+    landing = Landing(spark, target)
+
+    def write(new: DataFrame, path: str) -> None:
+        if 1 in landing.manifests:
+            schema = storage.read_small_file(spark, f"{landing.manifests.path(1)}/_data/_schema")
+            rows = read_csv(spark, _paths(new), schema=schema, **{"enforceSchema": False, "mode": "FAILFAST", **options})
+        else:
+            rows = read_csv(spark, _paths(new), **options)
+        rows.write.format(file_format).option("header", True).save(path)
+        storage.write_small_file(spark, f"{path}/_schema", rows.schema.toDDL())
+
+    landing.add(_named_files(spark, source), write)
 
 
 def copy_dataset(spark: SparkSession, source: str, target: str, file_format: str = "parquet", **options) -> None:
-    """Copy a dataset's rows to a new folder, once. ``options`` apply to both reading and writing."""
-    rows = spark.read.format(file_format).options(**options).load(source)
-    write_once(spark, rows.write.format(file_format).options(**options), target)
+    """Add to ``target`` the rows of the files that it lacks. ``options`` apply to both reading and writing.
+
+    A file is known by its name below ``source``; another size or time under a copied name is a conflict.
+    """
+
+    def write(new: DataFrame, path: str) -> None:
+        partitions = {"basePath": source} if storage.exists(spark, source) else {}
+        rows = spark.read.format(file_format).options(**partitions, **options).load(_paths(new))
+        rows.write.format(file_format).options(**options).save(path)
+
+    Landing(spark, target).add(_named_files(spark, source), write)
+
+
+def _named_files(spark: SparkSession, source: str) -> DataFrame:
+    """The files of ``source``, each with its ``name`` below that folder, or else its own last name."""
+    folder = f"{storage.qualified(spark, source)}/"
+    below = F.when(F.col("path").startswith(folder), F.substr("path", F.lit(len(folder) + 1)))
+    return storage.list_files(spark, source).withColumn("name", F.coalesce(below, F.substring_index("path", "/", -1)))
+
+
+def _paths(files: DataFrame) -> list[str]:
+    """The paths for a reader, which keeps the same list in any case."""
+    return [storage.literal_path(row.path) for row in files.select("path").collect()]

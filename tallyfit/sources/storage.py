@@ -4,6 +4,7 @@ Paths go through Hadoop's file system layer, so they may name any store the clus
 Nothing here deletes or overwrites.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -68,6 +70,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in store.listStatus(location)]
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files at or under ``path``, none of which is read: ``path``, and a ``stamp`` of size and time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", F.concat_ws(":", "length", F.unix_millis("modificationTime")).alias("stamp"))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as ``list_files`` spells it."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def literal_path(path: str) -> str:
+    """The path with the characters escaped that Spark's readers take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under ``path``."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
 def staging_path(folder: str) -> str:
     """A new path inside ``folder`` that Spark's readers pass over."""
     return f"{folder}/_staging-{uuid.uuid4().hex}"
@@ -92,7 +123,10 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save to ``path`` unless it exists, so that a job can be run again after a stop at any point."""
+    """Save to ``path`` unless it exists, so that a job can be run again after a stop at any point.
+
+    Only for paths that the job names itself and whose contents cannot differ between runs.
+    """
     if not exists(spark, path):
         with staged(spark, path) as staging:
             writer.save(staging)

@@ -30,6 +30,7 @@ SCHEMAS = {
     "applicants": f"applicant_id bigint, file_name string, applied_at timestamp_ntz, {PERSON}",
     "labelled_points": POINT,
     "wide_points": POINT,
+    "sparse_points": "point_id bigint, feature_indices array<int>, feature_values array<double>, targets double",
     "artist_lines": LINE,
     "review_lines": LINE,
     "insurance_lines": LINE,

@@ -6,6 +6,7 @@ import pytest
 
 from tallyfit.operators.lookup import BROADCAST_LIMIT_SETTING
 from tallyfit.session import get_session
+from tallyfit.sources.batches import BUCKET_BYTES_SETTING
 from tests import odd_tables
 from tests.support import Tables
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The smallest of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sets, such as sf0.001.", pytrace=False)
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
@@ -90,6 +93,7 @@ def as_if_large(change_settings):
     change_settings(
         {
             BROADCAST_LIMIT_SETTING: "400",
+            BUCKET_BYTES_SETTING: "8000",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "7",

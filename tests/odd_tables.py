@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<int>": pa.list_(pa.int32()),
     "array<double>": pa.list_(pa.float64()),
 }
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
@@ -171,6 +172,17 @@ INSURANCE_LINES = [
     "",
 ]
 
+SPARSE_POINTS = [
+    ([0, 7, 49_999], [1.0, 0.0, -2.0], 3.0),
+    ([0, 7, 49_999], [1.0, 0.0, -2.0], 3.0),
+    ([7], [2.5], -1.0),
+    ([], [], 0.5),
+    ([0], [1.0], None),
+    ([0], [1.0], NAN),
+    *((indices, [1.0, 2.0], 1.0) for indices in (None, [1], [3, 3], [4, 2], [-1, 2], [2, 50_000], [None, 2])),
+    *(([1, 2], values, 1.0) for values in (None, [1.0, None], [NAN, 1.0], [1.0, INF])),
+]
+
 
 def with_copies(rows):
     return rows + rows[::5] + [rows[1]] * 9
@@ -187,6 +199,7 @@ ROWS = {
     "applicants": with_copies([applicant(i) for i in ids(40)]),
     "labelled_points": points(3, (1.5, 0.3, -0.7), 40),
     "wide_points": points(48, [i / 10 - 2 for i in range(48)], 30),
+    "sparse_points": [(i, *point) for i, point in enumerate(SPARSE_POINTS)],
     "artist_lines": files(",".join(column.split()[0] for column in SCHEMAS["artists"].split(", ")), ARTIST_LINES),
     "review_lines": files("Review,Rating", REVIEW_LINES),
     "insurance_lines": files("age,sex,bmi,children,smoker,charges", INSURANCE_LINES),

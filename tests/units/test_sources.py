@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyfit.operators import lines
 from tallyfit.sources import catalog, files, storage
 from tallyfit.sources.batches import BatchFolder
-from tallyfit.sources.tables import LINE, small_table
-from tests.support import assert_rows
+from tallyfit.sources.tables import LINE, read_table, small_table
+from tests.support import assert_rows, physical_plan
 
 
 def text_file(folder, name, contents):
@@ -72,10 +72,25 @@ def test_lines_keep_their_order_when_files_are_split(spark, change_settings, tmp
 def test_a_tail_may_be_all_blank_lines_or_part_of_one_long_line(spark):
     contents = [("blank", "")] * 1100 + [("short", "x")] * 600 + [("long", "a"), ("long", "é" * 600)]
     table = small_table(spark, [(i, *line) for i, line in enumerate(contents)], LINE)
-    tails = lines.file_tails(table).groupBy("file_name").agg(F.min("line_no"), F.count("*"))
+    ends = lines.file_ends(table.repartition(5))
+    tails = ends.where("side = 'tail'").groupBy("file_name").agg(F.min("line_no"), F.count("*"))
     assert_rows(tails, [("blank", 77, 1024), ("short", 89, 512), ("long", 2, 1)])
 
 
+def test_previews_take_one_scan_and_one_shuffle(spark, sample):
+    plan = physical_plan(lines.file_ends(read_table(spark, sample.folder, "review_lines")))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort ")] == [1, 1, 1]
+
+
+def test_a_quoted_line_break_is_read_whole_or_refused(spark, tmp_path):
+    source = text_file(tmp_path, "in.csv", 'Review,Rating\n"first ""line""\nsecond",5\n')
+    with pytest.raises(ValueError, match="multi-line"):
+        files.read_dataset(spark, source)
+    assert_rows(files.read_dataset(spark, source, multi_line=True), [('first "line"\nsecond', 5)])
+    harmless = text_file(tmp_path, "fine.csv", 'Review,Rating\na 5" screen,4\n"a ""b"", c",5\n')
+    assert files.read_dataset(spark, harmless).count() == 2
+
+
 def test_catalog_loads_match_columns_by_name(spark, tmp_path):
     database = catalog.create_database(spark, str(tmp_path / "it's here"))
     table = f"{database}.pairs"
@@ -118,6 +133,6 @@ def test_an_append_that_stopped_before_attaching_a_batch_resumes(spark, tmp_path
     next(reopened().batches.write_each(rows, "batch_no"))
     assert reopened().scan().isEmpty()
     for _ in range(2):
-        reopened().fill(spark.range(1))
+        reopened().append(-1, spark.range(1))
         reopened().append_batches(rows, "batch_no")
         assert_rows(reopened().scan(), zip([0, *range(9)]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.corpus_index import CorpusIndex
 from tallyfit.operators.tfidf import tfidf
 from tallyfit.operators.versions import ChangeLog, RunningTotals, VersionedTable, counter_growth
+from tallyfit.sources.batches import BUCKET_BYTES_SETTING
 from tallyfit.sources.tables import small_table
 from tests.support import assert_rows
 
@@ -38,6 +39,28 @@ def test_totals_catch_up_with_the_log_after_a_stop_and_ignore_replays(spark, tmp
         assert_rows(totals.read(), [("green", 2), ("blue", 1)])
 
 
+def test_a_small_batch_reads_about_as_much_when_the_table_is_ten_times_larger(spark, change_settings, tmp_path):
+    change_settings({BUCKET_BYTES_SETTING: "200000"})
+
+    def records(count, version):
+        return spark.range(count).selectExpr("string(id) AS key", f"{version} AS version", "sha1(string(id)) AS colour")
+
+    def bytes_read():
+        return sum(store.getBytesRead() for store in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    costs = []
+    for count in (20_000, 200_000):
+        log = ChangeLog(spark, f"{tmp_path}/{count}", RECORD, "key", ["version"])
+        log.record(records(count, 1))
+        log.compact_every = 1
+        before = bytes_read()
+        log.record(records(3, 2))
+        costs.append(bytes_read() - before)
+        assert_rows(log.batches.read([1]).groupBy("version", "sign").count(), [(1, -1, 3), (2, 1, 3)])
+        assert_rows(log.read().groupBy("version").count(), [(1, count - 3), (2, 3)])
+    assert 0 < costs[1] < 1.5 * costs[0]
+
+
 def test_an_index_equals_a_fresh_computation_after_edits_and_withdrawals(spark, tmp_path):
     def reopened():
         return CorpusIndex(spark, str(tmp_path), "id", "text", live=F.col("text").isNotNull())
