@@ -1,11 +1,13 @@
-"""Backfills of the stream jobs from the stored tables.
+"""Stream jobs that follow the stored tables.
 
-Each one lands its table in ``<output>/inbox`` in instalments, runs the stream after each from the progress saved in
-``<output>/progress``, and returns the result so far. That result doesn't depend on arrival order, batch cuts or
-restarts. To carry on, let Parquet files land in the inbox and run the job again with the same ``output``.
+Each one streams its table's files from the progress saved in ``<output>/progress``, and returns the result so far.
+That result doesn't depend on arrival order, batch cuts or restarts. To carry on, add Parquet files to the table and
+run the job again with the same ``output``. If files were rewritten instead, it starts afresh in a subfolder.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +17,13 @@ from tallyfit.operators.tfidf import Dictionary, count_holders
 from tallyfit.plans.inputs import CHARGES, DEPLOYED_MODEL, WIDE_WIDTH, read_corpus
 from tallyfit.regression.tabular import TabularModel, export_model_csv, import_model_csv
 from tallyfit.sources.storage import exists, new_folder, write_once
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import SCHEMAS, read_table, table_path
 from tallyfit.streaming import artists, models, reviews
+from tallyfit.streaming.base import follow_table
+
+
+def _follow(spark: SparkSession, data_dir: str, table: str, output: str, make_job: Callable) -> DataFrame:
+    return follow_table(spark, table_path(data_dir, table), SCHEMAS[table], output, make_job)
 
 
 def _deploy_model(spark: SparkSession, data_dir: str, folder: str) -> TabularModel:
@@ -37,8 +44,7 @@ def stream_artist_file_ingest(spark: SparkSession, data_dir: str, output: str |
     Returns: per ``file_name``: ``rows_loaded``, and the ``short_rows`` and ``long_rows`` with fewer or more fields.
     Writes: the table to ``artists``.
     """
-    job = artists.ExportIngest(spark, output or new_folder(spark, "export-ingest"))
-    return job.backfill(read_table(spark, data_dir, "artist_lines"), by="file_name")
+    return _follow(spark, data_dir, "artist_lines", output or new_folder(spark, "export-ingest"), artists.ExportIngest)
 
 
 def stream_tag_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,8 +57,7 @@ def stream_tag_counts(spark: SparkSession, data_dir: str, output: str | None = N
     Returns: per ``tag`` in any current record: ``artist_count`` and ``scrobbles``.
     Writes: the changed records to ``artists``, and the running totals to ``tag_counts``.
     """
-    job = artists.TagCounts(spark, output or new_folder(spark, "tag-counts"))
-    return job.backfill(read_table(spark, data_dir, "artist_updates"), by="batch_no")
+    return _follow(spark, data_dir, "artist_updates", output or new_folder(spark, "tag-counts"), artists.TagCounts)
 
 
 def stream_top_scrobbled(
@@ -65,10 +70,10 @@ def stream_top_scrobbled(
 
     Reads: ``artist_updates``.
     Returns: per ``mbid`` in the top ``places``: ``artist_mb``, ``scrobbles_lastfm`` and ``place``.
-    Writes: the current records to ``artists``, and a chart after each batch to ``charts``.
+    Writes: the current records to ``artists``, and after each batch the ``charts`` and their ``contenders``.
     """
-    job = artists.ScrobbleChart(spark, output or new_folder(spark, "scrobble-chart"), places)
-    return job.backfill(read_table(spark, data_dir, "artist_updates"), by="batch_no")
+    job = partial(artists.ScrobbleChart, places=places)
+    return _follow(spark, data_dir, "artist_updates", output or new_folder(spark, "scrobble-chart"), job)
 
 
 def stream_document_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,8 +85,8 @@ def stream_document_frequencies(spark: SparkSession, data_dir: str, output: str
     Returns: per ``word`` in any current review: ``num_docs`` and ``idf``.
     Writes: each version's words to ``term_counts``, and the running totals to ``dictionary``.
     """
-    job = reviews.DocumentFrequencies(spark, output or new_folder(spark, "document-frequencies"))
-    return job.backfill(read_table(spark, data_dir, "review_feed"), by="delivery_id")
+    output = output or new_folder(spark, "document-frequencies")
+    return _follow(spark, data_dir, "review_feed", output, reviews.DocumentFrequencies)
 
 
 def stream_weekly_top_words(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 20) -> DataFrame:
@@ -93,8 +98,8 @@ def stream_weekly_top_words(spark: SparkSession, data_dir: str, output: str | No
     Returns: up to ``k`` rows per ``week_start``, a Monday: ``word``, ``place`` and ``num_docs``.
     Writes: the running totals to ``weekly_counts``.
     """
-    job = reviews.WeeklyTopWords(spark, output or new_folder(spark, "weekly-words"), k)
-    return job.backfill(read_table(spark, data_dir, "review_feed"), by="delivery_id")
+    job = partial(reviews.WeeklyTopWords, k=k)
+    return _follow(spark, data_dir, "review_feed", output or new_folder(spark, "weekly-words"), job)
 
 
 def stream_review_keywords(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 3) -> DataFrame:
@@ -111,8 +116,8 @@ def stream_review_keywords(spark: SparkSession, data_dir: str, output: str | Non
     holders = count_holders(read_corpus(spark, data_dir), words("review"))
     write_once(spark, holders.write.format("parquet"), f"{output}/dictionary")
     dictionary = Dictionary(spark.read.schema(holders.schema).parquet(f"{output}/dictionary"))
-    job = reviews.ReviewKeywords(spark, output, dictionary, k)
-    return job.backfill(read_table(spark, data_dir, "review_feed"), by="delivery_id")
+    job = partial(reviews.ReviewKeywords, dictionary=dictionary, k=k)
+    return _follow(spark, data_dir, "review_feed", output, job)
 
 
 def stream_score_applicants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,8 +130,8 @@ def stream_score_applicants(spark: SparkSession, data_dir: str, output: str | No
     Writes: the ``model`` once, and all applicants to ``predictions``, in a folder for each status.
     """
     output = output or new_folder(spark, "applicant-scoring")
-    job = models.Scoring(spark, output, _deploy_model(spark, data_dir, f"{output}/model"), key="applicant_id")
-    return job.backfill(read_table(spark, data_dir, "applicants"), by="applicant_id")
+    job = partial(models.Scoring, model=_deploy_model(spark, data_dir, f"{output}/model"), key="applicant_id")
+    return _follow(spark, data_dir, "applicants", output, job)
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -141,8 +146,8 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or new_folder(spark, "model-monitor")
     model = _deploy_model(spark, data_dir, f"{output}/model")
-    job = models.ModelMonitor(spark, output, model, key="applicant_id", time="applied_at", label="charges")
-    return job.backfill(read_table(spark, data_dir, "applicants"), by="applicant_id")
+    job = partial(models.ModelMonitor, model=model, key="applicant_id", time="applied_at", label="charges")
+    return _follow(spark, data_dir, "applicants", output, job)
 
 
 def stream_regression_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -154,5 +159,5 @@ def stream_regression_refit(spark: SparkSession, data_dir: str, output: str | No
     Returns: per ``position``, with the bias last: the latest ``coefficient``, and ``rows_used``.
     Writes: the model after each batch to ``models``.
     """
-    job = models.RegressionRefit(spark, output or new_folder(spark, "refit"), "features", "targets", WIDE_WIDTH)
-    return job.backfill(read_table(spark, data_dir, "wide_points"), by="point_id")
+    job = partial(models.RegressionRefit, features="features", label="targets", width=WIDE_WIDTH)
+    return _follow(spark, data_dir, "wide_points", output or new_folder(spark, "refit"), job)

@@ -10,12 +10,15 @@ from tallyfit.functions.text import tag_list
 from tallyfit.operators.ranking import top_with_ties
 from tallyfit.operators.versions import ChangeLog, RunningTotals, VersionedTable
 from tallyfit.sources.batches import BatchFolder
+from tallyfit.sources.storage import measured_checkpoint
 from tallyfit.sources.tables import ARTIST
 from tallyfit.streaming.base import StreamJob
 
 # An artist's current record is the one fetched last; among equals, the one with the greatest id.
 VERSION = ("fetched_at", "update_id")
 VERSIONED_KEY = "mbid string, fetched_at timestamp_ntz, update_id bigint"
+# Beside a chart, so many times its places are tracked. All artists are read only if nearly all of those fall back.
+CONTENDERS_PER_PLACE = 10
 
 
 class ExportIngest(StreamJob):
@@ -81,6 +84,7 @@ class ScrobbleChart(StreamJob):
         columns = "artist_mb string, scrobbles_lastfm int"
         self.artists = VersionedTable(spark, f"{folder}/artists", f"{VERSIONED_KEY}, {columns}", "mbid", VERSION)
         self.charts = BatchFolder(spark, f"{folder}/charts", f"mbid string, {columns}, place int")
+        self.contenders = BatchFolder(spark, f"{folder}/contenders", self.charts.schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.merge)
@@ -88,7 +92,21 @@ class ScrobbleChart(StreamJob):
     def merge(self, updates: DataFrame, number: int) -> None:
         """Apply one batch. All artists are kept, since a corrected count can let any of them into the chart."""
         self.artists.add(number, updates)
-        self.charts.write(number, top_with_ties(self.artists.read(), "scrobbles_lastfm", self.places))
+        leading = self._contenders_after(updates, number)
+        self.contenders.write(number, top_with_ties(leading, "scrobbles_lastfm", CONTENDERS_PER_PLACE * self.places))
+        self.charts.write(number, self.contenders.read([number]).where(F.col("place") <= self.places))
+
+    def _contenders_after(self, updates: DataFrame, number: int) -> DataFrame:
+        """All artists with at least the scrobbles of the last contender, or the whole table if those are too few."""
+        earlier = self.contenders.read([batch for batch in self.contenders.numbers() if batch == number - 1])
+        (least,) = earlier.agg(F.min("scrobbles_lastfm")).first()
+        if least is None:
+            return self.artists.read()
+        refreshed = self.artists.fold(self.artists.versions_of(updates))
+        others = earlier.join(refreshed.select("mbid"), "mbid", "left_anti")
+        both = others.unionByName(refreshed, allowMissingColumns=True).where(F.col("scrobbles_lastfm") >= least)
+        leading, found = measured_checkpoint(both, rows=F.count("*"))
+        return leading if found["rows"] >= self.places else self.artists.read()
 
     def result(self) -> DataFrame:
         """The latest chart."""

@@ -1,7 +1,8 @@
 """What all stream jobs share: reading a landing folder, running, and dropping redelivered rows."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfit.operators.batchwise import first_of_each
 from tallyfit.sources.batches import BatchFolder
-from tallyfit.sources.storage import checkpoint
+from tallyfit.sources.storage import checkpoint, list_files, list_names, literal_path, measured_checkpoint
 
+logger = logging.getLogger(__name__)
 
-def read_stream(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, at any depth. ``maxBytesPerTrigger`` bounds a batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
+# By default Spark passes over a file that arrives with a time a week before the newest that it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
+def read_stream(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """A Parquet file, or those that arrive in a folder at any depth. ``maxBytesPerTrigger`` bounds a batch."""
+    # Spark streams from a single file only if a pattern names it.
+    folder, slash, name = literal_path(path.rstrip("/")).rpartition("/")
+    pattern = folder + slash + "{" + name.replace(",", r"\,") + "}"
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_AGE | options).parquet(pattern)
 
 
 def read_line_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The text files that arrive in ``folder``, at any depth, as ``(file_name, line)``."""
-    lines = spark.readStream.options(recursiveFileLookup=True, **options).text(folder)
+    lines = spark.readStream.options(recursiveFileLookup=True, **ANY_AGE | options).text(folder)
     return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
@@ -70,17 +79,34 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def backfill(self, history: DataFrame, by: str, instalments: int = 2) -> DataFrame:
-        """Feed a stored table to the job in instalments, and return the result.
-
-        Rows with the same ``by`` travel together. The job restarts from its saved progress for each
-        instalment, so a backfill that stops loses one instalment at most and can simply be run again.
-        """
-        inbox = BatchFolder(self.spark, f"{self.folder}/inbox", history.schema.toDDL())
-        caught_up = False
-        for _ in inbox.write_each(history, F.pmod(F.xxhash64(by), F.lit(instalments))):
-            self.catch_up(read_stream(self.spark, inbox.folder, inbox.schema))
-            caught_up = True
-        if not caught_up:
-            self.catch_up(read_stream(self.spark, inbox.folder, inbox.schema))
-        return self.result()
+
+def follow_table(
+    spark: SparkSession, path: str, schema: str, folder: str, make_job: Callable[[SparkSession, str], StreamJob]
+) -> DataFrame:
+    """Stream the files that a table has gained since the last run into a job kept in ``folder``; return its result.
+
+    Rows that were counted cannot be taken back. If a file of an earlier run has been changed or removed, the job
+    therefore starts afresh in ``<folder>/generation-<n>``, so that its result always describes the table as it is.
+    """
+    generation = sum(name.startswith("generation-") for name in list_names(spark, folder))
+    files = list_files(spark, path)
+    while not _note_files(files, current := f"{folder}/generation-{generation}" if generation else folder):
+        logger.warning("Files of %s have changed since %s read them. Starting afresh beside it.", path, current)
+        generation += 1
+    job = make_job(spark, current)
+    job.catch_up(read_stream(spark, path, schema))
+    return job.result()
+
+
+def _note_files(files: DataFrame, folder: str) -> bool:
+    """Add ``files`` to those that the job in ``folder`` has seen, provided that all of those are still among them."""
+    seen = BatchFolder(files.sparkSession, f"{folder}/sources", files.schema.toDDL())
+    both = files.withColumn("age", F.lit(-1)).unionByName(seen.read().withColumn("age", F.lit(1)))
+    changes, found = measured_checkpoint(
+        both.groupBy(*files.columns).agg(F.sum("age").alias("age")).where(F.col("age") != 0),
+        changed=F.count("*"),
+        gone=F.count_if(F.col("age") > 0),
+    )
+    if found["changed"] and not found["gone"]:
+        seen.write(len(seen.numbers()), changes)
+    return not found["gone"]

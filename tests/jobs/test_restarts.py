@@ -1,7 +1,11 @@
 """Jobs that keep state give the same result after redeliveries, stops and reruns."""
 
+import os
+import shutil
 from dataclasses import replace
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +15,7 @@ from tallyfit.operators.features import column_ranges
 from tallyfit.operators.tfidf import Dictionary
 from tallyfit.plans import all_jobs, streams, streams_sql
 from tallyfit.plans.inputs import CHARGES, DEPLOYED_MODEL, read_corpus
-from tallyfit.sources.tables import SCHEMAS, read_table
+from tallyfit.sources.tables import SCHEMAS, read_table, table_path
 from tallyfit.streaming import artists, models, reviews
 from tallyfit.streaming.base import read_stream
 from tests.support import assert_matches_sql, assert_rows, statement_of
@@ -21,7 +25,9 @@ from tests.support import assert_matches_sql, assert_rows, statement_of
     "name",
     [
         "dataset_land_and_copy",
+        "landing_folder_job",
         "pokes_overwrite_load",
+        "artists_next_export_job",
         "artists_append_load",
         "artists_upsert",
         "tfidf_incremental_update",
@@ -35,6 +41,97 @@ def test_running_again_doubles_nothing(spark, odd, tmp_path, name):
     assert_matches_sql(job(spark, odd.folder, str(tmp_path)), odd, statement_of(job))
 
 
+def deliver(data_dir, table, name, rows):
+    """Add a file to a table that is a folder."""
+    os.makedirs(table_path(data_dir, table), exist_ok=True)
+    pq.write_table(rows, f"{table_path(data_dir, table)}/{name}.parquet")
+
+
+def without_table(tables, table, folder):
+    """A copy of a data folder that lacks one table, and that table's rows."""
+    shutil.copytree(tables.folder, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    return str(folder), pq.read_table(table_path(tables.folder, table))
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_artist_file_ingest", "artist_lines"),
+        ("stream_tag_counts", "artist_updates"),
+        ("stream_top_scrobbled", "artist_updates"),
+        ("stream_document_frequencies", "review_feed"),
+        ("stream_weekly_top_words", "review_feed"),
+        ("stream_review_keywords", "review_feed"),
+        ("stream_score_applicants", "applicants"),
+        ("stream_model_monitor", "applicants"),
+        ("stream_regression_refit", "wide_points"),
+    ],
+)
+def test_a_stream_run_on_half_its_table_and_restarted_on_all_equals_a_fresh_run(spark, odd, tmp_path, name, table):
+    job, output = all_jobs()[name], str(tmp_path / "output")
+    data_dir, rows = without_table(odd, table, tmp_path / "data")
+    deliver(data_dir, table, "first", rows[: len(rows) // 2])
+    job(spark, data_dir, output)
+    deliver(data_dir, table, "second", rows[len(rows) // 2 :])
+    os.utime(f"{table_path(data_dir, table)}/second.parquet", (10**9, 10**9))
+    expected = odd.rows(statement_of(job)) if statement_of(job) else job(spark, odd.folder).collect()
+    assert_rows(job(spark, data_dir, output), expected)
+    assert "generation-1" not in os.listdir(output)
+
+
+def test_a_stream_starts_afresh_if_its_table_was_rewritten_or_moved(spark, odd, tmp_path):
+    job, output = streams.stream_artist_file_ingest, str(tmp_path / "output")
+    data_dir, rows = without_table(odd, "artist_lines", tmp_path / "data")
+    deliver(data_dir, "artist_lines", "only", rows[: len(rows) // 2])
+    job(spark, data_dir, output)
+    deliver(data_dir, "artist_lines", "only", rows)
+    for folder in (data_dir, data_dir, odd.folder):
+        assert_matches_sql(job(spark, folder, output), odd, statement_of(job))
+    assert sorted(name for name in os.listdir(output) if "generation" in name) == ["generation-1", "generation-2"]
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("dataset_land_and_copy", "insurance_lines"),
+        ("artists_table_load", "artist_lines"),
+        ("artists_report_job", "artist_lines"),
+    ],
+)
+def test_a_load_adds_the_files_that_came_since_its_last_run(spark, odd, tmp_path, name, table):
+    job, output = all_jobs()[name], str(tmp_path / "output")
+    data_dir, rows = without_table(odd, table, tmp_path / "data")
+    deliver(data_dir, table, "first", rows.filter(pc.field("file_name") == rows["file_name"][0]))
+    job(spark, data_dir, output)
+    assert_matches_sql(job(spark, odd.folder, output), odd, statement_of(job))
+
+
+@pytest.mark.parametrize("name", ["artists_append_load", "artists_upsert", "approx_tag_reach"])
+def test_late_rows_of_a_stored_batch_are_not_passed_over(spark, odd, tmp_path, name):
+    job, output = all_jobs()[name], str(tmp_path / "output")
+    data_dir, rows = without_table(odd, "artist_updates", tmp_path / "data")
+    deliver(data_dir, "artist_updates", "early", rows[1:])
+    job(spark, data_dir, output)
+    with pytest.raises(ValueError, match="unlike when it was stored"):
+        job(spark, odd.folder, output)
+
+
+def test_a_chart_finds_new_leaders_when_all_its_contenders_fall_back(spark, tmp_path):
+    def updates(first, last, update_id, scrobbles):
+        columns = f"{update_id}L AS update_id", "timestamp_ntz'2025-01-01' AS fetched_at", "'' AS artist_mb"
+        return spark.range(first, last).selectExpr("string(id) AS mbid", f"int({scrobbles}) AS scrobbles_lastfm", *columns)
+
+    chart = artists.ScrobbleChart(spark, str(tmp_path), places=2)
+    batches = [
+        (updates(0, 100, 0, "id"), ["99", "98"]),
+        (updates(99, 100, 1, "0").union(updates(3, 4, 1, "500")).union(updates(4, 5, -1, "900")), ["3", "98"]),
+        (updates(70, 100, 2, "NULL"), ["3", "69"]),
+    ]
+    for number, (batch, leaders) in enumerate(batches):
+        chart.merge(batch, number)
+        assert_rows(chart.result().select("place", "mbid"), enumerate(leaders, 1))
+
+
 @pytest.fixture
 def rough_ride(spark, odd, tmp_path, monkeypatch):
     """A function that feeds a table to a stream job in two overlapping deliveries.
