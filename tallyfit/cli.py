@@ -9,7 +9,6 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from tallyfit.functions.text import words
 from tallyfit.operators.matrix import tfidf_matrix
 from tallyfit.operators.ranking import assign_row_id
 from tallyfit.operators.relational import drop_empty_rows
@@ -82,16 +81,15 @@ def ingest_exports(args: argparse.Namespace) -> None:
 
 def weigh_texts(args: argparse.Namespace) -> None:
     """Compute the TF-IDF of a text column of any table, in long form or as a matrix."""
-    if args.pivot and args.profile != "standard":
-        raise UsageError("--pivot works with the standard profile only")
-    rows = files.read_dataset(get_session(), args.source)
+    rows = files.read_dataset(get_session(), args.source, args.multi_line)
     docs, key = drop_empty_rows(rows, [name for name in rows.columns if name != args.key]), args.key or "doc_id"
     if not args.key:
         docs = assign_row_id(docs, name=key)
         docs.write.parquet(f"{args.output}/documents")
 
     if args.pivot:
-        weights = tfidf_matrix(docs, key, words(args.text), args.top or VOCABULARY_SIZE)
+        tokenizer, norm = PROFILES[args.profile]
+        weights = tfidf_matrix(docs, key, tokenizer(args.text), args.top or VOCABULARY_SIZE, norm)
     else:
         weights = tfidf(docs, key, args.text, args.top, args.profile)
     weights.write.parquet(f"{args.output}/weights")
@@ -169,6 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
     weigh.add_argument("--key", help="a column of unique ids; without one, the rows are given ids and written too")
     weigh.add_argument("--top", type=int, help="keep only this many of the most widespread words")
     weigh.add_argument("--profile", choices=PROFILES, default="standard", help="the rules for cleaning and counting")
+    weigh.add_argument("--multi-line", action="store_true", help="let quoted CSV fields hold line breaks")
     weigh.add_argument("--pivot", action="store_true", help=f"one column per word, by default {VOCABULARY_SIZE}")
 
     train = command("train", train_model)

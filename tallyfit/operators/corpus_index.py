@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.text import token_runs, word_and_count, words
-from tallyfit.operators.tfidf import Dictionary, held_words, term_frequency
+from tallyfit.functions.text import words
+from tallyfit.operators.tfidf import Dictionary, count_terms, held_words, term_frequency
 from tallyfit.operators.versions import ChangeLog, RunningTotals
 
 DOCUMENT = (
@@ -48,9 +48,7 @@ class CorpusIndex:
 
 
 def _count_terms(versions: DataFrame) -> DataFrame:
-    terms = F.transform(token_runs("tokens"), lambda run: F.struct(*word_and_count(run)))
-    tokenized = versions.withColumn("tokens", words("text"))
-    return tokenized.withColumns({"total_words": F.array_size("tokens"), "terms": terms})
+    return count_terms(versions, versions.columns, words("text"))
 
 
 def _holder_changes(changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from tallyfit.functions.numeric import finite_or_null, is_finite, seeded_uniform, unit_scale
 from tallyfit.functions.vectors import dot, has_bad_element
@@ -89,6 +89,21 @@ def feature_array(df: DataFrame, column: str) -> Column:
     raise TypeError(f"Column {column} must hold vectors or numeric arrays, not {data_type.simpleString()}.")
 
 
+def feature_cells(df: DataFrame, column: str) -> Column:
+    """A vector column as a struct of ``size``, ``indices`` and ``values``, in which a dense vector has null indices.
+
+    It takes what ``feature_array`` takes, and also structs with those three fields. Sparse vectors stay sparse.
+    """
+    data_type = df.schema[column].dataType
+    if isinstance(data_type, (VectorUDT, StructType)):
+        parts = F.unwrap_udt(column) if isinstance(data_type, VectorUDT) else F.col(column)
+        size, indices, values = parts["size"], parts["indices"], parts["values"].cast("array<double>")
+    else:
+        size, indices, values = F.lit(None), F.lit(None), feature_array(df, column)
+    size = F.coalesce(size.cast("int"), F.array_size(values))
+    return F.struct(size.alias("size"), indices.cast("array<int>").alias("indices"), values.alias("values"))
+
+
 def assemble_vector(df: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
     """Concatenate scalar and vector columns into one ``array<double>`` column."""
     scalars = {column for column in columns if isinstance(df.schema[column].dataType, NumericType)}
@@ -110,7 +125,7 @@ def feature_dimension(df: DataFrame, column: str) -> int:
     declared = df.schema[column].metadata.get("ml_attr", {}).get("num_attrs")
     if declared is not None:
         return declared
-    widths = df.select(F.array_size(feature_array(df, column)).alias("width")).dropna()
+    widths = df.select(feature_cells(df, column)["size"].alias("width")).dropna()
     commonest = widths.groupBy("width").count().orderBy(F.desc("count"), "width").first()
     return commonest.width if commonest else 0
 

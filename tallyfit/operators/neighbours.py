@@ -9,8 +9,8 @@ A few probe vectors are searched exactly. More sorts are added until the probes
 wanted share of their true best similarities.
 """
 
+import logging
 import math
-import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from tallyfit.functions.numeric import seeded_hash
 from tallyfit.functions.vectors import squared_length
 from tallyfit.operators.batchwise import first_of_each, matrix_to_lists, mixed_uniform, owners, places_in, rebatch
-from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.relational import shuffle_width
-from tallyfit.operators.sparse import sparse_vectors
-from tallyfit.operators.tfidf import Dictionary, count_holders
+from tallyfit.operators.sparse import vectors_of_terms
+from tallyfit.operators.tfidf import Dictionary, count_holders, store_terms
 from tallyfit.sources.storage import checkpoint, measured_checkpoint
 
+logger = logging.getLogger(__name__)
+
 # The terms that decide a vector's place in one sort.
 DRAWS = 3
 # A term is drawn in proportion to this power of its value, since the heaviest terms make most of a cosine.
@@ -37,8 +38,6 @@ PULL_POWER = 3
 SORTS_PER_PASS = 64
 # A tile's shared terms are multiplied this many at a time, which bounds a task's memory.
 SLAB_TERMS = 4096
-# Sets with more terms than this are matched by a join and never gathered in one row.
-LARGE_SET = 20_000
 
 Metric = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -58,7 +57,6 @@ class NeighbourSearch:
     """Finds up to ``k`` others per vector with a positive similarity of at least ``min_similarity``.
 
     The search goes on until the ``probes`` have the share ``recall`` of their true best similarities.
-    A caller who would rather have a rougher result sooner can set ``max_sorts``, and is warned if it bites.
     """
 
     metric: Metric
@@ -68,14 +66,14 @@ class NeighbourSearch:
     probes: int = 512
     tile_rows: int = 512
     first_sorts: int = 6
-    max_sorts: int | None = None
 
     def matches(self, vectors: DataFrame) -> DataFrame:
         """``(id, other, similarity)`` for rows of ``id``, ``terms``, positive ``values`` and ``mass``.
 
         ``mass`` is the squared length. Terms that no other vector holds count in it, but need not be listed.
+        ``vectors`` is read several times, so it should be stored.
         """
-        vectors = checkpoint(vectors).where(F.array_size("terms") > 0)
+        vectors = vectors.where(F.array_size("terms") > 0)
         lot = seeded_hash(0, "id")
         probes = vectors.withColumn("lot", lot).orderBy("lot").limit(self.probes).toArrow()
         is_probe = lot <= max(probes["lot"].to_pylist(), default=0)
@@ -89,11 +87,9 @@ class NeighbourSearch:
                 attained=F.sum(F.when(is_probe, F.col("similarity"))),
             )
             attained = audit["attained"] or 0.0
+            logger.info("After %d sorts, the probes have a similarity of %.1f out of %.1f.", sorts.stop, attained, attainable)
             if attained >= self.recall * attainable or math.isclose(attained, attainable):
                 return found
-            if self.max_sorts is not None and sorts.stop >= self.max_sorts:
-                warnings.warn(f"Neighbour search stopped at a recall of {attained / attainable:.3f}.", stacklevel=2)
-                return found
             sorts = range(sorts.stop, sorts.stop + min(sorts.stop, SORTS_PER_PASS))
 
     def best(self, matches: DataFrame) -> DataFrame:
@@ -205,15 +201,16 @@ def similar_documents(docs: DataFrame, key: str, tokens: Column, k: int = 3, rec
     """``neighbour_lists`` of all documents, by the cosine of their TF-IDF vectors."""
     # Words that only one document holds cannot make a match. They get the index -1, and only add to the length.
     index = F.when(F.col("num_docs") > 1, F.shiftrightunsigned(F.xxhash64("word"), 1)).otherwise(-1)
-    dictionary = Dictionary(count_holders(docs, tokens).withColumn("word_index", index))
+    counted = store_terms(docs, [key], tokens)
+    dictionary = Dictionary(count_holders(counted, F.col("terms.word")).withColumn("word_index", index))
     cells = F.arrays_zip(F.col("indices").alias("terms"), F.col("weights").alias("values"))
-    vectors = sparse_vectors(docs, [key], tokens, dictionary).select(
+    vectors = vectors_of_terms(counted, dictionary).select(
         F.col(key).alias("id"),
         F.filter(cells, lambda cell: (cell["terms"] >= 0) & (cell["values"] > 0)).alias("shared"),
         squared_length("weights").alias("mass"),
     )
     search = NeighbourSearch(cosine, k, recall=recall, first_sorts=4)
-    matches = search.matches(vectors.select("id", "shared.terms", "shared.values", "mass"))
+    matches = search.matches(checkpoint(vectors.select("id", "shared.terms", "shared.values", "mass")))
     return neighbour_lists(docs.select(key), matches)
 
 
@@ -224,35 +221,14 @@ def similar_sets(
     min_similarity: float = 0.4,
     min_size: int = 1,
     recall: float = 0.97,
-    large_set: int = LARGE_SET,
     **settings,
 ) -> DataFrame:
     """``neighbour_lists`` by Jaccard overlap of the items with at least ``min_size`` rows of ``(item, tag)``."""
-    holdings = checkpoint(holdings.select(item, "tag"))
-    sizes = Lookup(holdings.groupBy(item).agg(F.count("*").alias("size")), [item], "size", largest=F.max("size"))
-    members = sizes.attach(holdings, "size").where(F.col("size") >= min_size)
-
-    has_large_sets = (sizes.measures["largest"] or 0) > large_set
-    vectors = (
-        (members.where(F.col("size") <= large_set) if has_large_sets else holdings)
-        .groupBy(F.col(item).alias("id"))
+    sets = checkpoint(
+        holdings.groupBy(F.col(item).alias("id"))
         .agg(F.collect_list(F.xxhash64("tag")).alias("terms"), F.count("*").cast("double").alias("mass"))
         .where(F.col("mass") >= min_size)
-        .withColumn("values", F.array_repeat(F.lit(1.0), F.array_size("terms")))
     )
     search = NeighbourSearch(jaccard, k, min_similarity, recall, **settings)
-    matches = search.matches(vectors)
-    if has_large_sets:
-        exact = _match_large_sets(members.where(F.col("size") > large_set * min_similarity), item, large_set)
-        matches = search.best(matches.unionByName(exact.where(F.col("similarity") >= min_similarity)))
-    return neighbour_lists(sizes.table.where(F.col("size") >= min_size).select(item), matches)
-
-
-def _match_large_sets(members: DataFrame, item: str, large_set: int) -> DataFrame:
-    """Exact overlaps, both ways, between the few large sets and the sets big enough to resemble one."""
-    large = members.where(F.col("size") > large_set).select(F.col(item).alias("id"), "tag", "size")
-    partners = members.select(F.col(item).alias("other"), "tag", F.col("size").alias("other_size"))
-    overlap = F.count("*") / (F.max("size") + F.max("other_size") - F.count("*"))
-    shared = large.join(partners.hint("merge"), "tag").where(F.col("id") != F.col("other"))
-    matches = shared.groupBy("id", "other").agg(overlap.alias("similarity"))
-    return matches.union(matches.select("other", "id", "similarity"))
+    matches = search.matches(sets.withColumn("values", F.array_repeat(F.lit(1.0), F.array_size("terms"))))
+    return neighbour_lists(sets.select(F.col("id").alias(item)), matches)

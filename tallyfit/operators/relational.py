@@ -55,9 +55,9 @@ def filter_nonempty(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) != "")
 
 
-def fill_nulls(df: DataFrame, value: float = 0.0) -> DataFrame:
-    """Replace nulls in all numeric columns."""
-    return df.na.fill(value)
+def fill_nulls(df: DataFrame, value: float = 0.0, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace nulls in all numeric columns but ``keep``."""
+    return df.na.fill(value, [f"`{name.replace('`', '``')}`" for name in df.columns if name not in keep])
 
 
 def global_max(df: DataFrame, column: str) -> DataFrame:

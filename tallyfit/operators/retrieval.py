@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numeric import at_decimals
@@ -12,7 +12,7 @@ from tallyfit.operators import tfidf
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import best_per_group, top_per_group
 from tallyfit.operators.relational import filter_in, with_column_once
-from tallyfit.operators.sparse import sparse_vectors
+from tallyfit.operators.sparse import sparse_vectors, vectors_of_terms
 from tallyfit.sources.storage import checkpoint
 from tallyfit.sources.tables import small_table
 
@@ -28,9 +28,9 @@ def find_words(docs: DataFrame, keep: Sequence[str], text: str, wanted: Sequence
     )
 
 
-def _numbered_dictionary(docs: DataFrame, text: str) -> tfidf.Dictionary:
+def _numbered_dictionary(docs: DataFrame, tokens: Column) -> tfidf.Dictionary:
     """A dictionary for comparing vectors. Any unique index will do for that, so its words are not sorted."""
-    holders = tfidf.count_holders(docs, words(text))
+    holders = tfidf.count_holders(docs, tokens)
     return tfidf.Dictionary(holders.withColumn("word_index", F.monotonically_increasing_id()))
 
 
@@ -40,7 +40,7 @@ def search(docs: DataFrame, key: str, text: str, searches: Sequence[str], k: int
     Only documents that hold a searched word are weighted, and only their matching words are shuffled.
     """
     spark = docs.sparkSession
-    dictionary = _numbered_dictionary(docs, text)
+    dictionary = _numbered_dictionary(docs, words(text))
     asked = small_table(spark, [(search_text,) for search_text in set(searches)], "search_text string")
     frequencies = tfidf.term_frequency(tfidf.term_counts(asked, ["search_text"], words("search_text")))
     weighted = dictionary.table.join(F.broadcast(frequencies), "word").withColumn("tf_idf", F.col("tf") * F.col("idf"))
@@ -70,8 +70,8 @@ def representatives(docs: DataFrame, key: str, text: str, group: str) -> DataFra
 
     The centre stays a table of ``(group, word)`` sums, so no task ever holds a whole group.
     """
-    grouped = docs.where(F.col(group).isNotNull())
-    vectors = sparse_vectors(grouped, [key, group], words(text), _numbered_dictionary(docs, text))
+    counted = tfidf.store_terms(docs, [key, group], words(text))
+    vectors = vectors_of_terms(counted.dropna(subset=group), _numbered_dictionary(counted, F.col("terms.word")))
     unit_vectors = checkpoint(vectors.select(key, group, "indices", unit_length("weights").alias("weights")))
     cells = unit_vectors.select(key, group, sparse_cells("indices", "weights")).where(F.col("value") > 0)
     dots = checkpoint(

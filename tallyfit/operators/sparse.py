@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.text import hash_bucket
 from tallyfit.operators.batchwise import owners, places_in, term_shares, to_lists
-from tallyfit.operators.tfidf import Dictionary, term_counts, term_frequency
+from tallyfit.operators.tfidf import Dictionary, count_terms, term_frequency, unfold_terms
 
 # With this many hash buckets, their inverse document frequencies make a broadcast of 32 MB.
 MAX_BUCKETS = 2**22
@@ -25,32 +25,42 @@ def sparse_vectors(docs: DataFrame, keep: Sequence[str], tokens: Column, diction
 
     ``keep`` names the columns to carry along, and must identify a document. Unknown words are left out.
     """
+    return vectors_of_terms(count_terms(docs, keep, tokens), dictionary)
+
+
+def vectors_of_terms(counted: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """``sparse_vectors`` for the rows of ``count_terms`` or ``store_terms``."""
+    keep = counted.drop("total_words", "terms").columns
     weigh = _weigh_in_place if dictionary.lookup.fits_broadcast else _weigh_by_join
     dimension = F.lit(dictionary.size).cast("long").alias("dimension")
-    return weigh(docs, keep, tokens, dictionary).select(*keep, dimension, "indices", "weights")
+    return weigh(counted, keep, dictionary).select(*keep, dimension, "indices", "weights")
 
 
-def _weigh_in_place(docs: DataFrame, keep: Sequence[str], tokens: Column, dictionary: Dictionary) -> DataFrame:
+def _weigh_in_place(counted: DataFrame, keep: Sequence[str], dictionary: Dictionary) -> DataFrame:
     entries = dictionary.table.select("word", "word_index", "idf").toArrow().sort_by("word_index")
-    shared = docs.sparkSession.sparkContext.broadcast(entries)
+    shared = counted.sparkSession.sparkContext.broadcast(entries)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, indices, idf = (column.combine_chunks() for column in shared.value.columns)
         for batch in batches:
-            texts = batch["_tokens"]
-            rows, places, shares = term_shares(texts, places_in(words, texts.flatten()))
+            terms, rows = batch["terms"].flatten(), owners(batch["terms"])
+            places = places_in(words, terms.field("word"))
+            cells = np.argsort(rows * len(words) + places)
+            cells = cells[places[cells] >= 0]
+            rows, places = rows[cells], places[cells]
+            shares = terms.field("occurrences").to_numpy()[cells] / batch["total_words"].take(rows).to_numpy()
             yield (
-                batch.drop_columns("_tokens")
-                .append_column("indices", to_lists(indices.take(places), rows, len(texts)))
-                .append_column("weights", to_lists(shares * idf.to_numpy()[places], rows, len(texts)))
+                batch.select(keep)
+                .append_column("indices", to_lists(indices.take(places), rows, len(batch)))
+                .append_column("weights", to_lists(shares * idf.to_numpy()[places], rows, len(batch)))
             )
 
-    schema = f"{docs.select(*keep).schema.toDDL()}, indices array<bigint>, weights array<double>"
-    return docs.select(*keep, tokens.alias("_tokens")).mapInArrow(weigh, schema)
+    schema = f"{counted.select(*keep).schema.toDDL()}, indices array<bigint>, weights array<double>"
+    return counted.mapInArrow(weigh, schema)
 
 
-def _weigh_by_join(docs: DataFrame, keep: Sequence[str], tokens: Column, dictionary: Dictionary) -> DataFrame:
-    frequencies = term_frequency(term_counts(docs, keep, tokens, wordless=True))
+def _weigh_by_join(counted: DataFrame, keep: Sequence[str], dictionary: Dictionary) -> DataFrame:
+    frequencies = term_frequency(unfold_terms(counted, wordless=True))
     weights = dictionary.weigh(frequencies, "word_index", how="left")
     is_known_word = F.col("word").isNotNull() & F.col("word_index").isNotNull()
     cell = F.struct(F.col("word_index").alias("indices"), F.col("tf_idf").alias("weights"))

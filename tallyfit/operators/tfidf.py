@@ -1,7 +1,8 @@
 """TF-IDF in long form: one row per document and word.
 
 Words are counted inside each document's row, so the corpus itself is never shuffled. Only the
-per-word document counts are, after each task has combined its own.
+per-word document counts are, after each task has combined its own. Where all words are weighted,
+the counts are stored first, so that each text is tokenized once however the dictionary is then joined.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,8 @@ from tallyfit.functions.numeric import at_decimals
 from tallyfit.functions.text import strip_first_words, token_runs, word_and_count, words
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import number_rows, top_per_group, top_ranked
-from tallyfit.sources.storage import checkpoint, measured_checkpoint
+from tallyfit.sources.storage import checkpoint, measured_checkpoint, new_folder
+from tallyfit.sources.tables import write_table
 
 
 class Profile(NamedTuple):
@@ -60,6 +62,24 @@ def term_counts(docs: DataFrame, keep: Sequence[str], tokens: Column, wordless:
     return runs.select(*keep, "total_words", "distinct_words", *word_and_count("_run"))
 
 
+def count_terms(docs: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
+    """One row per document: ``keep``, ``total_words``, and ``terms``, a list of each ``word`` and its ``occurrences``."""
+    terms = F.transform(token_runs("_tokens"), lambda run: F.struct(*word_and_count(run)))
+    tokenized = docs.select(*keep, tokens.alias("_tokens"))
+    return tokenized.select(*keep, F.array_size("_tokens").alias("total_words"), terms.alias("terms"))
+
+
+def store_terms(docs: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
+    """``count_terms``, computed once into Parquet. A dictionary then reads only its column ``terms.word``."""
+    return write_table(count_terms(docs, keep, tokens), new_folder(docs.sparkSession, "term-counts"))
+
+
+def unfold_terms(counted: DataFrame, wordless: bool = False) -> DataFrame:
+    """The rows of ``term_counts`` from those of ``count_terms``."""
+    each_term = F.inline_outer("terms") if wordless else F.inline("terms")
+    return counted.select("*", F.array_size("terms").alias("distinct_words")).select("*", each_term).drop("terms")
+
+
 def term_frequency(counts: DataFrame, norm: str = "tokens", name: str = "tf") -> DataFrame:
     """Add each count divided by its document's length in ``tokens`` or ``distinct`` words."""
     return counts.withColumn(name, F.col("occurrences") / F.col(LENGTH_COLUMNS[norm]))
@@ -156,25 +176,35 @@ def tfidf(
     The cut removes rows and never changes a weight.
     """
     tokenizer, norm = PROFILES[profile] if isinstance(profile, str) else profile
-    holders = count_holders(docs, tokenizer(text))
-    if top_k is not None:
-        holders = holders.orderBy(*most_widespread()).limit(top_k + 1)
-    frequencies = term_frequency(term_counts(docs, [key], tokenizer(text)), norm)
-    return Dictionary(holders, n_docs).weigh(frequencies).select(key, "word", "tf_idf")
+    if top_k is None:
+        counted = store_terms(docs, [key], tokenizer(text))
+        holders, counts = count_holders(counted, F.col("terms.word")), unfold_terms(counted)
+    else:
+        # For a few words, reading the texts again is cheaper than storing the counts of all.
+        holders = count_holders(docs, tokenizer(text)).orderBy(*most_widespread()).limit(top_k + 1)
+        counts = term_counts(docs, [key], tokenizer(text))
+    return Dictionary(holders, n_docs).weigh(term_frequency(counts, norm)).select(key, "word", "tf_idf")
 
 
 def scoped_tfidf(docs: DataFrame, key: str, text: str, scope: str) -> DataFrame:
     """``(key, scope, word, tf_idf)`` where each value of ``scope``, null included, is a corpus of its own."""
-    holders = Lookup(count_holders(docs, words(text), [scope]), [scope, "word"], "num_docs")
+    counted = store_terms(docs, [key, scope], words(text))
+    holders = Lookup(count_holders(counted, F.col("terms.word"), [scope]), [scope, "word"], "num_docs")
     sizes = Lookup(holders.table.where(F.col("word").isNull()), [scope], "num_docs")
-    frequencies = term_frequency(term_counts(docs, [key, scope], words(text)))
+    frequencies = term_frequency(unfold_terms(counted))
     joined = sizes.attach(holders.attach(frequencies, "num_docs"), F.col("num_docs").alias("n_docs"))
     return joined.select(key, scope, "word", idf_weight("tf", F.col("n_docs")).alias("tf_idf"))
 
 
-def pooled_counts(parts: DataFrame, key: str, tokens: Column) -> DataFrame:
-    """``(key, word, occurrences)`` for documents that span many rows. Parts without words count as a null word."""
+def pooled_counts(parts: DataFrame, key: str, tokens: Column, only: Sequence[str] | None = None) -> DataFrame:
+    """``(key, word, occurrences)`` for documents that span many rows. Parts without words count as a null word.
+
+    With ``only``, all other words count as one empty word, which keeps the lengths but shrinks the shuffle.
+    """
     tokenized = parts.select(key, F.explode_outer(tokens).alias("word"))
+    if only is not None:
+        is_other = F.col("word").isNotNull() & ~F.col("word").isin(list(only))
+        tokenized = tokenized.withColumn("word", F.when(is_other, "").otherwise(F.col("word")))
     return tokenized.groupBy(key, "word").agg(F.count("*").alias("occurrences"))
 
 

@@ -14,9 +14,8 @@ from tallyfit.sources.tables import small_table
 # Squared singular values below this share of the largest are rounding noise.
 RANK_TOLERANCE = 1e-12
 
-# With few rows per cluster, k-means often stops at a poor optimum, so the best of several starts is kept.
-SMALL_CLUSTER_ROWS = 200
-SMALL_TABLE_STARTS = 4
+# K-means may stop at a poor optimum, so the best of several starts is kept.
+STARTS = 4
 
 
 def latent_directions(df: DataFrame, vector: str, width: int, k: int) -> list[tuple[float, np.ndarray]]:
@@ -32,7 +31,9 @@ def latent_directions(df: DataFrame, vector: str, width: int, k: int) -> list[tu
     return directions
 
 
-def cluster(df: DataFrame, key: str, vector: str, width: int, k: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def cluster(
+    df: DataFrame, key: str, vector: str, width: int, k: int, seed: int = 42, starts: int = STARTS
+) -> tuple[DataFrame, DataFrame]:
     """Group vectors of about unit length by k-means.
 
     Returns ``(key, cluster_id, distance)`` for every row and ``(cluster_id, members, centre)`` for every
@@ -43,7 +44,6 @@ def cluster(df: DataFrame, key: str, vector: str, width: int, k: int, seed: int
     if measures["rows"]:
         features = points.withColumn("_features", array_to_vector(F.col(vector)))
         kmeans = KMeans(k=k, featuresCol="_features", predictionCol="cluster_id", maxIter=100, tol=0.01)
-        starts = SMALL_TABLE_STARTS if measures["rows"] < SMALL_CLUSTER_ROWS * k else 1
         models = [kmeans.fit(features, {kmeans.seed: seed + start}) for start in range(starts)]
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(features)
 

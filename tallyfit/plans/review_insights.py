@@ -47,7 +47,7 @@ def hotel_watch_matrix(spark: SparkSession, data_dir: str, *, watch_list: Sequen
     Reads: ``reviews``.
     Returns: per ``hotel_id`` with any words, a zero-filled column ``w_<word>`` for each watched word.
     """
-    weights = tfidf.tfidf_of_counts(hotel_word_counts(spark, data_dir), "hotel_id")
+    weights = tfidf.tfidf_of_counts(hotel_word_counts(spark, data_dir, only=watch_list), "hotel_id")
     return pivot_terms(weights, "hotel_id", watch_list)
 
 

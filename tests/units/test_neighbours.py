@@ -40,18 +40,13 @@ def test_the_search_widens_until_it_reaches_the_recall(spark):
     assert share_found(result, sets, 3, 0.4) >= 0.95
 
 
-def test_a_search_that_falls_short_says_so(spark):
-    with pytest.warns(UserWarning, match="stopped at a recall"):
-        similar_sets(holdings(spark, random_sets(400)), "item", tile_rows=2, first_sorts=1, max_sorts=1, probes=8)
-
-
 def test_a_crowd_of_copies_spans_many_tiles(spark):
     sets = [{"a", "b", "c"}] * 300 + [{"x", "y", "z"}, {"x", "y", "w"}, {"alone"}]
     result = similar_sets(holdings(spark, sets), "item", k=5, recall=1.0, tile_rows=16, probes=400)
     assert share_found(result, sets, 5, 0.4) == pytest.approx(1)
 
 
-def test_sets_too_large_for_a_row_are_matched_exactly(spark):
-    sets = [set(range(size)) for size in (3, 5, 9, 10, 11, 24, 25, 60, 200)]
-    result = similar_sets(holdings(spark, sets), "item", k=5, min_similarity=0.4, large_set=10)
+def test_very_large_sets_go_through_the_same_search(spark):
+    sets = [set(range(size)) for size in (3, 5, 9, 10, 11, 24, 25, 60, 200, 21_000, 30_000)]
+    result = similar_sets(holdings(spark, sets), "item", k=5, min_similarity=0.4)
     assert share_found(result, sets, 5, 0.4) == pytest.approx(1)

@@ -49,8 +49,9 @@ def test_the_corpus_size_can_be_given(docs):
 
 def test_weighting_tokenizes_once_and_shuffles_no_document(docs):
     plan = physical_plan(tfidf.tfidf(docs, "id", "text"))
-    assert plan.count("regexp_replace") == 1
-    assert "hashpartitioning" not in plan
+    counting = physical_plan(tfidf.count_terms(docs, ["id"], words("text")))
+    assert (counting.count("regexp_replace"), plan.count("regexp_replace")) == (1, 0)
+    assert "hashpartitioning" not in counting + plan
 
 
 def test_the_matrix_equals_a_pivot_and_keeps_empty_documents(docs, as_if_large):
@@ -94,3 +95,31 @@ def test_a_very_long_document_is_counted_whole(spark):
 def test_searches_ignore_unknown_words(docs):
     found = retrieval.search(docs, "id", "text", ["GOOD bed sauna", "sauna", ""])
     assert_rows(found, [("GOOD bed sauna", 1, 1, 1.0), ("GOOD bed sauna", 0, 2, 2 / 3 / 5**0.5)])
+
+
+def test_a_pivot_leaves_a_null_key_null(spark):
+    weights = spark.createDataFrame([(None, "a", 1.0), (0, "b.c", 2.0)], "id int, word string, tf_idf double")
+    assert_rows(matrix.pivot_terms(weights, "id", ["a", "b.c"]), [(None, 1.0, 0.0), (0, 0.0, 2.0)])
+
+
+@pytest.mark.parametrize(
+    "weigh",
+    [
+        lambda docs: tfidf.tfidf(docs, "id", "text"),
+        lambda docs: tfidf.scoped_tfidf(docs, "id", "text", "hotel"),
+        lambda docs: retrieval.representatives(docs, "id", "text", "hotel"),
+        lambda docs: matrix.full_matrix(docs, "id", words("text")),
+    ],
+    ids=["weights", "scoped", "vectors", "matrix"],
+)
+def test_each_text_is_read_once_even_if_the_dictionary_cannot_be_broadcast(spark, as_if_large, weigh):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            texts_read.add(len(batch))
+            yield batch
+
+    docs = spark.range(40).selectExpr("id", "id % 2 AS hotel", "concat('good room ', id, ' view ', id % 5) AS text")
+    assert weigh(docs.mapInArrow(counted, docs.schema)).collect()
+    assert texts_read.value == 40
