@@ -2,18 +2,23 @@
 
 The model is linear in age, sex, bmi, children and smoking, with age and bmi scaled to the unit range. Training
 holds out the first fifth of the usable rows and takes 1,000 gradient steps from zero at rate 0.1 on the rest.
+These jobs report a fit that fails as nulls, where the ``train`` command would raise an error.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.operators.splits import VALIDATION, holdout_split
+from tallyfit.functions.numeric import finite_or_null
+from tallyfit.operators.splits import TRAIN, VALIDATION, holdout_split
 from tallyfit.plans.inputs import CHARGES, DEPLOYED_MODEL
 from tallyfit.regression.diagnostics import error_margin
-from tallyfit.regression.tabular import export_model_csv, fit_split
+from tallyfit.regression.evaluation import r2_score
+from tallyfit.regression.tabular import export_model_csv, fit_split, import_model_csv
 from tallyfit.regression.workflow import run_command
-from tallyfit.sources.storage import new_folder
-from tallyfit.sources.tables import read_table, table_path
+from tallyfit.sources.storage import checkpoint, new_folder
+from tallyfit.sources.tables import read_table, small_table, table_path, write_table
 
 
 def insurance_train_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,7 +34,7 @@ def insurance_train_job(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or new_folder(spark, "charges-training")
     source = table_path(data_dir, "insurance_lines")
-    return run_command(spark, "train", CHARGES, source, f"{output}/model", output, scale_by="all")
+    return run_command(spark, "train", CHARGES, source, f"{output}/model", output, scale_by="all", keep_failed=True)
 
 
 def insurance_score_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,11 +65,41 @@ def train_then_apply_job(spark: SparkSession, data_dir: str, output: str | None
     Writes: the validation records to ``history``, CSV files to ``model``, and CSV to ``predictions``.
     """
     output = output or new_folder(spark, "charges")
-    model = f"{output}/model"
-    run_command(spark, "train", CHARGES, table_path(data_dir, "insurance"), model, output, key="row_id")
+    model, source = f"{output}/model", table_path(data_dir, "insurance")
+    run_command(spark, "train", CHARGES, source, model, output, key="row_id", keep_failed=True)
     return run_command(spark, "apply", CHARGES, table_path(data_dir, "applicants"), model, output, key="applicant_id")
 
 
+def retrain_and_promote_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain with the applicants whose charges are now known, and put the new model live only if it is better.
+
+    The first fifth of those applicants by id is held out, and judges both saved models: the ``current`` one, from the
+    insurance rows alone, and the ``candidate``. The candidate must have the greater R² at six decimals.
+
+    Reads: ``insurance`` and ``applicants``.
+    Returns: per ``model``: its ``train_rows``, held-out ``r2``, and whether it is ``live``.
+    Writes: both to ``models``, the same rows to ``validation``, and the live one to ``model``, for ``apply`` to load.
+    """
+    output = output or new_folder(spark, "charges-retraining")
+    applicants = CHARGES.trainable(read_table(spark, data_dir, "applicants")).select("applicant_id", *CHARGES.columns)
+    newcomers = holdout_split(checkpoint(applicants.distinct()), "applicant_id").drop("applicant_id")
+    known = CHARGES.trainable(read_table(spark, data_dir, "insurance")).drop("row_id").withColumn("split", F.lit(TRAIN))
+    training = {"current": known, "candidate": known.unionByName(newcomers.where(F.col("split") == TRAIN))}
+    for name, rows in training.items():
+        export_model_csv(spark, fit_split(rows, CHARGES, keep_failed=True)[0], f"{output}/models/{name}")
+
+    saved = {name: import_model_csv(spark, f"{output}/models/{name}", CHARGES.features) for name in training}
+    scored = newcomers.where(F.col("split") == VALIDATION).withColumns({name: saved[name].prediction() for name in saved})
+    scores = (F.when(F.count(name) == F.count("*"), finite_or_null(r2_score(CHARGES.label, name))) for name in saved)
+    r2 = dict(zip(saved, scored.agg(*scores).first()))
+    live = max(saved, key=lambda name: -math.inf if r2[name] is None else round(r2[name], 6))
+    export_model_csv(spark, saved[live], f"{output}/model")
+
+    report = [(name, rows.count(), r2[name], name == live) for name, rows in training.items()]
+    schema = "model string, train_rows bigint, r2 double, live boolean"
+    return write_table(small_table(spark, report, schema), f"{output}/validation")
+
+
 def prediction_intervals(spark: SparkSession, data_dir: str, *, coverage: float = 0.9) -> DataFrame:
     """Give each applicant a range that holds the actual charges with the chance ``coverage``.
 
@@ -76,7 +111,7 @@ def prediction_intervals(spark: SparkSession, data_dir: str, *, coverage: float
         held out.
     """
     rows = holdout_split(CHARGES.trainable(read_table(spark, data_dir, "insurance")), "row_id")
-    model, _ = fit_split(rows, CHARGES)
+    model, _ = fit_split(rows, CHARGES, keep_failed=True)
     held_out = rows.where(F.col("split") == VALIDATION).withColumn("prediction", model.prediction())
     margin = F.lit(error_margin(held_out, "row_id", CHARGES.label, "prediction", coverage)).cast("double")
 

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from tallyfit.functions.text import words
 from tallyfit.functions.vectors import unit_length
 from tallyfit.operators.matrix import Vocabulary
-from tallyfit.operators.sparse import sparse_vectors
+from tallyfit.operators.sparse import vectors_of_terms
 from tallyfit.operators.splits import TRAIN, VALIDATION, holdout_split
-from tallyfit.operators.tfidf import Dictionary
+from tallyfit.operators.tfidf import Dictionary, store_terms
 from tallyfit.plans.inputs import VOCABULARY_SIZE, read_corpus
 from tallyfit.regression import reports
 from tallyfit.regression.evaluation import error_metrics
 from tallyfit.regression.least_squares import fit_holdout
 from tallyfit.regression.ridge import fit_ridge, predict_sparse
+from tallyfit.regression.text_model import TextModel
 from tallyfit.sources.storage import checkpoint, new_folder
-from tallyfit.sources.tables import write_table
+from tallyfit.sources.tables import read_table, write_table
 
 
 def _rated(corpus: DataFrame) -> DataFrame:
@@ -59,9 +60,9 @@ def rating_from_full_vocabulary(
     Writes: all ``weights``, with the bias under the null word, and the held-out R² to ``validation.json``.
     """
     output = output or new_folder(spark, "ridge-rating-model")
-    corpus = read_corpus(spark, data_dir)
-    dictionary = Dictionary.fit(corpus, words("review"), indexed=True)
-    vectors = sparse_vectors(_rated(corpus), ["review_id", "rating"], words("review"), dictionary)
+    counted = store_terms(read_corpus(spark, data_dir), ["review_id", "rating"], words("review"))
+    dictionary = Dictionary.fit(counted, F.col("terms.word"), indexed=True)
+    vectors = vectors_of_terms(_rated(counted), dictionary)
     unit_vectors = vectors.select("review_id", "rating", "indices", unit_length("weights").alias("values"))
     rows = holdout_split(checkpoint(unit_vectors), "review_id")
 
@@ -73,3 +74,25 @@ def rating_from_full_vocabulary(
     validation = error_metrics(scored.where(F.col("split") == VALIDATION), "rating", "prediction").first()
     reports.report_validation(spark, validation.r2, output)
     return scored
+
+
+def feed_rating_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """Learn star ratings from the corpus, save the model whole, and rate new deliveries from the saved model alone.
+
+    The model weighs the ``k`` most widespread words, in vectors scaled to length 1, and takes 1,000 gradient steps from
+    zero at rate 0.1 on all reviews rated 1 to 5. The feed never affects it. Predictions are not clipped to the stars.
+
+    Reads: ``reviews`` and ``review_feed``.
+    Returns: per ``delivery_id``, its ``prediction``, which is null if no review was rated.
+    Writes: the vocabulary with its coefficients to ``model``, and the same rows to ``predictions``.
+    """
+    output = output or new_folder(spark, "feed-ratings")
+    corpus = read_corpus(spark, data_dir)
+    vocabulary = Vocabulary.fit(corpus, words("review"), k)
+    TextModel.fit(vocabulary, _rated(corpus), "review", "rating").save(spark, f"{output}/model")
+
+    deliveries = read_table(spark, data_dir, "review_feed").select("delivery_id", "review")
+    predictions = TextModel.load(spark, f"{output}/model").predict(deliveries, "delivery_id", "review")
+    return write_table(predictions.dropDuplicates(["delivery_id"]), f"{output}/predictions")

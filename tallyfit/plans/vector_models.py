@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from tallyfit.functions.vectors import is_trainable, row_gradient
 from tallyfit.operators.features import audit_vectors, synthetic_regression
 from tallyfit.operators.splits import TRAIN, VALIDATION, holdout_split
-from tallyfit.plans.inputs import NARROW_WIDTH, WIDE_WIDTH
+from tallyfit.plans.inputs import NARROW_WIDTH, SPARSE_WIDTH, WIDE_WIDTH
 from tallyfit.regression import GradientDescentModel, GradientDescentRegressor, descent
 from tallyfit.regression.evaluation import evaluate
 from tallyfit.regression.least_squares import labelled, r_squared, split_moments
 from tallyfit.regression.minibatch import minibatch_fit
 from tallyfit.regression.resumable import ResumableDescent
 from tallyfit.sources.storage import new_folder
-from tallyfit.sources.tables import read_table, small_table
+from tallyfit.sources.tables import read_table, small_table, table_path
 
 # The weights behind the labels of the test-bed table, and a preset model with its bias last.
 HIDDEN_WEIGHTS = (1.5, 0.3, -0.7)
@@ -33,7 +33,7 @@ def _regressor(**params) -> GradientDescentRegressor:
         featuresCol="features",
         labelCol="targets",
         predictionCol="preds",
-        numFeatures=NARROW_WIDTH,
+        vectorSize=NARROW_WIDTH,
         handleInvalid="skip",
         handleDivergence="keep",
         **params,
@@ -221,6 +221,22 @@ def wide_regression_fit(spark: SparkSession, data_dir: str, *, rate: float = 0.1
     return small_table(spark, rows, "position int, coefficient double, r2 double")
 
 
+def sparse_regression_fit(spark: SparkSession, data_dir: str, *, rate: float = 0.01, steps: int = 20) -> DataFrame:
+    """Fit the regression stage to sparse vectors of 50,000 features, and predict for every point.
+
+    The vectors are never made dense, so a step costs what the filled positions cost. A point is unusable unless it
+    lists one finite value for each of some ascending positions.
+
+    Reads: ``sparse_points``.
+    Returns: per ``point_id``: its ``targets``, and ``preds``, which is null for an unusable vector.
+    """
+    indices, values = F.col("feature_indices").alias("indices"), F.col("feature_values").alias("values")
+    vector = F.when(indices.isNotNull(), F.struct(F.lit(SPARSE_WIDTH).alias("size"), indices, values))
+    points = read_table(spark, data_dir, "sparse_points").select("point_id", "targets", vector.alias("features"))
+    regressor = _regressor(stepSize=rate, maxIter=steps).setParams(vectorSize=SPARSE_WIDTH)
+    return regressor.fit(points).transform(points).drop("features")
+
+
 def descent_resume(
     spark: SparkSession, data_dir: str, output: str | None = None, *, stops: Sequence[int] = (150, 300)
 ) -> DataFrame:
@@ -231,13 +247,13 @@ def descent_resume(
 
     Reads: ``wide_points``.
     Returns: per checkpointed ``epoch``: all ``coefficients``, with the bias last, and their ``train_mse``.
-    Writes: a folder ``batch-<epoch>`` for each checkpoint, with its settings.
+    Writes: a folder ``batch-<epoch>`` for each checkpoint, with its settings, and the points' ``moments``.
     """
     output = output or new_folder(spark, "descent")
     points = read_table(spark, data_dir, "wide_points")
     for last_step in stops:
         run = ResumableDescent(spark, output, rate=0.01, every=100)
-        run.run(points, "features", "targets", WIDE_WIDTH, until=last_step)
+        run.run(points, "features", "targets", WIDE_WIDTH, last_step, source=table_path(data_dir, "wide_points"))
     return run.checkpoints.read().select("epoch", "coefficients", "train_mse")
 
 

@@ -2,21 +2,19 @@
 
 The gradient is linear in the coefficients, so the moments from one pass over the data give it at
 every step: a thousand steps cost one scan, and yield the same coefficients as a thousand scans.
-For vectors too wide for a square matrix, ``scan_gradient`` aggregates the rows at each step instead.
+For vectors too wide for a square matrix, ``cells.scan_gradient`` aggregates the rows at each step instead.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import ColumnOrName
 from tallyfit.functions.vectors import is_trainable, row_gradient
-from tallyfit.operators.moments import Moments, sum_batches, usable_rows
-from tallyfit.regression.least_squares import labelled
+from tallyfit.operators.moments import Moments
 from tallyfit.sources.tables import small_table
 
 Gradient = Callable[[np.ndarray], np.ndarray]
@@ -29,6 +27,13 @@ class DivergenceError(ArithmeticError):
     """The descent moved away from the optimum: its rate is too high for the scale of the features."""
 
 
+def require_shrinking_steps(first: np.ndarray, last: np.ndarray, rate: float) -> None:
+    """Raise unless the last step is no longer than the first, as at any rate that converges on a quadratic error."""
+    with np.errstate(all="ignore"):
+        if not np.linalg.norm(last) <= np.linalg.norm(first) * ROUNDING_SLACK:
+            raise DivergenceError(f"The descent diverges at rate {rate}; lower it or scale the features.")
+
+
 def moment_gradient(moments: Moments) -> Gradient:
     """The exact mean gradient over the summarised rows, as a function of the coefficients."""
 
@@ -54,25 +59,6 @@ def mean_gradient(
     return entries.groupBy("position").agg(F.avg("gradient").alias("gradient"), F.count("*").alias("rows_used"))
 
 
-def scan_gradient(df: DataFrame, features: ColumnOrName, label: ColumnOrName) -> Gradient:
-    """The mean gradient over the trainable rows as a function of the coefficients, from one scan per call.
-
-    Each task multiplies its own batches by the coefficients, so the cost is linear in the vectors' width.
-    """
-    vectors = df.select(labelled(features, label).alias("vector"))
-
-    def gradient(coefficients: np.ndarray) -> np.ndarray:
-        def add_to(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            rows, _ = usable_rows(batch["vector"], len(coefficients))
-            residuals = rows[:, -1] - (rows[:, :-1] @ coefficients[:-1] + coefficients[-1])
-            total += np.append(residuals @ rows[:, :-1], [residuals.sum(), len(rows)])
-
-        *sums, count = sum_batches(vectors, len(coefficients) + 1, add_to)
-        return -2 * np.array(sums) / (count or np.nan)
-
-    return gradient
-
-
 def gradient_step(
     df: DataFrame, features: ColumnOrName, label: ColumnOrName, coefficients: Sequence[float], rate: float
 ) -> DataFrame:

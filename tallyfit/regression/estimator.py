@@ -22,19 +22,14 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
-from tallyfit.functions.vectors import double_sql, is_trainable, linear_predict, vector_literal
-from tallyfit.operators.features import feature_array, feature_dimension
+from tallyfit.functions.numeric import is_finite
+from tallyfit.functions.vectors import double_sql, linear_predict, vector_literal
+from tallyfit.operators.features import feature_array, feature_cells, feature_dimension
 from tallyfit.operators.moments import collect_moments
-from tallyfit.regression.descent import (
-    ROUNDING_SLACK,
-    DivergenceError,
-    Gradient,
-    iterates,
-    moment_gradient,
-    scan_gradient,
-)
+from tallyfit.regression.cells import is_usable, predict_cells, scan_gradient
+from tallyfit.regression.descent import Gradient, iterates, moment_gradient, require_shrinking_steps
 from tallyfit.regression.least_squares import labelled
 from tallyfit.sources.storage import measured_checkpoint
 
@@ -64,8 +59,8 @@ class TrainingSummary:
 
 class _DescentParams(HasStepSize, HasMaxIter, HasTol, HasSeed, HasSolver, HasHandleInvalid):
     init = Param(Params._dummy(), "init", "start at 'zeros', or 'uniform' in [0, 1)", TypeConverters.toString)
-    numFeatures = Param(
-        Params._dummy(), "numFeatures", "the vector width; found from the data if unset", TypeConverters.toInt
+    vectorSize = Param(
+        Params._dummy(), "vectorSize", "the vector width; found from the data if unset", TypeConverters.toInt
     )
     handleDivergence = Param(
         Params._dummy(), "handleDivergence", "'error', or 'keep' a model that diverged", TypeConverters.toString
@@ -89,7 +84,8 @@ class _DescentParams(HasStepSize, HasMaxIter, HasTol, HasSeed, HasSolver, HasHan
 class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable, DefaultParamsWritable):
     """Fits weights and a bias by ``maxIter`` full-batch steps of size ``stepSize`` on the mean squared error.
 
-    ``featuresCol`` may hold ML vectors or numeric arrays. A positive ``tol`` ends the descent after the
+    ``featuresCol`` may hold ML vectors, numeric arrays, or sparse structs of ``size``, ``indices`` and ``values``.
+    The ``scan`` solver, which wide vectors get, keeps sparse ones sparse. A positive ``tol`` ends the descent after the
     first step that moves no coefficient that far. Rows of the wrong width or with a non-finite value
     fail the fit, unless ``handleInvalid`` is ``skip``. Any param can be passed to the constructor.
     """
@@ -112,24 +108,24 @@ class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable,
 
     def _fit(self, dataset: DataFrame) -> "GradientDescentModel":
         self._validate(dataset)
-        rows = dataset.select(
-            feature_array(dataset, self.getFeaturesCol()).alias("features"),
-            F.col(self.getLabelCol()).cast("double").alias("label"),
-        )
-        if self.isDefined(self.numFeatures):
-            width = self.getOrDefault(self.numFeatures)
+        features, label = self.getFeaturesCol(), F.col(self.getLabelCol()).cast("double").alias("label")
+        if self.isDefined(self.vectorSize):
+            width = self.getOrDefault(self.vectorSize)
         else:
-            width = feature_dimension(dataset, self.getFeaturesCol())
+            width = feature_dimension(dataset, features)
 
-        if self.getSolver() == "moments" or (self.getSolver() == "auto" and width <= MAX_MOMENT_FEATURES):
+        suits_moments = width <= MAX_MOMENT_FEATURES and not isinstance(dataset.schema[features].dataType, StructType)
+        if self.getSolver() == "moments" or (self.getSolver() == "auto" and suits_moments):
+            rows = dataset.select(feature_array(dataset, features).alias("features"), label)
             moments = collect_moments(rows, labelled("features", "label"), width + 1)
             return self._descend(moment_gradient(moments), width, moments.count, moments.skipped)
 
-        trainable = is_trainable("features", "label", width)
-        rows, counts = measured_checkpoint(rows, used=F.count_if(trainable), skipped=F.count_if(~trainable))
-        rows.persist()
+        rows = dataset.select(feature_cells(dataset, features).alias("cells"), label)
+        rows = rows.withColumn("trainable", is_usable(F.col("cells"), width) & is_finite("label"))
+        rows, counts = measured_checkpoint(rows, used=F.count_if("trainable"), skipped=F.count_if(~F.col("trainable")))
+        rows = rows.where("trainable").drop("trainable").persist()
         try:
-            return self._descend(scan_gradient(rows, "features", "label"), width, **counts)
+            return self._descend(scan_gradient(rows), width, **counts)
         finally:
             rows.unpersist()
 
@@ -164,10 +160,8 @@ class GradientDescentRegressor(_DescentParams, Predictor, DefaultParamsReadable,
                 if converged or np.isnan(coefficients).all():
                     break
 
-        # At a rate that converges on a quadratic error, no step is longer than the one before.
-        diverged = used and strides and not strides[-1] <= strides[0] * ROUNDING_SLACK
-        if diverged and self.getOrDefault(self.handleDivergence) == "error":
-            raise DivergenceError(f"The descent diverges at rate {self.getStepSize()}; lower it or scale the features.")
+        if used and strides and self.getOrDefault(self.handleDivergence) == "error":
+            require_shrinking_steps(strides[0], strides[-1], self.getStepSize())
 
         model = self._copyValues(GradientDescentModel(coefficients))
         model.summary = TrainingSummary(used, skipped, start, len(strides), converged)
@@ -188,6 +182,11 @@ class GradientDescentModel(_DescentParams, PredictionModel, MLReadable, MLWritab
         """One weight per feature."""
         return self.coefficients[:-1]
 
+    @property
+    def numFeatures(self) -> int:
+        """The width of the vectors that the model takes."""
+        return len(self.weights)
+
     @property
     def bias(self) -> float:
         """The constant term."""
@@ -200,7 +199,10 @@ class GradientDescentModel(_DescentParams, PredictionModel, MLReadable, MLWritab
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.getPredictionCol() in dataset.columns:
             raise ValueError(f"Column {self.getPredictionCol()} exists already.")
-        # The column first holds the converted features, so that an ML vector is converted only once.
+        if not isinstance(dataset.schema[self.getFeaturesCol()].dataType, ArrayType):
+            prediction = predict_cells(feature_cells(dataset, self.getFeaturesCol()), self.weights, self.bias)
+            return dataset.withColumn(self.getPredictionCol(), prediction)
+        # The column first holds the features as doubles, so that they are converted only once.
         converted = dataset.withColumn(self.getPredictionCol(), feature_array(dataset, self.getFeaturesCol()))
         prediction = linear_predict(self.getPredictionCol(), self.weights, self.bias)
         return converted.withColumn(self.getPredictionCol(), prediction)

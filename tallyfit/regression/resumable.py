@@ -4,11 +4,13 @@ from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyfit.operators.moments import collect_moments
+from tallyfit.operators.moments import Moments, collect_moments
 from tallyfit.regression.descent import iterates, moment_gradient
 from tallyfit.regression.least_squares import labelled, mean_squared_error
 from tallyfit.sources.batches import BatchFolder
+from tallyfit.sources.storage import list_files
 from tallyfit.sources.tables import small_table
 
 CHECKPOINT = "epoch int, rate double, rows_used bigint, coefficients array<double>, train_mse double"
@@ -20,12 +22,18 @@ class ResumableDescent:
     def __init__(self, spark: SparkSession, folder: str, rate: float, every: int = 100):
         self.spark = spark
         self.checkpoints = BatchFolder(spark, folder, CHECKPOINT)
+        self.moments = BatchFolder(spark, f"{folder}/moments", "origin string, moments array<double>")
         self.rate = rate
         self.every = every
 
-    def run(self, df: DataFrame, features: str, label: str, width: int, until: int) -> np.ndarray:
-        """Go on to step ``until`` and return the coefficients. Checkpoints of another setup are refused."""
-        moments = collect_moments(df, labelled(features, label), width + 1)
+    def run(
+        self, df: DataFrame, features: str, label: str, width: int, until: int, source: str | None = None
+    ) -> np.ndarray:
+        """Go on to step ``until`` and return the coefficients. Checkpoints of another setup are refused.
+
+        If ``df`` is the table at the path ``source``, it is scanned only if its files have changed since the last run.
+        """
+        moments = self._moments_of(df, features, label, width, source)
         done, coefficients = 0, np.zeros(width + 1)
         reached = [epoch for epoch in self.checkpoints.numbers() if epoch <= until]
         if last := self.checkpoints.read(reached[-1:]).first():
@@ -39,3 +47,15 @@ class ResumableDescent:
                 record = (epoch, self.rate, moments.count, coefficients, mean_squared_error(moments, coefficients))
                 self.checkpoints.write(epoch, small_table(self.spark, [record], CHECKPOINT))
         return coefficients
+
+    def _moments_of(self, df: DataFrame, features: str, label: str, width: int, source: str | None) -> Moments:
+        if source is None:
+            return collect_moments(df, labelled(features, label), width + 1)
+        (files,) = list_files(self.spark, source).agg(F.bit_xor(F.xxhash64("path", "stamp"))).first()
+        origin, saved = f"{features} {label} {width} {files}", self.moments.latest().first()
+        if saved and saved.origin == origin:
+            return Moments.unpack(saved.moments, width + 1)
+        moments = collect_moments(df, labelled(features, label), width + 1)
+        record = small_table(self.spark, [(origin, moments.pack())], self.moments.schema)
+        self.moments.write(len(self.moments.numbers()), record)
+        return moments

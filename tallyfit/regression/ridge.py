@@ -2,26 +2,32 @@
 
 It minimises the summed squared errors plus ``penalty`` times the summed squared weights; the bias is
 free. The solver is conjugate gradients on the centred normal equations, preconditioned by their
-diagonal, which takes about ten passes on TF-IDF vectors. The model is a table of ``(index, weight)``,
-with the bias at ``BIAS_INDEX``.
+diagonal. The model is a table of ``(index, weight)``, with the bias at ``BIAS_INDEX``.
+
+No eigenvalue of those equations is below ``penalty``. The summed squared gaps between the training predictions
+and those of the exact solution are therefore at most the squared residual over ``penalty``, which says when to stop.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.vectors import sparse_cells
 from tallyfit.operators.batchwise import owners
 from tallyfit.operators.lookup import Lookup
 from tallyfit.operators.moments import sum_batches
+from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import measured_checkpoint
 
+logger = logging.getLogger(__name__)
+
 BIAS_INDEX = -1
-# Up to this dimension the weights fit in a broadcast of 16 MB. Beyond it they stay in a table.
+# Up to this dimension the weights fit in a broadcast of 16 MB. Those beyond it stay in a table.
 MAX_BROADCAST_DIMENSION = 2_000_000
 MAX_PASSES = 1000
 
@@ -31,13 +37,16 @@ def fit_ridge(
     key: str,
     label: str,
     penalty: float = 1.0,
-    tolerance: float = 0.004,
+    tolerance: float = 0.01,
     max_broadcast_dimension: int = MAX_BROADCAST_DIMENSION,
 ) -> DataFrame:
-    """Fit rows of ``indices`` and ``values``, until a pass moves the predictions by less than ``tolerance``.
+    """Fit rows of ``indices`` and ``values``, until their predictions are surely within ``tolerance`` of exact, as RMS.
 
-    ``vectors`` is read once per pass, so it should be stored. Indices absent from the result weigh 0.
+    ``vectors`` is read in every pass, so it should be stored, and its commonest indices should be the least.
+    Indices absent from the result weigh 0.
     """
+    if penalty <= 0:
+        raise ValueError("The penalty must be positive.")
     n, mean_label = vectors.agg(F.count("*"), F.coalesce(F.avg(label), F.lit(0.0))).first()
     cells = vectors.select(key, label, sparse_cells("indices", "values"))
     value, mean = F.col("value"), F.sum("value") / max(n, 1)
@@ -50,11 +59,11 @@ def fit_ridge(
         ),
         dimension=F.coalesce(F.max("index") + 1, F.lit(0)),
     )
-    negligible = n * tolerance**2
+    negligible = n * tolerance**2 * penalty
     if extent["dimension"] <= max_broadcast_dimension:
         weights = _solve_by_broadcast(vectors, equations, extent["dimension"], penalty, negligible)
     else:
-        weights = _solve_by_joins(cells, key, equations, penalty, negligible)
+        weights = _solve_by_joins(vectors, key, equations, max_broadcast_dimension, penalty, negligible)
     bias = mean_label - F.coalesce(F.sum(F.col("mean") * F.col("weight")), F.lit(0.0))
     return weights.select("index", "weight").union(weights.agg(F.lit(BIAS_INDEX), bias))
 
@@ -81,15 +90,13 @@ def _solve_by_broadcast(
 
     weights, direction, previous_energy = np.zeros(dimension), np.zeros(dimension), math.inf
     for _ in _passes():
-        energy = residual @ (residual / diagonal)
-        if not energy:
+        if residual @ residual <= negligible:
             break
+        energy = residual @ (residual / diagonal)
         direction = residual / diagonal + energy / previous_energy * direction
         pull = _pull(vectors, direction, mean @ direction) + penalty * direction
         step, previous_energy = energy / (direction @ pull), energy
         weights, residual = weights + step * direction, residual - step * pull
-        if step * energy < negligible:
-            break
     solved = table.select(["index", "mean"]).append_column("weight", pa.array(weights[indices]))
     return vectors.sparkSession.createDataFrame(solved)
 
@@ -109,34 +116,69 @@ def _pull(vectors: DataFrame, direction: np.ndarray, offset: float) -> np.ndarra
     return pull
 
 
-def _solve_by_joins(cells: DataFrame, key: str, equations: DataFrame, penalty: float, negligible: float) -> DataFrame:
-    """The same iteration with every vector kept as a column of one table, which each pass joins to the cells."""
-    value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")
+def _solve_by_joins(
+    vectors: DataFrame, key: str, equations: DataFrame, n_common: int, penalty: float, negligible: float
+) -> DataFrame:
+    """The same iteration with every vector kept as a column of one table. The rows are shuffled once, not per pass."""
+    residual, direction = F.col("residual"), F.col("direction")
     preconditioned = residual / F.col("diagonal")
+    rows = vectors.select(key, "indices", "values").repartition(shuffle_width(vectors), key).sortWithinPartitions(key)
 
     state = equations.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)})
     previous_energy = math.inf
-    for _ in _passes():
-        (energy,) = state.agg(F.sum(residual * preconditioned)).first()
-        if not energy:
-            break
-        turned = state.withColumn("direction", preconditioned + energy / previous_energy * direction)
-        directions = Lookup(turned, ["index"], "uses", offset=F.sum(F.col("mean") * direction))
-        response = F.sum(value * direction).over(Window.partitionBy(key)) - directions.measures["offset"]
-        pulled = directions.attach(cells, "direction").withColumn("pull", value * response)
-        pulls = pulled.groupBy("index").agg(F.sum("pull").alias("pull"))
-        pushed, along = measured_checkpoint(
-            directions.table.join(pulls, "index").withColumn("pull", F.col("pull") + penalty * direction),
-            curvature=F.sum(direction * F.col("pull")),
-        )
-        step, previous_energy = energy / along["curvature"], energy
-        moved = {"weight": F.col("weight") + step * direction, "residual": residual - step * F.col("pull")}
-        state = pushed.withColumns(moved).drop("pull")
-        if step * energy < negligible:
-            break
-    return state
+    rows.persist()
+    try:
+        for _ in _passes():
+            remaining, energy = state.agg(F.sum(residual * residual), F.sum(residual * preconditioned)).first()
+            if remaining <= negligible:
+                return state
+            turned = state.withColumn("direction", preconditioned + energy / previous_energy * direction)
+            directions = Lookup(turned, ["index"], "uses", offset=F.sum(F.col("mean") * direction))
+            pulls = _pull_table(rows, key, directions, n_common)
+            pull = F.coalesce("pull", F.lit(0.0)) + penalty * direction
+            pushed, along = measured_checkpoint(
+                directions.table.join(pulls, "index", "left").withColumn("pull", pull),
+                curvature=F.sum(direction * F.col("pull")),
+            )
+            step, previous_energy = energy / along["curvature"], energy
+            moved = {"weight": F.col("weight") + step * direction, "residual": residual - step * F.col("pull")}
+            state = pushed.withColumns(moved).drop("pull")
+    finally:
+        rows.unpersist()
+
+
+def _pull_table(rows: DataFrame, key: str, directions: Lookup, n_common: int) -> DataFrame:
+    """``_pull`` as rows of ``index`` and ``pull``.
+
+    The first ``n_common`` indices are multiplied inside each row, from a broadcast. Only the cells of rarer ones
+    are shuffled, and their sum for each row.
+    """
+    is_common = F.col("index") < n_common
+    known = directions.table.where(is_common).select("index", "direction").toArrow()
+    common = np.zeros(n_common)
+    common[known["index"].to_numpy()] = known["direction"]
+    shared, offset = rows.sparkSession.sparkContext.broadcast(common), directions.measures["offset"]
+
+    rare_cells = directions.attach(rows.select(key, sparse_cells("indices", "values")).where(~is_common), "direction")
+    rare_sums = rare_cells.groupBy(key).agg(F.sum(F.col("value") * F.col("direction")).alias("rare_sum"))
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_common)
+        for batch in batches:
+            holders, indices = owners(batch["indices"]), batch["indices"].flatten().to_numpy().astype(np.int64)
+            values, hot = batch["values"].flatten().to_numpy(), indices < n_common
+            responses = np.bincount(holders[hot], values[hot] * shared.value[indices[hot]], len(batch))
+            pulls = values * (responses + batch["rare_sum"].fill_null(0).to_numpy() - offset)[holders]
+            np.add.at(total, indices[hot], pulls[hot])
+            yield pa.record_batch({"index": indices[~hot], "pull": pulls[~hot]})
+        yield pa.record_batch({"index": np.flatnonzero(total), "pull": total[total != 0]})
+
+    partial = rows.join(rare_sums.hint("merge"), key, "left").mapInArrow(per_task, "index bigint, pull double")
+    return partial.groupBy("index").agg(F.sum("pull").alias("pull"))
 
 
 def _passes() -> Iterator[int]:
-    yield from range(MAX_PASSES)
+    for done in range(MAX_PASSES):
+        logger.debug("The ridge fit has made %d passes.", done)
+        yield done
     raise RuntimeError(f"The ridge fit did not converge in {MAX_PASSES} passes.")

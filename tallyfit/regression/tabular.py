@@ -14,7 +14,7 @@ from tallyfit.functions.numeric import all_finite, finite_or_null
 from tallyfit.functions.vectors import weighted_sum
 from tallyfit.operators.features import Ranges, column_ranges, min_max_scale, scaled_column
 from tallyfit.operators.splits import TRAIN, holdout_split
-from tallyfit.regression.descent import iterates, moment_gradient
+from tallyfit.regression.descent import iterates, moment_gradient, require_shrinking_steps
 from tallyfit.regression.least_squares import r_squared, split_moments
 from tallyfit.sources.storage import exists, read_small_file, staged, write_small_file
 from tallyfit.sources.tables import small_table
@@ -92,29 +92,35 @@ def import_model_csv(spark: SparkSession, folder: str, features: Sequence[str])
 
 
 def fit_validated(
-    df: DataFrame, key: str, design: Design, scale_by: str = "train", val_size: float = 0.2, every: int = 100
+    df: DataFrame, key: str, design: Design, scale_by: str = "train", val_size: float = 0.2, **options
 ) -> tuple[TabularModel, DataFrame]:
-    """Hold out the first trainable rows by ``key``, and ``fit_split``."""
-    return fit_split(holdout_split(design.trainable(df), key, val_size), design, scale_by, every)
+    """Hold out the first trainable rows by ``key``, and ``fit_split`` with any further ``options``."""
+    return fit_split(holdout_split(design.trainable(df), key, val_size), design, scale_by, **options)
 
 
 def fit_split(
-    rows: DataFrame, design: Design, scale_by: str = "train", every: int = 100
+    rows: DataFrame, design: Design, scale_by: str = "train", every: int = 100, keep_failed: bool = False
 ) -> tuple[TabularModel, DataFrame]:
     """Scale trainable rows that have a ``split``, and descend from zero. Returns the last model and its history.
 
     The history has the coefficients and the validation R² after every ``every`` steps.
     ``scale_by`` says whether the ranges come from the ``train`` rows or from ``all``.
+    A descent that diverges or has no rows raises, unless ``keep_failed`` asks for its meaningless coefficients.
     """
     ranged = {"train": rows.where(F.col("split") == TRAIN), "all": rows}[scale_by]
     ranges = column_ranges(ranged, design.scaled)
     train, validation = split_moments(min_max_scale(rows, design.scaled, ranges), design.vector(), len(design.columns))
 
     records = []
-    path = iterates(moment_gradient(train), np.zeros(len(design.terms)), design.rate)
-    for epoch, coefficients in enumerate(islice(path, design.steps + 1)):
+    gradient, start = moment_gradient(train), np.zeros(len(design.terms))
+    for epoch, coefficients in enumerate(islice(iterates(gradient, start, design.rate), design.steps + 1)):
         if epoch and epoch % every == 0:
             records.append((epoch, *coefficients, r_squared(validation, coefficients)))
+    if not keep_failed:
+        if not train.count:
+            raise ValueError("No training row has finite values in all columns.")
+        with np.errstate(all="ignore"):
+            require_shrinking_steps(gradient(start), gradient(coefficients), design.rate)
     weight_columns = "".join(f"`w_{name}` double, " for name in design.features)
     history = small_table(rows.sparkSession, records, f"epoch int, {weight_columns}bias double, r2 double")
     *weights, bias = coefficients.tolist()

@@ -34,12 +34,15 @@ def train_job(
     output: str,
     key: str = LINE_KEY,
     scale_by: str = "train",
+    keep_failed: bool = False,
 ) -> DataFrame:
     """Fit with validation, save the model as CSV and the history under ``output``, and return the history.
 
     ``key`` is unique and orders the rows. ``scale_by`` takes the ranges from the ``train`` rows or from ``all``.
+    A fit that diverges or has no rows raises before any model is saved, unless ``keep_failed`` is set.
     """
-    model, history = fit_validated(read_records(spark, design, source, output), key, design, scale_by)
+    records = read_records(spark, design, source, output)
+    model, history = fit_validated(records, key, design, scale_by, keep_failed=keep_failed)
     reports.write_history(history, f"{output}/history")
     export_model_csv(spark, model, model_folder)
     return history

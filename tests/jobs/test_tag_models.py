@@ -9,7 +9,7 @@ import pytest
 from tallyfit.plans import tag_reports
 from tallyfit.plans.shared_sql import tags
 from tests.brute_force import least_squares, mse
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_saved_model_fits
 
 
 def artists(tables):
@@ -65,17 +65,20 @@ def test_approx_scrobble_quantiles(spark, tables):
             assert sum(value <= estimate for value in values[tag]) >= (share - 0.005) * n
 
 
-def test_scrobbles_from_tags(spark, tables):
+def test_scrobbles_from_tags(spark, tables, tmp_path):
     holders = Counter(tag for _, held, _ in artists(tables) for tag in held)
     leading = sorted(holders, key=lambda tag: (-holders[tag], tag))[:100]
     used = counted_artists(tables)
     trains = np.arange(len(used)) >= len(used) // 5
-    result = tag_reports.scrobbles_from_tags(spark, tables.folder)
+    result = tag_reports.scrobbles_from_tags(spark, tables.folder, str(tmp_path))
     expected = [(mbid, "train" if t else "validation", math.log1p(s)) for (mbid, _, s), t in zip(used, trains)]
     assert_rows(result.drop("prediction"), expected)
     if used:
         data = np.array([[*(tag in held for tag in leading), *np.log1p([len(held), s])] for _, held, s in used])
         predictions = np.array([row.prediction for row in sorted(result.collect())])
+        _, terms, coefficients = zip(*sorted(spark.read.parquet(f"{tmp_path}/coefficients").collect()))
+        assert list(terms) == [*leading, "ln(1 + tags)", None]
+        assert_saved_model_fits(tmp_path, coefficients, data, trains, predictions)
         as_label = np.column_stack([data[:, :-1], predictions])
         assert mse(as_label, least_squares(as_label)) < 1e-12
         least = mse(data[trains], least_squares(data[trains]))

@@ -8,8 +8,8 @@ import pytest
 
 from tallyfit.plans import review_insights, review_models, review_terms, review_weights
 from tallyfit.plans.shared_sql import weighted, words
-from tests.brute_force import kmeans_cost, least_squares, mse, unit_rows
-from tests.support import assert_rows
+from tests.brute_force import descend, inputs, kmeans_cost, least_squares, mse, unit_rows
+from tests.support import assert_rows, assert_saved_model_fits
 
 
 def query(tables, select):
@@ -41,16 +41,39 @@ def predictions_of(result, ids, data, trains):
     return np.array([row.prediction for row in sorted(result.collect())], dtype=float)
 
 
-@pytest.mark.parametrize("job, top", [(review_weights.tfidf_matrix, 100), (review_weights.tfidf_full_pivot, 100_000)])
-def test_dense_matrices(spark, tables, job, top):
+@pytest.mark.parametrize(
+    "job, top, trailing",
+    [(review_weights.tfidf_matrix, 100, []), (review_weights.tfidf_full_pivot, 10**9, ["other_weights"])],
+)
+def test_dense_matrices(spark, tables, job, top, trailing):
     ids, vocabulary, matrix = dense(tables, top)
     result = job(spark, tables.folder).toArrow().sort_by("review_id")
-    assert result.column_names == ["review_id", *(f"w_{word}" for word in vocabulary)]
+    assert result.column_names == ["review_id", *(f"w_{word}" for word in vocabulary), *trailing]
     assert result["review_id"].to_pylist() == ids
     for column, expected in zip(result.columns[1:], matrix.T):
         assert np.allclose(column.to_numpy(), expected, rtol=1e-12, atol=0)
 
 
+def test_the_full_pivot_keeps_the_weights_of_words_without_a_column(spark, tables):
+    result = review_weights.tfidf_full_pivot(spark, tables.folder, max_columns=3)
+    assert result.columns[1:-1] == [f"w_{word}" for word in dense(tables, 3)[1]]
+    others = result.selectExpr("review_id", "explode(other_weights)")
+    assert_rows(others, query(tables, "SELECT review_id, word, tf_idf FROM weights WHERE word_rank > 3"))
+
+
+def test_strip_first_matrix(spark, tables):
+    documents = "SELECT review_id, review AS text FROM reviews WHERE review IS NOT NULL OR rating IS NOT NULL"
+    weights = weighted(documents, "review_id", "string_split(regexp_replace(text, '[^a-z0-9 ]', '', 'g'), ' ')")
+    expected = tables.rows(
+        f"""WITH {weights} SELECT review_id, 'w_' || word, occurrences / distinct_words * idf
+            FROM weights WHERE word_rank <= 100 AND idf > 0"""
+    )
+    rows = review_weights.strip_first_matrix(spark, tables.folder).toArrow().to_pylist()
+    cells = {(row["review_id"], name): row[name] for row in rows for name in list(row)[1:] if row[name]}
+    assert len(rows) == len(tables.rows(documents))
+    assert cells == pytest.approx({(key, name): weight for key, name, weight in expected})
+
+
 def test_hashed_tfidf(spark, tables, tmp_path):
     result = review_weights.hashed_tfidf(spark, tables.folder, str(tmp_path))
     buckets = dict(result.select("word", "bucket").distinct().collect())
@@ -150,10 +173,16 @@ def test_latent_topics(spark, tables):
         assert sorted(np.abs(directions @ direction).round(9)) == [0] * (len(directions) - 1) + [1]
 
 
-def test_rating_from_tfidf_matrix(spark, tables):
-    all_ids, _, matrix = dense(tables, 100)
+def test_rating_from_tfidf_matrix(spark, tables, tmp_path):
+    all_ids, vocabulary, matrix = dense(tables, 100)
     ids, data, trains = rated(tables, all_ids, matrix)
-    predictions = predictions_of(review_models.rating_from_tfidf_matrix(spark, tables.folder), ids, data, trains)
+    result = review_models.rating_from_tfidf_matrix(spark, tables.folder, str(tmp_path))
+    predictions = predictions_of(result, ids, data, trains)
+    _, terms, coefficients = zip(*sorted(spark.read.parquet(f"{tmp_path}/coefficients").collect()))
+    assert list(terms) == [*vocabulary, None]
+    saved_words = query(tables, "SELECT word_rank - 1, word, idf FROM dictionary WHERE word_rank <= 100")
+    assert_rows(spark.read.parquet(f"{tmp_path}/vocabulary"), saved_words)
+    assert_saved_model_fits(tmp_path, coefficients, data, trains, predictions)
     if ids:
         as_label = np.column_stack([data[:, :-1], predictions])
         assert mse(as_label, least_squares(as_label)) < 1e-12
@@ -161,10 +190,13 @@ def test_rating_from_tfidf_matrix(spark, tables):
         assert np.mean((predictions - data[:, -1])[trains] ** 2) == pytest.approx(least, abs=1e-9)
 
 
-def test_rating_from_full_vocabulary(spark, tables):
-    all_ids, _, matrix = dense(tables)
+def test_rating_from_full_vocabulary(spark, tables, tmp_path):
+    all_ids, vocabulary, matrix = dense(tables)
     ids, data, trains = rated(tables, all_ids, unit_rows(matrix))
-    predictions = predictions_of(review_models.rating_from_full_vocabulary(spark, tables.folder), ids, data, trains)
+    result = review_models.rating_from_full_vocabulary(spark, tables.folder, str(tmp_path))
+    predictions = predictions_of(result, ids, data, trains)
+    saved = dict(spark.read.parquet(f"{tmp_path}/weights").select("word", "weight").collect())
+    assert_saved_model_fits(tmp_path, [saved.get(word) for word in [*vocabulary, None]], data, trains, predictions)
     if ids:
         centred = data - data[trains].mean(axis=0)
         kernel = centred[:, :-1] @ centred[trains, :-1].T
@@ -172,3 +204,18 @@ def test_rating_from_full_vocabulary(spark, tables):
         errors = predictions - (kernel @ dual + data[trains, -1].mean())
         for split in (trains, ~trains):
             assert np.sum(errors[split] ** 2) <= 0.02**2 * split.sum()
+
+
+def test_feed_rating_job(spark, tables, tmp_path):
+    ids, vocabulary, matrix = dense(tables, 100)
+    coefficients = descend(rated(tables, ids, unit_rows(matrix))[1], 0.1, 1000)
+    idf = dict(query(tables, "SELECT word, idf FROM dictionary"))
+    deliveries = dict(tables.rows(f"SELECT DISTINCT delivery_id, {words('review')} FROM review_feed"))
+    vectors = [[*((tokens or []).count(word) * idf[word] for word in vocabulary), 0] for tokens in deliveries.values()]
+    expected = inputs(unit_rows(np.reshape(vectors, (-1, len(vocabulary) + 1)))) @ coefficients
+
+    result = review_models.feed_rating_job(spark, tables.folder, str(tmp_path))
+    for predictions in (result, spark.read.parquet(f"{tmp_path}/predictions")):
+        assert_rows(predictions, zip(deliveries, expected))
+    saved = spark.read.parquet(f"{tmp_path}/model/coefficients").drop("position")
+    assert_rows(saved, zip([*vocabulary, None], coefficients))

@@ -6,6 +6,7 @@ import pytest
 from tallyfit.plans import charges, charges_checks, streams, vector_models
 from tallyfit.plans.charges_sql import NUMERIC_LINES
 from tallyfit.plans.shared_sql import MEASURES, USABLE_INSURANCE, held_out
+from tallyfit.regression.tabular import import_model_csv
 from tests.brute_force import descend, holdout, inputs, least_squares, mse, r2, scale
 from tests.support import assert_rows
 
@@ -175,6 +176,42 @@ def test_wide_regression_fit(spark, tables):
     assert_rows(vector_models.wide_regression_fit(spark, tables.folder), expected)
 
 
+def test_retrain_and_promote_job(spark, tables, tmp_path):
+    applicants = tables.matrix(f"SELECT {ROW} FROM (SELECT DISTINCT * FROM applicants) ORDER BY applicant_id", 6)
+    newcomers, validation = holdout(applicants[np.isfinite(applicants).all(axis=1)])
+    training = {"current": insurance(tables), "candidate": np.vstack([insurance(tables), newcomers])}
+    models = {name: descend(scale(rows, by=rows), 0.1, 1000) for name, rows in training.items()}
+    scores = {name: r2(scale(validation, by=rows), models[name]) for name, rows in training.items()}
+    current, candidate = np.nan_to_num(np.round(list(scores.values()), 6), nan=-np.inf)
+    live = "candidate" if candidate > current else "current"
+
+    result = charges.retrain_and_promote_job(spark, tables.folder, str(tmp_path))
+    assert_rows(result, [(name, len(rows), scores[name], name == live) for name, rows in training.items()], 1e-7)
+    promoted = import_model_csv(spark, f"{tmp_path}/model", MEASURES[:5])
+    assert [*promoted.weights, promoted.bias] == pytest.approx(models[live], nan_ok=True)
+
+
+def test_sparse_regression_fit(spark, tables):
+    def dense_row(indices, values):
+        if indices is None or values is None or len(indices) != len(values) or None in indices + values:
+            return None
+        if indices != sorted(set(indices) & set(range(50_000))) or not np.isfinite(values).all():
+            return None
+        return np.bincount(np.array(indices, dtype=int), values, 50_000)
+
+    rows = [(key, label, dense_row(*vector)) for key, *vector, label in tables.rows("SELECT * FROM sparse_points")]
+    data = np.array([[*row, label] for _, label, row in rows if row is not None], dtype=float).reshape(-1, 50_001)
+    *weights, bias = descend(data[np.isfinite(data[:, -1])], 0.01, 3)
+    expected = [(key, None if row is None else row @ weights + bias) for key, _, row in rows]
+    assert_rows(vector_models.sparse_regression_fit(spark, tables.folder, rate=0.01, steps=3).drop("targets"), expected)
+
+
+def test_a_resumed_descent_does_not_scan_its_table_again(spark, sample, tmp_path, monkeypatch):
+    vector_models.descent_resume(spark, sample.folder, str(tmp_path), stops=[150])
+    monkeypatch.delattr("tallyfit.regression.resumable.collect_moments")
+    assert vector_models.descent_resume(spark, sample.folder, str(tmp_path), stops=[300]).count() == 3
+
+
 def test_descent_resume_equals_an_unbroken_run(spark, tables):
     data = wide_points(tables)
     reached = {epoch: descend(data, 0.01, epoch) for epoch in (100, 200, 300)}

@@ -1,5 +1,6 @@
 """Comparing results, and querying a folder of tables with DuckDB."""
 
+import json
 import math
 from importlib import import_module
 from importlib.util import find_spec
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 
 from tallyfit.sources.tables import SCHEMAS, table_path
+from tests import brute_force
 
 
 class Tables:
@@ -69,6 +71,14 @@ def assert_matches_sql(df, tables, sql):
     assert_rows(df, expected.fetchall())
 
 
+def assert_saved_model_fits(folder, coefficients, data, trains, predictions):
+    """A job's saved coefficients give its predictions, and its ``validation.json`` holds their held-out R²."""
+    coefficients = np.array(coefficients, dtype=float)
+    assert np.allclose(brute_force.inputs(data) @ coefficients, predictions)
+    expected = _nulled(float(brute_force.r2(data[~trains], coefficients)))
+    assert _close(json.loads((folder / "validation.json").read_text())["r2"], expected, 1e-6)
+
+
 def physical_plan(df):
     """The plan that Spark starts from, as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -121,3 +121,19 @@ def test_assembling_mixes_scalars_arrays_and_vectors(spark):
     assembled = assemble_vector(table, ["a", "b", "c"])
     assert_rows(assembled.select("features"), [([1, 2, 3, 0, 5],)])
     assert feature_dimension(assembled, "features") == 5
+
+
+def test_a_model_reports_its_width(points):
+    assert GradientDescentRegressor().fit(points).numFeatures == 3
+
+
+def test_sparse_vectors_are_fitted_and_scored_without_being_made_dense(spark):
+    # As dense vectors, these rows would take 20 GB.
+    width = 2**20
+    rows = [(Vectors.sparse(width, {i % 3: 1.0, width - 1: i % 2}), float(i % 3 + 5 * (i % 2))) for i in range(2400)]
+    narrow = [(Vectors.dense([*vector.toArray()[:3], vector[width - 1]]), label) for vector, label in rows[:6]]
+    stage = GradientDescentRegressor(stepSize=0.2, maxIter=3)
+    wide_table, narrow_table = (spark.createDataFrame(table, ["features", "label"]) for table in (rows, narrow))
+    model, expected = stage.fit(wide_table), stage.fit(narrow_table)
+    assert model.coefficients[[0, 1, 2, -2, -1]] == pytest.approx(expected.coefficients)
+    assert_rows(model.transform(wide_table).drop("features").distinct(), expected.transform(narrow_table).drop("features").collect())

@@ -41,7 +41,7 @@ def test_r_squared_is_undefined_for_a_constant_label():
     assert np.isnan(least_squares.r_squared(Moments.of(np.array([[1, 0.1], [2, 0.1], [4, 0.1]])), np.zeros(2)))
 
 
-@pytest.mark.parametrize("max_broadcast_dimension", [1000, 0])
+@pytest.mark.parametrize("max_broadcast_dimension", [1000, 10])
 def test_ridge_reaches_the_closed_form_by_broadcast_and_by_joins(spark, max_broadcast_dimension):
     draw = np.random.default_rng(2)
     x = draw.random((60, 25)) * (draw.random((60, 25)) < 0.2)

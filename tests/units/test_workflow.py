@@ -1,10 +1,13 @@
 """Training and applying through CSV files, from Python and from the command line."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tallyfit import cli
 from tallyfit.plans.inputs import CHARGES
+from tallyfit.regression import DivergenceError
 from tallyfit.regression.tabular import TabularModel, export_model_csv, import_model_csv
 from tallyfit.regression.workflow import run_command
 from tests import brute_force
@@ -83,3 +86,17 @@ def test_listing_and_running_jobs(spark, sample, tmp_path, capsys):
     stored = spark.read.parquet(str(tmp_path / "artist_tags")).collect()
     assert stored
     assert_rows(spark.read.parquet(result), stored)
+
+
+@pytest.mark.parametrize("steps", [10, 1000], ids=["still finite", "overflowed"])
+def test_a_descent_that_diverges_saves_no_model(spark, sample, tmp_path, steps):
+    unscaled, source = replace(CHARGES, scaled=(), steps=steps), f"{sample.folder}/insurance.parquet"
+    with pytest.raises(DivergenceError):
+        run_command(spark, "train", unscaled, source, str(tmp_path / "model"), str(tmp_path), key="row_id")
+    assert not (tmp_path / "model").exists()
+
+
+def test_training_without_rows_is_an_error(spark, empty, tmp_path):
+    source = f"{empty.folder}/insurance.parquet"
+    with pytest.raises(ValueError, match="No training row"):
+        run_command(spark, "train", CHARGES, source, str(tmp_path / "model"), str(tmp_path), key="row_id")
