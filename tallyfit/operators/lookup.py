@@ -137,7 +137,8 @@ def salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
     n_parts = F.coalesce("_parts", F.lit(1))
     dealt = rows.join(hot, key, "left").select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), n_parts).alias("_part"))
-    copied = other.join(hot, key, "left").select(*other.columns, F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_part"))
+    each_part = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_part")
+    copied = other.join(hot, key, "left").select(*other.columns, each_part)
     return dealt.join(copied.hint("merge"), [key, "_part"]).drop("_part")
 
 

@@ -87,7 +87,7 @@ class NeighbourSearch:
                 attained=F.sum(F.when(is_probe, F.col("similarity"))),
             )
             attained = audit["attained"] or 0.0
-            logger.info("After %d sorts, the probes have a similarity of %.1f out of %.1f.", sorts.stop, attained, attainable)
+            logger.info("After %d sorts, the probes have found %.1f of %.1f.", sorts.stop, attained, attainable)
             if attained >= self.recall * attainable or math.isclose(attained, attainable):
                 return found
             sorts = range(sorts.stop, sorts.stop + min(sorts.stop, SORTS_PER_PASS))

@@ -63,7 +63,7 @@ def term_counts(docs: DataFrame, keep: Sequence[str], tokens: Column, wordless:
 
 
 def count_terms(docs: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
-    """One row per document: ``keep``, ``total_words``, and ``terms``, a list of each ``word`` and its ``occurrences``."""
+    """One row per document: ``keep``, ``total_words``, and ``terms``: each ``word`` and its ``occurrences``."""
     terms = F.transform(token_runs("_tokens"), lambda run: F.struct(*word_and_count(run)))
     tokenized = docs.select(*keep, tokens.alias("_tokens"))
     return tokenized.select(*keep, F.array_size("_tokens").alias("total_words"), terms.alias("terms"))

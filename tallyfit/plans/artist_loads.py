@@ -30,7 +30,8 @@ def _load_unquoted_export(export: DataFrame, output: str) -> catalog.AppendOnceT
     database = catalog.create_database(spark, f"{output}/warehouse")
     table = catalog.AppendOnceTable(spark, f"{database}.artists", ARTIST, f"{output}/loads")
     for delivery in landing.manifests.numbers():
-        table.append(delivery, lines.parse_delimited(files.read_landed_lines(spark, landing.files_of(delivery)), ARTIST))
+        landed = files.read_landed_lines(spark, landing.files_of(delivery))
+        table.append(delivery, lines.parse_delimited(landed, ARTIST))
     return table
 
 
@@ -88,14 +89,17 @@ def artists_next_export_job(spark: SparkSession, data_dir: str, output: str | No
     Writes: what that load does, and each export's row to ``reports``.
     """
     output = output or new_folder(spark, "artists-exports")
-    schema = "export_no int, rows_added bigint, table_rows bigint, max_scrobbles int, top_tag string, top_tag_count bigint"
+    schema = (
+        "export_no int, rows_added bigint, table_rows bigint, max_scrobbles int, top_tag string, top_tag_count bigint"
+    )
     reports = BatchFolder(spark, f"{output}/reports", schema)
     for export_no, export in enumerate(split_files_in_two(read_table(spark, data_dir, "artist_lines")), 1):
         reports.require_unchanged(export.withColumn("export_no", F.lit(export_no)), "export_no")
         artists = _load_unquoted_export(export, output).scan()
         n_rows, most = artists.agg(F.count("*"), F.max("scrobbles_lastfm")).first()
         earlier_rows = sum(report.rows_added for report in reports.read(range(1, export_no)).collect())
-        top_tag = tags.top_tags(tags.tag_counts(artists, "tags_lastfm", trim=False)).select("tag", "occurrences").first()
+        tag_counts = tags.tag_counts(artists, "tags_lastfm", trim=False)
+        top_tag = tags.top_tags(tag_counts).select("tag", "occurrences").first()
         report = (export_no, n_rows - earlier_rows, n_rows, most, *(top_tag or (None, None)))
         reports.write(export_no, small_table(spark, [report], schema))
     return reports.read()

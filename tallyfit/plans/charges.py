@@ -89,7 +89,8 @@ def retrain_and_promote_job(spark: SparkSession, data_dir: str, output: str | No
         export_model_csv(spark, fit_split(rows, CHARGES, keep_failed=True)[0], f"{output}/models/{name}")
 
     saved = {name: import_model_csv(spark, f"{output}/models/{name}", CHARGES.features) for name in training}
-    scored = newcomers.where(F.col("split") == VALIDATION).withColumns({name: saved[name].prediction() for name in saved})
+    held_out = newcomers.where(F.col("split") == VALIDATION)
+    scored = held_out.withColumns({name: model.prediction() for name, model in saved.items()})
     scores = (F.when(F.count(name) == F.count("*"), finite_or_null(r2_score(CHARGES.label, name))) for name in saved)
     r2 = dict(zip(saved, scored.agg(*scores).first()))
     live = max(saved, key=lambda name: -math.inf if r2[name] is None else round(r2[name], 6))

@@ -107,6 +107,6 @@ def r2(label: str, prediction: str) -> str:
 def file_halves(table: str) -> str:
     """Each ``file_name`` of a table of lines with its ``half``: 1 for the first by name, rounded down, or else 2."""
     return f"""
-        SELECT file_name, CASE WHEN 2 * row_number() OVER (ORDER BY file_name) <= count(*) OVER () THEN 1 ELSE 2 END AS half
+        SELECT file_name, if(2 * row_number() OVER (ORDER BY file_name) <= count(*) OVER (), 1, 2) AS half
         FROM (SELECT DISTINCT file_name FROM {table})
     """

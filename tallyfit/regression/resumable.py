@@ -4,13 +4,12 @@ from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfit.operators.moments import Moments, collect_moments
 from tallyfit.regression.descent import iterates, moment_gradient
 from tallyfit.regression.least_squares import labelled, mean_squared_error
 from tallyfit.sources.batches import BatchFolder
-from tallyfit.sources.storage import list_files
+from tallyfit.sources.storage import table_stamp
 from tallyfit.sources.tables import small_table
 
 CHECKPOINT = "epoch int, rate double, rows_used bigint, coefficients array<double>, train_mse double"
@@ -51,8 +50,7 @@ class ResumableDescent:
     def _moments_of(self, df: DataFrame, features: str, label: str, width: int, source: str | None) -> Moments:
         if source is None:
             return collect_moments(df, labelled(features, label), width + 1)
-        (files,) = list_files(self.spark, source).agg(F.bit_xor(F.xxhash64("path", "stamp"))).first()
-        origin, saved = f"{features} {label} {width} {files}", self.moments.latest().first()
+        origin, saved = f"{features} {label} {width} {table_stamp(self.spark, source)}", self.moments.latest().first()
         if saved and saved.origin == origin:
             return Moments.unpack(saved.moments, width + 1)
         moments = collect_moments(df, labelled(features, label), width + 1)

@@ -35,7 +35,7 @@ def read_dataset(spark: SparkSession, path: str, multi_line: bool = False) -> Da
     if is_parquet(path):
         return spark.read.parquet(path)
     if not multi_line and (broken := read_lines(spark, path).where(F.col("line").rlike(OPEN_QUOTE)).first()):
-        raise ValueError(f"A quoted field runs past the end of the line {broken.line[:80]!r}; read {path} as multi-line.")
+        raise ValueError(f"A quoted field runs past the line {broken.line[:80]!r}; read {path} as multi-line.")
     return read_csv(spark, path, multiLine=multi_line)
 
 
@@ -113,7 +113,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, file_format: str
     def write(new: DataFrame, path: str) -> None:
         if 1 in landing.manifests:
             schema = storage.read_small_file(spark, f"{landing.manifests.path(1)}/_data/_schema")
-            rows = read_csv(spark, _paths(new), schema=schema, **{"enforceSchema": False, "mode": "FAILFAST", **options})
+            strict = {"schema": schema, "enforceSchema": False, "mode": "FAILFAST"}
+            rows = read_csv(spark, _paths(new), **strict | options)
         else:
             rows = read_csv(spark, _paths(new), **options)
         rows.write.format(file_format).option("header", True).save(path)

@@ -76,6 +76,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", F.concat_ws(":", "length", F.unix_millis("modificationTime")).alias("stamp"))
 
 
+def table_stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file at or under ``path`` is added, changed or removed."""
+    return str(list_files(spark, path).agg(F.bit_xor(F.xxhash64("path", "stamp"))).first()[0])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, as ``list_files`` spells it."""
     store, location = _locate(spark, path)

@@ -119,7 +119,8 @@ def test_late_rows_of_a_stored_batch_are_not_passed_over(spark, odd, tmp_path, n
 def test_a_chart_finds_new_leaders_when_all_its_contenders_fall_back(spark, tmp_path):
     def updates(first, last, update_id, scrobbles):
         columns = f"{update_id}L AS update_id", "timestamp_ntz'2025-01-01' AS fetched_at", "'' AS artist_mb"
-        return spark.range(first, last).selectExpr("string(id) AS mbid", f"int({scrobbles}) AS scrobbles_lastfm", *columns)
+        ids = spark.range(first, last)
+        return ids.selectExpr("string(id) AS mbid", f"int({scrobbles}) AS scrobbles_lastfm", *columns)
 
     chart = artists.ScrobbleChart(spark, str(tmp_path), places=2)
     batches = [

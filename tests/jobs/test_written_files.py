@@ -9,10 +9,11 @@ from tests.support import assert_rows
 
 def test_the_strip_first_job_writes_its_quarantine_top_words_and_preview(spark, tables, tmp_path):
     review_weights.tfidf_strip_first_job(spark, tables.folder, str(tmp_path))
-    malformed = f"SELECT line_id, file_name, line, 'malformed' FROM ({csv_records('review_lines', 2)}) WHERE fields IS NULL"
+    records = csv_records("review_lines", 2)
+    malformed = f"SELECT line_id, file_name, line, 'malformed' FROM ({records}) WHERE fields IS NULL"
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), tables.rows(malformed))
 
-    leading = tables.rows(f"SELECT word, count(*) FROM ({TFIDF_STRIP_FIRST_JOB}) GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 100")
+    leading = tables.rows(f"SELECT word, count(*) FROM ({TFIDF_STRIP_FIRST_JOB}) GROUP BY 1 ORDER BY 2 DESC, 1")[:100]
     top_words = spark.read.parquet(f"{tmp_path}/top_words").select("word_rank", "word", "num_docs")
     assert_rows(top_words, [(rank, *entry) for rank, entry in enumerate(leading, 1)])
 

@@ -136,4 +136,5 @@ def test_sparse_vectors_are_fitted_and_scored_without_being_made_dense(spark):
     wide_table, narrow_table = (spark.createDataFrame(table, ["features", "label"]) for table in (rows, narrow))
     model, expected = stage.fit(wide_table), stage.fit(narrow_table)
     assert model.coefficients[[0, 1, 2, -2, -1]] == pytest.approx(expected.coefficients)
-    assert_rows(model.transform(wide_table).drop("features").distinct(), expected.transform(narrow_table).drop("features").collect())
+    scored = model.transform(wide_table).drop("features").distinct()
+    assert_rows(scored, expected.transform(narrow_table).drop("features").collect())
