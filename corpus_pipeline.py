@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return t
 whatever their names, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from tallyfit.llm.jobs import read_corpus, standard_mix, standard_tokenizer
 from tallyfit.llm.language import LanguageIdentifier
 from tallyfit.llm.near_duplicates import Similarity, drop_near_duplicates
 from tallyfit.operators.relational import spread
-from tallyfit.sources.storage import new_folder
-from tallyfit.sources.tables import write_table
+from tallyfit.session import get_session
+from tallyfit.sources import storage
+from tallyfit.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,10 +76,32 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the table ``documents``, and return the last one's result.
 
     Each stage is written as Parquet under ``output``, by default a new folder in the shared folder, and read
-    again by the next.
+    again by the next. A run with the same ``output`` goes on after the last finished stage, and fails if the files
+    of ``documents`` have changed meanwhile.
     """
-    output = output or new_folder(spark, "corpus")
+    output = output or storage.new_folder(spark, "corpus")
+    _claim(spark, output, table_path(sf_dir, "documents"))
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        if not storage.exists(spark, path := f"{output}/{name}"):
+            with storage.staged(spark, path) as staging:
+                stage(spark, docs, sf_dir).write.parquet(staging)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _claim(spark: SparkSession, output: str, source: str) -> None:
+    """Note which files the stages in ``output`` come from, and refuse to go on with others."""
+    note, stamp = f"{output}/_source", storage.table_stamp(spark, source)
+    if not storage.exists(spark, note):
+        storage.write_small_file(spark, note, stamp)
+    elif storage.read_small_file(spark, note) != stamp:
+        raise FileExistsError(f"{output} holds stages of other documents than those now in {source}.")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the table documents")
+    parser.add_argument("output", help="the folder for the stages' results")
+    args = parser.parse_args()
+    run(get_session(), args.data_dir, args.output)
