@@ -72,15 +72,16 @@ class Tokenizer:
 
         Nothing is added, cut or padded. A special token that is spelled out in a text gets its own id.
         """
-        return map_batches(docs, whole_text(text), lambda texts: [self.encode_batch(texts)], "token_ids array<int>", keep)
+        schema = "token_ids array<int>"
+        return map_batches(docs, whole_text(text), lambda texts: [self.encode_batch(texts)], schema, keep)
 
     def decode(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), token_ids: str = "token_ids") -> DataFrame:
-        """For each row, the columns ``keep`` and the ``decoded`` text. Null lists, null ids and unknown ids add nothing.
+        """For each row, the columns ``keep`` and the ``decoded`` text. Nulls and unknown ids add nothing.
 
         If the file names no decoder, the text is the vocabulary's strings with a space between them.
         """
-        ids = F.coalesce(named(token_ids), F.array()).cast("array<int>")
-        return map_batches(docs, ids, lambda lists: [self.decode_batch(lists)], "decoded string", keep, BATCH_BYTES // 4)
+        ids, schema = F.coalesce(named(token_ids), F.array()).cast("array<int>"), "decoded string"
+        return map_batches(docs, ids, lambda lists: [self.decode_batch(lists)], schema, keep, BATCH_BYTES // 4)
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """Inside a task, the ids of each text. Each different chunk of the batch is encoded once."""

@@ -17,6 +17,7 @@ from tallyfit.llm.arrays import lengths_of
 from tallyfit.llm.boilerplate import remove_boilerplate
 from tallyfit.llm.bpe import Tokenizer
 from tallyfit.llm.chat import INSTRUCT, Template, format_conversations
+from tallyfit.llm.fingerprints import fingerprints
 from tallyfit.llm.frames import map_batches, whole_text
 from tallyfit.llm.language import LanguageIdentifier
 from tallyfit.llm.mixing import Mix, cyclic_weights, plan_mix
@@ -87,6 +88,16 @@ def conversation_digests(turns: DataFrame, template: Template = INSTRUCT) -> Dat
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(per_task, schema)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for instruction tuning, with the spans of the assistant's texts as its loss mask."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint, from which its likeness to any other can be estimated without the texts."""
+    return fingerprints(_documents(spark, data_dir))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of five-word shingles overlap by 85% or more, and keep the first of each."""
     return near_duplicate_groups(_documents(spark, data_dir), Similarity(percent=85))

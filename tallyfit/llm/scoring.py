@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import BATCH_BYTES, Words, bounded_slices, gathered, lengths_of, mixed, sums_between
+from tallyfit.llm.arrays import BATCH_BYTES, Words, bounded_slices, gathered, lengths_of, mixed, run_heads, sums_between
 from tallyfit.llm.context_mixing import ROW_WIDTH, Mixer, count_cells, grams_of, states_of
 from tallyfit.llm.frames import map_batches, named, stored, whole_text
 from tallyfit.llm.shards import PARCELS, Shards, unpack
@@ -130,9 +130,9 @@ def _counts(texts: DataFrame, items_of: Callable[[Words], np.ndarray], label: st
 
 def _summed(tallies: pa.RecordBatch) -> pa.RecordBatch:
     order = np.argsort(tallies["item"].to_numpy(), kind="stable")
-    items = tallies["item"].to_numpy()[order]
-    firsts = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
-    return pa.record_batch({"item": items[firsts], "count": np.add.reduceat(tallies["count"].to_numpy()[order], firsts)})
+    items, counts = tallies["item"].to_numpy()[order], tallies["count"].to_numpy()[order]
+    firsts = np.flatnonzero(run_heads(items))
+    return pa.record_batch({"item": items[firsts], "count": np.add.reduceat(counts, firsts)})
 
 
 def _fill_table(gram_counts: DataFrame, table_rows: int) -> np.ndarray:

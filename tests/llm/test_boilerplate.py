@@ -20,7 +20,8 @@ def brute_force(rows, min_sites):
     for key, text, _, site in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if len(sites[line.strip(BLANKS)]) < min_sites]
-        yield key, site, text and "\n".join(kept), sum(bool(line.strip(BLANKS)) for line in lines), len(lines) - len(kept)
+        n_lines = sum(bool(line.strip(BLANKS)) for line in lines)
+        yield key, site, text and "\n".join(kept), n_lines, len(lines) - len(kept)
 
 
 def test_removal_equals_exact_counting(docs, rows):

@@ -45,7 +45,8 @@ def expected_digests(turns):
 
 
 def check_round_trip(spark, turns, template=INSTRUCT):
-    assert_rows(conversation_digests(turns_table(spark, turns), template).drop("formatted_chars"), expected_digests(turns))
+    digests = conversation_digests(turns_table(spark, turns), template)
+    assert_rows(digests.drop("formatted_chars"), expected_digests(turns))
 
 
 def test_a_conversation_and_its_mask(spark):
@@ -56,7 +57,8 @@ def test_a_conversation_and_its_mask(spark):
 
 
 def test_sample_and_empty_tables_read_back(spark, sample):
-    check_round_trip(spark, [tuple(r.values()) for r in pq.read_table(f"{sample.folder}/conversations.parquet").to_pylist()])
+    turns = pq.read_table(f"{sample.folder}/conversations.parquet").to_pylist()
+    check_round_trip(spark, [tuple(turn.values()) for turn in turns])
     check_round_trip(spark, [])
 
 

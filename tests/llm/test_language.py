@@ -81,8 +81,8 @@ def test_the_whole_text_decides(spark):
 
 
 def test_only_texts_in_no_learned_language_are_rejected(spark):
-    rows = [(1, prose("new", 40, "cc"), None), (2, "Привет, как дела сегодня", None), (3, "1 2 3", None), (4, None, None)]
-    docs = with_clashes(documents(spark, rows))
+    texts = [prose("new", 40, "cc"), "Привет, как дела сегодня", "1 2 3", None]
+    docs = with_clashes(documents(spark, [(i, text, None) for i, text in enumerate(texts, 1)]))
     kept = LanguageIdentifier.fit(documents(spark, LABELLED)).keep_recognised(docs)
     assert kept.collect() == docs.where("doc_id = 1").collect()
 

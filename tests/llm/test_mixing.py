@@ -53,7 +53,8 @@ def test_reruns_agree_under_any_partitioning(spark, sample, change_settings):
 
 
 def test_every_stretch_of_the_mix_has_the_target_shares(spark, as_if_large):
-    rows = [(i, prose(i, 5 + i % 6), "aa", "hot" if i % 2 else ("small", "muted", "unlisted")[i % 3]) for i in range(600)]
+    sources = ("small", "hot", "unlisted", "hot", "muted", "hot")
+    rows = [(i, prose(i, 5 + i % 6), "aa", sources[i % 6]) for i in range(600)]
     # No source runs out within this budget.
     mix = plan_mix(documents(spark, rows), weights_table(spark, hot=3, small=1, muted=0, absent=9), budget_share=0.4)
     taken, order = Counter(), mix.documents().collect()

@@ -8,10 +8,11 @@ import corpus_pipeline
 from tests.llm.corpora import DOCUMENT, ODD, documents, edited, prose, with_clashes, write_documents
 
 
-def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
+def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path, monkeypatch):
     clean = {i: prose(i, 150, ("aa", "bb")[i % 2]) for i in range(36)}
     rows = [(i, f"{text}\nAll rights reserved", ("aa", "bb")[i % 2], f"site{i % 6}") for i, text in clean.items()]
-    rows += [(100, "404 404 404", "aa", "site0"), (101, clean[2], "aa", "site1"), (102, edited(clean[4], 70), "aa", "site1")]
+    rows += [(100, "404 404 404", "aa", "site0"), (101, clean[2], "aa", "site1")]
+    rows += [(102, edited(clean[4], 70), "aa", "site1")]
     rows += [(200 + i, prose("mirrored", 150), "aa", f"site{i}") for i in range(6)]
     result = corpus_pipeline.run(spark, write_documents(tmp_path, rows), f"{tmp_path}/out").collect()
 
@@ -26,6 +27,11 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
     assert Counter(row.doc_id for row in result) == Counter(row.doc_id for row in mixed)
     assert all(row.n_tokens == len(row.token_ids) >= 150 for row in result)
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(result)
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run(spark, write_documents(tmp_path, rows[1:]), f"{tmp_path}/out")
+
 
 @pytest.mark.parametrize("corpus", [ODD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables_pass_every_stage_with_their_columns(spark, corpus):

@@ -65,5 +65,6 @@ def test_calibration_finds_the_true_slope_and_bias():
 
 def test_the_job_never_keeps_a_failed_document(spark, sample):
     found = jobs.quality_verdicts(spark, sample.folder).collect()
-    assert sorted(row[:7] for row in found) == sorted((row[0], *measures(row[1])) for row in read_documents(sample.folder))
+    expected = [(row[0], *measures(row[1])) for row in read_documents(sample.folder)]
+    assert sorted(row[:7] for row in found) == sorted(expected)
     assert {(row.base_failed, row.kept) for row in found} == {(True, False), (False, False), (False, True)}

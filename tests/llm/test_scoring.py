@@ -31,7 +31,8 @@ def unigram_scores(training, rows):
 
 def grams(text):
     data = text.encode()
-    return np.array([int.from_bytes(data[i : i + HISTORY + 1], "little") for i in range(len(data) - HISTORY)], np.uint64)
+    windows = (data[i : i + HISTORY + 1] for i in range(len(data) - HISTORY))
+    return np.array([int.from_bytes(window, "little") for window in windows], np.uint64)
 
 
 @pytest.fixture(scope="module")

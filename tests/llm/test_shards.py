@@ -16,7 +16,8 @@ def test_each_shard_arrives_once_with_all_its_records(spark, as_if_large, fan_ou
             records = pa.concat_batches(list(shard))
             yield pa.record_batch({"shard": records["shard"].unique(), "ids": [sorted(records["id"].to_pylist())]})
 
-    parcels = spark.range(0, 1000, numPartitions=5).selectExpr("id % 37 AS shard", "id").mapInArrow(shards.pack, PARCELS)
+    records = spark.range(0, 1000, numPartitions=5).selectExpr("id % 37 AS shard", "id")
+    parcels = records.mapInArrow(shards.pack, PARCELS)
     arrived = shards.deliver(parcels).mapInArrow(summarise, "shard bigint, ids array<bigint>")
     assert physical_plan(arrived).count("Exchange") == shuffles
     assert_rows(arrived, [(shard, list(range(shard, 1000, 37))) for shard in range(37)])
