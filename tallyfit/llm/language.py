@@ -94,10 +94,11 @@ class LanguageIdentifier:
         )
 
     def keep_recognised(
-        self, docs: DataFrame, text: str = "text", min_score: float = 0.01, min_match_length: float = 1.5
+        self, docs: DataFrame, text: str = "text", min_score: float = 0.05, min_match_length: float = 1.5
     ) -> DataFrame:
         """The rows, unchanged, whose text reads as one of the learned languages.
 
+        ``min_score`` rejects texts that two languages share evenly; lower it if some are closely related.
         If nothing was learned there is nothing to compare with, and only texts without a letter go.
         """
         if not self.languages:
