@@ -83,11 +83,13 @@ def land_lines(lines: DataFrame, folder: str) -> Landing:
         F.count("*").alias("lines"), F.concat_ws(":", F.count("*"), *sums).alias("stamp")
     )
 
+    landing = Landing(lines.sparkSession, folder)
+
     def write(new: DataFrame, path: str) -> None:
-        new_lines = Lookup(new, ["name"], "lines").attach(lines, on=["file_name"])
+        all_are_new = not landing.manifests.numbers()
+        new_lines = lines if all_are_new else Lookup(new, ["name"], "lines").attach(lines, on=["file_name"])
         new_lines.select(F.concat_ws("\t", "line_id", F.url_encode("file_name"), "line")).write.text(path)
 
-    landing = Landing(lines.sparkSession, folder)
     landing.add(offered, write)
     return landing
 
