@@ -3,11 +3,12 @@
 Documents with equal sets are one *node*, however many they are. Two nodes that share a bucket of their banded
 sketches always end up in one group if they are similar, yet the pairs of a bucket are never listed:
 
-1. Each node is compared with the least node, the *pivot*, of each of its buckets. That settles every bucket
-   whose nodes are then in one group, at a cost in proportion to its size.
-2. Similar sets share one of their rarest shingles. Of the unsettled nodes, only those that share such a shingle
-   across groups stay, which parts documents that merely quote one passage.
-3. What stays is compared exhaustively, in blocks of bounded size, skipping the pairs within its largest group.
+1. Each bucket becomes a tree, in which a node points to a lesser one, its *pivot*, and is compared with that.
+   This settles every bucket whose nodes are then in one group, at a cost in proportion to its size.
+2. Similar sets share one of their rarest shingles. The unsettled nodes are clustered by those, which parts
+   documents that merely quote one passage.
+3. A cluster that still holds several groups is compared exhaustively, in blocks of bounded size, but for the pairs
+   within its largest group.
 """
 
 from dataclasses import dataclass
@@ -15,16 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import BATCH_BYTES
-from tallyfit.llm.frames import map_batches, row_identity, stored, whole_text
+from tallyfit.llm.buckets import bucket_trees
+from tallyfit.llm.frames import lookup, map_batches, row_identity, stored, whole_text
 from tallyfit.llm.sketching import band_hashes, fast_sketches, shingle_sets
 from tallyfit.operators.batchwise import matrix_to_lists, owners
 from tallyfit.operators.components import connected_components
-from tallyfit.operators.lookup import Lookup, measured_side
-from tallyfit.sources.storage import checkpoint
+from tallyfit.operators.lookup import measured_side
+from tallyfit.sources.storage import checkpoint, measured_checkpoint
 
 # A block holds about this many shingles. Short sets count as longer, so that it also holds few sets.
 BLOCK_SHINGLES = 2**17
@@ -83,27 +85,24 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str,
     rank = F.struct(F.col("row.key").isNull().alias("keyless"), "row", "serial")
     nodes = checkpoint(
         sketched.where(F.col("n_shingles") > 0)
-        .groupBy("digest", "n_shingles")
+        .groupBy("digest")
         .agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.col("first.serial"))
     )
 
     buckets = sketched.select(F.col("serial").alias("node"), "buckets").join(nodes.select("node").hint("merge"), "node")
-    stars = checkpoint(_stars(buckets.select("node", F.explode("buckets").alias("bucket")), F.col("node")))
-    suspects = nodes.join(stars.hint("merge"), "node", "left_semi").select("first.row", "node")
+    pairs = checkpoint(bucket_trees(buckets, sketched.count() * similarity.bands))
+    suspects = nodes.select("first.row", "node").join(_clusters(pairs), "node")
     sets = checkpoint(_sets(texts.join(measured_side(suspects), "row").dropDuplicates(["row"]), similarity))
 
-    links = checkpoint(_confirmed(stars, sets, similarity))
-    groups = connected_components(links)
-    contested = _contested(_unsettled(stars, sets, groups), similarity)
-    further = checkpoint(_compare_in_blocks(contested, similarity, block_shingles))
-    if not further.isEmpty():
-        groups = connected_components(links.union(further))
+    links = checkpoint(_confirmed(pairs, sets, similarity))
+    contested = _contested(_unsettled(sets, connected_components(links)), similarity)
+    groups = connected_components(links.union(_compare_in_blocks(contested, similarity, block_shingles)))
 
     members = checkpoint(_with_group(nodes, groups))
     leaders = members.groupBy("group").agg(F.min("first")["row"].alias("first_row"), F.sum("copies").alias("rows"))
-    led = Lookup(leaders.where(F.col("rows") > 1), ["group"], "rows").attach(members, "first_row")
-    first_rows = Lookup(led.select("digest", "first_row", "copies"), ["digest"], "copies")
+    led = lookup(leaders.where(F.col("rows") > 1), "group", "rows").attach(members, "first_row")
+    first_rows = lookup(led.select("digest", "first_row", "copies"), "digest", "copies")
     rows = first_rows.attach(sketched.select("row", "n_shingles", "digest"), "first_row", how="left")
     rows = rows.withColumn("first_row", F.coalesce("first_row", "row"))
     return rows.withColumns({"component_id": F.col("first_row.key"), "kept": F.expr("row.key <=> first_row.key")})
@@ -127,26 +126,19 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         shingles, offsets = shingle_sets(batch, similarity.shingle_words)
         return [np.diff(offsets), pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))]
 
-    return map_batches(texts, F.col("text"), compute, "size bigint, shingles array<bigint>", ["node"])
+    return map_batches(texts, F.col("text"), compute, "size bigint, shingles array<bigint>", ["node", "cluster"])
 
 
-def _stars(members: DataFrame, side: Column) -> DataFrame:
-    """Each ``node`` with the ``pivot`` of each of its buckets in which ``side`` takes more than one value."""
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("members"), (F.min(side) < F.max(side)).alias("mixed"))
-        .where("mixed")
-        .drop("mixed")
-    )
-    return Lookup(shared, ["bucket"], "members").attach(members, "pivot").select("node", "pivot").distinct()
+def _clusters(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``cluster``, which holds all nodes that share a bucket with it."""
+    return connected_components(pairs).toDF("node", "cluster").hint("merge")
 
 
-def _confirmed(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of node and pivot whose full sets are similar. The nodes of a large star spread over many tasks."""
-    pairs = stars.where(F.col("node") != F.col("pivot"))
-    pivots = pairs.groupBy("pivot").count().join(sets.toDF("pivot", "pivot_size", "pivot_set").hint("merge"), "pivot")
-    with_sets = pairs.join(sets.hint("merge"), "node")
-    compared = Lookup(pivots, ["pivot"], "count").attach(with_sets, "pivot_size", "pivot_set")
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of node and pivot whose full sets are similar. The nodes of a busy pivot spread over many tasks."""
+    sets = sets.select("node", "size", "shingles").hint("merge")
+    pivots = pairs.groupBy("pivot").count().join(sets.toDF("pivot", "pivot_size", "pivot_set"), "pivot")
+    compared = lookup(pivots, "pivot", "count").attach(pairs.join(sets, "node"), "pivot_size", "pivot_set")
     common = F.array_size(F.array_intersect("shingles", "pivot_set")).cast("long")
     return compared.where(similarity.holds(common, F.col("size"), F.col("pivot_size"))).select("node", "pivot")
 
@@ -156,25 +148,32 @@ def _with_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _unsettled(stars: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The sets and groups of the nodes whose pivot also has a node of another group."""
-    torn = _stars(_with_group(stars.withColumnRenamed("pivot", "bucket"), groups), F.col("group"))
-    return checkpoint(_with_group(sets.join(torn.hint("merge"), "node", "left_semi"), groups))
+def _unsettled(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets, with their groups, of the clusters that hold more than one group."""
+    grouped = _with_group(sets, groups)
+    is_torn = (F.min("group") < F.max("group")).alias("is_torn")
+    torn = grouped.groupBy("cluster").agg(F.count("*").alias("nodes"), is_torn).where("is_torn")
+    return lookup(torn, "cluster", "nodes").attach(grouped).drop("cluster")
 
 
 def _contested(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that may be similar to one of another group. Any two such have the same ``cluster``.
+    """The sets that may be similar to another. Any two similar ones have the same ``cluster``.
 
     Two similar sets lack at most ``100 - percent`` percent of each other's shingles, so with the shingles ordered
     rarest first, their first common one comes no later than that in either (Chaudhuri, Ganti and Kaushik, 2006).
     """
-    shingles = sets.select("node", "group", "size", F.explode("shingles").alias("bucket"))
-    holders = shingles.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = Lookup(holders, ["bucket"], "count").attach(shingles, "count")
-    from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
-    rarest = shared.withColumn("place", from_commonest).where(100 * F.col("place") >= similarity.percent * F.col("size"))
-    clusters = connected_components(_stars(checkpoint(rarest.select("node", "group", "bucket")), F.col("group")))
-    return checkpoint(sets.join(clusters.toDF("node", "cluster").hint("merge"), "node"))
+    sets, measures = measured_checkpoint(sets, shingles=F.sum("size"))
+    shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    common_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
+    first_rare = F.ceil(F.col("size") * similarity.percent / 100).cast("int")
+    rarest = (
+        lookup(holders, "shingle", "count")
+        .attach(shingles, "count")
+        .groupBy("node", "size")
+        .agg(F.slice(common_first, first_rare, F.col("size").cast("int")).alias("buckets"))
+    )
+    return checkpoint(sets.join(_clusters(bucket_trees(rarest, measures["shingles"] or 0)), "node"))
 
 
 def _compare_in_blocks(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -194,7 +193,7 @@ def _compare_in_blocks(sets: DataFrame, similarity: Similarity, block_shingles:
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
     is_inner = F.col("group") == F.col("largest")
     meetings = (
-        Lookup(clusters, ["cluster"], "load")
+        lookup(clusters.where(outer > 0), "cluster", "load")
         .attach(sets, "largest", "outer_blocks", "inner_blocks")
         .withColumn("block", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
