@@ -31,6 +31,7 @@ class Landing:
         ``write(new, path)`` saves the rows of the new sources. If any name was landed with another stamp,
         nothing is added and ``LandingConflict`` is raised.
         """
+        storage.make_folder(self.spark, self.folder)
         number = max(self.manifests.numbers(), default=0) + 1
         self._move_in(number - 1)
         landed = self.manifests.read().select("name", F.col("stamp").alias("landed_stamp"))
