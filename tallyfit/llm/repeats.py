@@ -52,6 +52,7 @@ LONGEST_PIECE = 64
 # An anchor is hot if a sample of the documents has it this often. The most frequent are broadcast, 8 MB at most.
 HOT_IN_SAMPLE = 8
 MOST_HOT_ANCHORS = 2**20
+MOST_SALTED_KEYS = 10_000
 SPANS = "spans array<struct<start: bigint, end: bigint>>"
 NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -79,22 +80,24 @@ def remove_repeats(
     content = F.coalesce(named(text).cast("binary"), F.lit(b""))
     rows = docs.select(named(key).cast("long").alias("key"), content.alias("text"))
     keyed = rows.where(F.col("key").isNotNull())
-    n_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = Shards(max(n_bytes // shard_bytes + 1, 2 * shuffle_width(docs)))
-    sample = keyed.where(F.pmod(F.xxhash64("key"), F.lit(hot_sampling)) == 0)
+    n_rows, n_bytes = keyed.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shards = Shards(max((n_bytes or 0) // shard_bytes + 1, 2 * shuffle_width(docs)))
+    sample = keyed.where(F.pmod(F.xxhash64("key", "text"), F.lit(hot_sampling)) == 0)
     search = _Search(min_bytes, shards, shard_bytes, _hot_anchors(sample, min_bytes))
-
-    # The texts are shuffled once; all three uses read the same shuffle files. Variants are texts under one key.
-    texts = keyed.withColumn("variant", F.dense_rank().over(Window.partitionBy("key").orderBy("text")))
+    # The texts are shuffled once; all three uses read the same shuffle files.
+    texts = _with_variants(keyed, n_rows)
 
     def with_spans(ranges: DataFrame, how: str) -> DataFrame:
-        spans = shards.deliver(ranges).mapInArrow(_merge_ranges, f"key bigint, variant int, {SPANS}")
-        return texts.join(spans.hint("merge"), ["key", "variant"], how)
+        spans = shards.deliver(ranges).mapInArrow(_merge_ranges, f"of_key bigint, of_variant bigint, {SPANS}")
+        same_part = (F.col("key") == F.col("of_key")) & (F.col("salt") == F.shiftright("of_variant", 32))
+        # As a further join key, the variant would make Spark shuffle the texts again.
+        same_text = same_part & (F.col("variant") - F.col("of_variant") == 0)
+        return texts.join(spans.hint("merge"), same_text, how).drop("of_key", "of_variant")
 
-    anchors = shards.deliver(texts.mapInArrow(search.send_anchors, PARCELS))
+    anchors = shards.deliver(texts.where("is_first").mapInArrow(search.send_anchors, PARCELS))
     candidates = with_spans(anchors.mapInArrow(search.find_shared_anchors, PARCELS), "inner")
-    pieces = shards.deliver(candidates.mapInArrow(search.send_pieces, PARCELS))
-    marked = with_spans(pieces.mapInArrow(search.find_repeats, PARCELS), "left").drop("variant")
+    pieces = shards.deliver(candidates.where("is_first").mapInArrow(search.send_pieces, PARCELS))
+    marked = with_spans(pieces.mapInArrow(search.find_repeats, PARCELS), "left").select("key", "text", "spans")
 
     everything = marked.unionByName(rows.where(F.col("key").isNull()), allowMissingColumns=True)
     everything = everything.withColumn("spans", F.coalesce("spans", F.array()))
@@ -103,6 +106,21 @@ def remove_repeats(
     )
 
 
+def _with_variants(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``variant``, which tells the texts under one key apart, and ``is_first``, which is false for repeated rows.
+
+    The texts of a key with a large share of the rows are spread by a ``salt``, the high half of their variant.
+    """
+    crowded = rows.groupBy("key").count().where(F.col("count") > max(n_rows / MOST_SALTED_KEYS, 2))
+    is_crowded = F.col("key").isin([key for key, _ in crowded.collect()])
+    salt = F.when(is_crowded, F.pmod(F.xxhash64("text"), F.lit(2**30))).otherwise(0)
+    by_text = Window.partitionBy("key", "salt").orderBy("text")
+    rank = F.rank().over(by_text)
+    return rows.withColumn("salt", salt).withColumns(
+        {"variant": F.shiftleft("salt", 32) + rank, "is_first": F.row_number().over(by_text) == rank}
+    )
+
+
 @dataclass(frozen=True)
 class _Pieces:
     """Pieces of a batch: each one's row, start in its text, number of windows, anchor, and start in ``data``."""
@@ -287,8 +305,8 @@ class _Search:
         return hot.take(hot.searchsorted(anchors), mode="clip") == anchors if len(hot) else np.zeros(len(anchors), bool)
 
     def _homes(self, records: pa.RecordBatch) -> np.ndarray:
-        """The shard in which all ranges of each record's document meet."""
-        return self.shards.of(mixed(records["key"].to_numpy().view(np.uint64)))
+        """The shard in which all ranges of each record's text meet."""
+        return self.shards.of(hash_together(*(records[name].to_numpy().view(np.uint64) for name in ("key", "variant"))))
 
     def _whole_pieces(self, records: pa.RecordBatch) -> pa.RecordBatch:
         sizes = records["count"].to_numpy().astype(np.int32) + self.window - 1
@@ -303,6 +321,10 @@ def _replaced(records: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.R
     return pa.record_batch(dict(zip(records.schema.names, records.columns)) | columns)
 
 
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _least_keys(codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     least = np.full(codes.max(initial=-1) + 1, NO_DOCUMENT)
     np.minimum.at(least, codes, keys)
@@ -311,7 +333,7 @@ def _least_keys(codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _split_off_copies(records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The pieces under their least key, and the copies under greater keys. Those are repeats, and lose their bytes."""
-    codes, keys = records["piece"].dictionary_encode().indices.to_numpy(), records["key"].to_numpy()
+    codes, keys = _codes(records["piece"]), records["key"].to_numpy()
     is_copy = _least_keys(codes, keys)[codes] < keys
     return records.filter(~is_copy), _replaced(records.filter(is_copy), piece=pa.repeat(b"", int(is_copy.sum())))
 
@@ -324,9 +346,8 @@ def _merge_ranges(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """One row for each text that has ranges, with those that touch or overlap merged into ``spans``."""
     for shard in unpack(parcels):
         ranges = pa.concat_batches(list(shard))
-        variants, starts = ranges["variant"].to_numpy(), ranges["start"].to_numpy()
-        keys = ranges["key"].dictionary_encode().indices.to_numpy().astype(np.int64)
-        texts = pa.array(keys << 32 | variants).dictionary_encode().indices.to_numpy().astype(np.int64)
+        texts = _codes(pa.array(_codes(ranges["key"]) << 32 | _codes(ranges["variant"])))
+        starts = ranges["start"].to_numpy()
         # With each text's number in the high bits, the ranges of different texts never touch.
         order = np.argsort(texts << 32 | starts)
         begins = (texts << 32 | starts)[order]
@@ -346,4 +367,4 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stays = np.ones(len(data), bool)
             stays[expand_ranges(offsets[owners(part["spans"])] + starts, ends - starts)] = False
             kept = to_binary(data[stays], offsets_of(sums_between(stays, offsets)))
-            yield pa.record_batch({"key": part["key"], "n_bytes": np.diff(offsets), "spans": part["spans"], "kept": kept})
+            yield _replaced(part.select(["key"]), n_bytes=np.diff(offsets), spans=part["spans"], kept=kept)

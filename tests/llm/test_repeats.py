@@ -79,7 +79,8 @@ def test_a_repeat_needs_all_its_bytes_in_one_earlier_document(spark):
 @pytest.mark.parametrize(("window", "shard_bytes", "hot_sampling"), [(50, 2000, 1), (17, 300, 10**9), (64, 2**20, 3)])
 def test_hot_passages_and_small_shards_change_nothing(spark, as_if_large, window, shard_bytes, hot_sampling):
     rng, passage = random.Random(1), prose("common", 60, "cc")
-    rows = [(i, f"{prose(i, 9)} {passage[rng.randrange(40) : -rng.randrange(1, 40)]} {prose(-i, 9)}") for i in range(60)]
+    quotes = [passage[rng.randrange(40) : -rng.randrange(1, 40)] for _ in range(120)]
+    rows = [(min(i, 60), f"{prose(i, 9)} {quote} {prose(-i, 9)}") for i, quote in enumerate(quotes)]
     rows += [(100 + i, edited(passage, i % 45)) for i in range(90)]
     rows += [(200 + i, "".join(rng.choices("ab", [12, 1], k=300))) for i in range(20)]
     found = remove_repeats(documents(spark, rows), window, shard_bytes=shard_bytes, hot_sampling=hot_sampling)
@@ -89,4 +90,6 @@ def test_hot_passages_and_small_shards_change_nothing(spark, as_if_large, window
 def test_the_texts_are_shuffled_once(spark, sample):
     result = jobs.repeated_passages(spark, sample.folder)
     result.collect()
-    assert physical_plan(result).split("== Initial Plan ==")[0].count("ReusedExchange") == 2
+    plan = physical_plan(result).split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 2
+    assert plan.count("- Exchange hashpartitioning(key") == 1
