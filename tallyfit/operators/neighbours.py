@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from tallyfit.functions.numeric import seeded_hash
 from tallyfit.functions.vectors import squared_length
 from tallyfit.operators.batchwise import first_of_each, matrix_to_lists, mixed_uniform, owners, places_in, rebatch
-from tallyfit.operators.ranking import top_per_group
+from tallyfit.operators.ranking import number_rows, top_per_group
 from tallyfit.operators.relational import shuffle_width
 from tallyfit.operators.sparse import vectors_of_terms
-from tallyfit.operators.tfidf import Dictionary, count_holders, store_terms
+from tallyfit.operators.tfidf import Dictionary, count_holders, most_widespread, store_terms
 from tallyfit.sources.storage import checkpoint, measured_checkpoint
 
 logger = logging.getLogger(__name__)
@@ -199,10 +199,13 @@ def neighbour_lists(keys: DataFrame, matches: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame, key: str, tokens: Column, k: int = 3, recall: float = 0.92) -> DataFrame:
     """``neighbour_lists`` of all documents, by the cosine of their TF-IDF vectors."""
+    # Every sort shuffles the vectors, so they are made to compress well: terms are ranks, not hashes, and counts
+    # are not divided by their document's length, which a cosine ignores.
+    counted = store_terms(docs, [key], tokens).withColumn("total_words", F.lit(1))
+    ranked, _ = number_rows(count_holders(counted, F.col("terms.word")), most_widespread(), "word_index")
     # Words that only one document holds cannot make a match. They get the index -1, and only add to the length.
-    index = F.when(F.col("num_docs") > 1, F.shiftrightunsigned(F.xxhash64("word"), 1)).otherwise(-1)
-    counted = store_terms(docs, [key], tokens)
-    dictionary = Dictionary(count_holders(counted, F.col("terms.word")).withColumn("word_index", index))
+    index = F.when(F.col("num_docs") > 1, F.col("word_index")).otherwise(-1)
+    dictionary = Dictionary(ranked.withColumn("word_index", index))
     cells = F.arrays_zip(F.col("indices").alias("terms"), F.col("weights").alias("values"))
     vectors = vectors_of_terms(counted, dictionary).select(
         F.col(key).alias("id"),

@@ -73,7 +73,7 @@ def train_then_apply_job(spark: SparkSession, data_dir: str, output: str | None
 def retrain_and_promote_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain with the applicants whose charges are now known, and put the new model live only if it is better.
 
-    The first fifth of those applicants by id is held out, and judges both saved models: the ``current`` one, from the
+    The first fifth of those applicants by id is held out, and tests both saved models: the ``current`` one, from the
     insurance rows alone, and the ``candidate``. The candidate must have the greater R² at six decimals.
 
     Reads: ``insurance`` and ``applicants``.

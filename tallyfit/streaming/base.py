@@ -17,6 +17,12 @@ logger = logging.getLogger(__name__)
 
 # By default Spark passes over a file that arrives with a time a week before the newest that it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Streams remember every key they have seen, which would outgrow the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
@@ -67,9 +73,20 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run from the saved progress with a Spark trigger, such as ``processingTime="1 minute"``."""
+        """Run from the saved progress with a Spark trigger, such as ``processingTime="1 minute"``.
+
+        Unless the session says otherwise, the query keeps its state in RocksDB. The session is left as it was.
+        """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        settings = stream.sparkSession.conf
+        unset = [name for name in STATE_ON_DISK if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, STATE_ON_DISK[name])
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, and stop."""

@@ -17,7 +17,7 @@ from tallyfit.plans import all_jobs, streams, streams_sql
 from tallyfit.plans.inputs import CHARGES, DEPLOYED_MODEL, read_corpus
 from tallyfit.sources.tables import SCHEMAS, read_table, table_path
 from tallyfit.streaming import artists, models, reviews
-from tallyfit.streaming.base import read_stream
+from tallyfit.streaming.base import ROCKSDB, STATE_ON_DISK, read_stream
 from tests.support import assert_matches_sql, assert_rows, statement_of
 
 
@@ -79,6 +79,12 @@ def test_a_stream_run_on_half_its_table_and_restarted_on_all_equals_a_fresh_run(
     assert "generation-1" not in os.listdir(output)
 
 
+def test_seen_keys_are_kept_off_the_heap_without_changing_the_session(spark, odd, tmp_path):
+    streams.stream_score_applicants(spark, odd.folder, str(tmp_path))
+    assert ROCKSDB in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+
+
 def test_a_stream_starts_afresh_if_its_table_was_rewritten_or_moved(spark, odd, tmp_path):
     job, output = streams.stream_artist_file_ingest, str(tmp_path / "output")
     data_dir, rows = without_table(odd, "artist_lines", tmp_path / "data")
