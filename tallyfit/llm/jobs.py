@@ -149,8 +149,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that pass the counting rules and a model of the quality labels."""
     docs = read_corpus(spark, data_dir)
-    judged = QualityModel.fit(docs, read_corpus(spark, data_dir, "labels")).judge(spread(docs, "doc_id"))
-    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "probability")
+    assessed = QualityModel.fit(docs, read_corpus(spark, data_dir, "labels")).assess(spread(docs, "doc_id"))
+    return assessed.select("doc_id", *MEASURES, "base_failed", "kept", "probability")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

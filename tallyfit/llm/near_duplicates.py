@@ -63,7 +63,7 @@ def near_duplicate_groups(
     """For each row: its ``key``, ``n_shingles``, ``component_id``, the least key that links reach, and ``kept``.
 
     A row is kept if its key is that least one. A text without words, null included, is linked with nothing.
-    Rows that share a key are judged each by its own text. A null key counts as greater than all others.
+    Rows that share a key are grouped each by its own text. A null key counts as greater than all others.
     """
     grouped = _grouped_rows(docs, similarity, key, text, block_shingles)
     return grouped.select(F.col("row.key").alias(key), "n_shingles", "component_id", "kept")

@@ -99,7 +99,7 @@ class QualityModel:
             return cls(np.zeros(FEATURES, np.float32), 0.0)
         return cls(np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
-    def judge(
+    def assess(
         self,
         docs: DataFrame,
         keep: Sequence[str] = ("doc_id",),

@@ -69,7 +69,7 @@ def remove_repeats(
 
     Returns for each row its ``key``, ``n_bytes``, the maximal removed ``spans`` as byte offsets from 0, and the
     ``kept`` bytes, which are binary because a cut may split a character. Strings never cross documents and are
-    judged on the input. A null text is empty. Rows with one key remove nothing from each other, and a row without
+    sought in the input. A null text is empty. Rows with one key remove nothing from each other, and a row without
     a key neither loses nor removes anything.
 
     Hot anchors are looked for in one of ``hot_sampling`` documents. Like ``shard_bytes``, that only balances the

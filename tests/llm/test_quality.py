@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm import jobs
 from tallyfit.llm.quality import MEASURES, QualityModel, calibrate
-from tests.llm.corpora import documents, prose, read_documents, words_of
+from tests.llm.corpora import documents, read_documents, words_of
 from tests.support import assert_rows
 
 
@@ -28,8 +28,8 @@ def labels_table(spark, labels):
 
 def test_measures_equal_plain_python(spark, docs, rows):
     labels = labels_table(spark, [(1, 0), (2, None), (None, 1), (8, 1), (8, 1), (9, 1), (9, 0), (10, 1), (12, 7)])
-    judged = QualityModel.fit(docs, labels).judge(docs, docs.columns)
-    assert_rows(judged.select("doc_id", *MEASURES, "base_failed"), [(row[0], *measures(row[1])) for row in rows])
+    assessed = QualityModel.fit(docs, labels).assess(docs, docs.columns)
+    assert_rows(assessed.select("doc_id", *MEASURES, "base_failed"), [(row[0], *measures(row[1])) for row in rows])
 
 
 def test_the_rules_alone_decide_without_labels(spark):
@@ -41,15 +41,15 @@ def test_the_rules_alone_decide_without_labels(spark):
     docs = documents(spark, list(enumerate(texts)))
     kept = [False, True, True, False, True]
     expected = [(i, *measures(text)[:-1], 0.5, not kept[i], kept[i]) for i, text in enumerate(texts)]
-    assert_rows(QualityModel.fit(docs, labels_table(spark, [])).judge(docs), expected)
+    assert_rows(QualityModel.fit(docs, labels_table(spark, [])).assess(docs), expected)
 
 
 def test_held_out_labels_are_predicted_with_honest_probabilities(spark, larger_sample):
     docs, labels = jobs.read_corpus(spark, larger_sample), jobs.read_corpus(spark, larger_sample, "labels")
     held_out = F.col("doc_id") % 3 == 0
     model = QualityModel.fit(docs, labels.where(~held_out))
-    judged = model.judge(docs).join(labels.where(held_out), "doc_id").toPandas()
-    passed = judged[~judged.base_failed]
+    assessed = model.assess(docs).join(labels.where(held_out), "doc_id").toPandas()
+    passed = assessed[~assessed.base_failed]
     assert (passed.quality == 0).sum() >= 5
     assert (passed.kept == passed.quality).mean() >= 0.98
     assert ((passed.probability - passed.quality) ** 2).mean() < 0.02
