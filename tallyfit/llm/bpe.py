@@ -8,7 +8,7 @@ import heapq
 import json
 import re
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 from struct import pack
@@ -83,12 +83,20 @@ class Tokenizer:
         ids, schema = F.coalesce(named(token_ids), F.array()).cast("array<int>"), "decoded string"
         return map_batches(docs, ids, lambda lists: [self.decode_batch(lists)], schema, keep, BATCH_BYTES // 4)
 
+    def round_trip(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+        """The columns of ``encode`` and then of ``decode``, from one Python worker per task instead of two."""
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            return [lists := self.encode_batch(texts), self.decode_batch(lists)]
+
+        return map_batches(docs, whole_text(text), compute, "token_ids array<int>, decoded string", keep)
+
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """Inside a task, the ids of each text. Each different chunk of the batch is encoded once."""
         data, offsets = bytes_of(texts)
         cuts = _chunk_offsets(data, offsets)
         chunks = to_binary(data, cuts).dictionary_encode()
-        packed = pa.array(map(self._codec.chunks.__getitem__, chunks.dictionary.to_numpy(False)), pa.binary())
+        packed = pa.array(map(self._chunk_ids.__getitem__, chunks.dictionary.to_numpy(False)), pa.binary())
         ids, id_offsets = bytes_of(packed.take(chunks.indices))
         return pa.ListArray.from_arrays((id_offsets[cuts.searchsorted(offsets)] // 4).astype(np.int32), ids.view("<i4"))
 
@@ -104,6 +112,11 @@ class Tokenizer:
     def _codec(self) -> "_Codec":
         return _Codec(json.loads(self._definition.value))
 
+    @cached_property
+    def _chunk_ids(self) -> "_Memo":
+        """The memos refer to the codec and not the other way round, so they are freed as soon as their task ends."""
+        return _Memo(partial(self._codec.encode_chunk, _Memo(self._codec.encode_word)))
+
     def __getstate__(self) -> dict:
         return {"_definition": self._definition}
 
@@ -124,7 +137,7 @@ class _Memo(dict):
 
 
 class _Codec:
-    """A parsed tokenizer file, and the ids that a task has worked out with it, packed as 32-bit integers."""
+    """A parsed tokenizer file. It gives ids packed as 32-bit integers."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
@@ -140,23 +153,22 @@ class _Codec:
         splitter = tokenizers.Tokenizer.from_str(json.dumps(bare))
         self.normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
         self.split = splitter.pre_tokenizer.pre_tokenize_str
-        self.chunks, self.words = _Memo(self._encode_chunk), _Memo(self._encode_word)
 
         spell, self.gap = (_spelled_bytes, b"") if definition["decoder"] else (str.encode, b" ")
         spellings = {i: spell(token) for token, i in self.ids.items()}
         spellings |= {i: token.encode() for token, i in self.special_ids.items()}
         self.spellings = pa.array([spellings.get(i, b"") for i in range(max(spellings) + 1)], pa.binary())
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
+    def encode_chunk(self, word_ids: Mapping[str, bytes], chunk: bytes) -> bytes:
         packed = []
         for piece in self.special.split(chunk.decode()):
             if piece in self.special_ids:
                 packed.append(pack("<i", self.special_ids[piece]))
             else:
-                packed += [self.words[word] for word, _ in self.split(self.normalize(piece))]
+                packed += [word_ids[word] for word, _ in self.split(self.normalize(piece))]
         return b"".join(packed)
 
-    def _encode_word(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
         letters = [*word[:-1], word[-1] + self.word_end]
         ids = merge_symbols([self.ids[letter] for letter in letters if letter in self.ids], self.merges)
         return pack(f"<{len(ids)}i", *ids)

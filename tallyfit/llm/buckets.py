@@ -12,7 +12,7 @@ from tallyfit.operators.batchwise import owners
 from tallyfit.operators.relational import shuffle_width
 
 # A task groups about this many memberships at a time.
-MEMBERSHIPS_AT_ONCE = 2**20
+MEMBERSHIPS_AT_ONCE = 2**18
 
 
 def bucket_trees(members: DataFrame, n_memberships: int) -> DataFrame:

@@ -75,5 +75,7 @@ def map_batches(
             for part in bounded_slices(batch, lengths_of(batch["value"]), batch_size):
                 computed = [pa.array(array, kind) for array, kind in zip(compute(part["value"]), types, strict=True)]
                 yield pa.record_batch([*part.columns[:-1], *computed], names=result.names)
+        # The worker outlives its task, and would otherwise sit on this memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(per_task, result).toDF(*kept, *added.names)
