@@ -54,10 +54,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    tokenizer = standard_tokenizer(spark)
-    encoded = tokenizer.encode(docs, ["doc_id", "source"])
-    return tokenizer.decode(encoded, encoded.columns).select(
-        *encoded.columns,
+    encoded = standard_tokenizer(spark).round_trip(docs, ["doc_id", "source"])
+    return encoded.select(
+        "doc_id",
+        "source",
+        "token_ids",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
