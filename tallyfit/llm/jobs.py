@@ -84,8 +84,8 @@ def conversation_digests(turns: DataFrame, template: Template = INSTRUCT) -> Dat
         while some := list(islice(rows, 10_000)):
             yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
 
-    formatted = format_conversations(turns, template)
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(per_task, schema)
+    formatted = format_conversations(turns.repartition("conv_id"), template)
+    return formatted.sortWithinPartitions("conv_id", "part").mapInArrow(per_task, schema)
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
