@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfit.llm.arrays import gathered, run_heads
+from tallyfit.operators.relational import shuffle_width
 
 PARCELS = "route bigint, records binary"
 # A task gathers this much before it makes parcels.
@@ -39,7 +40,9 @@ class Shards:
         """Shuffle packed records until those of each shard follow one another in one task."""
         for group_size in self._group_sizes()[1:]:
             parcels = _dealt_again(parcels, group_size)
-        return parcels.repartition("route").sortWithinPartitions("route")
+        # Shards are equally large and few for each task, so they are dealt in turn; hashing would pile some up.
+        dealt = parcels.repartitionById(shuffle_width(parcels), parcels["route"].cast("int"))
+        return dealt.sortWithinPartitions("route")
 
     def _group_sizes(self) -> list[int]:
         """How many shards share a route in each shuffle."""
@@ -74,7 +77,7 @@ def _parcels(records: Iterable[pa.RecordBatch], group_size: int) -> Iterator[pa.
 
 def _compressed(records: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3), use_threads=False)
     with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
         writer.write_batch(records)
     return sink.getvalue().to_pybytes()

@@ -8,6 +8,8 @@ import numpy as np
 from tallyfit.llm.arrays import eight_bytes, run_heads
 
 EMPTY = -1
+# A scan advances by at most 2^STEP_BITS slots at a time.
+STEP_BITS = 13
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -43,64 +45,75 @@ def _sort_suffixes(text: np.ndarray, alphabet: int) -> np.ndarray:
     """The suffix array of symbols below ``alphabet`` that end in their only 0."""
     if len(text) == 1:
         return np.zeros(1, np.int64)
+    text = text.astype(np.int32 if alphabet << STEP_BITS < 2**31 else np.int64)
     # A suffix is smaller or larger than the next; in a run of one symbol, all are of the last one's class.
     run_ends = np.flatnonzero(text[:-1] != text[1:])
-    rises = np.repeat(text[run_ends] < text[run_ends + 1], np.diff(run_ends, prepend=-1))
+    rises = np.repeat((text[:-1] < text[1:]).take(run_ends), np.diff(run_ends, prepend=-1))
     smaller, larger = np.append(rises, False), np.append(~rises, False)
     leftmost = np.flatnonzero(larger[:-1] & ~larger[1:]) + 1
-    n_larger = np.bincount(text[larger], minlength=alphabet)
-    n_smaller = np.bincount(text[:-1], minlength=alphabet) - n_larger
-    flipped = alphabet - 1 - text
+    rising, falling = _Scan(text, larger, alphabet), _Scan(alphabet - 1 - text, smaller, alphabet)
 
     def induce(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The larger suffixes in order, induced from leftmost smaller ones, and the smaller induced from those."""
-        rising = _scan(text, larger, n_larger, seeds)
-        falling = _scan(flipped, smaller, n_smaller[::-1], rising[smaller[rising - 1]][::-1])
-        return rising, np.append(len(text) - 1, falling[::-1])
+        large = rising.induce(seeds)
+        small = falling.induce(large.compress(smaller.take(large - 1))[::-1])
+        return large, np.append(len(text) - 1, small[::-1])
 
     # Seeded by first symbols alone, inducing sorts the substrings from each leftmost smaller position to the next.
-    by_substring = induce(np.sort(text[leftmost] << 32 | leftmost) & 0xFFFFFFFF)[1]
-    by_substring = by_substring[larger[by_substring - 1]]
+    by_substring = induce(np.sort(text[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF)[1]
+    by_substring = by_substring.compress(larger.take(by_substring - 1))
     names = _substring_names(text, leftmost, by_substring)
     n_names = int(names.max()) + 1
     large, small = induce(by_substring if n_names == len(names) else leftmost[_sort_suffixes(names, n_names)])
 
     order = np.empty(len(text), np.int64)
-    order[np.arange(len(large)) + np.repeat(np.cumsum(n_smaller) - n_smaller + 1, n_larger)] = large
-    order[np.arange(len(small)) + np.append(0, np.repeat(np.cumsum(n_larger), n_smaller))] = small
+    is_large = np.append(False, _alternating(rising.n_wanted, falling.n_wanted[::-1]))
+    order[is_large], order[~is_large] = large, small
     return order
 
 
-def _scan(text: np.ndarray, wanted: np.ndarray, n_wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The ``wanted`` positions in order, given the sorted ``seeds`` and how many are wanted for each symbol.
+class _Scan:
+    """Sorts the ``wanted`` suffixes of one class, given the order of the seeds, which follow each run of them.
 
     A symbol's bucket holds its wanted suffixes and then its seeds. Scanning from the left, each suffix puts the
     one that starts a position earlier, if wanted, into the first free slot of that one's bucket.
     """
-    n_seeds = np.bincount(text[seeds], minlength=len(n_wanted))
-    free = np.cumsum(n_wanted + n_seeds) - n_wanted - n_seeds
-    slots = np.full(int(n_wanted.sum()) + len(seeds), EMPTY)
-    seed_slots = np.arange(len(seeds)) + np.repeat(np.cumsum(n_wanted), n_seeds)
-    slots[seed_slots] = seeds
-
-    counting = np.arange(len(slots))
-    scanned = filled = 0
-    while scanned < len(slots):
-        ahead = slots[scanned : scanned + min(2 * filled + 1024, 2**15)]
-        filled = int(ahead.argmin())
-        if ahead[filled] != EMPTY:
-            filled = len(ahead)
-        scanned += filled
-        earlier = ahead[:filled] - 1
-        earlier = earlier.compress(wanted.take(earlier))
-        arrival = counting[: len(earlier)]
-        keys = text.take(earlier) << 16 | arrival
-        keys.sort()
-        buckets = keys >> 16
-        targets = free.take(buckets) + arrival - np.maximum.accumulate(arrival * run_heads(buckets))
-        slots[targets] = earlier.take(keys & 0xFFFF)
-        free[buckets] = targets + 1
-    return np.delete(slots, seed_slots)
+
+    def __init__(self, text: np.ndarray, wanted: np.ndarray, alphabet: int):
+        self.n_wanted = np.bincount(text.compress(wanted), minlength=alphabet)
+        n_seeds = np.bincount(text[1:].compress(wanted[:-1] & ~wanted[1:]), minlength=alphabet)
+        self.first_slots = np.cumsum(self.n_wanted + n_seeds) - self.n_wanted - n_seeds
+        self.is_wanted_slot = _alternating(self.n_wanted, n_seeds)
+        # For each position, the bucket of the one before it in the high bits, or a negative number.
+        self.earlier_buckets = np.roll(((text + 1) * wanted - 1) << STEP_BITS, 1)
+
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """The wanted positions in order."""
+        slots, free = np.full(len(self.is_wanted_slot), EMPTY), self.first_slots.copy()
+        slots[~self.is_wanted_slot] = seeds
+        counting = np.arange(2**STEP_BITS, dtype=self.earlier_buckets.dtype)
+        scanned = filled = 0
+        while scanned < len(slots):
+            ahead = slots[scanned : scanned + min(2 * filled + 1024, 2**STEP_BITS)]
+            filled = int(ahead.argmin())
+            if ahead[filled] != EMPTY:
+                filled = len(ahead)
+            scanned += filled
+
+            keys = self.earlier_buckets.take(ahead[:filled]) + counting[:filled]
+            keys.sort()
+            keys = keys[np.count_nonzero(keys < 0) :].astype(np.int64)
+            buckets, arrivals = keys >> STEP_BITS, np.arange(len(keys))
+            # Each arrival takes its bucket's first free slot, or the one after the previous arrival if that is later.
+            targets = np.maximum.accumulate(free.take(buckets) - arrivals) + arrivals
+            slots[targets] = ahead.take(keys & (2**STEP_BITS - 1)) - 1
+            free[buckets] = targets + 1
+        return slots[self.is_wanted_slot]
+
+
+def _alternating(trues: np.ndarray, falses: np.ndarray) -> np.ndarray:
+    """Runs of true and false in turn, of these lengths."""
+    return np.repeat(np.tile([True, False], len(trues)), np.column_stack([trues, falses]).ravel())
 
 
 def _substring_names(text: np.ndarray, leftmost: np.ndarray, by_substring: np.ndarray) -> np.ndarray:
@@ -113,10 +126,10 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, by_substring: np.nd
     is_new = run_heads(spans)
     undecided, depth = np.flatnonzero(~is_new), 0
     while len(undecided):
-        differs = text[by_substring[undecided] + depth] != text[by_substring[undecided - 1] + depth]
-        is_new[undecided[differs]] = True
+        differs = text[depth:].take(by_substring.take(undecided)) != text[depth:].take(by_substring.take(undecided - 1))
+        is_new[undecided.compress(differs)] = True
         depth += 1
-        undecided = undecided[~differs & (spans[undecided] >= depth)]
+        undecided = undecided.compress(~differs & (spans.take(undecided) >= depth))
     names = np.empty(len(leftmost), np.int64)
     names[numbers] = np.cumsum(is_new) - 1
     return names
