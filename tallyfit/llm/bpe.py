@@ -184,12 +184,14 @@ def _spelled_bytes(token: str) -> bytes:
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut texts where no token can span the cut, so that chunks encode alike wherever they stand.
 
-    That is before a space or line feed that follows a visible ASCII character, and before a space that leads one.
+    That is before a space or line feed that follows a visible ASCII character, before a space that leads one,
+    and before a full stop or comma that follows one of a-z.
     """
     visible, space = data - np.uint8(0x21) < 0x5E, data == ord(" ")
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & (space[1:] | (data[1:] == ord("\n")))
     cuts[:-2] |= space[:-1] & visible[1:]
+    cuts[1:-1] |= (data[:-1] - np.uint8(ord("a")) < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 
@@ -211,7 +213,7 @@ def _require_supported(definition: dict) -> None:
         problems.append("a decoder that is not byte-level")
     if any(token[flag] for token in definition["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")):
         problems.append("added tokens that depend on their neighbours")
-    if any(" " in token["content"] or "\n" in token["content"] for token in definition["added_tokens"]):
-        problems.append("added tokens that hold white space")
+    if any(re.search(r"[ \n]|[a-z][.,]", token["content"]) for token in definition["added_tokens"]):
+        problems.append("added tokens that hold white space or punctuated words")
     if problems:
         raise ValueError(f"The tokenizer file uses what is not supported: {', '.join(problems)}.")
