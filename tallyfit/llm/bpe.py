@@ -2,15 +2,17 @@
 
 Words are merged here, by a priority queue over a linked list. The file's normalizer and pre-tokenizer, which
 cut a text into those words, are run by the ``tokenizers`` package, because the ids depend on its Unicode tables.
+Runs of ASCII letters need no such tables, and skip that step where the file is known to keep them whole.
 """
 
-import heapq
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 from struct import pack
 
 import numpy as np
@@ -31,31 +33,51 @@ LONGEST_CACHED = 64
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # The bytes that byte-level vocabularies spell as themselves. The others take the code points from 256 on.
 SELF_SPELLED = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The steps, and the patterns of further steps, that keep a run of ASCII letters whole and treat each letter alone.
+LETTERWISE_STEPS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "ByteLevel")
+SPACE_PATTERN = r"\s+"
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 GONE = -1
 
 
-def merge_symbols(symbols: Sequence[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, which give a pair's rank and merged symbol: least rank first, and then leftmost.
+class Merges:
+    """A list of merges, each a left symbol, a right symbol and their result. Earlier ones have lesser ranks."""
 
-    Symbols form a doubly linked list. Queue entries whose pair has changed since are skipped.
-    """
-    queue = [(merges[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
-    heapq.heapify(queue)
-    # One extra node, which merges with nothing, stands both before the first symbol and after the last.
-    symbols = [*symbols, GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    while queue:
-        merge, left = heapq.heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
-            continue
-        symbols[left], symbols[right] = merge[1], GONE
-        after[left] = after[right]
-        before[after[left]] = left
-        for first in (before[left], left):
-            if merge := merges.get((symbols[first], symbols[after[first] % len(symbols)])):
-                heapq.heappush(queue, (merge, first))
-    return [symbol for symbol in symbols if symbol != GONE]
+    def __init__(self, merges: Iterable[tuple[int, int, int]], n_symbols: int):
+        """Symbols lie below ``n_symbols``. Ranks count from 1, and are looked up by left and then right symbol."""
+        self.ranks: list[dict[int, int]] = [{} for _ in range(n_symbols + 1)]
+        self.results = [GONE]
+        for left, right, result in merges:
+            self.ranks[left][right] = len(self.results)
+            self.results.append(result)
+
+    def apply(self, symbols: Sequence[int]) -> list[int]:
+        """Merge until no pair is left: least rank first, and then leftmost.
+
+        Symbols form a doubly linked list. A queue entry is a rank and a place in one number, and is skipped
+        if the pair at that place has changed since.
+        """
+        ranks, results, size = self.ranks, self.results, len(symbols)
+        queue = [rank * size + left for left, (a, b) in enumerate(pairwise(symbols)) if (rank := ranks[a].get(b))]
+        heapify(queue)
+        # One extra node, which merges with nothing, stands both before the first symbol and after the last.
+        symbols = [*symbols, GONE]
+        before, after = [*range(-1, size)], [*range(1, size + 2)]
+        while queue:
+            entry = heappop(queue)
+            rank, left = entry // size, entry % size
+            right = after[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            symbols[left] = merged = results[rank]
+            symbols[right] = GONE
+            after[left] = following = after[right]
+            before[following] = left
+            if rank := ranks[symbols[before[left]]].get(merged):
+                heappush(queue, rank * size + before[left])
+            if rank := ranks[merged].get(symbols[following]):
+                heappush(queue, rank * size + left)
+        return [symbol for symbol in symbols if symbol != GONE]
 
 
 class Tokenizer:
@@ -144,7 +166,8 @@ class _Codec:
         self.ids = model["vocab"]
         self.word_end = model["end_of_word_suffix"] or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        merges = ((self.ids[left], self.ids[right], self.ids[left + right]) for left, right in pairs)
+        self.merges = Merges(merges, max(self.ids.values()) + 1)
 
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
@@ -153,6 +176,7 @@ class _Codec:
         splitter = tokenizers.Tokenizer.from_str(json.dumps(bare))
         self.normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
         self.split = splitter.pre_tokenizer.pre_tokenize_str
+        self.letters = self._letter_spellings() if _keeps_letter_runs(definition) else None
 
         spell, self.gap = (_spelled_bytes, b"") if definition["decoder"] else (str.encode, b" ")
         spellings = {i: spell(token) for token, i in self.ids.items()}
@@ -160,6 +184,8 @@ class _Codec:
         self.spellings = pa.array([spellings.get(i, b"") for i in range(max(spellings) + 1)], pa.binary())
 
     def encode_chunk(self, word_ids: Mapping[str, bytes], chunk: bytes) -> bytes:
+        if self.letters and chunk.removeprefix(b" ").isalpha():
+            return word_ids[chunk.decode().translate(self.letters)]
         packed = []
         for piece in self.special.split(chunk.decode()):
             if piece in self.special_ids:
@@ -170,9 +196,18 @@ class _Codec:
 
     def encode_word(self, word: str) -> bytes:
         letters = [*word[:-1], word[-1] + self.word_end]
-        ids = merge_symbols([self.ids[letter] for letter in letters if letter in self.ids], self.merges)
+        ids = self.merges.apply([symbol for symbol in map(self.ids.get, letters) if symbol is not None])
         return pack(f"<{len(ids)}i", *ids)
 
+    def _letter_spellings(self) -> dict[int, str | None]:
+        """What the file's own steps make of each ASCII letter, and of a space before one."""
+
+        def spelled(text: str) -> str:
+            return "".join(word for word, _ in self.split(self.normalize(text)))
+
+        space = spelled(" a").removesuffix(spelled("a")) or None
+        return str.maketrans({" ": space, **{letter: spelled(letter) for letter in ascii_letters}})
+
 
 _BYTE_OF_CHARACTER = dict(enumerate((byte for byte in range(256) if byte not in SELF_SPELLED), 256))
 
@@ -196,11 +231,28 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _require_supported(definition: dict) -> None:
-    def steps(name: str, members: str) -> list[dict]:
-        stage = definition[name]
-        return stage.get(members, [stage]) if stage else []
+def _steps(definition: dict, name: str, members: str) -> list[dict]:
+    stage = definition[name]
+    return stage.get(members, [stage]) if stage else []
+
+
+def _keeps_letter_runs(definition: dict) -> bool:
+    """Whether ASCII letters after at most one space are sure to become one word, spelled letter by letter."""
+
+    def is_letterwise(step: dict) -> bool:
+        if step["type"] == "Replace":
+            return step["pattern"] == {"Regex": SPACE_PATTERN} and step["content"] == " "
+        if step["type"] == "Split":
+            return step["pattern"] == {"Regex": WORD_PATTERN} and step["behavior"] == "Removed" and step["invert"]
+        return step["type"] in LETTERWISE_STEPS
 
+    steps = _steps(definition, "normalizer", "normalizers") + _steps(definition, "pre_tokenizer", "pretokenizers")
+    has_lettered_token = any(token["content"].isalpha() for token in definition["added_tokens"])
+    return all(map(is_letterwise, steps)) and not has_lettered_token
+
+
+def _require_supported(definition: dict) -> None:
+    steps = partial(_steps, definition)
     model, splitters = definition["model"], steps("pre_tokenizer", "pretokenizers")
     problems = [option for option in UNSUPPORTED_OPTIONS if model.get(option)]
     if model.get("type") != "BPE":

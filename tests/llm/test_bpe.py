@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyfit.llm import jobs
-from tallyfit.llm.bpe import Tokenizer, merge_symbols
+from tallyfit.llm.bpe import Merges, Tokenizer
 from tests.llm.corpora import ODD, documents, with_clashes
 from tests.support import assert_rows
 
@@ -30,7 +30,8 @@ def test_the_queue_merges_like_repeated_searches_for_the_best_pair(symbols):
     while options := [(MERGES[pair], i) for i, pair in enumerate(pairwise(expected)) if pair in MERGES]:
         (_, merged), i = min(options)
         expected[i : i + 2] = [merged]
-    assert merge_symbols(symbols, MERGES) == expected
+    merges = Merges([(*pair, merged) for pair, (_, merged) in MERGES.items()], 3 + len(MERGES))
+    assert merges.apply(symbols) == expected
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -47,6 +48,24 @@ def test_odd_and_random_texts_get_the_same_ids_and_text(spark, name):
     assert_rows(result, [(i, own, expected.decode(own, skip_special_tokens=False)) for i, own in enumerate(ids)])
 
 
+@pytest.mark.parametrize("change", ["none", "replacement", "pattern", "added token"])
+def test_runs_of_letters_follow_the_steps_of_the_file(spark, tmp_path, change):
+    expected = tokenizers.Tokenizer.from_file(path_of("word_bpe_49k.json"))
+    if change == "replacement":
+        expected.normalizer = tokenizers.normalizers.Replace("ph", "f")
+    elif change == "pattern":
+        by_case = tokenizers.pre_tokenizers.Split(tokenizers.Regex("[A-Z]?[a-z]+|[A-Z]"), "removed", invert=True)
+        as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        expected.pre_tokenizer = tokenizers.pre_tokenizers.Sequence([by_case, as_bytes])
+    elif change == "added token":
+        expected.add_special_tokens(["Graph"])
+    expected.save(str(tmp_path / "changed.json"))
+
+    texts = ["a photoGraph of  Philip's DOLPHIN, x", " Graph", "I"]
+    result = Tokenizer(spark, str(tmp_path / "changed.json")).encode(documents(spark, list(enumerate(texts))))
+    assert_rows(result, [(i, expected.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)])
+
+
 def test_the_job_digests_ids_and_text(spark, data_dir, rows):
     expected = tokenizers.Tokenizer.from_file(path_of(jobs.TOKENIZER_FILE))
 
