@@ -1,18 +1,18 @@
 """Logistic context mixing (Mahoney, 2005) for arrays of grams, each a byte with the bytes before it.
 
-A byte is predicted bit by bit. Each context length has a predictor, which looks up in a hashed table how often a 0
+A byte is predicted bit by bit. Each context length has a predictor, which looks up by an exact key how often a 0
 and a 1 followed its context. A mixer adds up their log-odds, with weights gated by how much the longest contexts
 have seen, and an adaptive map then corrects what errors remain at each level of confidence.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyfit.llm.arrays import Words, bytes_of, eight_bytes, hash_together, offsets_of
+from tallyfit.llm.arrays import Words, bytes_of, eight_bytes, offsets_of
 
 ORDERS = (1, 2, 3, 4, 5)
 HISTORY = max(ORDERS)
@@ -50,11 +50,20 @@ def grams_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return eight_bytes(data)[:-1][in_text] & (256 ** (HISTORY + 1) - 1), offsets_of(np.diff(offsets) - HISTORY)
 
 
-def count_cells(grams: np.ndarray, table_rows: int) -> Iterator[np.ndarray]:
-    """For each order and half of the byte, the cell that each gram counts in: its context's row and that half."""
+def context_keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """The keys of the rows for the high and for the low half of each gram's byte.
+
+    A key spells out the order, the context and, for the low half, the high one, so no two contexts share a key.
+    """
+    key = grams >> 8 * (HISTORY - order) & (256**order - 1) | order << 8 * HISTORY + 5
+    return np.stack([key, key | (grams >> 8 * HISTORY + 4 | 16) << 8 * HISTORY]).view(np.int64)
+
+
+def count_cells(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """For each order and half of the byte, the cell that each gram counts in: its context's key and that half."""
     byte = (grams >> 8 * HISTORY).view(np.int64)
     for order in ORDERS:
-        high_rows, low_rows = _row_starts(grams, order, table_rows)
+        high_rows, low_rows = context_keys(grams, order) * ROW_WIDTH
         yield from (high_rows + (byte >> 4), low_rows + (byte & 15))
 
 
@@ -68,6 +77,30 @@ def states_of(counts: np.ndarray) -> np.ndarray:
     return states
 
 
+@dataclass(frozen=True)
+class ContextTable:
+    """Rows of node ``states`` for some contexts, by ascending ``keys``. An empty last row stands for all others."""
+
+    keys: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "ContextTable":
+        """From rows of ``context`` and ``states``, in any order and possibly repeated."""
+        keys, firsts = np.unique(rows["context"].to_numpy(), return_index=True)
+        data, _ = bytes_of(rows["states"].combine_chunks().take(firsts))
+        return cls(np.append(keys, 2**63 - 1), np.append(data.view(np.uint16), np.zeros(ROW_WIDTH, np.uint16)))
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key has no row of its own."""
+        return self.rows(keys) == len(self.keys) - 1
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's row."""
+        places = self.keys.searchsorted(keys)
+        return np.where(self.keys.take(places) == keys, places, len(self.keys) - 1)
+
+
 @dataclass
 class Mixer:
     """The gated weights and the adaptive map, each with the evidence behind it."""
@@ -77,19 +110,19 @@ class Mixer:
     corrections: np.ndarray = field(default_factory=lambda: np.zeros(MAP_CELLS))
     map_evidence: np.ndarray = field(default_factory=lambda: np.full(MAP_CELLS, PRIOR_EVIDENCE))
 
-    def bits(self, grams: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the last byte of each gram."""
+    def bits(self, grams: np.ndarray, *tables: ContextTable) -> np.ndarray:
+        """The bits that it takes to code the last byte of each gram. No context may be in two of ``tables``."""
         costs = np.empty(len(grams))
         for start in range(0, len(grams), STEP_GRAMS):
             some = grams[start : start + STEP_GRAMS]
             outcomes, prefixes = _bits_and_prefixes(some)
-            *_, log_odds, cells = self._mix(_states(some, table), prefixes)
+            *_, log_odds, cells = self._mix(_states(some, tables), prefixes)
             against = np.clip((log_odds + self.corrections.take(cells)) * (1 - 2 * outcomes), -30, 30)
             costs[start : start + STEP_GRAMS] = np.log2(np.prod(1 + np.exp(against), axis=0))
         return costs
 
-    def learn(self, grams: np.ndarray, counts: np.ndarray, table: np.ndarray) -> None:
-        """Predict grams that ``table`` has counted, a few at a time, and take an online Newton step on the errors.
+    def learn(self, grams: np.ndarray, counts: np.ndarray, *tables: ContextTable) -> None:
+        """Predict grams that ``tables`` have counted, a few at a time, and take an online Newton step on the errors.
 
         Each is predicted with its own occurrence left out of the table, as unseen text will be.
         """
@@ -97,7 +130,7 @@ class Mixer:
         for start in range(0, len(grams), step):
             some, times = grams[start : start + step], counts[start : start + step]
             outcomes, prefixes = _bits_and_prefixes(some)
-            states, own_shift = _states(some, table), 8 * (1 - outcomes)
+            states, own_shift = _states(some, tables), 8 * (1 - outcomes)
             states = states - (((states >> own_shift & 255) <= EXACT_COUNTS) << own_shift)
             inputs, gates, log_odds, cells = self._mix(states, prefixes)
 
@@ -136,26 +169,19 @@ class Mixer:
         return inputs, gates, log_odds, confidence * 256 + prefixes
 
 
-def _row_starts(grams: np.ndarray, order: int, table_rows: int) -> np.ndarray:
-    """Where the rows for the high and for the low half of each gram's byte start in the table."""
-    context = grams >> 8 * (HISTORY - order) & (256**order - 1)
-    with_high_half = context | (grams >> 8 * HISTORY + 4 | 16) << 56
-    hashes = hash_together(np.stack([context, with_high_half]), order)
-    return ((hashes >> 32) * np.uint64(table_rows) >> 32).view(np.int64) * ROW_WIDTH
-
-
 def _bits_and_prefixes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The eight bits of each gram's byte from the top, and for each the bits before it behind a leading 1."""
     through = ((grams >> 8 * HISTORY).view(np.int64) | 256) >> np.arange(7, -1, -1)[:, None]
     return through & 1, through >> 1
 
 
-def _states(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _states(grams: np.ndarray, tables: Sequence[ContextTable]) -> np.ndarray:
     """The node states by order, bit and gram."""
     byte = (grams >> 8 * HISTORY).view(np.int64)
     nodes = (np.stack([byte >> 4, byte & 15])[:, None] | 16) >> np.arange(4, 0, -1)[:, None]
-    rows = np.stack([_row_starts(grams, order, len(table) // ROW_WIDTH) for order in ORDERS])
-    return table.take(rows[:, :, None] + nodes).reshape(len(ORDERS), 8, -1).astype(np.int64)
+    keys = np.stack([context_keys(grams, order) for order in ORDERS])
+    states = sum(table.states.take(table.rows(keys)[:, :, None] * ROW_WIDTH + nodes) for table in tables)
+    return states.reshape(len(ORDERS), 8, -1).astype(np.int64)
 
 
 def _errors(log_odds: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

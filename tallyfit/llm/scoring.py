@@ -1,7 +1,7 @@
 """Scoring documents with a context-mixing language model, beside an add-one unigram model as its baseline.
 
-Training counts every word and every gram of bytes in the corpus. The gram counts fill the predictors' hashed
-table, and are then replayed in a shuffled order to mixers that learn online, in parallel, and are pooled.
+Training counts every word and every gram of bytes in the corpus. The gram counts fill the predictors' table, in which
+each context has its own row, and are then replayed in a shuffled order to parallel online mixers, which are pooled.
 Nothing is sampled, and the model does not depend on how the corpus is partitioned.
 """
 
@@ -16,24 +16,45 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import BATCH_BYTES, Words, bounded_slices, gathered, lengths_of, mixed, run_heads, sums_between
-from tallyfit.llm.context_mixing import ROW_WIDTH, Mixer, count_cells, grams_of, states_of
+from tallyfit.llm.arrays import (
+    BATCH_BYTES,
+    Words,
+    bounded_slices,
+    gathered,
+    lengths_of,
+    mixed,
+    run_heads,
+    sums_between,
+    to_binary,
+)
+from tallyfit.llm.context_mixing import (
+    ORDERS,
+    ROW_WIDTH,
+    ContextTable,
+    Mixer,
+    context_keys,
+    count_cells,
+    grams_of,
+    states_of,
+)
 from tallyfit.llm.frames import map_batches, named, stored, whole_text
 from tallyfit.llm.shards import PARCELS, Shards, unpack
 from tallyfit.operators.batchwise import rebatch, to_lists
 
 # A task adds up its own counts until they take this much, and then hands them to the shuffle.
 TALLY_BYTES = 24 * 2**20
-ROWS_PER_TABLE_SHARD = 2**13
+GRAMS_PER_CONTEXT_SHARD = 2**15
 GRAMS_PER_MIXER = 250_000
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``word_counts`` stays a distributed table; the predictors' ``table`` has a fixed size."""
+    """A fitted model. Its counts and ``contexts`` stay distributed tables; ``table`` repeats the commonest contexts."""
 
     word_counts: DataFrame
+    gram_counts: DataFrame
+    contexts: DataFrame
     n_texts: int
     n_words: int
     n_distinct_words: int
@@ -42,7 +63,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 20) -> "LanguageModel":
-        """Learn from all texts, with A-Z lower-cased. The table has ``2 ** table_bits`` rows of 32 bytes.
+        """Learn from all texts, with A-Z lower-cased. Every context that occurs is kept.
+
+        The commonest contexts, at most ``2 ** table_bits`` of 40 bytes each, are broadcast, and the others are looked
+        up by a join. Scores do not depend on how many that is.
 
         A null or empty text adds only its end, and repeated rows count again. Without rows, every byte costs 8 bits.
         """
@@ -50,11 +74,19 @@ class LanguageModel:
         word_counts = _counts(texts, lambda words: words.vocabulary_hashes()[words.codes], "word-counts")
         gram_counts = _counts(texts, lambda words: grams_of(words)[0], "gram-counts")
         n_distinct_words, n_words = word_counts.agg(F.count("*"), F.sum("count")).first()
-        table = docs.sparkSession.sparkContext.broadcast(_fill_table(gram_counts, 2**table_bits))
-        return cls(word_counts, docs.count(), n_words or 0, n_distinct_words, table, _train_mixer(gram_counts, table))
+        contexts = stored(_count_contexts(gram_counts), "contexts")
+        common = _commonest(contexts, 2**table_bits).select("context", "states")
+        table = docs.sparkSession.sparkContext.broadcast(ContextTable.of(common.toArrow()))
+        mixer = _train_mixer(gram_counts, contexts, table)
+        return cls(word_counts, gram_counts, contexts, docs.count(), n_words or 0, n_distinct_words, table, mixer)
 
     def score(
-        self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str = "text", common_words: int = 2**21
+        self,
+        docs: DataFrame,
+        keep: Sequence[str] = ("doc_id",),
+        text: str = "text",
+        common_words: int = 2**21,
+        common_grams: int = 2**20,
     ) -> DataFrame:
         """For each row, the columns ``keep`` and these. Tokens are words and then an end, which a null text has too.
 
@@ -63,23 +95,27 @@ class LanguageModel:
         - ``score``: the log10 probability of their bytes under the mixing model, and the same as ``bits_per_byte``.
 
         The counts of words with a share of at least ``1 / common_words`` are broadcast, so there are at most that
-        many. The other words are looked up by a join, in which none is hot.
+        many. The other words are looked up by a join, in which none is hot. Likewise the bits of the commonest grams,
+        at most ``common_grams``, are broadcast, and those of all others are joined.
         """
         common = self.word_counts.where(F.col("count") >= self.n_words / common_words).toArrow().sort_by("item")
         common = docs.sparkSession.sparkContext.broadcast((common["item"].to_numpy(), common["count"].to_numpy()))
-        table, mixer = self.table, self.mixer
+        costs = self._costs(_commonest(self.gram_counts, common_grams)).toArrow().sort_by("item")
+        costs = docs.sparkSession.sparkContext.broadcast((costs["item"].to_numpy(), costs["bits"].to_numpy()))
 
         def compute(texts: pa.Array) -> list:
             words = Words.of(pc.ascii_lower(texts))
             grams, offsets = grams_of(words)
-            distinct = pa.array(grams).dictionary_encode()
-            bits = mixer.bits(distinct.dictionary.to_numpy(), table.value).take(distinct.indices.to_numpy())
-            return [np.diff(offsets), sums_between(bits, offsets), *_common_word_sums(words, *common.value)]
+            gram_sums = _common_gram_sums(grams, offsets, *costs.value)
+            return [np.diff(offsets), *gram_sums, *_common_word_sums(words, *common.value)]
 
         kept = [name for name in keep if name.lower() not in SCORES]
         keys = [f"key_{i}" for i in range(len(kept))]
         rows = docs.select(*(named(name).alias(key) for name, key in zip(kept, keys)), whole_text(text).alias("text"))
-        schema = "bytes bigint, bits double, words bigint, known bigint, log_counts double, other_words array<bigint>"
+        schema = (
+            "bytes bigint, bits double, other_grams array<bigint>, "
+            "words bigint, known bigint, log_counts double, other_words array<bigint>"
+        )
         partial = map_batches(rows, F.col("text"), compute, schema, keys, 2 * BATCH_BYTES)
         partial = stored(partial.withColumn("serial", F.monotonically_increasing_id()), "scores")
 
@@ -91,8 +127,20 @@ class LanguageModel:
             .groupBy("serial")
             .agg(F.count("*").alias("rare_known"), F.sum(log_count).cast("double").alias("rare_log_counts"))
         )
-        scored = partial.join(rare.hint("merge"), "serial", "left").fillna(0, ["rare_known", "rare_log_counts"])
+        other_grams = partial.select("serial", F.explode("other_grams").alias("item"))
+        other_costs = self._costs(stored(other_grams.select("item").distinct(), "other-grams"))
+        rare_grams = (
+            other_grams.join(other_costs.select("item", F.col("bits").cast("decimal(18, 15)")).hint("merge"), "item")
+            .groupBy("serial")
+            .agg(F.sum("bits").cast("double").alias("rare_bits"))
+        )
+        scored = (
+            partial.join(rare.hint("merge"), "serial", "left")
+            .join(rare_grams.hint("merge"), "serial", "left")
+            .fillna(0, ["rare_known", "rare_log_counts", "rare_bits"])
+        )
 
+        bits = F.col("bits") + F.col("rare_bits")
         n_tokens, end_is_known = F.col("words") + 1, int(self.n_texts > 0)
         train_tokens = self.n_words + self.n_texts
         log_counts = F.col("log_counts") + F.col("rare_log_counts") + math.log10(self.n_texts + 1)
@@ -102,10 +150,20 @@ class LanguageModel:
             F.col("known") + F.col("rare_known") + end_is_known,
             F.lit(train_tokens).cast("long"),
             log_counts - n_tokens * math.log10(train_tokens + self.n_distinct_words + end_is_known + 1),
-            -F.col("bits") * math.log10(2),
-            F.col("bits") / F.col("bytes"),
+            -bits * math.log10(2),
+            bits / F.col("bytes"),
         ).toDF(*kept, *SCORES)
 
+    def _costs(self, grams: DataFrame) -> DataFrame:
+        """The ``bits`` of each ``item`` in a table of different grams, whether training saw it or not."""
+        mixer = self.mixer
+
+        def compute(share: pa.Table, *tables: ContextTable) -> pa.Table:
+            items = np.sort(share["item"].to_numpy())
+            return pa.table({"item": items, "bits": mixer.bits(items.view(np.uint64), *tables)})
+
+        return _map_grams(grams.select("item"), self.contexts, self.table, compute, "item bigint, bits double")
+
 
 def _counts(texts: DataFrame, items_of: Callable[[Words], np.ndarray], label: str) -> DataFrame:
     """A stored table with the ``count`` of each 64-bit ``item`` of the texts."""
@@ -135,58 +193,111 @@ def _summed(tallies: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"item": items[firsts], "count": np.add.reduceat(counts, firsts)})
 
 
-def _fill_table(gram_counts: DataFrame, table_rows: int) -> np.ndarray:
-    """The predictors' node states. Each shard of the table's rows is counted and encoded by one task."""
-    shard_cells = min(table_rows, ROWS_PER_TABLE_SHARD) * ROW_WIDTH
-    shards = Shards(table_rows * ROW_WIDTH // shard_cells)
+def _commonest(counted: DataFrame, most: int) -> DataFrame:
+    """The rows with the greatest ``count``, at most ``most``. Counts within about 1% are all taken or all left."""
+    level = F.floor(100 * F.log("count"))
+    for value, n_rows in sorted(counted.groupBy(level).count().collect(), reverse=True):
+        most -= n_rows
+        if most < 0:
+            return counted.where(level > value)
+    return counted
+
+
+def _count_contexts(gram_counts: DataFrame) -> DataFrame:
+    """The ``count`` and the node ``states`` of each ``context``. Each shard of them is encoded by one task."""
+    shards = Shards(gram_counts.count() // GRAMS_PER_CONTEXT_SHARD + 1)
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, 2**17):
-            for places in count_cells(batch["item"].to_numpy().view(np.uint64), table_rows):
+            for places in count_cells(batch["item"].to_numpy().view(np.uint64)):
                 summed = _summed(pa.record_batch({"item": places, "count": batch["count"]}))
-                shard, cell = np.divmod(summed["item"].to_numpy(), shard_cells)
-                yield pa.record_batch({"shard": shard, "cell": cell.astype(np.int32), "count": summed["count"]})
+                keys = summed["item"].to_numpy() // ROW_WIDTH
+                yield summed.append_column("shard", pa.array(shards.of(mixed(keys.view(np.uint64)))))
 
     def encode(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in unpack(parcels):
-            counts = np.zeros(shard_cells, np.int64)
-            for records in shard:
-                np.add.at(counts, records["cell"].to_numpy(), records["count"].to_numpy())
-            states = states_of(counts.reshape(-1, ROW_WIDTH))
-            yield pa.record_batch({"shard": records["shard"][:1], "states": [states.tobytes()]})
+            held = []
+            for block in gathered(shard, TALLY_BYTES // 2):
+                held = [_summed(pa.concat_batches([*held, block.drop_columns("shard")]))]
+            keys, halves = np.divmod(held[0]["item"].to_numpy(), ROW_WIDTH)
+            heads = run_heads(keys)
+            counts = np.zeros((heads.sum(), ROW_WIDTH), np.int64)
+            counts[np.cumsum(heads) - 1, halves] = held[0]["count"].to_numpy()
+            states = states_of(counts).view(np.uint8)
+            states = to_binary(states.ravel(), np.arange(len(states) + 1) * states.shape[1])
+            yield pa.record_batch({"context": keys[heads], "count": counts.sum(axis=1), "states": states})
 
     parcels = gram_counts.mapInArrow(lambda batches: shards.pack(cells(batches)), PARCELS)
-    table = np.zeros((shards.count, shard_cells), np.uint16)
-    for shard, states in shards.deliver(parcels).mapInArrow(encode, "shard bigint, states binary").collect():
-        table[shard] = np.frombuffer(states, np.uint16)
-    return table.ravel()
+    return shards.deliver(parcels).mapInArrow(encode, "context bigint, count bigint, states binary")
+
+
+def _map_grams(
+    grams: DataFrame, contexts: DataFrame, table: Broadcast, compute: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """Deal different grams into shares by hash, and ``compute`` on each with tables that hold all of its contexts.
 
+    These are the broadcast ``table``, and the rows of ``contexts`` that the share needs beyond it.
+    """
+    n_shares = max(math.ceil(grams.count() / GRAMS_PER_MIXER), 1)
 
-def _train_mixer(gram_counts: DataFrame, table: Broadcast) -> Mixer:
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for order in ORDERS:
+                for keys in context_keys(batch["item"].to_numpy().view(np.uint64), order):
+                    yield pa.record_batch({"share": batch["share"], "context": keys}).filter(table.value.lacks(keys))
+
+    def per_share(share: pa.Table, fetched: pa.Table) -> pa.Table:
+        return compute(share, table.value, ContextTable.of(fetched))
+
+    dealt = grams.withColumn("share", F.pmod(F.xxhash64("item"), F.lit(n_shares)))
+    requests = dealt.mapInArrow(wanted, "share bigint, context bigint")
+    fetched = requests.join(contexts.select("context", "states").hint("merge"), "context")
+    return dealt.groupBy("share").cogroup(fetched.groupBy("share")).applyInArrow(per_share, schema)
+
+
+def _train_mixer(gram_counts: DataFrame, contexts: DataFrame, table: Broadcast) -> Mixer:
     """Deal the grams to mixers by hash, let each learn online, and pool them by the evidence behind each weight."""
-    n_mixers = math.ceil(gram_counts.count() / GRAMS_PER_MIXER)
-    if not n_mixers:
+    if gram_counts.isEmpty():
         return Mixer()
 
-    def learn(share: pa.Table) -> pa.Table:
+    def learn(share: pa.Table, *tables: ContextTable) -> pa.Table:
         grams = share["item"].to_numpy().view(np.uint64)
         order, mixer = np.argsort(mixed(grams)), Mixer()
-        mixer.learn(grams[order], share["count"].to_numpy()[order], table.value)
+        mixer.learn(grams[order], share["count"].to_numpy()[order], *tables)
         summary = mixer.summary()
         return pa.table({"place": np.arange(len(summary)), "value": summary})
 
-    dealt = gram_counts.withColumn("mixer", F.pmod(F.xxhash64("item"), F.lit(n_mixers)))
-    summaries = dealt.groupBy("mixer").applyInArrow(learn, "place bigint, value double")
+    summaries = _map_grams(gram_counts, contexts, table, learn, "place bigint, value double")
     pooled = summaries.groupBy("place").agg(F.sum(F.col("value").cast("decimal(28, 6)")).cast("double").alias("value"))
     return Mixer.from_summary(pooled.toArrow().sort_by("place")["value"].to_numpy())
 
 
+def _search(common: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each item belongs in the ascending ``common``, and whether it is there."""
+    places = common.searchsorted(items)
+    found = places < len(common)
+    found[found] = common[places[found]] == items[found]
+    return places, found
+
+
+def _common_gram_sums(grams: np.ndarray, offsets: np.ndarray, common: np.ndarray, common_bits: np.ndarray) -> list:
+    """For each text: the bits of its common grams, and its other grams."""
+    distinct = pa.array(grams.view(np.int64)).dictionary_encode()
+    items, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+    places, found = _search(common, items)
+    bits = np.zeros(len(items))
+    bits[found] = common_bits[places[found]]
+    others = np.flatnonzero((~found).take(codes))
+    return [
+        sums_between(bits.take(codes), offsets),
+        pa.ListArray.from_arrays(others.searchsorted(offsets).astype(np.int32), items[codes[others]]),
+    ]
+
+
 def _common_word_sums(words: Words, common: np.ndarray, common_counts: np.ndarray) -> list:
     """For each text: its words, those that are common, their sum of ``log10(count + 1)``, and the other words."""
     hashes = words.vocabulary_hashes().view(np.int64)
-    places = common.searchsorted(hashes)
-    found = places < len(common)
-    found[found] = common[places[found]] == hashes[found]
+    places, found = _search(common, hashes)
     log_counts = np.zeros(len(hashes))
     log_counts[found] = np.log10(common_counts[places[found]] + 1)
     is_other = ~found[words.codes]

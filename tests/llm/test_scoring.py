@@ -71,6 +71,24 @@ def test_familiar_text_costs_fewer_bits_whatever_the_partitioning(spark, model):
     assert_rows(again.score(docs), scores.values())
 
 
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
+    docs = documents(spark, [*TRAINING[:3], (100, prose("unseen", 200, "bb")), (101, prose("other", 200, "cc"))])
+    expected = model.score(docs).collect()
+    narrow = LanguageModel.fit(documents(spark, TRAINING), table_bits=4)
+    assert_rows(narrow.score(docs), expected)
+    assert_rows(narrow.score(docs, common_grams=0), expected)
+
+
+def test_every_context_has_a_row_with_its_own_count(model):
+    counts = Counter()
+    for _, text in TRAINING:
+        data = b"\xff" * HISTORY + text.encode() + b"\xff"
+        for at in range(HISTORY, len(data)):
+            for order in range(1, HISTORY + 1):
+                counts.update([(data[at - order : at], None), (data[at - order : at], data[at] >> 4)])
+    assert sorted(row["count"] for row in model.contexts.collect()) == sorted(counts.values())
+
+
 def test_the_job_learns_only_from_its_training_folds(spark, sample):
     rows = read_documents(sample.folder)
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]
