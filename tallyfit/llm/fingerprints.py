@@ -17,8 +17,8 @@ from tallyfit.llm.frames import named, split_words, whole_text
 
 SAMPLES = 64
 DIGITS_PER_SAMPLE = 4
-# The least rank in a text of n words is exponential with rate n. Ranks above REACH / n are not tracked, which
-# leaves one sample in e^REACH, about 3,000, without a winner.
+# The least rank in a text of n words is exponential with rate n. A first pass tracks only ranks below REACH / n.
+# That leaves one sample in e^REACH, about 3,000, without a winner, and for those all words are ranked again.
 REACH = 8
 
 
@@ -28,31 +28,37 @@ def fingerprints(
     """For each row, the columns ``keep`` and a ``fingerprint`` of four hex digits per sample.
 
     The fingerprint depends on the text alone. All texts without words, null included, share one.
-    The values of ``keep`` may be null or repeated. Words are counted inside their row and sampled before
-    the shuffle, which moves only one short row per document.
+    The values of ``keep`` may be null or repeated. Every sample is the least rank of all words. The texts are
+    shuffled once, unless they are partitioned by some of ``keep`` already, and their words and draws never are.
     """
     kept = [name for name in keep if name.lower() != "fingerprint"]
     keys = [f"key_{i}" for i in range(len(kept))]
     texts = docs.select(*(named(name).alias(key) for name, key in zip(kept, keys)), whole_text(text).alias("text"))
-    split = _computed_once(texts, text_hash=F.xxhash64("text"), words=split_words(F.lower("text")))
-    reach = REACH / F.greatest(F.array_size("words"), F.lit(1))
-    counted = split.select(*keys, "text_hash", reach.alias("reach"), F.posexplode_outer(token_runs("words")))
-    word, count = word_and_count("col")
-    terms = _computed_once(counted, term=F.xxhash64(F.lit(seed), word), weight=count.cast("double"))
-
-    # One draw of each input row always passes the filters, and so counts the rows with these keys and this text.
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    distinct = hashed.groupBy(*keys, "text_hash").agg(F.first("text").alias("text"), F.count("*").alias("rows"))
+    split = _computed_once(distinct, words=split_words(F.lower("text")))
+    reach = (REACH / F.greatest(F.array_size("words"), F.lit(1))).alias("reach")
+    counted = split.select(*distinct.columns, reach, F.posexplode_outer(token_runs("words")))
+    terms = _computed_once(counted, **_term_and_weight(F.col("col"), seed))
+
+    # One draw of each text always passes the filters, and carries the text and its number of rows past the first pass.
     is_first = (F.col("pos").eqNullSafe(0) | F.isnull("pos")) & (F.col("sample") == 0)
-    lower_bound, rank = _rank(F.xxhash64(F.col("term").bitwiseXOR(F.col("sample"))), F.col("weight"))
+    carried = [F.when(is_first, F.col(name)).alias(name) for name in ("text", "rows")]
+    lower_bound, rank = _rank(F.col("term"), F.col("weight"), F.col("sample"))
     draws = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     ranked = _computed_once(draws.where((lower_bound < F.col("reach")) | is_first), rank=rank)
-    winners = (F.min(F.when(F.col("sample") == sample, F.col("rank"))) for sample in range(samples))
+    in_reach, names = F.col("rank") < F.col("reach"), [f"winner_{sample}" for sample in range(samples)]
     sampled = (
-        ranked.where((F.col("rank") < F.col("reach")) | is_first)
+        ranked.where(in_reach | is_first)
+        .select(*keys, "text_hash", *carried, "sample", F.when(in_reach, F.col("rank")).alias("rank"))
+        .groupBy(*keys, "text_hash", "text", "rows")
+        .agg(*(F.min(F.when(F.col("sample") == i, F.col("rank"))).alias(name) for i, name in enumerate(names)))
         .groupBy(*keys, "text_hash")
-        .agg(F.count_if(is_first).cast("int").alias("rows"), F.array(*winners).alias("winners"))
+        .agg(F.max("text").alias("text"), F.max("rows").alias("rows"), F.array(*map(F.min, names)).alias("winners"))
     )
-    fingerprint = F.array_join(F.transform("winners", _digits), "")
-    return sampled.select(*keys, F.explode(F.array_repeat(fingerprint, "rows"))).toDF(*kept, "fingerprint")
+    winners = F.transform("winners", lambda winner, i: F.coalesce(winner, _least_rank(F.col("text"), i, seed)))
+    copies = F.array_repeat(F.array_join(F.transform(winners, _digits), ""), F.col("rows").cast("int"))
+    return sampled.select(*keys, F.explode_outer(copies)).toDF(*kept, "fingerprint")
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName, samples: int = SAMPLES) -> Column:
@@ -69,13 +75,29 @@ def _computed_once(df: DataFrame, **values: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
 
 
-def _rank(bits: Column, weight: Column) -> tuple[Column, Column]:
+def _term_and_weight(run: Column, seed: int) -> dict[str, Column]:
+    """The hash and the count of the word in one of ``token_runs``."""
+    word, count = word_and_count(run)
+    return {"term": F.xxhash64(F.lit(seed), word), "weight": count.cast("double")}
+
+
+def _least_rank(text: Column, sample: Column, seed: int) -> Column:
+    """The winning rank of one sample among all words of a text, or null if it has none."""
+    terms = F.transform(
+        token_runs(split_words(F.lower(text))),
+        lambda run: F.struct(*(value.alias(name) for name, value in _term_and_weight(run, seed).items())),
+    )
+    return F.array_min(F.transform(terms, lambda one: _rank(one["term"], one["weight"], sample)[1]))
+
+
+def _rank(term: Column, weight: Column, sample: Column) -> tuple[Column, Column]:
     """A lower bound that needs no logarithm, and a word's rank, which also identifies the word and its point.
 
     Four uniform variates give ``r = -ln(u1 u2)`` and ``c = -ln(u3 u4)``, both Gamma(2, 1), and ``beta = -ln(u2) / r``,
     which is uniform and independent of ``r``. The word's point is ``t = floor(ln(weight) / r + beta)``, and its rank
     ``c / exp(r (t - beta + 1))`` is then ``c u1 (u1 u2)^t``.
     """
+    bits = F.xxhash64(term.bitwiseXOR(sample))
     u1, u2, u3, u4 = (
         (F.shiftright(bits, shift).bitwiseAND(2**width - 1) + 0.5) * 2.0**-width
         for shift, width in ((0, 28), (28, 14), (42, 11), (53, 11))
@@ -86,6 +108,6 @@ def _rank(bits: Column, weight: Column) -> tuple[Column, Column]:
 
 
 def _digits(rank: Column, sample: Column) -> Column:
-    """The digits for one of ``winners``. A sample without one stands for them all, so that it agrees with no other."""
-    code = F.when(rank.isNull(), F.xxhash64("winners", sample)).otherwise(F.xxhash64(rank))
+    """The digits for a sample's winning rank. Only a text without words has none."""
+    code = F.when(rank.isNull(), F.xxhash64(sample)).otherwise(F.xxhash64(rank))
     return F.lpad(F.lower(F.hex(F.pmod(code, F.lit(16**DIGITS_PER_SAMPLE)))), DIGITS_PER_SAMPLE, "0")

@@ -48,6 +48,15 @@ def test_likeness_estimates_generalised_jaccard_without_bias(spark):
         assert errors.std() <= 1.3 * spread + 2e-3, kind
 
 
+def test_every_sample_is_the_least_rank_of_all_words(spark, monkeypatch):
+    docs = documents(spark, [(0, None), *((i, prose(i, i)) for i in range(1, 300))])
+    usual = sorted(fingerprints(docs).collect())
+    # An infinite reach skips no draw, and a short one leaves most samples to the second pass.
+    for reach in (np.inf, 0.1):
+        monkeypatch.setattr("tallyfit.llm.fingerprints.REACH", reach)
+        assert sorted(fingerprints(docs).collect()) == usual
+
+
 def test_sampling_needs_no_python_and_one_shuffle(spark, sample):
     plan = physical_plan(fingerprints(spark.read.parquet(f"{sample.folder}/documents.parquet"), samples=4))
     assert plan.count("Exchange") == 1
