@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfit.llm.arrays import lengths_of
+from tallyfit.llm.arrays import bounded_slices, lengths_of
 from tallyfit.llm.boilerplate import remove_boilerplate
 from tallyfit.llm.bpe import Tokenizer
-from tallyfit.llm.chat import INSTRUCT, Template, format_conversations
+from tallyfit.llm.chat import INSTRUCT, TURNS_PER_PART, Template, format_conversations
 from tallyfit.llm.fingerprints import fingerprints
 from tallyfit.llm.frames import map_batches, whole_text
 from tallyfit.llm.language import LanguageIdentifier
@@ -25,6 +25,7 @@ from tallyfit.llm.near_duplicates import Similarity, near_duplicate_groups
 from tallyfit.llm.quality import MEASURES, QualityModel
 from tallyfit.llm.repeats import remove_repeats
 from tallyfit.llm.scoring import LanguageModel
+from tallyfit.operators.lookup import measured_side
 from tallyfit.operators.relational import spread
 from tallyfit.sources.tables import table_path
 
@@ -55,37 +56,65 @@ def conversation_digests(turns: DataFrame, template: Template = INSTRUCT) -> Dat
     """Format conversations, and digest what can be read back from the output, to audit a template and its mask.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text, each followed by a line feed; ``loss_chars``
-    and ``loss_sha256`` of the unescaped text under the loss mask; and ``formatted_chars``. A digest is sequential,
-    so a conversation's parts stream through one task, which holds one of them at a time.
+    and ``loss_sha256`` of the unescaped text under the loss mask; and ``formatted_chars``.
+
+    A conversation with more turns than one part holds is formatted and read back by many tasks. Only its digest is
+    sequential, for which the parts then stream through one task. All other conversations are shuffled just once.
     """
     schema = StructType.fromDDL(
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
         "formatted_chars bigint"
     )
+    part_schema = StructType.fromDDL(
+        "conv_id bigint, part array<bigint>, n_turns bigint, spoken string, trained string, formatted_chars bigint"
+    )
+
+    def read_back(part: dict) -> dict:
+        formatted = part["formatted"]
+        spoken = [f"{role}\n{text}\n" for role, text in template.read_turns(formatted)]
+        trained = [template.unescape(formatted[span["start"] : span["end"]]) for span in part["loss_spans"]]
+        row = part["conv_id"], part["part"], len(spoken), "".join(spoken), "".join(trained), len(formatted)
+        return dict(zip(part_schema.names, row))
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in bounded_slices(batch, lengths_of(batch["formatted"])):
+                yield pa.RecordBatch.from_pylist(list(map(read_back, some.to_pylist())), to_arrow_schema(part_schema))
 
     def digests(parts: Iterator[dict]) -> Iterator[dict]:
         for conv_id, own in groupby(parts, itemgetter("conv_id")):
             spoken, trained = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
             for part in own:
-                formatted_chars += len(part["formatted"])
-                for role, text in template.read_turns(part["formatted"]):
-                    n_turns += 1
-                    spoken.update(f"{role}\n{text}\n".encode())
-                for span in part["loss_spans"]:
-                    text = template.unescape(part["formatted"][span["start"] : span["end"]])
-                    loss_chars += len(text)
-                    trained.update(text.encode())
+                n_turns += part["n_turns"]
+                loss_chars += len(part["trained"])
+                formatted_chars += part["formatted_chars"]
+                spoken.update(part["spoken"].encode())
+                trained.update(part["trained"].encode())
             row = conv_id, n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
             yield dict(zip(schema.names, row))
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = digests(part.as_py() for batch in batches for part in batch.to_struct_array())
         while some := list(islice(rows, 10_000)):
             yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
 
-    formatted = format_conversations(turns.repartition("conv_id"), template)
-    return formatted.sortWithinPartitions("conv_id", "part").mapInArrow(per_task, schema)
+    counts = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = measured_side(counts.where(F.col("count") > TURNS_PER_PART).select("long_id"))
+    turns, is_long = turns.select("conv_id", "turn", "role", "text"), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = (
+        format_conversations(turns.join(long_ids, is_long, "left_anti").repartition("conv_id"), template)
+        .sortWithinPartitions("conv_id", "part")
+        .mapInArrow(lambda batches: digest_parts(read_parts(batches)), schema)
+    )
+    long = (
+        format_conversations(turns.join(long_ids, is_long, "left_semi"), template)
+        .mapInArrow(read_parts, part_schema)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+        .mapInArrow(digest_parts, schema)
+    )
+    return short.unionByName(long)
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

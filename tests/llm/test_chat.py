@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tallyfit.llm.chat import CHATML, INSTRUCT, Template, format_conversations
 from tallyfit.llm.jobs import SCHEMAS, conversation_digests
@@ -81,6 +82,19 @@ def test_a_long_conversation_is_made_in_bounded_parts(spark):
     assert "".join(part.formatted for part in parts) == "".join(f"<s>{i:02}</s>" for i in range(40))
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_long_conversation_is_read_back_by_several_tasks(spark, as_if_large, tmp_path, conv_id):
+    class Watched(Template):
+        def read_turns(self, formatted):
+            (tmp_path / str(TaskContext.get().partitionId())).touch()
+            return Template.read_turns(self, formatted)
+
+    turns = [(conv_id, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(8000)]
+    digests = conversation_digests(turns_table(spark, turns), Watched(**vars(INSTRUCT)))
+    assert_rows(digests.drop("formatted_chars"), expected_digests(turns))
+    assert len(list(tmp_path.iterdir())) > 1
+
+
 def test_a_marker_that_a_text_could_imitate_is_refused():
     with pytest.raises(ValueError, match="marker"):
         Template(controls=("<a>",), before_role="<a>", after_role=": ", footer="<a>")
