@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyfit.llm.arrays import Words, bytes_of, eight_bytes, offsets_of
+from tallyfit.llm.arrays import Words, bytes_of, eight_bytes, offsets_of, to_binary
 
 ORDERS = (1, 2, 3, 4, 5)
 HISTORY = max(ORDERS)
@@ -91,15 +91,47 @@ class ContextTable:
         data, _ = bytes_of(rows["states"].combine_chunks().take(firsts))
         return cls(np.append(keys, 2**63 - 1), np.append(data.view(np.uint16), np.zeros(ROW_WIDTH, np.uint16)))
 
-    def lacks(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key has no row of its own."""
-        return self.rows(keys) == len(self.keys) - 1
-
     def rows(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key's row."""
         places = self.keys.searchsorted(keys)
         return np.where(self.keys.take(places) == keys, places, len(self.keys) - 1)
 
+    def node_states(self, grams: np.ndarray) -> np.ndarray:
+        """The states by order, bit and gram. They are 0 where a context has no row."""
+        byte = (grams >> 8 * HISTORY).view(np.int64)
+        nodes = (np.stack([byte >> 4, byte & 15])[:, None] | 16) >> np.arange(4, 0, -1)[:, None]
+        keys = np.stack([context_keys(grams, order) for order in ORDERS])
+        return self.states.take(self.rows(keys)[:, :, None] * ROW_WIDTH + nodes).reshape(len(ORDERS), 8, -1)
+
+    def packed_states(self, grams: np.ndarray) -> pa.Array:
+        """Each gram's ``node_states`` as one byte string, which is empty if all are 0."""
+        states = np.empty((len(grams), len(ORDERS), 8), np.uint16)
+        for start in range(0, len(grams), STEP_GRAMS):
+            states[start : start + STEP_GRAMS] = self.node_states(grams[start : start + STEP_GRAMS]).transpose(2, 0, 1)
+        found = states.any(axis=(1, 2))
+        return to_binary(states[found].ravel().view(np.uint8), offsets_of(found * len(ORDERS) * 8 * states.itemsize))
+
+
+@dataclass(frozen=True)
+class GramTable:
+    """What a ``ContextTable`` holds for just some ascending ``grams``, for which it can take that table's place."""
+
+    grams: np.ndarray
+    rows: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, packed_states: pa.ChunkedArray) -> "GramTable":
+        """From different grams in any order, and their ``packed_states``."""
+        data, offsets = bytes_of(packed_states.combine_chunks())
+        order, found = np.argsort(grams), np.diff(offsets) > 0
+        states = np.append(np.zeros(len(ORDERS) * 8, np.uint16), data.view(np.uint16)).reshape(-1, len(ORDERS), 8)
+        return cls(grams[order], (np.cumsum(found) * found)[order], states)
+
+    def node_states(self, grams: np.ndarray) -> np.ndarray:
+        """The states by order, bit and gram."""
+        return self.states[self.rows[self.grams.searchsorted(grams)]].transpose(1, 2, 0)
+
 
 @dataclass
 class Mixer:
@@ -121,7 +153,7 @@ class Mixer:
             costs[start : start + STEP_GRAMS] = np.log2(np.prod(1 + np.exp(against), axis=0))
         return costs
 
-    def learn(self, grams: np.ndarray, counts: np.ndarray, *tables: ContextTable) -> None:
+    def learn(self, grams: np.ndarray, counts: np.ndarray, *tables: ContextTable | GramTable) -> None:
         """Predict grams that ``tables`` have counted, a few at a time, and take an online Newton step on the errors.
 
         Each is predicted with its own occurrence left out of the table, as unseen text will be.
@@ -175,13 +207,9 @@ def _bits_and_prefixes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return through & 1, through >> 1
 
 
-def _states(grams: np.ndarray, tables: Sequence[ContextTable]) -> np.ndarray:
+def _states(grams: np.ndarray, tables: Sequence[ContextTable | GramTable]) -> np.ndarray:
     """The node states by order, bit and gram."""
-    byte = (grams >> 8 * HISTORY).view(np.int64)
-    nodes = (np.stack([byte >> 4, byte & 15])[:, None] | 16) >> np.arange(4, 0, -1)[:, None]
-    keys = np.stack([context_keys(grams, order) for order in ORDERS])
-    states = sum(table.states.take(table.rows(keys)[:, :, None] * ROW_WIDTH + nodes) for table in tables)
-    return states.reshape(len(ORDERS), 8, -1).astype(np.int64)
+    return sum(table.node_states(grams) for table in tables).astype(np.int64, order="C")
 
 
 def _errors(log_odds: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

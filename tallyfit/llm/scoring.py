@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import (
@@ -28,11 +28,11 @@ from tallyfit.llm.arrays import (
     to_binary,
 )
 from tallyfit.llm.context_mixing import (
-    ORDERS,
+    HISTORY,
     ROW_WIDTH,
     ContextTable,
+    GramTable,
     Mixer,
-    context_keys,
     count_cells,
     grams_of,
     states_of,
@@ -45,16 +45,23 @@ from tallyfit.operators.batchwise import rebatch, to_lists
 TALLY_BYTES = 24 * 2**20
 GRAMS_PER_CONTEXT_SHARD = 2**15
 GRAMS_PER_MIXER = 250_000
+# Grams meet their contexts by this many last bytes, in shares of about so many rows. Shorter contexts are broadcast.
+ENDING_BYTES = 3
+ROWS_PER_SHARE = 2**16
 SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. Its counts and ``contexts`` stay distributed tables; ``table`` repeats the commonest contexts."""
+    """A fitted model. Its counts and ``contexts`` stay distributed tables; ``table`` repeats the commonest contexts.
+
+    ``rare_contexts`` are those that it does not repeat.
+    """
 
     word_counts: DataFrame
     gram_counts: DataFrame
     contexts: DataFrame
+    rare_contexts: DataFrame
     n_texts: int
     n_words: int
     n_distinct_words: int
@@ -65,8 +72,8 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 20) -> "LanguageModel":
         """Learn from all texts, with A-Z lower-cased. Every context that occurs is kept.
 
-        The commonest contexts, at most ``2 ** table_bits`` of 40 bytes each, are broadcast, and the others are looked
-        up by a join. Scores do not depend on how many that is.
+        The commonest contexts, at most ``2 ** table_bits`` of 40 bytes each, are broadcast, as are the few of one or
+        two bytes. The others are looked up by a join. Scores do not depend on how many that is.
 
         A null or empty text adds only its end, and repeated rows count again. Without rows, every byte costs 8 bits.
         """
@@ -75,10 +82,11 @@ class LanguageModel:
         gram_counts = _counts(texts, lambda words: grams_of(words)[0], "gram-counts")
         n_distinct_words, n_words = word_counts.agg(F.count("*"), F.sum("count")).first()
         contexts = stored(_count_contexts(gram_counts), "contexts")
-        common = _commonest(contexts, 2**table_bits).select("context", "states")
+        is_common = _is_commonest(contexts, 2**table_bits) | (_context_order() < ENDING_BYTES)
+        common, rare = (contexts.where(side).select("context", "states") for side in (is_common, ~is_common))
         table = docs.sparkSession.sparkContext.broadcast(ContextTable.of(common.toArrow()))
-        mixer = _train_mixer(gram_counts, contexts, table)
-        return cls(word_counts, gram_counts, contexts, docs.count(), n_words or 0, n_distinct_words, table, mixer)
+        mixer = _train_mixer(gram_counts, rare, table)
+        return cls(word_counts, gram_counts, contexts, rare, docs.count(), n_words or 0, n_distinct_words, table, mixer)
 
     def score(
         self,
@@ -100,7 +108,8 @@ class LanguageModel:
         """
         common = self.word_counts.where(F.col("count") >= self.n_words / common_words).toArrow().sort_by("item")
         common = docs.sparkSession.sparkContext.broadcast((common["item"].to_numpy(), common["count"].to_numpy()))
-        costs = self._costs(_commonest(self.gram_counts, common_grams)).toArrow().sort_by("item")
+        commonest = self.gram_counts.where(_is_commonest(self.gram_counts, common_grams))
+        costs = self._costs(commonest).toArrow().sort_by("item")
         costs = docs.sparkSession.sparkContext.broadcast((costs["item"].to_numpy(), costs["bits"].to_numpy()))
 
         def compute(texts: pa.Array) -> list:
@@ -156,13 +165,13 @@ class LanguageModel:
 
     def _costs(self, grams: DataFrame) -> DataFrame:
         """The ``bits`` of each ``item`` in a table of different grams, whether training saw it or not."""
-        mixer = self.mixer
+        mixer, table = self.mixer, self.table
 
-        def compute(share: pa.Table, *tables: ContextTable) -> pa.Table:
+        def compute(share: pa.Table, rare: ContextTable) -> pa.Table:
             items = np.sort(share["item"].to_numpy())
-            return pa.table({"item": items, "bits": mixer.bits(items.view(np.uint64), *tables)})
+            return pa.table({"item": items, "bits": mixer.bits(items.view(np.uint64), table.value, rare)})
 
-        return _map_grams(grams.select("item"), self.contexts, self.table, compute, "item bigint, bits double")
+        return _map_grams(grams.select("item"), self.rare_contexts, compute, "item bigint, bits double")
 
 
 def _counts(texts: DataFrame, items_of: Callable[[Words], np.ndarray], label: str) -> DataFrame:
@@ -193,14 +202,14 @@ def _summed(tallies: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"item": items[firsts], "count": np.add.reduceat(counts, firsts)})
 
 
-def _commonest(counted: DataFrame, most: int) -> DataFrame:
-    """The rows with the greatest ``count``, at most ``most``. Counts within about 1% are all taken or all left."""
+def _is_commonest(counted: DataFrame, most: int) -> Column:
+    """True for at most ``most`` rows with the greatest ``count``. Counts within about 1% are all taken or all left."""
     level = F.floor(100 * F.log("count"))
     for value, n_rows in sorted(counted.groupBy(level).count().collect(), reverse=True):
         most -= n_rows
         if most < 0:
-            return counted.where(level > value)
-    return counted
+            return level > value
+    return F.lit(True)
 
 
 def _count_contexts(gram_counts: DataFrame) -> DataFrame:
@@ -231,43 +240,52 @@ def _count_contexts(gram_counts: DataFrame) -> DataFrame:
     return shards.deliver(parcels).mapInArrow(encode, "context bigint, count bigint, states binary")
 
 
+def _context_order() -> Column:
+    """How many bytes a ``context`` has, as ``context_keys`` spells it out."""
+    return F.shiftright("context", 8 * HISTORY + 5).cast("int")
+
+
 def _map_grams(
-    grams: DataFrame, contexts: DataFrame, table: Broadcast, compute: Callable[..., pa.Table], schema: str
+    grams: DataFrame, contexts: DataFrame, compute: Callable[[pa.Table, ContextTable], pa.Table], schema: str
 ) -> DataFrame:
-    """Deal different grams into shares by hash, and ``compute`` on each with tables that hold all of its contexts.
+    """Deal different grams into shares, and ``compute`` on each with a table of all that ``contexts`` has for it.
 
-    These are the broadcast ``table``, and the rows of ``contexts`` that the share needs beyond it.
+    Contexts must have at least ``ENDING_BYTES``. Those of one gram then end alike, so both sides are dealt by that
+    ending and every row travels once. The grams of one ending differ in their other three bytes, which bounds a share.
     """
-    n_shares = max(math.ceil(grams.count() / GRAMS_PER_MIXER), 1)
+    n_shares = (grams.count() + contexts.count()) // ROWS_PER_SHARE + 1
 
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for order in ORDERS:
-                for keys in context_keys(batch["item"].to_numpy().view(np.uint64), order):
-                    yield pa.record_batch({"share": batch["share"], "context": keys}).filter(table.value.lacks(keys))
+    def dealt(rows: DataFrame, key: str, order: Column) -> DataFrame:
+        shifted = F.call_function("shiftright", F.col(key), 8 * (order - ENDING_BYTES))
+        return rows.withColumn("share", F.pmod(F.xxhash64(shifted.bitwiseAND(256**ENDING_BYTES - 1)), F.lit(n_shares)))
 
-    def per_share(share: pa.Table, fetched: pa.Table) -> pa.Table:
-        return compute(share, table.value, ContextTable.of(fetched))
+    def per_share(share: pa.Table, own_contexts: pa.Table) -> pa.Table:
+        return compute(share, ContextTable.of(own_contexts))
 
-    dealt = grams.withColumn("share", F.pmod(F.xxhash64("item"), F.lit(n_shares)))
-    requests = dealt.mapInArrow(wanted, "share bigint, context bigint")
-    fetched = requests.join(contexts.select("context", "states").hint("merge"), "context")
-    return dealt.groupBy("share").cogroup(fetched.groupBy("share")).applyInArrow(per_share, schema)
+    shares = dealt(grams, "item", F.lit(HISTORY)).groupBy("share")
+    return shares.cogroup(dealt(contexts, "context", _context_order()).groupBy("share")).applyInArrow(per_share, schema)
 
 
-def _train_mixer(gram_counts: DataFrame, contexts: DataFrame, table: Broadcast) -> Mixer:
+def _train_mixer(gram_counts: DataFrame, rare_contexts: DataFrame, table: Broadcast) -> Mixer:
     """Deal the grams to mixers by hash, let each learn online, and pool them by the evidence behind each weight."""
-    if gram_counts.isEmpty():
+    n_mixers = math.ceil(gram_counts.count() / GRAMS_PER_MIXER)
+    if not n_mixers:
         return Mixer()
 
-    def learn(share: pa.Table, *tables: ContextTable) -> pa.Table:
+    def with_states(share: pa.Table, rare: ContextTable) -> pa.Table:
+        states = rare.packed_states(share["item"].to_numpy().view(np.uint64))
+        return pa.table({"item": share["item"], "count": share["count"], "rare_states": states})
+
+    def learn(share: pa.Table) -> pa.Table:
         grams = share["item"].to_numpy().view(np.uint64)
-        order, mixer = np.argsort(mixed(grams)), Mixer()
-        mixer.learn(grams[order], share["count"].to_numpy()[order], *tables)
+        order, mixer, rare = np.argsort(mixed(grams)), Mixer(), GramTable.of(grams, share["rare_states"])
+        mixer.learn(grams[order], share["count"].to_numpy()[order], table.value, rare)
         summary = mixer.summary()
         return pa.table({"place": np.arange(len(summary)), "value": summary})
 
-    summaries = _map_grams(gram_counts, contexts, table, learn, "place bigint, value double")
+    prepared = _map_grams(gram_counts, rare_contexts, with_states, "item bigint, count bigint, rare_states binary")
+    dealt = prepared.withColumn("mixer", F.pmod(F.xxhash64("item"), F.lit(n_mixers)))
+    summaries = dealt.groupBy("mixer").applyInArrow(learn, "place bigint, value double")
     pooled = summaries.groupBy("place").agg(F.sum(F.col("value").cast("decimal(28, 6)")).cast("double").alias("value"))
     return Mixer.from_summary(pooled.toArrow().sort_by("place")["value"].to_numpy())
 

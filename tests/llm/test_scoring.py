@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyfit.llm import jobs
+from tallyfit.llm import jobs, scoring
 from tallyfit.llm.context_mixing import HISTORY, Mixer
 from tallyfit.llm.scoring import LanguageModel
 from tests.llm.corpora import documents, lower_ascii, prose, read_documents, words_of
@@ -79,6 +80,21 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
     assert_rows(narrow.score(docs, common_grams=0), expected)
 
 
+def test_each_gram_and_each_rare_context_travels_to_one_share(spark, model, monkeypatch):
+    docs = documents(spark, [*TRAINING[:3], (100, prose("unseen", 200, "bb")), (101, prose("other", 200, "cc"))])
+    expected = model.score(docs).collect()
+    monkeypatch.setattr(scoring, "ROWS_PER_SHARE", 500)
+    narrow = LanguageModel.fit(documents(spark, TRAINING), table_bits=4)
+    assert_rows(narrow.score(docs, common_grams=100), expected)
+
+    def sizes(share, rare):
+        return pa.table({"grams": [len(share)], "contexts": [len(rare.keys) - 1]})
+
+    shares = scoring._map_grams(narrow.gram_counts, narrow.rare_contexts, sizes, "grams long, contexts long").collect()
+    assert len(shares) > 5
+    assert np.sum(shares, axis=0).tolist() == [narrow.gram_counts.count(), narrow.rare_contexts.count()]
+
+
 def test_every_context_has_a_row_with_its_own_count(model):
     counts = Counter()
     for _, text in TRAINING:
