@@ -1,5 +1,7 @@
 """Themes in a table of dense vectors: clusters and latent directions."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.moments import collect_moments, group_moments
-from tallyfit.sources.storage import measured_checkpoint
+from tallyfit.sources.storage import checkpoint, measured_checkpoint
 from tallyfit.sources.tables import small_table
 
 # Squared singular values below this share of the largest are rounding noise.
@@ -16,6 +18,8 @@ RANK_TOLERANCE = 1e-12
 
 # K-means may stop at a poor optimum, so the best of several starts is kept.
 STARTS = 4
+# K-means caches its vectors uncompressed, so a task gets at most about this many numbers: 32 MB.
+TASK_CELLS = 4_000_000
 
 
 def latent_directions(df: DataFrame, vector: str, width: int, k: int) -> list[tuple[float, np.ndarray]]:
@@ -40,6 +44,7 @@ def cluster(
     cluster. A centre is the exact mean of its members.
     """
     points, measures = measured_checkpoint(df.select(key, vector), rows=F.count("*"))
+    points = _in_bounded_parts(points, key, measures["rows"] * width)
     assigned = points.withColumn("cluster_id", F.lit(0))
     if measures["rows"]:
         features = points.withColumn("_features", array_to_vector(F.col(vector)))
@@ -58,3 +63,12 @@ def cluster(
         return pa.array(np.linalg.norm(block - means[cluster_ids.to_numpy()], axis=1))
 
     return assigned.select(key, "cluster_id", distance(vector, "cluster_id").alias("distance")), centres
+
+
+def _in_bounded_parts(points: DataFrame, key: str, cells: int) -> DataFrame:
+    """Deal stored vectors anew if their partitions, cut to the size of a far smaller input, exceed ``TASK_CELLS``."""
+    needed, cores = math.ceil(cells / TASK_CELLS), points.sparkSession.sparkContext.defaultParallelism
+    if needed <= points.rdd.getNumPartitions():
+        return points
+    # K-means draws its starts by position, so the rows must not stay in the order in which they happen to arrive.
+    return checkpoint(points.repartition(cores * math.ceil(needed / cores), key).sortWithinPartitions(key))
