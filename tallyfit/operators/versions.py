@@ -43,9 +43,13 @@ class VersionedTable(FoldedTable):
         keys = measured_side(rows.select(self.key).distinct())
         return self.rows_near(keys).join(keys, self.key, "left_semi")
 
+    def _touched_keys(self, base: DataFrame, later: DataFrame) -> DataFrame:
+        """The keys on both sides, as a side of a join. New keys, however many, take no room in its broadcast."""
+        return measured_side(base.select(self.key).join(later.select(self.key), self.key, "left_semi"))
+
     def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
         """Fold only the keys that later batches touch. While those are few, Spark need not shuffle the base."""
-        keys = later.select(self.key)
+        keys = self._touched_keys(base, later)
         touched = base.join(keys, self.key, "left_semi").unionByName(later)
         return base.join(keys, self.key, "left_anti").unionByName(self.fold(touched)).select(*base.columns)
 
@@ -95,9 +99,13 @@ class ChangeLog(VersionedTable):
         is_newer = F.col("stored").isNull() | (F.col("offered.version") > F.col("stored.version"))
         return latest.where(is_newer).select("offered.row.*", F.col("stored.row").alias("_replaced"))
 
+    def _snapshot_rows(self, paths: Sequence[str], is_whole: bool) -> DataFrame:
+        """The oldest part has one row per key already, so it is not sorted and shuffled to be folded again."""
+        return super().read() if is_whole else super()._snapshot_rows(paths, is_whole)
+
     def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
         """Later batches hold a newer version of every key they touch, so the base is read only for the others."""
-        untouched = base.join(later.select(self.key), self.key, "left_anti")
+        untouched = base.join(self._touched_keys(base, later), self.key, "left_anti")
         return untouched.unionByName(self.fold(later)).select(*base.columns)
 
 

@@ -159,12 +159,17 @@ class FoldedTable:
             paths += self._buckets(snapshots.pop())
         buckets = 2 ** (size // self.bucket_bytes).bit_length()
         with storage.staged(self.spark, self.snapshots.path(len(covered))) as staging:
-            folded = self.fold(self.batches.read_paths(paths)).withColumn("bucket", self._bucket(buckets))
-            folded.repartition("bucket").write.partitionBy("bucket").parquet(staging)
+            folded = self._snapshot_rows(paths, is_whole=not snapshots).withColumn("bucket", self._bucket(buckets))
+            # One task for each bucket: hashing would give some tasks several, which then spill.
+            folded.repartitionById(buckets, F.col("bucket").cast("int")).write.partitionBy("bucket").parquet(staging)
             snapshots.append(_Snapshot(len(covered), buckets, self._size([staging])))
             layout = json.dumps({"batches": covered, "snapshots": snapshots})
             storage.write_small_file(self.spark, f"{staging}/_layout.json", layout)
 
+    def _snapshot_rows(self, paths: Sequence[str], is_whole: bool) -> DataFrame:
+        """The fold of ``paths``. If ``is_whole``, they hold all of the table."""
+        return self.fold(self.batches.read_paths(paths))
+
     def _combine(self, base: DataFrame, later: DataFrame) -> DataFrame:
         return self.fold(base.unionByName(later))
 

@@ -6,11 +6,12 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from tallyfit.operators.corpus_index import CorpusIndex
+from tallyfit.operators.lookup import BROADCAST_LIMIT_SETTING
 from tallyfit.operators.tfidf import tfidf
 from tallyfit.operators.versions import ChangeLog, RunningTotals, VersionedTable, counter_growth
 from tallyfit.sources.batches import BUCKET_BYTES_SETTING
 from tallyfit.sources.tables import small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 RECORD = "key string, version int, colour string"
 
@@ -61,6 +62,35 @@ def test_a_small_batch_reads_about_as_much_when_the_table_is_ten_times_larger(sp
     assert 0 < costs[1] < 1.5 * costs[0]
 
 
+def coloured(spark, start, end, version):
+    return spark.range(start, end).selectExpr("string(id) AS key", f"{version} AS version", "'red' AS colour")
+
+
+def test_many_new_keys_do_not_make_reading_shuffle_the_old_rows(spark, change_settings, tmp_path):
+    change_settings({BROADCAST_LIMIT_SETTING: "400", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = ChangeLog(spark, str(tmp_path), RECORD, "key", ["version"])
+    log.start_with(coloured(spark, 0, 500, 1))
+    log.record(coloured(spark, 497, 800, 2))
+    assert "SortMergeJoin" not in physical_plan(log.read())
+    assert_rows(log.read(), [(str(i), 1 + (i >= 497), "red") for i in range(800)])
+
+
+def test_compacting_a_log_does_not_fold_its_starting_rows_again(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), RECORD, "key", ["version"])
+    fold, folded = log.fold, []
+
+    def counting_fold(rows):
+        folded.append(rows.count())
+        return fold(rows)
+
+    log.fold, log.compact_every = counting_fold, 1
+    log.start_with(coloured(spark, 0, 500, 1))
+    log.record(coloured(spark, 497, 800, 2))
+    assert log.snapshots.numbers() == [1, 2]
+    assert_rows(log.read(), [(str(i), 1 + (i >= 497), "red") for i in range(800)])
+    assert folded == [303 + 3]
+
+
 def test_an_index_equals_a_fresh_computation_after_edits_and_withdrawals(spark, tmp_path):
     def reopened():
         return CorpusIndex(spark, str(tmp_path), "id", "text", live=F.col("text").isNotNull())
