@@ -1,8 +1,11 @@
 """Top-k lists, row numbers and ranks that never sort a whole table or a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,32 @@ def top_per_group(
     return first_rows(df, *group)
 
 
+def drop_outranked(df: DataFrame, group: str, measure: Column, k: int) -> DataFrame:
+    """Drop the rows that ``k`` others in the same run of one ``group`` exceed in ``measure``. Ties and nulls stay.
+
+    To prune a task's rows, Spark first sorts them all, and spills them if they are many. This holds one batch at a
+    time, and leaves little to sort where a group's rows follow one another, as they do after an explode.
+    """
+    n_columns = len(df.columns)
+
+    def contenders(groups: pa.Array, values: np.ndarray) -> np.ndarray:
+        heads = np.ones(len(values), bool)
+        if not pa.types.is_nested(groups.type):
+            heads[1:] = pc.not_equal(groups[1:], groups[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+        runs, starts = np.cumsum(heads) - 1, np.flatnonzero(heads)
+        lasts = starts + np.minimum(np.bincount(runs), max(k, 1)) - 1
+        cuts = values[np.lexsort((-values, runs))[lasts]]
+        return ~(values < cuts[runs])
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            groups, values = batch.columns[n_columns:]
+            yield batch.select(range(n_columns)).filter(contenders(groups, values.to_numpy(zero_copy_only=False)))
+
+    marked = df.select("*", F.col(group).alias("_group"), measure.cast("double").alias("_measure"))
+    return marked.mapInArrow(per_task, df.schema)
+
+
 def best_per_group(df: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(df, group, order, 1, "_place").drop("_place")

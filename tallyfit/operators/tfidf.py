@@ -15,7 +15,7 @@ from tallyfit.functions.columns import ColumnOrName, as_column
 from tallyfit.functions.numeric import at_decimals
 from tallyfit.functions.text import strip_first_words, token_runs, word_and_count, words
 from tallyfit.operators.lookup import Lookup, with_group_figures
-from tallyfit.operators.ranking import number_rows, top_per_group, top_ranked
+from tallyfit.operators.ranking import drop_outranked, number_rows, top_per_group, top_ranked
 from tallyfit.sources.storage import checkpoint, measured_checkpoint, new_folder
 from tallyfit.sources.tables import write_table
 
@@ -225,7 +225,8 @@ def tfidf_of_counts(counts: DataFrame, key: str) -> DataFrame:
 
 def keywords(weights: DataFrame, key: str, k: int) -> DataFrame:
     """Each document's ``k`` heaviest words with their ``place``, ties in code point order."""
-    return top_per_group(weights, [key], [at_decimals("tf_idf", WEIGHT_DECIMALS).desc(), "word"], k)
+    weight = at_decimals("tf_idf", WEIGHT_DECIMALS)
+    return top_per_group(drop_outranked(weights, key, weight, k), [key], [weight.desc(), "word"], k)
 
 
 def vocabulary_drift(old: DataFrame, new: DataFrame, text: str, k: int = 100) -> DataFrame:

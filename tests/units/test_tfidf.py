@@ -92,6 +92,32 @@ def test_a_very_long_document_is_counted_whole(spark):
     assert_rows(counts.agg(F.count("*"), F.sum("occurrences"), F.max("occurrences")), [(100_000, 300_000, 200_001)])
 
 
+def test_keywords_sort_only_the_words_that_can_still_win(spark, monkeypatch):
+    rank, sorted_rows = tfidf.top_per_group, []
+
+    def counting_rank(rows, *args):
+        sorted_rows.append(rows.count())
+        return rank(rows, *args)
+
+    monkeypatch.setattr(tfidf, "top_per_group", counting_rank)
+    cells = spark.range(500, numPartitions=1)
+    weights = cells.selectExpr("id div 100 AS doc", "string(id % 100) AS word", "double(id % 100 div 2) AS tf_idf")
+    best = [("98", 49.0, 1), ("99", 49.0, 2), ("96", 48.0, 3)]
+    assert_rows(tfidf.keywords(weights, "doc", 3), [(doc, *row) for doc in range(5) for row in best])
+    assert sorted_rows == [5 * 4]
+
+
+@pytest.mark.parametrize("key", ["doc", "string(doc)", "struct(doc)"])
+def test_keywords_equal_a_plain_window_with_nulls_ties_and_split_documents(spark, as_if_large, key):
+    weight = "CASE WHEN id % 11 = 0 THEN null WHEN id % 37 = 0 THEN double('nan') ELSE id % 4 + id * 1e-15 END"
+    cells = spark.range(200, numPartitions=3)
+    weights = cells.selectExpr("nullif(id div 9 % 12, 5) AS doc", "string(id) AS word", f"{weight} AS tf_idf")
+    weights = weights.withColumn("doc", F.expr(key))
+    place = F.expr("row_number() OVER (PARTITION BY doc ORDER BY round(tf_idf, 12) DESC, word)")
+    expected = weights.withColumn("place", place).where("place <= 3").drop("tf_idf")
+    assert_rows(tfidf.keywords(weights, "doc", 3).drop("tf_idf"), expected.collect())
+
+
 def test_searches_ignore_unknown_words(docs):
     found = retrieval.search(docs, "id", "text", ["GOOD bed sauna", "sauna", ""])
     assert_rows(found, [("GOOD bed sauna", 1, 1, 1.0), ("GOOD bed sauna", 0, 2, 2 / 3 / 5**0.5)])
