@@ -149,3 +149,25 @@ def test_each_text_is_read_once_even_if_the_dictionary_cannot_be_broadcast(spark
     docs = spark.range(40).selectExpr("id", "id % 2 AS hotel", "concat('good room ', id, ' view ', id % 5) AS text")
     assert weigh(docs.mapInArrow(counted, docs.schema)).collect()
     assert texts_read.value == 40
+
+
+def test_a_full_matrix_takes_no_room_for_the_words_that_a_block_lacks(spark, as_if_large, monkeypatch):
+    size = 300
+    docs = spark.range(size + 1).selectExpr("id", f"IF(id < {size}, lpad(string(id), 3, '0'), null) AS text")
+    map_in_arrow, built_bytes = type(docs).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def measuring_map(rows, fill, schema):
+        def measured(batches):
+            for batch in fill(batches):
+                buffers = [batch[name].buffers()[1] for name in batch.schema.names if name.startswith("w_")]
+                built_bytes.add(sum({buffer.address: buffer.size for buffer in buffers}.values()))
+                yield batch
+
+        return map_in_arrow(rows, measured, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", measuring_map)
+    rows = sorted(matrix.full_matrix(docs, "id", words("text")).collect())
+    assert [(row.id, row.other_weights) for row in rows] == [(i, {}) for i in range(size + 1)]
+    for row in rows:
+        assert row[1:-1] == pytest.approx([log(size + 1) * (word == row.id) for word in range(size)], rel=1e-12, abs=0)
+    assert 0 < built_bytes.value < 8 * size * size / 10
