@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +89,31 @@ class Lookup:
         cold_rows = rows.join(hot, same_key, "left_anti").join(cold, same_key, how)
         return rows.join(hot, same_key).unionByName(cold_rows).drop(*aliases)
 
+    def attach_pruned(self, rows: DataFrame, value: str, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``attach`` one ``value`` that is never null, reading ``rows`` only once. Use it where few rows are wanted.
+
+        If the table is too large to broadcast, ``prune`` gets the rows with ``value`` known for hot keys and null for
+        the others. Only the rows that it returns are shuffled.
+        """
+        if self.fits_broadcast:
+            return self.attach(rows, value)
+
+        aliases = [f"_key_{i}" for i in range(len(self.keys))]
+        same_key = [F.equal_null(F.col(key), F.col(alias)) for key, alias in zip(self.keys, aliases)]
+        is_hot = self.is_hot(self.limit)
+        hot = self.table.where(is_hot).select(*self.keys, value).toDF(*aliases, value)
+        cold = self.table.where(~is_hot).select(*self.keys, value).toDF(*aliases, "_cold")
+        kept = prune(rows.join(F.broadcast(hot), same_key, "left").drop(*aliases))
+
+        # Hot rows have their value already and need no partner, so a salt can spread them over all tasks.
+        salt = F.when(F.isnull(value), F.xxhash64(*self.keys)).otherwise(F.xxhash64(*rows.columns))
+        joined = kept.join(cold.hint("merge"), [*same_key, salt == F.xxhash64(*aliases)], "left")
+        return joined.select(*rows.columns, F.coalesce(value, "_cold").alias(value)).dropna(subset=value)
+
+    def cold_uses_bound(self) -> Column:
+        """More uses than a key has if it is not hot, for rows that hold this table's text columns."""
+        return row_bytes(self.table) * ((self.measures["uses"] or 1) / max(self.limit, 1)) + 1
+
     def _harmless_uses(self) -> float:
         return (self.measures["uses"] or 0) / shuffle_width(self.table) * HARMLESS_SHARE
 

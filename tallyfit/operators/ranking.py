@@ -44,29 +44,34 @@ def top_per_group(
     return first_rows(df, *group)
 
 
-def drop_outranked(df: DataFrame, group: str, measure: Column, k: int) -> DataFrame:
+def drop_outranked(df: DataFrame, group: str, measure: Column, k: int, at_most: Column | None = None) -> DataFrame:
     """Drop the rows that ``k`` others in the same run of one ``group`` exceed in ``measure``. Ties and nulls stay.
 
     To prune a task's rows, Spark first sorts them all, and spills them if they are many. This holds one batch at a
     time, and leaves little to sort where a group's rows follow one another, as they do after an explode.
+
+    If ``measure`` is only a lower bound, give the upper one as ``at_most``: the ``k`` others must then exceed that.
     """
     n_columns = len(df.columns)
 
-    def contenders(groups: pa.Array, values: np.ndarray) -> np.ndarray:
+    def contenders(groups: pa.Array, values: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
         heads = np.ones(len(values), bool)
         if not pa.types.is_nested(groups.type):
             heads[1:] = pc.not_equal(groups[1:], groups[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
         runs, starts = np.cumsum(heads) - 1, np.flatnonzero(heads)
         lasts = starts + np.minimum(np.bincount(runs), max(k, 1)) - 1
         cuts = values[np.lexsort((-values, runs))[lasts]]
-        return ~(values < cuts[runs])
+        return ~(ceilings < cuts[runs])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            groups, values = batch.columns[n_columns:]
-            yield batch.select(range(n_columns)).filter(contenders(groups, values.to_numpy(zero_copy_only=False)))
+            groups, *measures = batch.columns[n_columns:]
+            bounds = [values.to_numpy(zero_copy_only=False) for values in measures]
+            yield batch.select(range(n_columns)).filter(contenders(groups, bounds[0], bounds[-1]))
 
     marked = df.select("*", F.col(group).alias("_group"), measure.cast("double").alias("_measure"))
+    if at_most is not None:
+        marked = marked.withColumn("_at_most", at_most.cast("double"))
     return marked.mapInArrow(per_task, df.schema)
 
 

@@ -186,13 +186,30 @@ def tfidf(
     return Dictionary(holders, n_docs).weigh(term_frequency(counts, norm)).select(key, "word", "tf_idf")
 
 
-def scoped_tfidf(docs: DataFrame, key: str, text: str, scope: str) -> DataFrame:
-    """``(key, scope, word, tf_idf)`` where each value of ``scope``, null included, is a corpus of its own."""
+def scoped_tfidf(docs: DataFrame, key: str, text: str, scope: str, heaviest: int | None = None) -> DataFrame:
+    """``(key, scope, word, tf_idf)`` where each value of ``scope``, null included, is a corpus of its own.
+
+    With ``heaviest``, words that cannot be among so many ``keywords`` of their document may be left out.
+    The stored counts are then weighted in one scan, even if the dictionary is too large to broadcast.
+    """
     counted = store_terms(docs, [key, scope], words(text))
     holders = Lookup(count_holders(counted, F.col("terms.word"), [scope]), [scope, "word"], "num_docs")
     sizes = Lookup(holders.table.where(F.col("word").isNull()), [scope], "num_docs")
-    frequencies = term_frequency(unfold_terms(counted))
-    joined = sizes.attach(holders.attach(frequencies, "num_docs"), F.col("num_docs").alias("n_docs"))
+    frequencies = term_frequency(unfold_terms(sizes.attach(counted, F.col("num_docs").alias("n_docs"))))
+
+    def weight_assuming(num_docs: Column) -> Column:
+        return at_decimals(idf_weight("tf", F.col("n_docs"), F.coalesce("num_docs", num_docs)), WEIGHT_DECIMALS)
+
+    def contenders(rows: DataFrame) -> DataFrame:
+        # A word that is not in the broadcast is held by at least one document, and by too few to be hot.
+        at_least, at_most = weight_assuming(holders.cold_uses_bound()), weight_assuming(F.lit(1))
+        return drop_outranked(rows, key, at_least, heaviest, at_most)
+
+    needed = frequencies.select(key, scope, "word", "tf", "n_docs")
+    if heaviest is None:
+        joined = holders.attach(needed, "num_docs")
+    else:
+        joined = holders.attach_pruned(needed, "num_docs", contenders)
     return joined.select(key, scope, "word", idf_weight("tf", F.col("n_docs")).alias("tf_idf"))
 
 

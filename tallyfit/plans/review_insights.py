@@ -61,7 +61,7 @@ def language_keywords(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
     Returns: up to ``k`` rows per ``doc_id``: ``word``, ``lang``, ``place`` and ``tf_idf``.
     """
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    weights = tfidf.scoped_tfidf(documents, "doc_id", "text", scope="lang")
+    weights = tfidf.scoped_tfidf(documents, "doc_id", "text", scope="lang", heaviest=k)
     return tfidf.keywords(weights, "doc_id", k).select("doc_id", "word", "lang", "place", "tf_idf")
 
 

@@ -25,6 +25,14 @@ def test_every_row_finds_its_key_once(rows, change_settings, limit, how):
     assert ("SortMergeJoin" in physical_plan(attached)) == (limit < 10**6)
 
 
+def test_pruned_rows_find_their_keys_and_hot_ones_are_spread(rows, as_if_large):
+    counts = Lookup(rows.where("id < 140").groupBy("key").count(), ["key"], "count")
+    attached = counts.attach_pruned(rows, "count", lambda known: known.where("id > 0"))
+    assert_rows(attached, [(i, KEYS[i], KEYS.count(KEYS[i])) for i in range(1, 140)])
+    tasks = attached.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in tasks if row.key == "hot"}) > 4
+
+
 def test_only_hot_keys_are_broadcast_from_a_large_table(rows):
     counts = Lookup(rows.groupBy("key").count(), ["key"], "count")
     assert_rows(counts.table.where(counts.is_hot(limit=300)), [("hot", 60), (None, 40)])

@@ -1,5 +1,6 @@
 """TF-IDF and its matrices on a corpus small enough to work by hand."""
 
+import random
 from math import log
 
 import pytest
@@ -118,6 +119,24 @@ def test_keywords_equal_a_plain_window_with_nulls_ties_and_split_documents(spark
     assert_rows(tfidf.keywords(weights, "doc", 3).drop("tf_idf"), expected.collect())
 
 
+@pytest.mark.parametrize("limit, scans", [(6000, 1), (0, 2)], ids=["hot words broadcast", "not even corpus sizes"])
+def test_scoped_keywords_halve_the_scans_and_lose_no_winner(spark, change_settings, limit, scans):
+    change_settings({BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    # Made-up texts of common and rare words, with repeated and null ids, a null language and texts without words.
+    draw = random.Random(1)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.5))}" for _ in range(draw.randint(1, 60))) for _ in range(90)]
+    rows = [(i, ("en", "de", None)[i % 3], f"{text} " + f"own{i} " * (i % 5)) for i, text in enumerate(texts)]
+    rows += [rows[-1], (None, "en", texts[0]), (90, "en", None), (91, "de", ""), (92, "fr", "a b c d e")]
+    docs = spark.createDataFrame(rows, "id int, lang string, text string")
+
+    whole = tfidf.scoped_tfidf(docs, "id", "text", "lang")
+    pruned = tfidf.scoped_tfidf(docs, "id", "text", "lang", heaviest=3)
+    assert [physical_plan(df).count("FileScan parquet") for df in (pruned, whole)] == [scans, 2 * scans]
+    assert_rows(tfidf.keywords(pruned, "id", 3), tfidf.keywords(whole, "id", 3).collect(), tolerance=0)
+    if limit:
+        assert pruned.count() < whole.count()
+
+
 def test_searches_ignore_unknown_words(docs):
     found = retrieval.search(docs, "id", "text", ["GOOD bed sauna", "sauna", ""])
     assert_rows(found, [("GOOD bed sauna", 1, 1, 1.0), ("GOOD bed sauna", 0, 2, 2 / 3 / 5**0.5)])
