@@ -1,11 +1,13 @@
 """Tags that items hold together: frequent pairs, suggestions and families."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.components import connected_components
 from tallyfit.operators.lookup import Lookup, measured_side, salted_join, with_group_figures
-from tallyfit.operators.ranking import top_per_group
+from tallyfit.operators.ranking import best_per_group, top_per_group
 from tallyfit.operators.relational import shuffle_width
 from tallyfit.sources.storage import checkpoint
 
@@ -52,16 +54,29 @@ class Cooccurrence:
             for held, implied in ("ab", "ba")
         ]
         rules = self.pairs().select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
-        applied = salted_join(self.holdings, rules, "tag")
-        reached = applied.select(self.item, F.col("implied").alias("tag"), "confidence")
-        # Held tags join the candidates without a confidence, which strikes them out in the same shuffle.
-        candidates = (
-            reached.unionByName(self.holdings, allowMissingColumns=True)
-            .groupBy(self.item, "tag")
-            .agg(F.max("confidence").alias("confidence"), F.bool_or(F.col("confidence").isNull()).alias("held"))
-        )
-        lacking = candidates.where(~F.col("held")).drop("held")
-        return top_per_group(lacking, [self.item], [F.desc("confidence"), "tag"], k)
+        # A rule without exceptions only reaches items that hold its tag already.
+        rules = checkpoint(rules.where(F.col("confidence") < 1))
+        # Each tag that can be suggested also implies itself, so a confidence of 1 marks it as held.
+        own = rules.select(F.col("implied").alias("tag"), "implied", F.lit(1.0).alias("confidence")).distinct()
+
+        def reached(holdings: DataFrame) -> DataFrame:
+            applied = salted_join(holdings.select(self.item, "tag"), rules.unionByName(own), "tag")
+            return applied.select(self.item, F.col("implied").alias("tag"), "confidence")
+
+        def best(candidates: DataFrame) -> DataFrame:
+            strongest = best_per_group(candidates, [self.item, "tag"], [F.desc("confidence")])
+            lacking = strongest.where(F.col("confidence") < 1)
+            return top_per_group(lacking, [self.item], [F.desc("confidence"), "tag"], k)
+
+        def in_one_shuffle(holdings: DataFrame) -> DataFrame:
+            return best(reached(holdings).repartition(shuffle_width(holdings), self.item))
+
+        if self._long_items is None:
+            return in_one_shuffle(self.holdings)
+        # A long list may reach most rules, so its candidates are spread by tag before the best of them meet.
+        sized = self._long_items.attach(self.holdings, "length", how="left")
+        short_lists, long_lists = sized.where(F.isnull("length")), sized.dropna(subset="length")
+        return in_one_shuffle(short_lists).unionByName(best(reached(long_lists)))
 
     def families(self, min_jaccard: float = 0.25) -> DataFrame:
         """Every tag with its ``family``, named after its first tag, and the ``family_size``."""
@@ -72,13 +87,19 @@ class Cooccurrence:
             "tag", F.coalesce("family", "tag").alias("family"), F.coalesce("family_size", F.lit(1)).alias("family_size")
         )
 
+    @cached_property
+    def _long_items(self) -> Lookup | None:
+        """The items whose lists are longer than a block, if there are any."""
+        if (self.items.measures["longest"] or 0) <= self.block_tags:
+            return None
+        return Lookup(self.items.table.where(F.col("length") > self.block_tags), [self.item], "length")
+
     def _count_pairs(self) -> DataFrame:
         frequent = self.tags.attach(self.holdings, "holders").where(F.col("holders") >= self.min_items)
-        if (self.items.measures["longest"] or 0) <= self.block_tags:
+        if self._long_items is None:
             return _count_tiles(self._whole_tiles(frequent))
 
-        long_items = Lookup(self.items.table.where(F.col("length") > self.block_tags), [self.item], "length")
-        sized = long_items.attach(frequent, "length", how="left")
+        sized = self._long_items.attach(frequent, "length", how="left")
         short_lists, long_lists = sized.where(F.isnull("length")), checkpoint(sized.dropna(subset="length"))
 
         # Of min_items holders of a pair, the shortest is set aside for neither tag, so it proposes the pair.

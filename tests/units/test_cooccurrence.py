@@ -1,15 +1,17 @@
 """Tag pairs and components against brute force."""
 
 import random
+import re
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.operators.components import connected_components
 from tallyfit.operators.cooccurrence import Cooccurrence
-from tests.support import assert_rows
+from tallyfit.operators.lookup import BROADCAST_LIMIT_SETTING
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.mark.parametrize("min_items, block_tags", [(3, 100), (3, 4), (2, 4), (1, 4)])
@@ -28,6 +30,34 @@ def test_giant_lists_count_without_listing_their_billions_of_pairs(spark):
     assert_rows(Cooccurrence(holdings, "item").pairs().groupBy("together").count(), [(3, 50_000)])
 
 
+@pytest.mark.parametrize("limit, block_tags, shuffles", [(10**6, 100, 1), (1000, 100, 1), (10**6, 6, 3)])
+def test_suggestions_are_exact_and_only_long_lists_take_two_shuffles(
+    spark, change_settings, limit, block_tags, shuffles
+):
+    change_settings({BROADCAST_LIMIT_SETTING: str(limit)})
+    draw = random.Random(5)
+    lists = {item: draw.sample("abcdefghijkl", size) for item, size in enumerate([10, 8] + [5, 4, 2, 1] * 7)}
+    lists |= {None: ["a", "x", "y"], -1: ["x", "y"], -2: ["x", "y"], -3: ["y"], -4: ["z"]}
+    rows = [(item, tag) for item, tags in lists.items() for tag in tags]
+    holders = Counter(tag for _, tag in rows)
+    together = Counter(pair for tags in lists.values() for pair in permutations(tags, 2))
+    rules = sorted((-n / holders[s], t, s) for (s, t), n in together.items() if n >= 3 and 4 * n >= holders[s])
+    expected = []
+    for item, tags in lists.items():
+        best = {}
+        for negated, implied, held in rules:
+            if held in tags and implied not in tags:
+                best.setdefault(implied, -negated)
+        expected += [(item, *found, place) for place, found in zip((1, 2, 3), best.items())]
+
+    holdings = spark.createDataFrame(rows, "item int, tag string")
+    suggested = Cooccurrence(holdings, "item", block_tags=block_tags).suggestions()
+    plan = physical_plan(suggested)
+    assert_rows(suggested, expected)
+    assert ("SortMergeJoin" in plan) == (limit == 1000)
+    assert len(re.findall(r"Exchange hashpartitioning\(item#", plan)) == shuffles
+
+
 @pytest.mark.parametrize("block_edges", [1, 40, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_clique(spark, block_edges):
     chain, star, clique = range(0, 400), range(1000, 1300), range(2000, 2012)
