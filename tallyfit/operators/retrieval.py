@@ -11,13 +11,15 @@ from tallyfit.functions.vectors import sparse_cells, squared_length, unit_length
 from tallyfit.operators import tfidf
 from tallyfit.operators.lookup import Lookup, with_group_figures
 from tallyfit.operators.ranking import best_per_group, top_per_group
-from tallyfit.operators.relational import filter_in, with_column_once
+from tallyfit.operators.relational import filter_in, shuffle_width, with_column_once
 from tallyfit.operators.sparse import sparse_vectors, vectors_of_terms
 from tallyfit.sources.storage import checkpoint
 from tallyfit.sources.tables import small_table
 
 # Cosines that agree to this many decimals rank as equal.
 COSINE_DECIMALS = 9
+# A group with at most this many weights, which take a few MB to sort, may go to one task.
+GROUP_CELLS = 2**16
 
 
 def find_words(docs: DataFrame, keep: Sequence[str], text: str, wanted: Sequence[str]) -> DataFrame:
@@ -68,17 +70,13 @@ def search(docs: DataFrame, key: str, text: str, searches: Sequence[str], k: int
 def representatives(docs: DataFrame, key: str, text: str, group: str) -> DataFrame:
     """Per non-null group: ``documents_used``, and the document nearest their centre with its ``similarity``.
 
-    The centre stays a table of ``(group, word)`` sums, so no task ever holds a whole group.
+    The vectors of a small group are shuffled once and meet their centre in one task. A large group's centre stays
+    a table of ``(group, word)`` sums, so no task ever holds such a group whole.
     """
     counted = tfidf.store_terms(docs, [key, group], words(text))
     vectors = vectors_of_terms(counted.dropna(subset=group), _numbered_dictionary(counted, F.col("terms.word")))
     unit_vectors = checkpoint(vectors.select(key, group, "indices", unit_length("weights").alias("weights")))
-    cells = unit_vectors.select(key, group, sparse_cells("indices", "weights")).where(F.col("value") > 0)
-    dots = checkpoint(
-        with_group_figures(cells, [group, "index"], centre=F.sum("value"))
-        .groupBy(group, key)
-        .agg(F.sum(F.col("value") * F.col("centre")).alias("dot"))
-    )
+    dots = checkpoint(_dots_with_centres(unit_vectors, key, group))
     # The centre is the sum of the vectors, so their dot products with it add up to its squared length.
     measured = with_group_figures(dots, [group], documents_used=F.count("*"), length=F.sqrt(F.sum("dot")))
     similar = measured.withColumn("similarity", F.col("dot") / F.col("length"))
@@ -86,6 +84,29 @@ def representatives(docs: DataFrame, key: str, text: str, group: str) -> DataFra
     return best.select(group, "documents_used", key, "similarity")
 
 
+def _dots_with_centres(vectors: DataFrame, key: str, group: str) -> DataFrame:
+    """``(group, key, dot)``: each stored non-zero vector times the sum of its group's vectors."""
+
+    def cells(rows: DataFrame) -> DataFrame:
+        return rows.select(key, group, sparse_cells("indices", "weights")).where(F.col("value") > 0)
+
+    def dots(centred: DataFrame) -> DataFrame:
+        return centred.groupBy(group, key).agg(F.sum(F.col("value") * F.col("centre")).alias("dot"))
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        # Unfolded for sorting, a weight takes about four times the room that it has in its vector.
+        gathered = cells(rows.repartition(4 * shuffle_width(rows), group))
+        return dots(gathered.withColumn("centre", F.sum("value").over(Window.partitionBy(group, "index"))))
+
+    sizes = vectors.groupBy(group).agg(F.sum(F.array_size("indices")).alias("_cells"))
+    large = Lookup(sizes.where(F.col("_cells") > GROUP_CELLS), [group], "_cells")
+    if not large.size:
+        return in_one_task(vectors)
+    sized = large.attach(vectors, "_cells", how="left")
+    joined = with_group_figures(cells(sized.dropna(subset="_cells")), [group, "index"], centre=F.sum("value"))
+    return in_one_task(sized.where(F.isnull("_cells"))).unionByName(dots(joined))
+
+
 def class_profiles(docs: DataFrame, text: str, label: str, classes: Sequence, k: int = 20) -> DataFrame:
     """For each listed class, the ``k`` words whose ``mean_tf_idf`` there most exceeds their ``overall_mean``.
 
